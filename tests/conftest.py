@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from shelfledger import get_session
+from tests.awkward import awkward_tables
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,31 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(values: dict) -> None:
+        for key, value in values.items():
+            previous.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
