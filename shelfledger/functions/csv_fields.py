@@ -36,14 +36,17 @@ def covers_record(fields: str, record: str) -> str:
 
 
 def unquoted(field: str) -> str:
-    """The text that a field stands for."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    """The text that a field stands for. Cutting bytes spares counting its characters."""
+    inner = f"string(substring(binary({field}), 2, octet_length({field}) - 2))"
+    return f"""CASE WHEN NOT startswith({field}, '"') THEN {field}
+                    WHEN contains({field}, '""') THEN replace({inner}, '""', '"')
+                    ELSE {inner} END"""
 
 
 def unless_missing(text: str) -> str:
     """The text, or null if it is exactly a missing token."""
-    return f"IF({text} IN ({literals(MISSING_TOKENS)}), NULL, {text})"
+    is_short = f"octet_length({text}) <= {max(map(len, MISSING_TOKENS))}"
+    return f"IF({is_short} AND {text} IN ({literals(MISSING_TOKENS)}), NULL, {text})"
 
 
 def typed(text: str, data_type: str) -> str:

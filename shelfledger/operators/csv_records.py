@@ -89,19 +89,18 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _split(records: DataFrame, width: int) -> DataFrame:
     """Add ``blank``, ``well_formed`` and the fields' values ``text_0``, ``text_1`` and so on."""
+    unquoted = f"transform(fields, field -> {csv_fields.unquoted('field')})"
+    sound = csv_fields.covers_record("fields", "csv_text")
     return (
         records.selectExpr("*", f"{csv_fields.split_fields('csv_text')} AS fields")
-        .selectExpr(
-            "*", *(f"{csv_fields.unquoted(f'get(fields, {i})')} AS field_{i}" for i in range(width))
-        )
         .selectExpr(
             "record_no",
             "csv_text",
             "trim(csv_text) = '' AS blank",
-            f"size(fields) <= {width} AND {csv_fields.covers_record('fields', 'csv_text')}"
-            " AS well_formed",
-            *(f"{csv_fields.unless_missing(f'field_{i}')} AS text_{i}" for i in range(width)),
+            f"size(fields) <= {width} AND {sound} AS well_formed",
+            f"transform({unquoted}, text -> {csv_fields.unless_missing('text')}) AS texts",
         )
+        .selectExpr("* EXCEPT (texts)", *(f"get(texts, {i}) AS text_{i}" for i in range(width)))
     )
 
 

@@ -4,7 +4,7 @@
 *Cleaned* listings are the filled ones without repeated rows. NaN is always returned as null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions import offers
@@ -94,14 +94,16 @@ def high_rated_listings(
     spark: SparkSession, source: Source, *, at_least: float = offers.HIGH_RATING
 ) -> DataFrame:
     """The filled listings whose rating reaches a limit."""
-    return fill_listing_gaps(spark, source).where(offers.is_high_rated(at_least))
+    return _filled_where(spark, source, offers.is_high_rated(at_least))
 
 
 def deep_discount_listings(
     spark: SparkSession, source: Source, *, above: float = offers.DEEP_DISCOUNT
 ) -> DataFrame:
     """The filled listings discounted by more than a percentage."""
-    return fill_listing_gaps(spark, source).where(offers.is_deep_discount(above))
+    if above < 0:
+        raise ValueError("A discount limit cannot be negative.")
+    return _filled_where(spark, source, offers.is_deep_discount(above))
 
 
 def average_listing_rating(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,5 +153,11 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     return figures.join(medians, "seller_name", "left")
 
 
+def _filled_where(spark: SparkSession, source: Source, condition: Column) -> DataFrame:
+    """Filter before filling, which reaches the scan, and again after it, which drops NaN."""
+    listings = read_table(spark, source, "listings")
+    return cleaning.fill_listings(listings.where(condition)).where(condition)
+
+
 def _cleaned(spark: SparkSession, source: Source) -> DataFrame:
     return cleaning.clean_listings(read_table(spark, source, "listings"))

@@ -17,7 +17,7 @@ from shelfledger.functions.missing import nan_as_null
 from shelfledger.functions.sql_text import literals, quoted
 from shelfledger.operators import csv_records
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 class CsvRecords(NamedTuple):
@@ -82,7 +82,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 def _spelled(name: str, data_type: str) -> str:
     value = nan_as_null(name, data_type)
     if data_type in ("double", "float"):
-        # Readers disagree on the word for infinity, but all of them overflow to it.
+        # The dialect has no word for infinity, so it is written as a number that overflows.
         return f"replace(CAST({value} AS STRING), 'Infinity', '1e999')"
     return value
 

@@ -36,6 +36,11 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
