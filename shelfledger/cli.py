@@ -31,7 +31,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job):
             _add_argument(command, parameter)
         command.add_argument("--output", help="save the result as Parquet in this new folder")

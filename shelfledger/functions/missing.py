@@ -1,6 +1,6 @@
 """Missing values. Null and NaN both mean missing; empty text and infinities are values."""
 
-from shelfledger.functions.sql_text import quoted
+from shelfledger.functions.sql_text import literal, quoted
 
 
 def nan_as_null(name: str, data_type: str) -> str:
@@ -10,15 +10,22 @@ def nan_as_null(name: str, data_type: str) -> str:
     return quoted(name)
 
 
-def value_hash(name: str, data_type: str) -> str:
-    """SQL for a 64-bit hash that agrees for equal values: null and NaN, or 0.0 and -0.0."""
-    return f"xxhash64({nan_as_null(name, data_type)})"
+def filled(name: str, data_type: str, fill: str | int | float | None) -> str:
+    """SQL for a column whose missing values become ``fill``.
+
+    A text fill makes the column text, where ``fillna`` would silently skip a numeric column.
+    """
+    value = nan_as_null(name, data_type)
+    if isinstance(fill, str):
+        return f"coalesce(string({value}), {literal(fill)})"
+    return value if fill is None else f"coalesce({value}, CAST({fill} AS {data_type}))"
 
 
 def row_hash(types: dict[str, str]) -> str:
-    """SQL for a 64-bit hash of a row.
+    """SQL for a 64-bit hash that agrees for equal rows, also with null for NaN or 0.0 for -0.0.
 
     The values are hashed one by one first. Hashed directly, nulls would be skipped, and the rows
     ('a', null) and (null, 'a') would collide.
     """
-    return f"xxhash64({', '.join(value_hash(*column) for column in types.items())})"
+    values = (f"xxhash64({nan_as_null(name, data_type)})" for name, data_type in types.items())
+    return f"xxhash64({', '.join(values)})"

@@ -51,10 +51,12 @@ def type_problem(text: str, field: Field) -> str:
 
 def _parsed(text: str, field: Field) -> str:
     family = _family(field)
+    if field.max_length:
+        return f"IF(length({text}) <= {field.max_length}, {text}, NULL)"
     if family == "string":
-        return f"IF(length({text}) <= {field.max_length}, {text}, NULL)" if field.max_length else text
+        return text
     if family == "boolean":
-        return f"CASE WHEN {has_form(text, _TRUE)} THEN true WHEN {has_form(text, _FALSE)} THEN false END"
+        return f"IF({has_form(text, _TRUE)}, true, IF({has_form(text, _FALSE)}, false, NULL))"
     return f"IF({has_form(text, _FORMS[family])}, try_cast({text} AS {field.type}), NULL)"
 
 

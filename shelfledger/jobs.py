@@ -23,11 +23,25 @@ from shelfledger.plans import (
 from shelfledger.streaming import listings, orders, stock
 
 _MODULES = (
-    *(listing_files, listing_reports),
-    *(sales_reports, report_suite, sales_analysis, associations, ad_hoc),
-    *(data_quality, database, layouts, table_changes, order_placement),
-    *(listings, orders, stock),
-    *(ratings, cancellations, segments, recommendations),
+    listing_files,
+    listing_reports,
+    sales_reports,
+    report_suite,
+    sales_analysis,
+    associations,
+    ad_hoc,
+    data_quality,
+    database,
+    layouts,
+    table_changes,
+    order_placement,
+    listings,
+    orders,
+    stock,
+    ratings,
+    cancellations,
+    segments,
+    recommendations,
 )
 
 # A job is a public function whose first two parameters are the session and the source.

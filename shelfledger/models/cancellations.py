@@ -7,6 +7,7 @@ the regression iterates over those cells rather than over the orders.
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +30,7 @@ _INPUTS = {
 def order_cancellation_risk(
     spark: SparkSession, source: Source, *, score_from: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """The ``risk`` of cancellation for each order since a date, learned from the orders before it."""
+    """The ``risk`` of cancellation for each order since a date, learned from those before it."""
     tables = open_tables(spark, source)
     orders = (
         tables["shop_orders"]
@@ -42,15 +43,16 @@ def order_cancellation_risk(
         )
     )
     is_past = F.col("order_date") < score_from
-    cells = checkpoint(
-        orders.where(is_past).groupBy(*_INPUTS, F.expr("double(cancelled) AS label")).count()
-    )
+    past, new = orders.where(is_past), orders.where(~is_past)
+    cells = past.groupBy(*_INPUTS, F.expr("double(cancelled) AS label")).count()
+    # A fixed order of the cells keeps floating-point sums, and so the model, the same in each run.
+    cells = checkpoint(cells.sortWithinPartitions(*cells.columns))
     if cells.isEmpty():
-        return orders.where(~is_past).selectExpr("order_id", "cancelled", "0.5D AS risk")
+        return new.selectExpr("order_id", "cancelled", "0.5D AS risk")
 
     hasher = FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=2**14)
     regression = LogisticRegression(
         weightCol="count", regParam=1e-4, standardization=False, maxIter=30, tol=1e-5
     )
-    scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(orders.where(~is_past)))
+    scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(new)
     return scored.select("order_id", "cancelled", vector_to_array("probability")[1].alias("risk"))

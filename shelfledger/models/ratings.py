@@ -29,7 +29,7 @@ _LEVELS = {
 
 
 def predict_listing_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Every listing with a ``predicted_rating`` from 1 to 5, learned from other products' ratings."""
+    """Every listing with a ``predicted_rating`` from 1 to 5, learned from other products."""
     columns = ["product_id", "category", "seller_name", "initial_price", "discount", "rating"]
     listings = normalize_missing(read_table(spark, source, "listings").select(*columns)).selectExpr(
         "*",
@@ -43,10 +43,10 @@ def predict_listing_ratings(spark: SparkSession, source: Source) -> DataFrame:
     )
     outside_each_fold = F.expr(f"array({evidence})")
 
-    midpoint = (LOWEST_RATING + HIGHEST_RATING) / 2
+    mean = "try_divide(seen[fold].total, seen[fold].ratings)"
     scored = (
         listings.withColumn("seen", rated.agg(outside_each_fold).scalar())
-        .withColumn("mean", F.expr(f"nvl(try_divide(seen[fold].total, seen[fold].ratings), {midpoint})"))
+        .withColumn("mean", F.expr(f"coalesce({mean}, {(LOWEST_RATING + HIGHEST_RATING) / 2})"))
         .withColumn("estimate", F.col("mean"))
     )
     effect = f"(seen[fold].total - mean * seen[fold].ratings) / (seen[fold].ratings + {_SHRINKAGE})"
@@ -55,6 +55,5 @@ def predict_listing_ratings(spark: SparkSession, source: Source) -> DataFrame:
         scored = join_summary(scored.drop("seen"), levels, name, "left").withColumn(
             "estimate", F.expr(f"estimate + coalesce({effect}, 0)")
         )
-    return scored.selectExpr(
-        *columns, f"greatest({LOWEST_RATING}, least({HIGHEST_RATING}, estimate)) AS predicted_rating"
-    )
+    within_scale = f"greatest({LOWEST_RATING}, least({HIGHEST_RATING}, estimate))"
+    return scored.selectExpr(*columns, f"{within_scale} AS predicted_rating")

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import join_summary
+from shelfledger.operators.joins import as_lookup, join_summary
 from shelfledger.operators.ranking import top_per_group
 from shelfledger.operators.running_totals import with_totals_before
 from shelfledger.plans.sales_analysis import sold_items
@@ -38,10 +38,11 @@ def product_recommendations(
         .join(tables["shop_products"].select("product_id", "category"), "product_id")
     )
     shelves = checkpoint(_ranked_shelves(purchases))
+    tastes = _with_score_to_beat(_tastes(purchases, shelves), shelves, limit)
     unbought = (
-        _front_of_shelves(_tastes(purchases, shelves), shelves, limit)
+        _contenders(tastes, shelves, limit)
         .groupBy("customer_id", "product_id")
-        .agg(F.expr("max(buyers * boost) AS score"))
+        .agg(F.max("score").alias("score"))
         .join(purchases, ["customer_id", "product_id"], "anti")
     )
     best = top_per_group(unbought, ["customer_id"], [F.desc("score"), F.asc("product_id")], limit)
@@ -58,7 +59,7 @@ def _ranked_shelves(purchases: DataFrame) -> DataFrame:
 
 
 def _tastes(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per customer and shelf: how many of its products they ``bought``, and the score's ``boost``."""
+    """Per customer and shelf: how many products they ``bought``, and the ``boost`` of scores."""
     shelf_totals = shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_total"))
     bought = (
         purchases.selectExpr("customer_id", _SHELVES)
@@ -67,18 +68,38 @@ def _tastes(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
     )
     usual_share = F.col("shelf_total") / purchases.agg(F.count("*")).scalar()
     liking = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("bought") / usual_share).otherwise(0)
-    return join_summary(bought, shelf_totals, "shelf").withColumn("boost", _PRIOR_PURCHASES + liking)
+    boost = (_PRIOR_PURCHASES + liking).alias("boost")
+    return join_summary(bought, shelf_totals, "shelf").select(*bought.columns, boost)
 
 
-def _front_of_shelves(tastes: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
-    """Pair each taste with just enough of its shelf to hold ``limit`` unbought products.
+def _with_score_to_beat(tastes: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
+    """Add each taste's ``depth``, and a score that the customer's list is sure to reach.
+
+    Down to its depth a shelf holds ``limit`` unbought products, all scoring at least as well as
+    the product at that depth.
+    """
+    at_depth = shelves.selectExpr("shelf", "position AS depth", "buyers AS buyers_at_depth")
+    tastes = tastes.withColumn("depth", F.col("bought") + limit - 1).drop("bought")
+    measured = checkpoint(tastes.join(at_depth, ["shelf", "depth"], "left"))
+    floors = measured.groupBy("customer_id").agg(
+        F.expr("coalesce(max(buyers_at_depth * boost), 0) AS score_to_beat")
+    )
+    return join_summary(measured, floors, "customer_id")
+
+
+def _contenders(tastes: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
+    """The products down to each taste's depth whose ``score`` could make the customer's list.
 
     Shelves are cut into sections that double in length, so any depth takes few join keys.
     """
-    sections = shelves.withColumn("section", F.expr(f"int(log2(1 + position / {2 * limit}))"))
-    reach = F.expr(f"explode(sequence(0, int(log2(1 + (bought + {limit - 1}) / {2 * limit}))))")
+    deepest = tastes.agg(F.max("depth")).scalar()
+    section = f"int(log2(1 + {{}} / {2 * limit}))"
+    fronts = shelves.where(F.col("position") <= deepest).selectExpr(
+        "*", f"{section.format('position')} AS section"
+    )
     return (
-        tastes.withColumn("section", reach)
-        .join(sections, ["shelf", "section"])
-        .where(f"position < bought + {limit}")
+        tastes.selectExpr("*", f"explode(sequence(0, {section.format('depth')})) AS section")
+        .join(as_lookup(fronts), ["shelf", "section"])
+        .withColumn("score", F.expr("buyers * boost"))
+        .where("position <= depth AND score >= score_to_beat")
     )

@@ -38,7 +38,8 @@ def customer_segments(
             "revenue",
         )
     )
-    scales = customers.selectExpr(*(f"array(avg({axis}), stddev({axis}))" for axis in _AXES)).first()
+    moments = [f"array(avg({axis}), stddev({axis}))" for axis in _AXES]
+    scales = customers.selectExpr(*moments).first()
     if not any(spread for _, spread in scales):
         return customers.withColumn("segment", F.lit(0))
 

@@ -26,7 +26,9 @@ _RESOURCE = ["kind", "key"]
 _MAX_SKETCH_ACCURACY = 1_000_000
 
 
-def take(rows: DataFrame, column: str, rule: str, amount: str = "1", supply: str = "1") -> DataFrame:
+def take(
+    rows: DataFrame, column: str, rule: str, amount: str = "1", supply: str = "1"
+) -> DataFrame:
     """Claims by each row's transaction for ``amount`` of the resource named in ``column``."""
     return _claims(rows, column, rule, amount, supply, at_least=0)
 
@@ -100,7 +102,7 @@ def _with_bounds(claims: DataFrame, failed: DataFrame) -> DataFrame:
 
 
 def _deduct_commits(claims: DataFrame) -> DataFrame:
-    """Fold committed claims into the bounds of later ones, and add what is ``pending`` before each."""
+    """Fold commits into later claims' bounds, and add the amount ``pending`` before each claim."""
     amounts = {
         "taken": F.expr("IF(committed, amount, 0L)"),
         "pending": F.expr("IF(committed, 0L, amount)"),
@@ -141,7 +143,7 @@ def _carry_over(judged: DataFrame) -> DataFrame:
 
 
 def _replay(claims: DataFrame) -> DataFrame:
-    """Add ``holds`` by playing claims through in order, in one task. The caller bounds their number."""
+    """Add ``holds`` by playing claims in order, in one task. The caller bounds their number."""
 
     def play(table):
         table = table.sort_values("txn_id")

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.missing import nan_as_null, row_hash
-from shelfledger.functions.sql_text import literal, quoted
+from shelfledger.functions.missing import filled, row_hash
+from shelfledger.functions.sql_text import quoted
 
 NOT_AVAILABLE = "Not Available"
 
@@ -23,20 +23,14 @@ MAX_QUANTITY = 5
 
 
 def fill_missing(rows: DataFrame, fills: Mapping[str, str | int | float]) -> DataFrame:
-    """Turn NaN into null in every column, then fill the nulls of the columns in ``fills``.
-
-    A text fill makes its column text, where ``fillna`` would silently skip a numeric column.
-    """
+    """Turn NaN into null in every column, then fill the nulls of the columns in ``fills``."""
     if absent := fills.keys() - set(rows.columns):
         raise ValueError(f"No such column to fill: {', '.join(sorted(absent))}.")
-
-    def filled(name: str, data_type: str) -> str:
-        value, fill = nan_as_null(name, data_type), fills.get(name)
-        if isinstance(fill, str):
-            return f"coalesce(CAST({value} AS STRING), {literal(fill)})"
-        return value if fill is None else f"coalesce({value}, CAST({fill} AS {data_type}))"
-
-    return rows.selectExpr(*(f"{filled(*column)} AS {quoted(column[0])}" for column in rows.dtypes))
+    columns = [
+        f"{filled(name, data_type, fills.get(name))} AS {quoted(name)}"
+        for name, data_type in rows.dtypes
+    ]
+    return rows.selectExpr(*columns)
 
 
 def normalize_missing(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators import claims
-from shelfledger.operators.joins import union_all, with_match_flag
+from shelfledger.operators.joins import as_lookup, union_all, with_match_flag
 from shelfledger.operators.key_rules import UNIQUE_KINDS, check_against_stored
 from shelfledger.operators.row_rules import conform
 from shelfledger.schema import TableSpec
@@ -39,7 +39,7 @@ def insert_statements(
         claims.take(sound, rule.field.name, rule.name).withColumn("key", F.expr("string(key)"))
         for rule in spec.rules(*UNIQUE_KINDS)
     )
-    rejections = checkpoint(
+    rejections = as_lookup(
         faults.unionByName(claims.broken_claims(key_claims, faults, replay_limit))
         .groupBy("txn_id")
         .agg(F.min("rule").alias("broken_rule"))
@@ -51,27 +51,36 @@ def insert_statements(
     )
 
 
-def screen_rows(
-    sent: DataFrame, spec: TableSpec, stored: DataFrame, parent_keys: Mapping[TableSpec, DataFrame]
-) -> DataFrame:
-    """Conform rows and give each its own ``outcome``, the first of these that applies.
+def screen_rows(sent: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+    """Conform rows and give each its own ``outcome``: 'invalid', 'duplicate' or else 'loaded'.
 
-    'invalid' breaks a row rule. 'duplicate' has a key or unique value that is stored, or is on
-    another valid row of the same or an earlier transaction. 'orphan' refers to a parent that is
-    not among ``parent_keys``. All other rows are 'loaded'.
+    An invalid row breaks a row rule. A duplicate has a key or unique value that is stored, or is
+    on another valid row of the same or an earlier transaction.
     """
-    rows = checkpoint(conform(sent, spec))
-    valid = rows.where("broken_rule IS NULL")
-    outcomes = ["WHEN broken_rule IS NOT NULL THEN 'invalid'"]
+    conformed = conform(sent, spec)
+    rows, owned = conformed, []
     for column in (rule.field.name for rule in spec.rules(*UNIQUE_KINDS)):
-        firsts = _sole_first_senders(valid, column).join(stored, column, "anti")
-        rows = rows.join(firsts.withColumn(f"owns_{column}", F.lit(True)), firsts.columns, "left")
-        outcomes.append(f"WHEN owns_{column} IS NULL THEN 'duplicate'")
+        firsts = _sole_first_senders(conformed.where("broken_rule IS NULL"), column)
+        owners = firsts.join(stored, column, "anti").withColumn(f"owns_{column}", F.lit(True))
+        rows = rows.join(owners, [column, "txn_id"], "left")
+        owned.append(f"owns_{column}")
+    outcome = f"""CASE WHEN broken_rule IS NOT NULL THEN 'invalid'
+                       WHEN {" AND ".join(owned)} THEN '{LOADED}' ELSE 'duplicate' END AS outcome"""
+    return checkpoint(rows.selectExpr(*conformed.columns, outcome))
+
+
+def screen_orphans(
+    screened: DataFrame, spec: TableSpec, parent_keys: Mapping[TableSpec, DataFrame]
+) -> DataFrame:
+    """Change 'loaded' to 'orphan' for the rows whose parent is not among ``parent_keys``."""
+    if not spec.parents:
+        return screened
+    rows = screened
+    outcome = F.expr(f"IF(outcome = '{LOADED}' AND NOT found, 'orphan', outcome)")
     for field in (rule.field for rule in spec.rules("foreign_key")):
-        rows = with_match_flag(rows, field.name, parent_keys[field.parent], f"found_{field.name}")
-        outcomes.append(f"WHEN NOT found_{field.name} THEN 'orphan'")
-    outcome = f"CASE {' '.join(outcomes)} ELSE '{LOADED}' END AS outcome"
-    return rows.selectExpr("txn_id", *spec.columns, "sent", "broken_rule", outcome)
+        flagged = with_match_flag(rows, field.name, parent_keys[field.parent], "found")
+        rows = flagged.withColumn("outcome", outcome).drop("found")
+    return checkpoint(rows)
 
 
 def _sole_first_senders(rows: DataFrame, column: str) -> DataFrame:

@@ -11,7 +11,7 @@ held-back memberships propose no sets. They are only looked up, for the sets pro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import join_summary
+from shelfledger.operators.joins import as_lookup, join_summary
 from shelfledger.operators.ranking import top_per_group
 from shelfledger.sources.scratch import checkpoint
 
@@ -19,21 +19,25 @@ from shelfledger.sources.scratch import checkpoint
 LARGE_BASKET = 256
 
 
-def frequent_sets(memberships: DataFrame, min_count: int, large_basket: int = LARGE_BASKET) -> DataFrame:
+def frequent_sets(
+    memberships: DataFrame, min_count: int, large_basket: int = LARGE_BASKET
+) -> DataFrame:
     """Every set of two or three products that at least ``min_count`` baskets contain.
 
     ``memberships`` has distinct rows ``(basket, product)``. The result has the sorted array
     ``products`` and its number of ``baskets``.
     """
+    memberships = checkpoint(memberships)
     support = memberships.groupBy("product").agg(F.count("*").alias("support"))
-    members = checkpoint(join_summary(memberships, support.where(f"support >= {min_count}"), "product"))
-    held = checkpoint(_held_back(members, min_count, large_basket))
-    any_held = not held.isEmpty()
-    proposing = members.join(held, ["basket", "product"], "anti") if any_held else members
+    members = memberships.join(as_lookup(support.where(f"support >= {min_count}")), "product")
+    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
+    large = as_lookup(sizes.where(f"size > {large_basket}"))
+    held = None if large.isEmpty() else checkpoint(_held_back(members, large, min_count))
+    proposing = members if held is None else members.join(held, ["basket", "product"], "anti")
 
     def frequent(occurrences: DataFrame, columns: list[str]) -> DataFrame:
         counts = occurrences.groupBy(*columns).agg(F.count("*").alias("baskets"))
-        if any_held:
+        if held is not None:
             counts = _add_held_baskets(counts, columns, members, held, min_count)
         return counts.where(f"baskets >= {min_count}")
 
@@ -43,21 +47,18 @@ def frequent_sets(memberships: DataFrame, min_count: int, large_basket: int = LA
         .where("support_a < support_b OR (support_a = support_b AND a < b)")
         .select("basket", "a", "b")
     )
-    frequent_pairs = checkpoint(frequent(pairs, ["a", "b"]))
-    arms = pairs.join(frequent_pairs, ["a", "b"], "semi")
-    triples = arms.join(arms.withColumnRenamed("b", "c"), ["basket", "a"]).join(
-        frequent_pairs.selectExpr("a AS b", "b AS c"), ["b", "c"], "semi"
-    )
+    frequent_pairs = as_lookup(frequent(pairs, ["a", "b"]))
+    arms = checkpoint(pairs.join(frequent_pairs, ["a", "b"], "semi"))
+    triples = arms.join(arms.withColumnRenamed("b", "c"), ["basket", "a"]).where("b < c")
     return frequent_pairs.selectExpr("sort_array(array(a, b)) AS products", "baskets").union(
         frequent(triples, ["a", "b", "c"]).selectExpr("sort_array(array(a, b, c))", "baskets")
     )
 
 
-def _held_back(members: DataFrame, min_count: int, large_basket: int) -> DataFrame:
-    large = members.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {large_basket}")
-    in_large = join_summary(members, large, "basket")
+def _held_back(members: DataFrame, large: DataFrame, min_count: int) -> DataFrame:
     largest_first = [F.desc("size"), F.asc("basket")]
-    return top_per_group(in_large, ["product"], largest_first, min_count - 1).select("basket", "product")
+    held = top_per_group(members.join(large, "basket"), ["product"], largest_first, min_count - 1)
+    return held.select("basket", "product")
 
 
 def _add_held_baskets(

@@ -2,7 +2,6 @@
 
 Spark splits an oversized join partition only on a side whose rows may be matched independently,
 and only if both inputs come straight from a shuffle. These helpers keep joins within those limits.
-None forces a broadcast; Spark chooses one when it finds a side small enough.
 """
 
 from collections.abc import Iterable
@@ -11,12 +10,37 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.sources.scratch import checkpoint
+
+# At up to 100 bytes a row, this many rows make a broadcast of at most 50 MB.
+BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once for several joins, and broadcast them if they turn out to be few.
+
+    Spark cannot tell the size of a checkpoint, and would shuffle the large side of each join first.
+    """
+    saved = checkpoint(rows)
+    return F.broadcast(saved) if saved.count() <= BROADCAST_ROWS else saved
+
+
+def with_keys_among(table: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Narrow a table with a unique key to the rows that a batch of ``key_count`` keys can match.
+
+    For a small batch the table is then only scanned, and never shuffled, by the joins that follow.
+    For a large one narrowing would cost as much as it saves, so the table is returned whole.
+    """
+    if key_count > BROADCAST_ROWS:
+        return table
+    return F.broadcast(table.join(F.broadcast(keys), keys.columns, "semi"))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import join_summary, union_all, with_match_flag
-from shelfledger.operators.row_rules import conform, row_violations, violation_fields
+from shelfledger.operators.row_rules import conform, keys_of, row_violations
 from shelfledger.schema import Rule, TableSpec
 from shelfledger.sources.tables import Tables
 
@@ -40,22 +40,33 @@ def orphans(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
 
 
 def violations(
-    conformed: DataFrame,
+    rows: DataFrame,
     spec: TableSpec,
     stored: DataFrame | None,
     parent_keys: Mapping[TableSpec, DataFrame],
 ) -> DataFrame:
-    """One row per conformed row and declared rule that it breaks; rules are judged independently.
+    """Like ``row_violations``, but for all declared rules, each judged independently.
 
-    ``stored`` holds the rows that these are to join, if there are any.
+    ``stored`` is the table that the rows are to join, if there is one.
     """
-    found = [row_violations(conformed, spec)]
+    keys = keys_of(rows, spec)
+    found = [row_violations(conform(rows, spec), spec)]
     for rule in spec.rules(*UNIQUE_KINDS, "foreign_key"):
+        column = rule.field.name
         if rule.kind == "foreign_key":
-            culprits = orphans(conformed, rule.field.name, parent_keys[rule.field.parent])
+            culprits = orphans(keys, column, parent_keys[rule.field.parent])
         else:
-            culprits = clashing_rows(conformed, rule.field.name, stored)
-        found.append(culprits.selectExpr("txn_id", f"{spec.key} AS row_key", *violation_fields(rule)))
+            culprits = clashing_rows(keys, column, stored)
+        found.append(
+            culprits.selectExpr(
+                "txn_id",
+                f"{spec.key} AS row_key",
+                f"'{column}' AS column_name",
+                f"'{rule.kind}' AS rule",
+                "string(NULL) AS problem",
+                f"string({column}) AS bad_value",
+            )
+        )
     return union_all(found)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shelfledger.functions.missing import nan_as_null, row_hash
+from shelfledger.functions.missing import filled, nan_as_null, row_hash
 from shelfledger.functions.sql_text import literal, quoted
 from shelfledger.operators.cleaning import normalize_missing
 from shelfledger.operators.ranking import exact_quantiles, top
@@ -35,16 +35,15 @@ def column_info(rows: DataFrame) -> DataFrame:
     return _per_column(rows, figures).selectExpr("*", "row_count - non_null_count AS missing_count")
 
 
-def missing_counts(rows: DataFrame, filled_columns: Sequence[str]) -> DataFrame:
-    """Per column: the values missing now, and those left once ``filled_columns`` are filled."""
-    filled = F.col("column_name").isin(*filled_columns)
-    return column_info(rows).select(
-        "column_name",
-        "column_no",
-        "row_count",
-        F.col("missing_count").alias("missing_before"),
-        F.when(filled, 0).otherwise(F.col("missing_count")).alias("missing_after"),
-    )
+def missing_counts(rows: DataFrame, fills: Mapping[str, str | int | float]) -> DataFrame:
+    """Per column: the values that are missing now, and those still missing after ``fills``."""
+    figures = {
+        name: f"""{number} AS column_no, count(*) AS row_count,
+                  count_if({nan_as_null(name, data_type)} IS NULL) AS missing_before,
+                  count_if({filled(name, data_type, fills.get(name))} IS NULL) AS missing_after"""
+        for number, (name, data_type) in enumerate(rows.dtypes, start=1)
+    }
+    return _per_column(rows, figures)
 
 
 def describe(rows: DataFrame) -> DataFrame:
@@ -65,11 +64,8 @@ def describe(rows: DataFrame) -> DataFrame:
     pairs = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
     stacked = rows.selectExpr(f"stack({len(values)}, {pairs}) AS (column_name, value)")
     quartiles = exact_quantiles(stacked, ["column_name"], "value", QUARTILES)
-    return (
-        _per_column(rows, figures)
-        .join(quartiles, "column_name", "left")
-        .select("column_name", "value_count", "mean", "std_dev", "min_value", *QUARTILES, "max_value")
-    )
+    order = ["column_name", "value_count", "mean", "std_dev", "min_value", *QUARTILES, "max_value"]
+    return _per_column(rows, figures).join(quartiles, "column_name", "left").select(*order)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -111,11 +107,10 @@ def estimate_percentiles(
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """Per column, and as ``*`` for whole rows: the exact count and an estimated distinct count."""
-    figures = {
-        name: f"""count({value}) AS value_count,
-                  {distinct_estimate(f"nvl2({value}, xxhash64({value}), NULL)")} AS distinct_estimate"""
-        for name, value in {**_present_values(rows), "*": row_hash(dict(rows.dtypes))}.items()
-    }
+    figures = {}
+    for name, value in {**_present_values(rows), "*": row_hash(dict(rows.dtypes))}.items():
+        estimate = distinct_estimate(f"nvl2({value}, xxhash64({value}), NULL)")
+        figures[name] = f"count({value}) AS value_count, {estimate} AS distinct_estimate"
     return _per_column(rows, figures)
 
 

@@ -70,7 +70,7 @@ def sort_with_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
 
 
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first ``limit`` rows in an order, numbered in ``place``. Each task keeps only its best."""
+    """The first ``limit`` rows in an order, numbered in ``place``. No full sort is needed."""
     place = F.row_number().over(Window.orderBy(*order)).alias("place")
     return rows.orderBy(*order).limit(limit).select(place, "*")
 

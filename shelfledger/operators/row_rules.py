@@ -13,7 +13,7 @@ ROW_RULE_KINDS = ("primary_key", "not_null", "type", "check")
 
 
 def with_absent_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add each column the sender left out: as omitted if it has a default, and otherwise as null."""
+    """Add each column the sender left out: as omitted if it has a default, or else as null."""
     absent = {
         field.name: F.lit(None if field.default is None else sent_values.OMITTED).cast("string")
         for field in spec.fields
@@ -28,23 +28,18 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     Gives ``txn_id`` (null if the rows have none), the typed columns, the original row in ``sent``,
     and ``broken_rule``: the name of the first row rule that it breaks, or null.
     """
-    rows = with_absent_columns(rows, spec)
-    sent_types = dict(rows.dtypes)
-
-    def typed(field: Field) -> str:
-        if field.type != "string" and sent_types[field.name] == field.type:
-            return field.name
-        today = f"date({field.today_from})" if field.today_from in sent_types else "current_date()"
-        return sent_values.read_value(f"string({field.name})", field, today)
-
     verdicts = " ".join(
         f"WHEN {_is_broken(rule, spec)} THEN '{rule.name}'" for rule in spec.rules(*ROW_RULE_KINDS)
     )
-    return rows.selectExpr(
-        "txn_id" if "txn_id" in sent_types else "bigint(NULL) AS txn_id",
-        *(f"{typed(field)} AS {field.name}" for field in spec.fields),
-        "struct(*) AS sent",
-    ).selectExpr("*", f"CASE {verdicts} END AS broken_rule")
+    typed = _read(with_absent_columns(rows, spec), spec.fields, "struct(*) AS sent")
+    return typed.selectExpr("*", f"CASE {verdicts} END AS broken_rule")
+
+
+def keys_of(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Just ``txn_id``, the typed ids, and the unique columns as sent, even if they are too long."""
+    ids = [field for field in spec.fields if spec.is_id(field)]
+    unique = [field.name for field in spec.fields if field.unique]
+    return _read(with_absent_columns(rows, spec), ids, *unique)
 
 
 def row_violations(
@@ -52,28 +47,35 @@ def row_violations(
 ) -> DataFrame:
     """One row per conformed row and rule that it breaks, found in a single scan.
 
-    The columns are those of ``violation_fields``, after ``txn_id`` and ``row_key``.
+    The columns are ``txn_id``, ``row_key``, ``column_name``, ``rule``, ``problem`` (only for type
+    rules) and ``bad_value``, as sent.
     """
     rules = spec.rules(*kinds)
-    findings = ", ".join(
-        f"IF({_is_broken(rule, spec)}, struct({', '.join(violation_fields(rule))}), NULL)"
-        for rule in rules
-    )
+    findings = ", ".join(f"IF({_is_broken(rule, spec)}, {_finding(rule)}, NULL)" for rule in rules)
     return conformed.where(" OR ".join(_is_broken(rule, spec) for rule in rules)).selectExpr(
         "txn_id", f"{spec.key} AS row_key", f"inline(array_compact(array({findings})))"
     )
 
 
-def violation_fields(rule: Rule) -> list[str]:
-    """SQL that describes a conformed row's breach of a rule; only type rules have a ``problem``."""
+def _read(rows: DataFrame, fields: Sequence[Field], *further: str) -> DataFrame:
+    sent_types = dict(rows.dtypes)
+
+    def typed(field: Field) -> str:
+        if field.type != "string" and sent_types[field.name] == field.type:
+            return field.name
+        today = f"date({field.today_from})" if field.today_from in sent_types else "current_date()"
+        return sent_values.read_value(f"string({field.name})", field, today)
+
+    txn_id = "txn_id" if "txn_id" in sent_types else "bigint(NULL) AS txn_id"
+    columns = [f"{typed(field)} AS {field.name}" for field in fields]
+    return rows.selectExpr(txn_id, *columns, *further)
+
+
+def _finding(rule: Rule) -> str:
     sent = f"string(sent.{rule.field.name})"
     problem = sent_values.type_problem(sent, rule.field) if rule.kind == "type" else "string(NULL)"
-    return [
-        f"'{rule.field.name}' AS column_name",
-        f"'{rule.kind}' AS rule",
-        f"{problem} AS problem",
-        f"{sent} AS bad_value",
-    ]
+    return f"""struct('{rule.field.name}' AS column_name, '{rule.kind}' AS rule,
+                      {problem} AS problem, {sent} AS bad_value)"""
 
 
 def _is_broken(rule: Rule, spec: TableSpec) -> str:

@@ -28,7 +28,7 @@ def with_totals_before(
     offsets = slice_totals.withColumns(
         {name: sum_before(F.col(name), keys, "slice") for name in amounts}
     )
-    totals = {name: F.col(name) + sum_before(amount, place, order) for name, amount in amounts.items()}
+    totals = {name: F.col(name) + sum_before(amounts[name], place, order) for name in amounts}
     return sliced.join(offsets, place).withColumns(totals).drop("slice")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.sql_text import literals
 from shelfledger.operators import claims
-from shelfledger.operators.joins import join_summary, union_all
+from shelfledger.operators.joins import as_lookup, join_summary, union_all
 from shelfledger.operators.key_rules import check_against_stored, key_clashes
 from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from shelfledger.session import run_together
@@ -96,7 +96,9 @@ def run_in_order(
     return Transactions(headers, items, _first_failures(faults.unionByName(conflicts)))
 
 
-def keep_independent(sent_headers: DataFrame, sent_items: DataFrame, tables: Tables) -> Transactions:
+def keep_independent(
+    sent_headers: DataFrame, sent_items: DataFrame, tables: Tables
+) -> Transactions:
     """Pass the transactions whose header and items can be added in any order; stock is not judged.
 
     Beyond the tables' rules, their ids occur only once in all that was sent, and their items
@@ -118,10 +120,12 @@ def keep_independent(sent_headers: DataFrame, sent_items: DataFrame, tables: Tab
 
 def fail_oversold(transactions: Transactions) -> Transactions:
     """Also fail every transaction with a product that cannot serve all the passing ones."""
-    oversold = transactions.demand().where("units > stock_qty")
-    blocked = join_summary(transactions.new_items(), oversold, "product_id", "semi")
-    short = _first_failures(_faults(blocked, _STOCK_STEP, _STOCK_SHORT))
-    return transactions._replace(failures=transactions.failures.unionByName(short))
+    oversold = as_lookup(transactions.demand().where("units > stock_qty"))
+    blocked = transactions.new_items().join(oversold, "product_id", "semi")
+    short = blocked.selectExpr(
+        "txn_id", f"'{STEPS[_STOCK_STEP]}' AS failed_step", f"'{_STOCK_SHORT}' AS broken_rule"
+    )
+    return transactions._replace(failures=as_lookup(transactions.failures.union(short.distinct())))
 
 
 def stock_violations(demand: DataFrame) -> DataFrame:
@@ -175,7 +179,7 @@ def _faults(rows: DataFrame, step: int, rule: str) -> DataFrame:
 
 def _first_failures(faults: DataFrame) -> DataFrame:
     first = faults.groupBy("txn_id").agg(F.expr("min(struct(step, rule)) AS fault"))
-    return checkpoint(
+    return as_lookup(
         first.selectExpr(
             "txn_id",
             f"array({literals(STEPS)})[fault.step] AS failed_step",

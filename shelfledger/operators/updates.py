@@ -17,7 +17,7 @@ def update_where(
     if absent := assignments.keys() - set(rows.columns):
         raise ValueError(f"No such column to update: {', '.join(sorted(absent))}.")
     return rows.withColumns(
-        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
+        {name: F.when(condition, new).otherwise(F.col(name)) for name, new in assignments.items()}
     )
 
 

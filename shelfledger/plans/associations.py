@@ -34,13 +34,17 @@ def duplicate_listing_groups(spark: SparkSession, source: Source) -> DataFrame:
     edges = join_summary(offers, smallest.where("b < largest"), offer).select("a", "b")
 
     labels = checkpoint(component_labels(edges).withColumnRenamed("node", "product_id"))
-    groups = labels.groupBy("label").agg(F.min("product_id").alias("first"), F.count("*").alias("size"))
+    groups = labels.groupBy("label").agg(
+        F.min("product_id").alias("first"), F.count("*").alias("size")
+    )
     return (
         listings.select("product_id")
         .distinct()
         .join(join_summary(labels, groups, "label"), "product_id", "left")
         .selectExpr(
-            "product_id", "coalesce(first, product_id) AS group_id", "coalesce(size, 1) AS group_size"
+            "product_id",
+            "coalesce(first, product_id) AS group_id",
+            "coalesce(size, 1) AS group_size",
         )
     )
 

@@ -105,8 +105,7 @@ def integrity_audit(spark: SparkSession, source: Source, target: str | None = No
 
     def violations(spec: TableSpec) -> DataFrame:
         parent_keys = {parent: _known_keys(tables, parent) for parent in spec.parents}
-        conformed = row_rules.conform(tables[spec.incoming], spec)
-        return key_rules.violations(conformed, spec, tables[spec.stored], parent_keys)
+        return key_rules.violations(tables[spec.incoming], spec, tables[spec.stored], parent_keys)
 
     def rules(spec: TableSpec) -> DataFrame:
         names = ", ".join(f"('{rule.field.name}', '{rule.kind}')" for rule in spec.rules())
@@ -131,7 +130,8 @@ def _row_findings(spark: SparkSession, source: Source, kind: str) -> DataFrame:
     tables = open_tables(spark, source)
 
     def violations(spec: TableSpec) -> DataFrame:
-        return row_rules.row_violations(row_rules.conform(tables[spec.incoming], spec), spec, [kind])
+        conformed = row_rules.conform(tables[spec.incoming], spec)
+        return row_rules.row_violations(conformed, spec, [kind])
 
     return _per_table(violations, (spec for spec in SHOP_TABLES if spec.rules(kind))).drop("rule")
 

@@ -73,7 +73,8 @@ def _value(column: str, data_type: str | int) -> str:
                         WHEN {word} IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END"""
     readable = _is_number(text, data_type)
     if data_type == "DATE":
-        readable = rf"regexp_full_match({text}, ' *\d\d\d\d-\d\d-\d\d *') AND {text} NOT LIKE '%0000%'"
+        has_date_form = rf"regexp_full_match({text}, ' *\d\d\d\d-\d\d-\d\d *')"
+        readable = f"{has_date_form} AND {text} NOT LIKE '%0000%'"
     return f"if({readable}, try_cast(trim({text}, ' ') AS {data_type}), NULL)"
 
 
@@ -89,16 +90,18 @@ def _row_rules(table: str) -> dict[tuple[str, str], str]:
     """For each column and row rule, the condition under which a typed row breaks it."""
     texts = _SENT_AS_TEXT[table]
     columns = [*(KEYS[parent] for parent in _PARENTS[table]), *texts]
+    checked = [name for name in texts if name in _CHECKS]
     return {
         **{(name, "not_null"): f"sent.{name} IS NULL" for name in columns if name not in _NULLABLE},
         **{(name, "type"): f"(sent.{name} IS NOT NULL AND {name} IS NULL)" for name in texts},
-        **{(name, "check"): f"({name} {_CHECKS[name]}) IS FALSE" for name in texts if name in _CHECKS},
+        **{(name, "check"): f"({name} {_CHECKS[name]}) IS FALSE" for name in checked},
     }
 
 
 def _clashes(table: str, column: str) -> str:
-    return f"""{column} IN (SELECT {column} FROM shop_{table} UNION ALL
-                            SELECT {column} FROM incoming_{table} GROUP BY ALL HAVING count(*) > 1)"""
+    return f"""sent.{column} IN (
+        SELECT {column} FROM shop_{table} UNION ALL
+        SELECT {column} FROM incoming_{table} GROUP BY ALL HAVING count(*) > 1)"""
 
 
 def _dangles(parent: str) -> str:
@@ -120,7 +123,8 @@ def _all_rules(table: str) -> dict[tuple[str, str], str]:
 
 def _typed_table(table: str) -> str:
     ids = ", ".join([KEYS[table], *(KEYS[parent] for parent in _PARENTS[table])])
-    values = ", ".join(f"{_value(*column)} AS {column[0]}" for column in _SENT_AS_TEXT[table].items())
+    texts = _SENT_AS_TEXT[table]
+    values = ", ".join(f"{_value(name, data_type)} AS {name}" for name, data_type in texts.items())
     broken = " OR ".join([f"{KEYS[table]} IS NULL", *_row_rules(table).values()])
     return f"""typed_{table} AS (
         SELECT *, NOT ({broken}) AS valid
@@ -168,7 +172,8 @@ CHECK_FOREIGN_KEYS = f"""{TYPED_TABLES}
 SELECT * EXCLUDE (problem, bad_value), bad_value AS missing_id FROM ({_findings("foreign_key")})"""
 
 APPLY_COLUMN_DEFAULTS = " UNION ALL ".join(
-    f"""SELECT 'incoming_{table}' AS table_name, txn_id, {key} AS row_key, '{column}' AS column_name,
+    f"""SELECT 'incoming_{table}' AS table_name, txn_id, {key} AS row_key,
+               '{column}' AS column_name,
                if({column} = 'DEFAULT', '{default}', {column}) AS final_value,
                ({column} = 'DEFAULT') IS TRUE AS defaulted
         FROM incoming_{table}"""

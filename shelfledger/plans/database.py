@@ -10,7 +10,7 @@ from shelfledger.functions.money import MONEY
 from shelfledger.functions.sql_text import literal, quoted
 from shelfledger.operators import key_rules
 from shelfledger.operators.joins import union_all
-from shelfledger.operators.row_rules import conform
+from shelfledger.operators.row_rules import conform, keys_of
 from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, Field, TableSpec
 from shelfledger.session import run_together
 from shelfledger.sources import files, layout, scratch
@@ -33,13 +33,13 @@ def build_shop_database(
     _create_tables(spark, namespace, target)
 
     tables = open_tables(spark, source)
-    rows = {spec: conform(tables.as_written(spec.stored), spec) for spec in SHOP_TABLES}
+    rows = {spec: tables.as_written(spec.stored) for spec in SHOP_TABLES}
     loadable = _validate(rows, table_path(target, "violations"))
 
     def load(spec: TableSpec) -> DataFrame:
         name = f"{namespace}.{spec.name}"
         content = rows[spec] if spec in loadable else rows[spec].where("false")
-        content = content.select(*spark.table(name).columns)
+        content = conform(content, spec).select(*spark.table(name).columns)
         arranged = layout.arrange(content, [*spec.partition_by, *spec.cluster_by], spec.key)
         arranged.write.insertInto(name, overwrite=True)
         return _summary(spark.table(name), spec)
@@ -53,29 +53,33 @@ def _create_tables(spark: SparkSession, namespace: str, folder: str) -> None:
     if files.from_uri(spark, location) != folder:
         raise ValueError(f"The namespace {namespace} exists already, in {location}.")
     for spec in SHOP_TABLES:
-        options = layout.write_options(spec.cluster_by).items()
-        partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        options = layout.write_options(spec.cluster_by)
+        option_list = ", ".join(f"{literal(key)} = {literal(options[key])}" for key in options)
+        partitions = ", ".join(spec.partition_by)
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {namespace}.{spec.name}
-                ({", ".join(map(_column_definition, spec.fields))}) USING parquet {partitioning}
-                OPTIONS ({", ".join(f"{literal(key)} = {literal(value)}" for key, value in options)})
+                ({", ".join(map(_column_definition, spec.fields))})
+                USING parquet OPTIONS ({option_list})
+                {f"PARTITIONED BY ({partitions})" if partitions else ""}
                 LOCATION {literal(table_path(folder, spec.stored))}"""
         )
 
 
 def _column_definition(field: Field) -> str:
-    data_type = f"varchar({field.max_length})" if field.max_length else field.type
-    if field.default is None:
-        return f"{field.name} {data_type}"
-    return f"{field.name} {data_type} DEFAULT CAST({literal(field.default)} AS {field.type})"
+    parts = [field.name, f"varchar({field.max_length})" if field.max_length else field.type]
+    if not field.nullable:
+        parts.append("NOT NULL")
+    if field.default is not None:
+        parts.append(f"DEFAULT CAST({literal(field.default)} AS {field.type})")
+    return " ".join(parts)
 
 
 def _validate(rows: dict[TableSpec, DataFrame], report_path: str) -> list[TableSpec]:
     """Save all violations, and list the tables that, like their parents, have none."""
+    keys = {spec: keys_of(rows[spec], spec).select(spec.key) for spec in SHOP_TABLES}
 
     def violations(spec: TableSpec) -> DataFrame:
-        parent_keys = {parent: rows[parent].select(parent.key) for parent in spec.parents}
-        found = key_rules.violations(rows[spec], spec, None, parent_keys).drop("txn_id")
+        found = key_rules.violations(rows[spec], spec, None, keys).drop("txn_id")
         return found.selectExpr(f"'{spec.name}' AS table_name", "*")
 
     saved = layout.write_table(union_all(map(violations, SHOP_TABLES)), report_path)

@@ -1,17 +1,19 @@
 """Copies of single tables, each organised for one kind of lookup.
 
-Every job writes its copy to ``target``, replacing an earlier one, and returns control figures that
-are measured on the written files.
+Every job writes its copy to the table folder ``target``, replacing an earlier one, and returns
+control figures that are measured on the written files. Reports take that folder as their source.
 """
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import as_money
 from shelfledger.schema import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
-from shelfledger.sources import scratch
+from shelfledger.sources import files, scratch
 from shelfledger.sources.layout import write_layout
-from shelfledger.sources.tables import Source, read_table
+from shelfledger.sources.tables import Source, read_table, table_path
 
 
 def orders_layout_by_status(
@@ -51,8 +53,10 @@ def _copy(
     cluster_by: tuple[str, ...] = (),
 ) -> DataFrame:
     target = target or scratch.new_folder(spark, f"{spec.name}_layout")
-    rows = read_table(spark, source, spec.stored)
-    written = write_layout(rows, target, spec.key, partition_by, cluster_by)
+    if isinstance(source, (str, PathLike)) and files.same(spark, source, target):
+        raise ValueError("The copy would replace its own source; choose another target.")
+    rows, path = read_table(spark, source, spec.stored), table_path(target, spec.stored)
+    written = write_layout(rows, path, spec.key, partition_by, cluster_by)
     figures = [
         F.count("*").alias("row_count"),
         F.min(spec.key).alias(f"min_{spec.key}"),

@@ -6,14 +6,14 @@ whose ``listing_csv`` table holds records that were split out of their files ear
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions import offers
 from shelfledger.functions.sql_text import quoted
 from shelfledger.operators import cleaning, csv_records, listing_highlights, profiling, ranking
 from shelfledger.operators.csv_records import BAD, BLANK, GOOD
-from shelfledger.schema import LISTING_TYPES
+from shelfledger.schema import LISTING_CORE_COLUMNS, LISTING_TYPES
 from shelfledger.session import run_together
 from shelfledger.sources import csv_files, scratch
 from shelfledger.sources.layout import write_table
@@ -79,7 +79,7 @@ def clean_listings_csv(
     )
     reports = {
         BAD_RECORDS: csv_records.bad_records(parsed),
-        "missing_values": profiling.missing_counts(loaded, list(cleaning.LISTING_FILLS)),
+        "missing_values": profiling.missing_counts(loaded, cleaning.LISTING_FILLS),
         "duplicate_rows": duplicates,
     }
     _write_tables(spark, target, reports)
@@ -102,10 +102,7 @@ def listing_cleaning_report(
         .groupBy("verdict", *columns)
         .agg(F.count("*").alias("copies"), F.sum("gaps").alias("missing_before"))
         .withColumn("missing_after", null_cells * F.col("copies"))
-        .select(
-            *("verdict", "copies", "missing_before", "missing_after"),
-            *("title", "category", "initial_price", "discount", "rating"),
-        )
+        .select("verdict", "copies", "missing_before", "missing_after", *LISTING_CORE_COLUMNS)
     )
     good = F.col("verdict") == GOOD
     highlights = {
@@ -114,7 +111,7 @@ def listing_cleaning_report(
     }
     _write_tables(spark, target, highlights)
 
-    def total(amount: str, condition):
+    def total(amount: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.expr(amount)))
 
     counts = {
@@ -134,10 +131,15 @@ def listing_cleaning_report(
     )
 
 
-def export_listings_csv(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Save the ``listings`` table as CSV files in ``target``, and return what they hold."""
+def export_listings_csv(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Save the ``listings`` table as CSV files in ``target/listings``, and return what they hold.
+
+    A second export replaces the first.
+    """
     target = target or scratch.new_folder(spark, "listings_csv")
-    return csv_files.write_csv(read_table(spark, source, "listings"), target)
+    return csv_files.write_csv(read_table(spark, source, "listings"), f"{target}/listings")
 
 
 def _records(spark: SparkSession, source: Source) -> csv_files.CsvRecords:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions import offers
 from shelfledger.operators import cleaning, listing_highlights, profiling, ranking
+from shelfledger.schema import LISTING_CORE_COLUMNS
 from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import Source, read_table
 
-CORE_COLUMNS = ("product_id", "title", "category", "initial_price", "discount", "rating")
-
 
 def listing_shape(spark: SparkSession, source: Source) -> DataFrame:
     """The numbers of rows and columns."""
@@ -27,8 +26,7 @@ def listing_column_info(spark: SparkSession, source: Source) -> DataFrame:
 
 def listing_missing_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Missing values per column, before and after filling."""
-    listings = read_table(spark, source, "listings")
-    return profiling.missing_counts(listings, list(cleaning.LISTING_FILLS))
+    return profiling.missing_counts(read_table(spark, source, "listings"), cleaning.LISTING_FILLS)
 
 
 def listing_describe(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,7 +74,7 @@ def fill_listing_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 def listing_core_columns(spark: SparkSession, source: Source) -> DataFrame:
     """The filled listings without their long free texts."""
-    return fill_listing_gaps(spark, source).select(*CORE_COLUMNS)
+    return fill_listing_gaps(spark, source).select(*LISTING_CORE_COLUMNS)
 
 
 def drop_duplicate_listings(spark: SparkSession, source: Source) -> DataFrame:
@@ -132,7 +130,7 @@ def most_expensive_listings(spark: SparkSession, source: Source, *, limit: int =
 
 def listings_sorted_by_price(spark: SparkSession, source: Source) -> DataFrame:
     """All cleaned listings from most to least expensive, with a rank that equal prices share."""
-    core = _cleaned(spark, source).select(*CORE_COLUMNS)
+    core = _cleaned(spark, source).select(*LISTING_CORE_COLUMNS)
     return ranking.sort_with_rank(core, "initial_price", "price_rank")
 
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.money import as_money
 from shelfledger.operators import transactions
-from shelfledger.operators.joins import join_keeping_parents, union_all
+from shelfledger.operators.joins import as_lookup, join_keeping_parents, union_all
 from shelfledger.operators.row_rules import conform
 from shelfledger.operators.transactions import Transactions
 from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from shelfledger.sources.publish import Draft, change_tables
-from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import Source, open_tables
 
 # The column whose sum shows whether a batch has changed the table.
@@ -39,7 +38,9 @@ def place_orders(
     """
 
     def stage(draft: Draft) -> None:
-        placed = stage_orders(draft, *_sent(spark, incoming or source))
+        sent = _sent(spark, incoming or source)
+        placed = transactions.run_in_order(*sent, draft.base)
+        stage_placed_orders(draft, placed, *sent)
         draft.replace("order_outcomes", placed.outcomes())
 
     return change_tables(spark, source, target, "place_orders", batch_no, stage)["order_outcomes"]
@@ -62,7 +63,7 @@ def order_batch_commit(
     def stage(draft: Draft) -> None:
         sent = _sent(spark, incoming or source)
         batch = transactions.fail_oversold(transactions.keep_independent(*sent, draft.base))
-        demand = checkpoint(batch.demand())
+        demand = as_lookup(batch.demand())
         _stage_commits(draft, batch, demand)
         _set_aside(draft, "left_out", batch, *sent)
         stock_left = demand.selectExpr("product_id", "int(stock_qty - units) AS stock_qty")
@@ -87,7 +88,7 @@ def order_batch_rollback(
 
     def stage(draft: Draft) -> None:
         batch = transactions.keep_independent(*_sent(spark, incoming or source), draft.base)
-        demand = checkpoint(batch.demand())
+        demand = as_lookup(batch.demand())
         violations = transactions.stock_violations(demand)
         short_products = violations.count()
         if not short_products:
@@ -135,12 +136,12 @@ def stock_shortfall(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stage_orders(draft: Draft, sent_headers: DataFrame, sent_items: DataFrame) -> Transactions:
-    """Run transactions in order against a draft's tables, and stage all that they change."""
-    placed = transactions.run_in_order(sent_headers, sent_items, draft.base)
-    _stage_commits(draft, placed, placed.demand())
+def stage_placed_orders(
+    draft: Draft, placed: Transactions, sent_headers: DataFrame, sent_items: DataFrame
+) -> None:
+    """Stage what the committed transactions change, and set the rolled-back ones aside."""
+    _stage_commits(draft, placed, as_lookup(placed.demand()))
     _set_aside(draft, "rolled_back", placed, sent_headers, sent_items)
-    return placed
 
 
 def _sent(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -31,7 +31,8 @@ SELECT o.order_id, customer_id, order_date, status, total_amount, item_id, produ
 FROM sound_orders o
 LEFT JOIN sound_items i USING (txn_id)
 LEFT JOIN shop_products USING (product_id)
-WHERE txn_id NOT IN (SELECT txn_id FROM sound_items JOIN demand USING (product_id) WHERE oversold)"""
+WHERE txn_id NOT IN (
+    SELECT txn_id FROM sound_items JOIN demand USING (product_id) WHERE oversold)"""
 
 ORDER_BATCH_ROLLBACK = f"""{_SOUND_TRANSACTIONS},
 figures(table_name, stored_rows, stored_total, staged_rows, added_rows, added_total) AS (

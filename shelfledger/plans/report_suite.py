@@ -1,5 +1,6 @@
 """Running all sales reports over one state of the shop tables and saving the results."""
 
+from collections.abc import Callable
 from functools import partial
 from inspect import Parameter, signature
 
@@ -57,8 +58,9 @@ def sales_report_suite(
     tables = _checked_tables(open_tables(spark, source))
     target = target or scratch.new_folder(spark, "sales_reports")
 
-    def save(report) -> DataFrame:
-        own = {name: parameters[name] for name in signature(report).parameters if name in parameters}
+    def save(report: Callable[..., DataFrame]) -> DataFrame:
+        accepted = signature(report).parameters
+        own = {name: value for name, value in parameters.items() if name in accepted}
         saved = write_table(report(spark, tables, **own), table_path(target, report.__name__))
         return saved.selectExpr(
             f"'{report.__name__}' AS report",

@@ -14,16 +14,19 @@ from shelfledger.operators.ranking import top_per_group
 from shelfledger.schema import CANCELLED, DELIVERED
 from shelfledger.sources import scratch
 from shelfledger.sources.layout import write_layout
-from shelfledger.sources.tables import Source, Tables, open_tables, read_table
+from shelfledger.sources.tables import Source, Tables, open_tables, read_table, table_path
 
 _FACT_COLUMNS = (
-    *("item_id", "order_id", "order_date", "status", "customer_id", "city", "state", "is_premium"),
-    *("product_id", "category", "brand", "quantity", "unit_price", "discount_pct"),
+    "item_id", "order_id", "order_date", "status", "customer_id", "city", "state", "is_premium",
+    "product_id", "category", "brand", "quantity", "unit_price", "discount_pct",
 )
 
 
 def sales_fact_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Save one wide row per sold item in ``target``, sorted by date, and return the saved table."""
+    """Save one wide row per sold item as ``sales_facts`` in ``target``, sorted by date.
+
+    Returns the saved table. A rerun replaces it.
+    """
     tables = open_tables(spark, source)
     orders = tables["shop_orders"].join(tables["shop_customers"], "customer_id")
     facts = (
@@ -32,8 +35,8 @@ def sales_fact_export(spark: SparkSession, source: Source, target: str | None =
         .join(orders, "order_id")
         .select(*_FACT_COLUMNS, as_money(net_value()).alias("net_amount"))
     )
-    target = target or scratch.new_folder(spark, "sales_facts")
-    return write_layout(facts, target, "item_id", cluster_by=["order_date"])
+    path = table_path(target or scratch.new_folder(spark, "sales_facts"), "sales_facts")
+    return write_layout(facts, path, "item_id", cluster_by=["order_date"])
 
 
 def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,25 +73,29 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     Cancelled orders do not count.
     """
     tables = open_tables(spark, source)
-    products, items = tables["shop_products"], sold_items(tables)
+    products = tables["shop_products"]
     reach = (
         tables["shop_order_items"]
         .select("order_id", "product_id")
         .distinct()
         .join(_uncancelled_orders(tables), "order_id")
         .groupBy("product_id")
-        .agg(F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("buyer_count"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_distinct("customer_id").alias("buyer_count"),
+        )
     )
+    catalog_prices = products.selectExpr("product_id", "unit_price", "true AS at_catalog_price")
     sales = (
-        items.groupBy("product_id", F.col("unit_price").alias("charged"))
+        sold_items(tables)
+        .groupBy("product_id", "unit_price")
         .agg(F.count("*").alias("items"), F.sum("quantity").alias("units"), *_value_sums())
-        .join(products.selectExpr("product_id", "unit_price AS charged", "true AS listed"),
-              ["product_id", "charged"], "left")
+        .join(catalog_prices, ["product_id", "unit_price"], "left")
         .groupBy("product_id")
         .agg(
             F.sum("units").alias("units"),
             F.sum("net").alias("net_sales"),
-            F.expr("sum(IF(listed, 0, items)) AS repriced_items"),
+            F.expr("sum(IF(at_catalog_price, 0, items)) AS repriced_items"),
         )
     )
     return (
@@ -137,7 +144,7 @@ def category_tier_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Per customer, with or without orders: order counts, delivered revenue, first and last order."""
+    """Per customer, buyer or not: order counts, delivered revenue, and first and last order."""
     tables = open_tables(spark, source)
     figures = (
         tables["shop_orders"]
@@ -161,7 +168,7 @@ def customer_order_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_revenue_by_state(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders, buyers and delivered revenue per month and state, with the premium customers' part."""
+    """Orders, buyers and delivered revenue per month and state, with the premium part of it."""
     tables = open_tables(spark, source)
     return (
         tables["shop_orders"]
@@ -200,10 +207,10 @@ def frequent_products_approx(
     A frequent-items sketch of fixed size errs by less than a quarter of the share, in any row
     order. So no such product is missed, and none with under half the share is reported.
     """
-    listed, tracked = round(2 / share), round(20 / share)
+    leaders = f"approx_top_k(product_id, {round(2 / share)}, {round(20 / share)})"
     return (
         read_table(spark, source, "shop_order_items")
-        .selectExpr("count(*) AS lines", f"approx_top_k(product_id, {listed}, {tracked}) AS leaders")
+        .selectExpr("count(*) AS lines", f"{leaders} AS leaders")
         .selectExpr("lines", "inline(leaders) AS (product_id, count_estimate)")
         .where(F.col("count_estimate") >= F.col("lines") * (0.75 * share))
         .drop("lines")

@@ -68,7 +68,9 @@ FROM shop_customers LEFT JOIN shop_orders USING (customer_id)"""
 
 ORDER_ITEM_DETAILS = """
 SELECT order_id, product_name, quantity, item.unit_price, discount_pct
-FROM shop_order_items item JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)"""
+FROM shop_order_items item
+JOIN shop_orders USING (order_id)
+JOIN shop_products USING (product_id)"""
 
 INCOMING_ORDERS_WITH_CUSTOMERS = """
 SELECT c.*, txn_id, order_id, o.customer_id AS order_customer_id, order_date, status, total_amount,

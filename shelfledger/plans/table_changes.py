@@ -5,12 +5,15 @@ Each reads the tables of ``source`` and publishes the changed ones in ``target``
 The changes come from the folder ``incoming``, which by default is the source too.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators import inserts, row_rules, updates
 from shelfledger.operators.joins import union_all
 from shelfledger.schema import CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES, TableSpec
+from shelfledger.session import run_together
 from shelfledger.sources.publish import Draft, change_tables
 from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import open_tables, read_table
@@ -83,23 +86,23 @@ def load_incoming_with_quarantine(
     sent = open_tables(spark, incoming or source)
 
     def stage(draft: Draft) -> None:
+        screenings = [
+            partial(inserts.screen_rows, sent[spec.incoming], spec, draft.base[spec.stored])
+            for spec in SHOP_TABLES
+        ]
+        is_loaded = F.col("outcome") == inserts.LOADED
         keys, outcomes = {}, []
-        for spec in SHOP_TABLES:
-            stored = draft.base[spec.stored]
-            rows = checkpoint(inserts.screen_rows(sent[spec.incoming], spec, stored, keys))
-            is_loaded = F.col("outcome") == inserts.LOADED
+        for spec, screened in zip(SHOP_TABLES, run_together(spark, screenings)):
+            rows = inserts.screen_orphans(screened, spec, keys)
             loaded = rows.where(is_loaded).select(*spec.columns, "txn_id")
-            keys[spec] = stored.select(spec.key).union(loaded.select(spec.key))
+            keys[spec] = draft.base[spec.stored].select(spec.key).union(loaded.select(spec.key))
             draft.append(spec.stored, loaded)
             draft.append(
                 f"quarantined_{spec.name}",
                 rows.where(~is_loaded).select("sent.*", "outcome", "broken_rule"),
             )
-            outcomes.append(
-                rows.selectExpr(
-                    f"'{spec.incoming}' AS table_name", "txn_id", f"{spec.key} AS row_key", "outcome"
-                )
-            )
+            origin = [f"'{spec.incoming}' AS table_name", "txn_id", f"{spec.key} AS row_key"]
+            outcomes.append(rows.selectExpr(*origin, "outcome"))
         draft.replace("load_outcomes", union_all(outcomes))
 
     return change_tables(spark, source, target, "load_incoming", batch_no, stage)["load_outcomes"]
@@ -201,6 +204,13 @@ def update_rows(
     return change_tables(spark, source, target, "update_rows", batch_no, stage)[spec.stored]
 
 
+def compact_table(spark: SparkSession, source: str, *, table: str) -> DataFrame:
+    """Rewrite a table that many batches have added to as few, evenly sized files, and return it."""
+    draft = Draft(open_tables(spark, source), source)
+    draft.replace(table, draft.base.as_written(table).hint("rebalance"))
+    return draft.publish()[table]
+
+
 def _insert(
     spark: SparkSession,
     spec: TableSpec,

@@ -4,7 +4,9 @@ from shelfledger.plans.data_quality_sql import KEYS, TYPED_TABLES
 
 ACCEPTABLE_ORDERS = """
 SELECT order_id, customer_id, order_date, status, total_amount, txn_id
-FROM typed_orders SEMI JOIN shop_customers USING (customer_id) ANTI JOIN shop_orders USING (order_id)
+FROM typed_orders
+SEMI JOIN shop_customers USING (customer_id)
+ANTI JOIN shop_orders USING (order_id)
 WHERE valid"""
 
 INSERT_ORDERS = f"""{TYPED_TABLES}
@@ -20,8 +22,9 @@ def _load_outcomes(table: str, unique: list[str], parents: list[str]) -> str:
         for column in unique
     )
     orphan = " OR ".join(
-        f"""{KEYS[parent]} NOT IN (SELECT {KEYS[parent]} FROM shop_{parent} UNION ALL
-                                   SELECT row_key FROM {parent}_outcomes WHERE outcome = 'loaded')"""
+        f"""{KEYS[parent]} NOT IN (
+                SELECT {KEYS[parent]} FROM shop_{parent} UNION ALL
+                SELECT row_key FROM {parent}_outcomes WHERE outcome = 'loaded')"""
         for parent in parents
     )
     return f"""{table}_outcomes AS (

@@ -141,7 +141,9 @@ ORDERS = TableSpec(
         Field("order_id", "bigint"),
         Field("customer_id", "bigint", parent=CUSTOMERS),
         Field("order_date", "date", today_from="submitted_at"),
-        Field("status", "string", max_length=20, default=PENDING, check=f"{{}} IN {ORDER_STATUSES}"),
+        Field(
+            "status", "string", max_length=20, default=PENDING, check=f"{{}} IN {ORDER_STATUSES}"
+        ),
         Field("total_amount", "decimal(12,2)", check="{} >= 0"),
     ),
     partition_by=("status",),
@@ -178,6 +180,7 @@ LISTING_TYPES = {
     "videos": "string",
     "seller_information": "string",
 }
+LISTING_CORE_COLUMNS = ("product_id", "title", "category", "initial_price", "discount", "rating")
 
 # Unparsed CSV records, numbered in file order.
 CSV_RECORD_TYPES = {"record_no": "bigint", "csv_text": "string"}

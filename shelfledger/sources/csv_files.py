@@ -16,6 +16,7 @@ from shelfledger.functions import csv_fields
 from shelfledger.functions.missing import nan_as_null
 from shelfledger.functions.sql_text import literals, quoted
 from shelfledger.operators import csv_records
+from shelfledger.sources.scratch import checkpoint
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
@@ -31,6 +32,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     """The good records of CSV files as typed rows. Without ``types`` they are inferred."""
     names, records = read_records(spark, path)
     if types is None:
+        records = checkpoint(records)
         inferred = csv_records.infer_types(records, names).collect()
         types = {column.column_name: column.inferred_type for column in inferred}
     return csv_records.good_rows(csv_records.parse_records(records, column_types(names, types)))
@@ -154,13 +156,14 @@ def _block_beginnings(lines: DataFrame, in_block: WindowSpec) -> DataFrame:
         )
     )
     in_file = Window.partitionBy("file").orderBy("block")
+    all_files = Window.orderBy("file", "block")
     records = F.expr("IF(block_begins_inside, records_if_inside, records_if_outside)")
     return blocks.withColumn("block_begins_inside", _begins_inside(in_file, F.lit(False))).select(
         "file",
         "block",
         "block_begins_inside",
         (F.sum(records).over(in_file) - records).alias("records_before"),
-        (F.sum("lines").over(Window.orderBy("file", "block")) - F.col("lines")).alias("lines_before"),
+        (F.sum("lines").over(all_files) - F.col("lines")).alias("lines_before"),
     )
 
 

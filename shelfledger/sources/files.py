@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +16,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def same(spark: SparkSession, path: str, other: str) -> bool:
+    return qualified(spark, path) == qualified(spark, other)
+
+
 def from_uri(spark: SparkSession, uri: str) -> str:
     """The qualified path for a percent-encoded URI, as Spark reports locations."""
     return qualified(spark, unquote(uri))

@@ -46,8 +46,8 @@ def write_layout(
     cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Save rows laid out for lookups, replacing an earlier copy, and return what was written."""
-    writer = arrange(rows, [*partition_by, *cluster_by], key).write
-    writer.options(**write_options(cluster_by)).partitionBy(*partition_by).parquet(path, "overwrite")
+    writer = arrange(rows, [*partition_by, *cluster_by], key).write.partitionBy(*partition_by)
+    writer.options(**write_options(cluster_by)).parquet(path, mode="overwrite")
     return _read_back(rows, path).select(*rows.columns)
 
 

@@ -57,8 +57,9 @@ class Draft:
             self.replace(name, change(self.base[name]))
             return
         table = self.base.as_written(name)
-        matches = table.select(*keys.columns, "_metadata.file_name").join(keys, keys.columns, "semi")
-        hit = {row.file_name for row in matches.select("file_name").distinct().collect()}
+        located = table.select(*keys.columns, "_metadata.file_name")
+        file_names = located.join(keys, keys.columns, "semi").select("file_name").distinct()
+        hit = {row.file_name for row in file_names.collect()}
         paths = [files.from_uri(self._spark, uri) for uri in table.inputFiles()]
         touched = [path for path in paths if basename(path) in hit]
         kept = [path for path in paths if basename(path) not in hit]
@@ -114,7 +115,7 @@ def change_tables(
     """
     target = target or scratch.new_folder(spark, job)
     base = open_tables(spark, source)
-    if files.qualified(spark, source) == files.qualified(spark, target):
+    if files.same(spark, source, target):
         if batch_no is None:
             raise ValueError("Changing a folder in place needs a batch_no, to recognise a rerun.")
         if batch_no <= base.manifest.applied.get(job, batch_no - 1):

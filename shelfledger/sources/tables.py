@@ -39,19 +39,19 @@ class Manifest:
     applied: dict[str, int] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
 class Tables:
     """The tables of a folder, fixed at the state they had when it was opened."""
 
-    spark: SparkSession
-    manifest: Manifest
+    def __init__(self, spark: SparkSession, manifest: Manifest):
+        self.spark = spark
+        self.manifest = manifest
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, with exactly its declared columns if it has a declaration."""
-        types = _DECLARED_TYPES.get(name)
-        if types is None:
-            return self.as_written(name)
-        return self.spark.read.schema(ddl(types)).parquet(*self._paths(name)).selectExpr(*types)
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
         return name in self.manifest.paths or files.exists(self.spark, self._paths(name)[0])
@@ -62,6 +62,12 @@ class Tables:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*self._paths(name))
 
+    def _open(self, name: str) -> DataFrame:
+        types = _DECLARED_TYPES.get(name)
+        if types is None:
+            return self.as_written(name)
+        return self.spark.read.schema(ddl(types)).parquet(*self._paths(name)).selectExpr(*types)
+
     def _paths(self, name: str) -> list[str]:
         return self.manifest.paths.get(name, [table_path(self.manifest.origin, name)])
 

@@ -32,7 +32,8 @@ def stream_clean_listings(
         for name, data_type in LISTING_TYPES.items()
     )
     identity = f"IF(verdict = '{BAD}', concat(record_no, ' ', bad_text), to_json(struct({values})))"
-    filled = cleaning.fill_listings(parsed).selectExpr("*", f"unhex(sha2({identity}, 256)) AS digest")
+    filled = cleaning.fill_listings(parsed)
+    filled = filled.withColumn("digest", F.unhex(F.sha2(F.expr(identity), 256)))
 
     def stage(batch: DataFrame, draft: Draft) -> None:
         draft.append("cleaned_listings", csv_records.good_rows(batch))

@@ -1,16 +1,20 @@
 """Totalling, validating and placing orders as they arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.operators.joins import with_keys_among
 from shelfledger.operators.key_rules import check_against_stored
-from shelfledger.plans.order_placement import stage_orders
+from shelfledger.operators.transactions import run_in_order
+from shelfledger.plans.order_placement import stage_placed_orders
 from shelfledger.plans.sales_reports import status_totals
-from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS
+from shelfledger.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 from shelfledger.sources.publish import Draft
 from shelfledger.sources.scratch import checkpoint
-from shelfledger.sources.tables import read_stream, read_table
-from shelfledger.streaming.runner import FILES_PER_BATCH, maintain_tables, merge
+from shelfledger.sources.tables import Tables, read_stream, read_table
+from shelfledger.streaming.runner import FILES_PER_BATCH, maintain_tables, merge, sum_by
 
 
 def stream_revenue_by_status(
@@ -49,16 +53,13 @@ def stream_order_intake(
         spark, incoming or source, ORDERS.incoming, ORDERS.incoming_types, files_per_batch
     )
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct(*ORDERS.columns[1:], "txn_id"), "txn_id").alias("first")
-        sendings = F.sum("times_sent").alias("times_sent")
-        return rows.groupBy("order_id").agg(first, sendings).select("order_id", "first.*", "times_sent")
-
     def stage(batch: DataFrame, draft: Draft) -> None:
-        checked = checkpoint(check_against_stored(batch, ORDERS, draft.base))
+        keys = {CUSTOMERS: batch.select("customer_id"), ORDERS: batch.select("order_id")}
+        stored = _stored_rows(draft.base, keys, batch.count())
+        checked = checkpoint(check_against_stored(batch, ORDERS, stored))
         valid = F.isnull("broken_rule")
         passing = checked.where(valid).selectExpr(*ORDERS.columns, "txn_id", "1L AS times_sent")
-        merge(draft, "order_intake", passing, ["order_id"], earliest)
+        merge(draft, "order_intake", passing, ["order_id"], _earliest_sendings)
         draft.append("quarantined_headers", checked.where(~valid).select("sent.*", "broken_rule"))
 
     return maintain_tables(headers, source, target, "order_intake", stage, every)["order_intake"]
@@ -85,28 +86,51 @@ def stream_place_orders(
     )
 
     def stage(batch: DataFrame, draft: Draft) -> None:
+        first, last, size = batch.selectExpr("min(txn_id)", "max(txn_id)", "count(*)").first()
         # The range lets the scan skip the files of other batches' items.
-        first, last = batch.selectExpr("min(txn_id)", "max(txn_id)").first()
-        items = read_table(spark, items_from or source, ORDER_ITEMS.incoming)
-        placed = stage_orders(draft, batch, items.where(F.col("txn_id").between(first, last)))
-        sales = placed.new_items().groupBy("product_id").agg(
-            F.sum("quantity").alias("units_sold"), F.count_distinct("txn_id").alias("txn_count")
-        )
-        draft.append("batch_sales", sales)
+        in_batch = F.col("txn_id").between(first, last)
+        items = read_table(spark, items_from or source, ORDER_ITEMS.incoming).where(in_batch)
+        keys = {
+            CUSTOMERS: batch.select("customer_id"),
+            PRODUCTS: items.select("product_id"),
+            ORDERS: batch.select("order_id").union(items.select("order_id")),
+            ORDER_ITEMS: items.select("item_id"),
+        }
+        placed = run_in_order(batch, items, _stored_rows(draft.base, keys, size + items.count()))
+        stage_placed_orders(draft, placed, batch, items)
+        draft.append("batch_sales", _product_sales(placed.new_items()))
 
     tables = maintain_tables(headers, source, target, "order_stream", stage, every)
-    sales = tables["batch_sales"].groupBy("product_id").agg(
-        F.sum("units_sold").alias("units_sold"), F.sum("txn_count").alias("txn_count")
-    )
+    sales = sum_by(tables["batch_sales"], ["product_id"])
     return (
         tables[PRODUCTS.stored]
         .join(sales, "product_id", "left")
         .fillna({"units_sold": 0, "txn_count": 0})
-        .selectExpr(
-            "product_id",
-            "int(stock_qty + units_sold) AS stock_before",
-            "units_sold",
-            "txn_count",
-            "stock_qty",
-        )
+        .withColumn("stock_before", F.expr("int(stock_qty + units_sold)"))
+        .select("product_id", "stock_before", "units_sold", "txn_count", "stock_qty")
+    )
+
+
+def _stored_rows(
+    tables: Tables, keys: Mapping[TableSpec, DataFrame], batch_size: int
+) -> dict[str, DataFrame]:
+    """Of each stored table, the part that a batch can clash with or refer to."""
+    return {
+        spec.stored: with_keys_among(tables[spec.stored], mentioned, batch_size)
+        for spec, mentioned in keys.items()
+    }
+
+
+def _earliest_sendings(headers: DataFrame) -> DataFrame:
+    earliest = F.min_by(F.struct(*ORDERS.columns[1:], "txn_id"), "txn_id")
+    return (
+        headers.groupBy("order_id")
+        .agg(earliest.alias("earliest"), F.sum("times_sent").alias("times_sent"))
+        .select("order_id", "earliest.*", "times_sent")
+    )
+
+
+def _product_sales(items: DataFrame) -> DataFrame:
+    return items.groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"), F.count_distinct("txn_id").alias("txn_count")
     )

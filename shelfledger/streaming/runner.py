@@ -8,7 +8,9 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfledger.operators.joins import as_lookup
 from shelfledger.sources import scratch
 from shelfledger.sources.publish import Draft, change_tables
 from shelfledger.sources.tables import Tables, open_tables
@@ -77,16 +79,26 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge(
-    draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+    draft: Draft,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    fold: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Merge rows into a table with one row per key; ``fold`` makes one row of several."""
     if name not in draft.base:
         draft.replace(name, fold(rows))
         return
-    news = scratch.checkpoint(fold(rows))
+    news = as_lookup(fold(rows))
     draft.rewrite(name, news.select(*keys), lambda current: fold(current.unionByName(news)))
 
 
+def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A fold that adds up all other columns per key."""
+    amounts = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*amounts)
+
+
 def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Move rows out of a stream's own session, where adaptive execution is switched off."""
     view = f"batch_{uuid4().hex}"
@@ -99,7 +111,7 @@ def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, which may outgrow memory, unless the session chose a store."""
+    """Keep state in RocksDB, where it may outgrow memory, unless the session chose a store."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return

@@ -12,7 +12,13 @@ from shelfledger.operators.updates import with_update_problem
 from shelfledger.schema import PRODUCTS, STOCK_UPDATE_TYPES
 from shelfledger.sources.publish import Draft
 from shelfledger.sources.tables import read_stream
-from shelfledger.streaming.runner import FILES_PER_BATCH, first_copies, maintain_tables, merge
+from shelfledger.streaming.runner import (
+    FILES_PER_BATCH,
+    first_copies,
+    maintain_tables,
+    merge,
+    sum_by,
+)
 
 
 def stream_stock_levels(
@@ -30,7 +36,7 @@ def stream_stock_levels(
     """
 
     def balances(rows: DataFrame) -> DataFrame:
-        totals = _sums(rows.drop("oversold"), ["product_id"])
+        totals = sum_by(rows.drop("oversold"), ["product_id"])
         return totals.withColumn("oversold", F.col("balance") < 0)
 
     def stage(batch: DataFrame, draft: Draft) -> None:
@@ -75,17 +81,13 @@ def stream_daily_stock_movement(
                 "greatest(-bigint(qty_change), 0) AS units_out",
             )
         )
-        merge(draft, "daily_stock_movement", movements, keys, partial(_sums, keys=keys))
+        merge(draft, "daily_stock_movement", movements, keys, partial(sum_by, keys=keys))
 
     feed = _updates(spark, incoming or source, files_per_batch)
-    return maintain_tables(feed, source, target, "stock_movement", stage, every)["daily_stock_movement"]
+    tables = maintain_tables(feed, source, target, "stock_movement", stage, every)
+    return tables["daily_stock_movement"]
 
 
 def _updates(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     feed = read_stream(spark, folder, "stock_updates", STOCK_UPDATE_TYPES, files_per_batch)
     return first_copies(feed, ["update_id"])
-
-
-def _sums(rows: DataFrame, keys: list[str]) -> DataFrame:
-    amounts = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*amounts)

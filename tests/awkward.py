@@ -11,27 +11,26 @@ from random import Random
 from shelfledger.schema import ORDER_STATUSES
 from tests import tables
 
-TEXTS = ["", " ", "Toys", "toys", "Toys ", "Electronics", "Décor", "Décor", "😀" * 50, "ｚ"]
+TEXTS = ["", " ", "Toys", "toys", "Toys ", "Electronics", "Décor", "De\u0301cor", "😀" * 50, "ｚ"]
 FREE_TEXTS = [None, None, "", "  ", "N/A", " NA", "Not Available", 'a "b", c\\', "x\ny\r\nz\r", '"']
 STATES = ["Maharashtra", "maharashtra", "Maharashtra ", "", "a/b=c%20"]
-DAYS = [
-    *(date(2023, 12, 31), date(2024, 1, 1), date(2024, 12, 31), date(2025, 1, 1), date(1, 1, 1)),
-    *(date(2024, 8, day) for day in (9, 10, 15, 25, 26)),
-]
+DAYS = [date(1, 1, 1), date(2023, 12, 31), date(2024, 1, 1), date(2024, 12, 31), date(2025, 1, 1)]
+DAYS += [date(2024, 8, day) for day in (9, 10, 15, 25, 26)]
+MOMENTS = [None, datetime(2025, 7, 1), datetime(2025, 7, 1, 23, 59, 59), datetime(2025, 7, 2)]
 PRICES = ["0.01", "0.05", "999.99", "1000", "2000", "2000.01", "3000", "3000.01", "99999999.99"]
 
 ODD_INTEGERS = [
-    *(None, "", "DEFAULT", "default", " DEFAULT", " 2 ", "+3", "-0", "-1", "0", "1.0", "1e1", "2\n"),
-    *("\t2", "two", "２", "2147483647", "2147483648", "-2147483649", "0" * 30 + "2", "9" * 45),
+    None, "", "DEFAULT", "default", " DEFAULT", " 2 ", "+3", "-0", "-1", "0", "1.0", "1e1", "2\n",
+    "\t2", "two", "２", "2147483647", "2147483648", "-2147483649", "0" * 30 + "2", "9" * 45,
 ]
 ODD_DECIMALS = [
-    *(None, "", "DEFAULT", ".", ".5", "5.", " +7.125 ", "0.004", "0.005", "-0.004", "-0.005", "-50"),
-    *("100.004", "100.005", "999.995", "99999999.994", "99999999.995", "9999999999.995", "1e2"),
-    *("1,5", "NaN", "5\n", "9" * 45, "0" * 45 + "1", "1." + "4" * 45),
+    None, "", "DEFAULT", ".", ".5", "5.", " +7.125 ", "0.004", "0.005", "-0.004", "-0.005", "-50",
+    "100.004", "100.005", "999.995", "99999999.994", "99999999.995", "9999999999.995", "1e2",
+    "1,5", "NaN", "5\n", "9" * 45, "0" * 45 + "1", "1." + "4" * 45,
 ]
 ODD_DATES = [
-    *(None, "", "DEFAULT", "CURRENT_DATE", " CURRENT_DATE", " 2024-02-29 ", "2025-02-29", "2025"),
-    *("2025-7-1", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2025-07-01 10:00"),
+    None, "", "DEFAULT", "CURRENT_DATE", " CURRENT_DATE", " 2024-02-29 ", "2025-02-29", "2025",
+    "2025-7-1", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2025-07-01 10:00",
 ]
 ODD_BOOLEANS = [None, "", "DEFAULT", "default", " YES ", "oN", "F", "off", "0", "2", "tru", "t\n"]
 ODD_STATUSES = [None, "", "DEFAULT", "pending", "Pending ", "Shipped", "Cancelled", "x" * 21]
@@ -39,11 +38,13 @@ ODD_NAMES = [None, "", " ", "DEFAULT", "😀" * 50, "x" * 50 + " ", "x" * 101]
 
 CSV_IDS = ["1", "2", '"2"', " +2 ", "", "NA", "9223372036854775807"]
 CSV_NUMBERS = ["50", "50.00", '"50"', " 4 ", "4.", ".5e2", "-0.0", "0", "51", "", "nan", '"N/A"']
-CSV_TEXTS = ["a", '"a"', " a", "", '""', "none", "None", '12"', '"x,""y""\nz"', "\\", '"\\"', '""""']
+CSV_TEXTS = [
+    "a", '"a"', " a", "", '""', "none", "None", '12"', '"x,""y""\nz"', "\\", '"\\"', '""""', 'a""b',
+]
 CSV_ODDITIES = [
-    *("", "   ", ",", ",,,,,,,,,", ",,,,,,,,,,", '""', "\t", "7", '7,"open', '7,"a"b', '7,"a" ,b'),
-    *('7, "a,b"', "7.0,a", "9223372036854775808,a", "7,a,b,1_0", "7,a,b,inf", "7,a,b, ", "7,a,b,1d"),
-    *("7,a,b, NA", '7,"' + 'long ""text"", ' * 4000 + '",b', '7,"a""', "7,a\nb,c"),
+    "", "   ", ",", ",,,,,,,,,", ",,,,,,,,,,", '""', "\t", "7", '7,"open', '7,"a"b', '7,"a" ,b',
+    '7, "a,b"', "7.0,a", "9223372036854775808,a", "7,a,b,1_0", "7,a,b,inf", "7,a,b, ", "7,a,b,1d",
+    "7,a,b, NA", '7,"' + 'long ""text"", ' * 4000 + '",b', '7,"a""', "7,a\nb,c",
 ]
 
 
@@ -54,7 +55,7 @@ def awkward_tables(seed: int, infinities: bool = False) -> dict[str, list[tuple]
 
 
 def _stored(rng: Random) -> dict[str, list[tuple]]:
-    pick = rng.choice
+    pick, totals = rng.choice, ["0", *PRICES]
     return {
         "shop_customers": [
             tables.customer(i, pick(STATES), pick(TEXTS), pick(DAYS), pick([True, False, None]))
@@ -65,7 +66,7 @@ def _stored(rng: Random) -> dict[str, list[tuple]]:
             for i in range(1, 41)
         ],
         "shop_orders": [
-            tables.order(i, rng.randint(1, 30), pick(DAYS), pick(ORDER_STATUSES), pick(["0", *PRICES]))
+            tables.order(i, rng.randint(1, 30), pick(DAYS), pick(ORDER_STATUSES), pick(totals))
             for i in range(1, 101)
         ],
         "shop_order_items": [
@@ -95,36 +96,38 @@ def _incoming(rng: Random) -> dict[str, list[tuple]]:
     def name():
         return mostly("Kit", ODD_NAMES + ["Kim"] * 9)
 
-    customers = [
-        (
-            *(rng.randrange(200), new_id(200), name(), name()),
-            mostly(f"n{rng.randrange(200)}@shop.example", ["c1@shop.example", *ODD_NAMES]),
-            *(name(), name(), mostly("2025-07-01", ODD_DATES), mostly("t", ODD_BOOLEANS)),
-        )
-        for _ in range(300)
-    ]
-    products = [
-        (
-            *(rng.randrange(200), new_id(150), name(), name(), name()),
-            *(mostly("5", ODD_DECIMALS), mostly("7", ODD_INTEGERS)),
-        )
-        for _ in range(300)
-    ]
-    orders = [
-        tables.sent_order(
-            *(txn_id, new_id(600), parent_id(), mostly("CURRENT_DATE", ODD_DATES)),
-            *(mostly("DEFAULT", ODD_STATUSES), mostly("5", ODD_DECIMALS)),
-        )
-        for txn_id in rng.sample(range(-20, 400), 300)
-    ]
-    items = [
-        tables.sent_item(
-            *(mostly(txn_id, [1000]), new_id(1500), mostly(order_id, [None, 1, new_id(600)])),
-            *(parent_id(), mostly(str(rng.randint(1, 4)), ODD_INTEGERS)),
-            *(mostly("5", ODD_DECIMALS), mostly("DEFAULT", ODD_DECIMALS)),
-        )
-        for txn_id, order_id, *_ in rng.choices(orders, k=450)
-    ]
+    def email():
+        return mostly(f"n{rng.randrange(200)}@shop.example", ["c1@shop.example", *ODD_NAMES])
+
+    def amount():
+        return mostly("5", ODD_DECIMALS)
+
+    def units():
+        return mostly(str(rng.randint(1, 4)), ODD_INTEGERS)
+
+    def customer(txn_id: int):
+        joined, premium = mostly("2025-07-01", ODD_DATES), mostly("t", ODD_BOOLEANS)
+        return (txn_id, new_id(200), name(), name(), email(), name(), name(), joined, premium)
+
+    def product(txn_id: int):
+        return (txn_id, new_id(150), name(), name(), name(), amount(), units())
+
+    def header(txn_id: int):
+        day, status = mostly("CURRENT_DATE", ODD_DATES), mostly("DEFAULT", ODD_STATUSES)
+        return tables.sent_order(txn_id, new_id(600), parent_id(), day, status, amount())
+
+    def line(txn_id: int, order_id: int | None):
+        ids = (mostly(txn_id, [1000]), new_id(1500), mostly(order_id, [None, 1, new_id(600)]))
+        return (*ids, parent_id(), units(), amount(), mostly("DEFAULT", ODD_DECIMALS))
+
+    def update(update_id: int):
+        change = mostly(rng.randint(-4, 3), [None, 2**31 - 1, -(2**31)])
+        return (update_id, parent_id(), change, rng.choice(MOMENTS))
+
+    customers = [customer(rng.randrange(200)) for _ in range(300)]
+    products = [product(rng.randrange(200)) for _ in range(300)]
+    orders = [header(txn_id) for txn_id in rng.sample(range(-20, 400), 300)]
+    items = [line(txn_id, order_id) for txn_id, order_id, *_ in rng.choices(orders, k=450)]
     customers += [
         tables.sent_customer(500 + i, 500 + i, f"m{i}@shop.example", joined, premium)
         for i, (joined, premium) in enumerate(
@@ -137,11 +140,7 @@ def _incoming(rng: Random) -> dict[str, list[tuple]]:
             [(text, "1") for text in ODD_DECIMALS] + [("5", text) for text in ODD_INTEGERS]
         )
     ]
-    moments = [None, datetime(2025, 7, 1), datetime(2025, 7, 1, 23, 59, 59), datetime(2025, 7, 2)]
-    updates = [
-        (i, parent_id(), mostly(rng.randint(-4, 3), [None, 2**31 - 1, -(2**31)]), rng.choice(moments))
-        for i in range(120)
-    ]
+    updates = [update(update_id) for update_id in range(120)]
     return {
         "incoming_customers": customers + customers[:8],
         "incoming_products": products + products[:8],
@@ -156,7 +155,8 @@ def _listings(rng: Random, extremes: list[float]) -> dict[str, list[tuple]]:
     listings = [
         (
             pick([None, 2**40, *range(1, 80)]),
-            *(pick([None, "Kite", " KITE ", "Kïte", "KÏTE", *TEXTS]), pick([None, *TEXTS])),
+            pick([None, "Kite", " KITE ", "Kïte", "KÏTE", *TEXTS]),
+            pick([None, *TEXTS]),
             pick([None, nan, -0.0, 0.0, -1.0, 0.1 + 0.2, 1e-7, 499.0, 1.5e22, *extremes]),
             pick([None, nan, 0.0, 50.0, 50.01, 120.0]),
             pick([None, nan, 0.0, 3.99, 4.0, 7.0]),

@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on the frame, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def sql_for(job) -> str | None:
+    """The DuckDB statement that lies beside a job, if there is one."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def query_rows(folder: str, sql: str) -> list[tuple]:
     """The result of DuckDB SQL over the tables of a folder."""
     return _connect(folder).sql(sql).fetchall()

@@ -1,4 +1,4 @@
-"""Statements and transactions run literally one after another, as a yardstick for the Spark jobs."""
+"""Statements and transactions run one after another, as a yardstick for the Spark jobs."""
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
@@ -45,12 +45,22 @@ def place_one_by_one(folder: str) -> Shop:
         stock=dict(query_rows(folder, "SELECT product_id, stock_qty FROM shop_products")),
     )
     lines = _by_transaction(folder, "order_items", "item_id, order_id, product_id, quantity")
-    for txn_id, [header] in sorted(_by_transaction(folder, "orders", "order_id, customer_id").items()):
+    headers = _by_transaction(folder, "orders", "order_id, customer_id")
+    for txn_id, [header] in sorted(headers.items()):
         step = _try_order(shop, *header, lines[txn_id])
         shop.outcomes.append((txn_id, header[1], "rolled_back" if step else "committed", step))
     return shop
 
 
+def sales_one_by_one(folder: str) -> list[tuple]:
+    """Per product: stock before, units sold, committed transactions, and stock after."""
+    shop = place_one_by_one(folder)
+    return [
+        (key, before, before - shop.stock[key], shop.sales[key], shop.stock[key])
+        for key, before in query_rows(folder, "SELECT product_id, stock_qty FROM shop_products")
+    ]
+
+
 def _try_order(shop: Shop, valid: bool, order_id: int, customer_id: int, lines: list) -> str | None:
     if not valid or order_id in shop.orders or customer_id not in shop.customers:
         return "order"

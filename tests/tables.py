@@ -88,6 +88,5 @@ def sent_item(txn_id, item_id, order_id, product_id=1, quantity="1", price="5",
     return (txn_id, item_id, order_id, product_id, quantity, price, discount)
 
 
-def listing(product_id=1, title="Kite", category="Toys", price=9.5, discount=5.0, rating=4.0,
-            seller="Zeb"):
-    return (product_id, title, category, price, discount, rating, "fine", seller, "[]", "Oss")
+def listing(product_id=1, title="Kite", price=9.5, discount=5.0, seller="Zeb"):
+    return (product_id, title, "Toys", price, discount, 4.0, "fine", seller, "[]", "Oss")

@@ -29,11 +29,10 @@ def test_chains_stars_and_cycles_become_one_component_each(spark, union_find_lim
 
 
 def test_relisted_offers_link_through_titles_but_not_through_blanks(spark, tmp_path):
-    listings = [
-        *(listing(5, "Kite"), listing(3, " KITE ", seller="zeb"), listing(3, "Pan"), listing(9, "pan")),
-        *(listing(6, "Kite", seller="Other"), listing(7, "Ö"), listing(8, "ö"), listing(None, "Ö")),
-        *(listing(1, " "), listing(2, " "), listing(1, seller=None), listing(2, seller=None)),
-    ]
+    chain = [listing(5), listing(3, " KITE ", seller="zeb"), listing(3, "Pan"), listing(9, "pan")]
+    different = [listing(6, seller="Other"), listing(7, "Ö"), listing(8, "ö"), listing(None, "Ö")]
+    blank = [listing(1, " "), listing(2, " "), listing(1, seller=None), listing(2, seller=None)]
+    listings = chain + different + blank
     groups = duplicate_listing_groups(spark, write_tables(tmp_path, listings=listings))
     alone = [(key, key, 1) for key in (1, 2, 6, 7, 8)]
     assert_same_rows(groups, [(3, 3, 3), (5, 3, 3), (9, 3, 3), *alone])
@@ -48,7 +47,9 @@ def memberships(spark, baskets):
 def test_frequent_sets_equal_counting_every_combination(spark, large_basket):
     rng = Random(4)
     baskets = [sorted(rng.sample(range(25), rng.choice([1, 2, 3, 3, 5, 8, 20]))) for _ in range(45)]
-    counts = Counter(chosen for basket in baskets for n in (2, 3) for chosen in combinations(basket, n))
+    counts = Counter(
+        chosen for basket in baskets for size in (2, 3) for chosen in combinations(basket, size)
+    )
     assert_same_rows(
         frequent_sets(memberships(spark, baskets), 5, large_basket),
         [(list(chosen), count) for chosen, count in counts.items() if count >= 5],

@@ -9,9 +9,8 @@ from tests.comparison import assert_same_rows
 
 
 def settle(spark, takes, supplies, requirements=(), failed=(), **limits):
-    taking = spark.createDataFrame(
-        [(*take, supplies[take[1]]) for take in takes], "txn_id long, thing long, n long, supply long"
-    )
+    rows = [(txn_id, thing, n, supplies[thing]) for txn_id, thing, n in takes]
+    taking = spark.createDataFrame(rows, "txn_id long, thing long, n long, supply long")
     requiring = spark.createDataFrame(list(requirements), "txn_id long, thing long")
     all_claims = claims.take(taking, "thing", "short", "n", "supply").union(
         claims.require_taken(requiring, "thing", "absent")
@@ -59,13 +58,19 @@ def test_passes_agree_with_running_one_by_one(spark, replay_limit):
     takes = [(txn_id, rng.randrange(100, 400), 1) for txn_id in ids[:200]]
     takes += [(txn_id, rng.choice([0, rng.randrange(30)]), rng.randint(1, 4)) for txn_id in ids]
     takes += takes[-10:]
-    arguments = (takes, supplies, [(txn_id, rng.randrange(100, 400)) for txn_id in ids[200:]], ids[::9])
-    assert_same_rows(settle(spark, *arguments, replay_limit=replay_limit), settle_one_by_one(*arguments))
+    requirements = [(txn_id, rng.randrange(100, 400)) for txn_id in ids[200:]]
+    case = (takes, supplies, requirements, ids[::9])
+    assert_same_rows(settle(spark, *case, replay_limit=replay_limit), settle_one_by_one(*case))
 
 
 def test_long_chain_of_conflicts_is_replayed_in_bounded_pieces(spark, monkeypatch):
     replayed, replay = [], claims._replay
-    monkeypatch.setattr(claims, "_replay", lambda rows: replayed.append(rows.count()) or replay(rows))
+
+    def counting_replay(rows):
+        replayed.append(rows.count())
+        return replay(rows)
+
+    monkeypatch.setattr(claims, "_replay", counting_replay)
     takes = [(txn_id, txn_id + step, 1) for txn_id in range(600) for step in (0, 1)]
     broken = settle(spark, takes, dict.fromkeys(range(601), 1), replay_limit=600)
     assert_same_rows(broken, [(txn_id, "short") for txn_id in range(1, 600, 2)])

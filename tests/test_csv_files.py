@@ -51,7 +51,7 @@ def test_records_survive_splits_that_begin_inside_quotes(spark, settings, tmp_pa
 
 
 def test_records_are_numbered_by_line_through_all_files(spark, tmp_path):
-    write(tmp_path / "a.csv", '﻿x,"y"\n1,"two\nlines"\n\n3,last')
+    write(tmp_path / "a.csv", '\ufeffx,"y"\n1,"two\nlines"\n\n3,last')
     write(tmp_path / "b.csv", "")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"x,y\r\nx,y\r\n"))
     names, records = csv_files.read_records(spark, str(tmp_path))
@@ -83,11 +83,12 @@ def test_types_are_inferred_from_every_value(spark, tmp_path):
         ("big", "double"),
     ]
     assert_same_rows(
-        rows, [(1, None, "7", None, 1.0), (2, 1e3, "7x", None, 2.0**63), (3, None, None, None, None)]
+        rows,
+        [(1, None, "7", None, 1.0), (2, 1e3, "7x", None, 2.0**63), (3, None, None, None, None)],
     )
 
 
-@hypothesis_settings(max_examples=3, deadline=None, database=None, suppress_health_check=HealthCheck)
+@hypothesis_settings(max_examples=3, deadline=None, suppress_health_check=HealthCheck)
 @given(
     rows=st.lists(
         st.tuples(
@@ -115,7 +116,7 @@ def test_pandas_reads_an_export_and_a_second_one_replaces_it(spark, tmp_path):
     source, target = write_tables(tmp_path / "source", listings=listings), tmp_path / "csv"
     for _ in range(2):
         listing_files.export_listings_csv(spark, source, str(target))
-    frame = pd.concat(map(pd.read_csv, target.glob("*.csv")))
+    frame = pd.concat(map(pd.read_csv, target.glob("listings/*.csv")))
     assert list(frame.columns) == list(LISTING_TYPES)
     assert list(frame["product_id"]) == [row[0] for row in listings]
     assert list(frame["title"]) == titles
@@ -155,11 +156,13 @@ def test_cleaning_a_file_keeps_further_columns_and_reports_its_work(spark, raw_e
 
 
 def test_exploring_and_reporting_on_a_file(spark, raw_export, tmp_path):
-    profile = {row[0]: row for row in listing_files.explore_listings_csv(spark, raw_export).collect()}
+    columns = listing_files.explore_listings_csv(spark, raw_export).collect()
+    profile = {column.column_name: column for column in columns}
     assert (profile["discount"].median, profile["colour"].missing_count) == (30.0, 1)
 
     ends = listing_files.listing_head_tail(spark, raw_export, limit=1)
-    assert_same_rows(ends.select("side", "row_index", "title"), [("head", 0, "Kite"), ("tail", 2, "Cup")])
+    titles = ends.select("side", "row_index", "title")
+    assert_same_rows(titles, [("head", 0, "Kite"), ("tail", 2, "Cup")])
 
     report = listing_files.listing_cleaning_report(spark, raw_export, str(tmp_path))
     assert rows_of(report) == [(1, 1, 3, 13, 3, 2, 1, 1, 2, 4.5)]

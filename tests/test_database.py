@@ -58,21 +58,23 @@ def value_ranges(folder: Path, column: str) -> list[tuple]:
         (layouts.products_layout_by_category, "shop_products", "category"),
     ],
 )
-def test_clustered_files_cover_separate_ranges(spark, settings, awkward, tmp_path, job, table, column):
+def test_clustered_files_do_not_overlap(spark, settings, awkward, tmp_path, job, table, column):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     for _ in range(2):
         job(spark, awkward, str(tmp_path))
-    ranges = value_ranges(tmp_path, column)
+    ranges = value_ranges(tmp_path / f"{table}.parquet", column)
     assert len(ranges) == 8
     assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
-    assert_same_rows(spark.read.parquet(str(tmp_path)), open_tables(spark, awkward)[table])
+    assert_same_rows(open_tables(spark, str(tmp_path))[table], open_tables(spark, awkward)[table])
 
 
 def test_status_layout_drops_the_directories_of_an_earlier_copy(spark, settings, awkward, tmp_path):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     target = tmp_path / "copy"
     layouts.orders_layout_by_status(spark, awkward, str(target))
-    assert len(list(target.glob("status=*"))) == 4
+    assert len(list(target.glob("*/status=*"))) == 4
     source = write_tables(tmp_path / "source", shop_orders=[order(1)])
     layouts.orders_layout_by_status(spark, source, str(target))
-    assert [path.name for path in target.glob("status=*")] == ["status=Delivered"]
+    assert [path.name for path in target.glob("*/status=*")] == ["status=Delivered"]
+    with pytest.raises(ValueError, match="its own source"):
+        layouts.orders_layout_by_status(spark, source, f"{source}/")

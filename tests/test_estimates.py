@@ -1,6 +1,5 @@
 """The sketch-based jobs stay within their stated errors."""
 
-from collections import Counter
 from math import isnan
 
 import pytest
@@ -51,8 +50,11 @@ def test_distinct_estimates(spark, source):
 def test_buyer_estimates(spark, source):
     exact = query_rows(
         source,
-        """SELECT category, date_trunc('month', order_date)::DATE, count(*), count(DISTINCT customer_id)
-           FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
+        """SELECT category, date_trunc('month', order_date)::DATE, count(*),
+                  count(DISTINCT customer_id)
+           FROM shop_order_items
+           JOIN shop_orders USING (order_id)
+           JOIN shop_products USING (product_id)
            WHERE status <> 'Cancelled' GROUP BY ALL""",
     )
     estimates = rows_of(sales_analysis.category_buyers_approx(spark, source))
@@ -62,8 +64,9 @@ def test_buyer_estimates(spark, source):
 
 
 def test_frequent_products(spark, source):
-    counts = Counter(key for (key,) in query_rows(source, "SELECT product_id FROM shop_order_items"))
-    lines = counts.total()
+    sql = "SELECT product_id, count(*) FROM shop_order_items GROUP BY ALL"
+    counts = dict(query_rows(source, sql))
+    lines = sum(counts.values())
     estimates = dict(rows_of(sales_analysis.frequent_products_approx(spark, source)))
     assert all(key in estimates for key, count in counts.items() if count >= 0.002 * lines)
     for key, estimate in estimates.items():

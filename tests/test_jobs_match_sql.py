@@ -1,23 +1,13 @@
 """Every job that SQL can state gives the same columns and rows as DuckDB does."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from shelfledger.jobs import JOBS
-from tests.comparison import assert_matches_sql
-
-STATEMENTS = {
-    name: statement
-    for name, job in JOBS.items()
-    if find_spec(f"{job.__module__}_sql")
-    and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-}
+from tests.comparison import assert_matches_sql, sql_for
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_for(job)])
 def test_job_matches_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+    job, folder = JOBS[name], request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, folder), folder, sql_for(job))

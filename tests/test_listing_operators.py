@@ -1,14 +1,14 @@
 from collections import Counter
-from math import inf, nan, sqrt
+from math import nan, sqrt
 
 import pytest
 
 from shelfledger.jobs import JOBS
 from shelfledger.operators import cleaning, profiling
-from shelfledger.plans import listing_files, listing_reports, listing_reports_sql
+from shelfledger.plans import listing_files, listing_reports
 from shelfledger.plans.listing_files_sql import PARSING_STAGES
 from tests.awkward import awkward_tables
-from tests.comparison import assert_matches_sql, assert_same_rows, query_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, query_rows, rows_of, sql_for
 from tests.tables import listing, write_tables
 
 
@@ -56,7 +56,8 @@ def test_cleaning_twice_equals_cleaning_once(spark, awkward):
 
 def test_text_fills_a_numeric_column_and_unknown_columns_are_refused(spark):
     rows = spark.createDataFrame([(nan, None), (1.5, 2)], "`a.b` double, n int")
-    assert_same_rows(cleaning.fill_missing(rows, {"a.b": "it's\\", "n": 0}), [("it's\\", 0), ("1.5", 2)])
+    filled = cleaning.fill_missing(rows, {"a.b": "it's\\", "n": 0})
+    assert_same_rows(filled, [("it's\\", 0), ("1.5", 2)])
     with pytest.raises(ValueError, match="colour"):
         cleaning.fill_missing(rows, {"colour": "red"})
 
@@ -81,4 +82,4 @@ def test_describe_interpolates_and_skips_missing_values(spark):
 )
 def test_infinite_prices_are_values(spark, tmp_path, name):
     source = write_tables(tmp_path, **awkward_tables(seed=3, infinities=True))
-    assert_matches_sql(JOBS[name](spark, source), source, getattr(listing_reports_sql, name.upper()))
+    assert_matches_sql(JOBS[name](spark, source), source, sql_for(JOBS[name]))

@@ -37,7 +37,8 @@ def test_rating_estimates_beat_the_mean(spark, realistic):
 
 def test_rating_estimates_ignore_the_own_products_ratings(spark, sample):
     listings = open_tables(spark, sample)["listings"]
-    own = F.col("product_id") == listings.where("rating BETWEEN 2 AND 5").dropna().first().product_id
+    rated = listings.where("rating BETWEEN 2 AND 5").dropna().first()
+    own = F.col("product_id") == rated.product_id
     changed = listings.withColumn("rating", F.when(own, 1.0).otherwise(F.col("rating")))
     before, after = (
         predict_listing_ratings(spark, {"listings": rows}).where(own).select("predicted_rating")
@@ -65,14 +66,15 @@ def test_cancellation_risk_ranks_well_and_is_calibrated(spark, realistic):
 
 def test_cancellation_risk_ignores_the_statuses_it_scores(spark, unusual):
     tables = open_tables(spark, unusual)
-    orders = tables["shop_orders"]
+    orders, customers = tables["shop_orders"], tables["shop_customers"]
     hidden = orders.withColumn("status", F.expr("IF(year(order_date) < 2025, status, 'Cancelled')"))
     before, after = (
-        order_cancellation_risk(spark, {"shop_orders": rows, "shop_customers": tables["shop_customers"]})
+        order_cancellation_risk(spark, {"shop_orders": rows, "shop_customers": customers})
         for rows in (orders, hidden)
     )
     assert_same_rows(after.drop("cancelled"), before.drop("cancelled"))
-    assert before.where("risk BETWEEN 0 AND 1").count() == orders.where("year(order_date) > 2024").count()
+    new_orders = orders.where("year(order_date) > 2024")
+    assert before.where("risk BETWEEN 0 AND 1").count() == new_orders.count()
 
 
 @pytest.mark.parametrize("past", [[], ["Delivered"], ["Cancelled"], ["Delivered", "Cancelled"]])
@@ -135,7 +137,8 @@ def checked_recommendations(spark, source, limit=10) -> dict[int, set]:
     """The recommendations, once each buyer is known to have a full list of unbought products."""
     past, lists = purchases(source, "<"), defaultdict(dict)
     sold = set().union(*past.values())
-    for customer_id, place, product_id in rows_of(product_recommendations(spark, source, limit=limit)):
+    recommendations = product_recommendations(spark, source, limit=limit)
+    for customer_id, place, product_id in rows_of(recommendations):
         assert lists[customer_id].setdefault(product_id, place) == place
     assert lists.keys() <= past.keys()
     for customer_id, own in past.items():

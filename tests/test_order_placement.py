@@ -31,7 +31,8 @@ def assert_placed_one_by_one(spark, source, target):
     expected = place_one_by_one(source)
     assert_same_rows(order_placement.place_orders(spark, source, target), expected.outcomes)
     tables = open_tables(spark, target)
-    assert_same_rows(tables["shop_products"].select("product_id", "stock_qty"), expected.stock.items())
+    stock = tables["shop_products"].select("product_id", "stock_qty")
+    assert_same_rows(stock, expected.stock.items())
     assert_same_rows(tables["shop_orders"].select("order_id"), zip(expected.orders))
     assert_same_rows(tables["shop_order_items"].select("item_id"), zip(expected.items))
 
@@ -112,7 +113,12 @@ def test_batch_that_is_one_unit_short_changes_nothing(spark, shop, tmp_path):
 def test_bulk_placement_leaves_out_every_buyer_of_an_oversold_product(spark, shop, tmp_path):
     source = shop(
         [sent_order(1, 10), sent_order(2, 11), sent_order(3, 12), sent_order(4, 1)],
-        [sent_item(1, 20, 10, 2), sent_item(2, 21, 11, 2), sent_item(2, 22, 11), sent_item(3, 23, 12)],
+        [
+            sent_item(1, 20, 10, product_id=2),
+            sent_item(2, 21, 11, product_id=2),
+            sent_item(2, 22, 11),
+            sent_item(3, 23, 12),
+        ],
     )
     order_placement.order_batch_commit(spark, source, str(tmp_path / "target"))
     tables = open_tables(spark, str(tmp_path / "target"))

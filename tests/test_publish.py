@@ -27,8 +27,9 @@ def publish(spark, folder, **appended):
 
 def test_failed_write_leaves_every_table_as_it_was(spark, folder):
     publish(spark, folder, a=spark.range(1), b=spark.range(1))
+    failing = spark.range(5).where("raise_error('lost') IS NULL")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        publish(spark, folder, a=spark.range(5), b=spark.range(5).where("raise_error('lost') IS NULL"))
+        publish(spark, folder, a=spark.range(5), b=failing)
     tables = open_tables(spark, folder)
     assert (tables["a"].count(), tables["b"].count()) == (1, 1)
 
@@ -61,7 +62,8 @@ def test_rewrite_touches_only_the_files_with_its_keys(spark, folder):
 
 
 def test_batches_applied_in_place_count_once_and_write_only_new_rows(spark, tmp_path):
-    shop = write_tables(tmp_path / "shop", shop_products=[product(1)], stock_updates=[(1, 1, -3, None)])
+    updates = [(1, 1, -3, None)]
+    shop = write_tables(tmp_path / "shop", shop_products=[product(1)], stock_updates=updates)
     with pytest.raises(ValueError, match="batch_no"):
         table_changes.apply_stock_updates(spark, shop, f"file:{shop}/")
     for _ in range(2):
@@ -71,5 +73,16 @@ def test_batches_applied_in_place_count_once_and_write_only_new_rows(spark, tmp_
 
     feed = write_tables(tmp_path / "feed", incoming_products=[sent_product(4, 2)])
     enlarged = table_changes.insert_products(spark, shop, shop, incoming=feed, batch_no=1)
-    assert_same_rows(enlarged.select("product_id", "stock_qty", "txn_id"), [(1, 7, None), (2, 0, 4)])
+    stock = enlarged.select("product_id", "stock_qty", "txn_id")
+    assert_same_rows(stock, [(1, 7, None), (2, 0, 4)])
     assert set(updated.inputFiles()) < set(enlarged.inputFiles())
+
+
+def test_compaction_keeps_the_rows_and_the_record_of_applied_batches(spark, folder):
+    for batch_no in range(3):
+        draft = draft_of(spark, folder)
+        draft.append("a", spark.range(4))
+        draft.publish({"job": batch_no})
+    compacted = table_changes.compact_table(spark, folder, table="a")
+    assert (compacted.count(), len(compacted.inputFiles())) == (12, 1)
+    assert open_tables(spark, folder).manifest.applied == {"job": 2}

@@ -24,7 +24,8 @@ def test_totals_before_each_row_cross_slices_but_not_groups(spark):
         expected.append((group, position, amount, so_far[group]))
         so_far[group] += amount
     frame = spark.createDataFrame(rows, "group string, position long, amount long")
-    totals = running_totals.with_totals_before(frame, ["group"], "position", {"sum": F.col("amount")})
+    amounts = {"sum": F.col("amount")}
+    totals = running_totals.with_totals_before(frame, ["group"], "position", amounts)
     assert_same_rows(totals, expected)
 
 
@@ -41,7 +42,7 @@ def test_quantiles_equal_those_of_numpy(spark):
     frame = spark.createDataFrame([*rows, ("nothing", None)], "group string, x double")
     assert_same_rows(
         ranking.exact_quantiles(frame, ["group"], "x", fractions),
-        [(group, *np.quantile(x, list(fractions.values())).tolist()) for group, x in groups.items()],
+        [(name, *np.quantile(x, [*fractions.values()]).tolist()) for name, x in groups.items()],
     )
 
 

@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from shutil import copyfile
 
 import pytest
 
@@ -7,14 +8,10 @@ from shelfledger import cli, open_tables
 from shelfledger.jobs import JOBS
 from shelfledger.plans import sales_reports
 from shelfledger.plans.report_suite import sales_report_suite
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.tables import customer, order, write_tables
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "name, column, descending",
     [
@@ -51,20 +48,22 @@ def test_filters_and_column_choices_reach_the_scan(spark, settings, sample, name
 
 def test_mean_price_is_rounded_once_and_compared_unrounded(spark):
     products = spark.range(100_001).selectExpr(
-        "stack(3, 'just under half', IF(id < 50000, 10.01, 10), 'just over', IF(id = 0, 2000.01, 2000),"
-        " 'at the limit', CAST(2000 AS DECIMAL(12,2))) AS (category, price)"
+        """inline(array(('just under half', IF(id < 50000, 10.01, 10)),
+                        ('just over', IF(id = 0, 2000.01, 2000)),
+                        ('at the limit', 2000))) AS (category, price)"""
     )
-    source = {"shop_products": products.selectExpr("*", "CAST(price AS DECIMAL(10,2)) AS unit_price")}
+    source = {"shop_products": products.selectExpr("*", "price::DECIMAL(10,2) AS unit_price")}
     means = dict(rows_of(sales_reports.category_average_price(spark, source)))
     assert means["just under half"] == Decimal("10.00")
-    assert rows_of(sales_reports.costly_categories(spark, source)) == [("just over", Decimal("2000.00"))]
+    costly = sales_reports.costly_categories(spark, source)
+    assert rows_of(costly) == [("just over", Decimal("2000.00"))]
 
 
 def test_suite_refuses_unknown_parameters_and_tables_of_other_types(spark, tmp_path):
     source = write_tables(tmp_path)
     with pytest.raises(TypeError, match="colour"):
         sales_report_suite(spark, source, colour="red")
-    (tmp_path / "shop_orders.parquet").write_bytes((tmp_path / "incoming_orders.parquet").read_bytes())
+    copyfile(tmp_path / "incoming_orders.parquet", tmp_path / "shop_orders.parquet")
     with pytest.raises(ValueError, match="shop_orders.order_date should be date but is string"):
         sales_report_suite(spark, source)
 
@@ -74,7 +73,8 @@ def test_command_line_passes_parameters_to_the_suite(spark, tmp_path):
     customers, orders = [customer(1), customer(2, "Wold")], [order(1), order(2, day=day)]
     source = write_tables(tmp_path / "in", shop_customers=customers, shop_orders=orders)
     target, sizes = str(tmp_path / "out"), str(tmp_path / "sizes")
-    cli.main(["sales_report_suite", source, target, "--state=Wold", f"--day={day}", f"--output={sizes}"])
+    options = ["--state=Wold", f"--day={day}", f"--output={sizes}"]
+    cli.main(["sales_report_suite", source, target, *options])
     saved = open_tables(spark, target)
     assert_same_rows(saved["state_signups_in_range"], customers[1:])
     assert_same_rows(saved["orders_on_day"], orders[1:])

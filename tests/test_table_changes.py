@@ -35,7 +35,9 @@ def test_rejected_statement_frees_its_keys_and_is_kept_with_a_rule(spark, tmp_pa
         sent_customer(6, 14, "d@shop.example"),
         sent_customer(6, 15, "e@shop.example", joined="2025-02-30"),
     ]
-    source = write_tables(tmp_path / "in", shop_customers=[customer(1)], incoming_customers=statements)
+    source = write_tables(
+        tmp_path / "in", shop_customers=[customer(1)], incoming_customers=statements
+    )
     table = table_changes.insert_customers(spark, source, str(tmp_path / "out"))
     assert_same_rows(
         table.select("customer_id", "is_premium", "txn_id"),
@@ -52,7 +54,7 @@ def test_bulk_load_keeps_every_rule_and_accounts_for_every_row(spark, awkward, t
     for spec in SHOP_TABLES:
         table = after[spec.stored]
         parent_keys = {parent: after[parent.stored].select(parent.key) for parent in spec.parents}
-        assert key_rules.violations(row_rules.conform(table, spec), spec, None, parent_keys).isEmpty()
+        assert key_rules.violations(table, spec, None, parent_keys).isEmpty()
         sent, quarantined = before[spec.incoming], after[f"quarantined_{spec.name}"]
         loaded = sent.exceptAll(quarantined.select(sent.columns)).count()
         assert 0 < loaded == table.count() - before[spec.stored].count()
@@ -60,8 +62,12 @@ def test_bulk_load_keeps_every_rule_and_accounts_for_every_row(spark, awkward, t
 
 
 def test_stock_updates_that_cannot_count_are_set_aside_once(spark, tmp_path):
-    updates = [(1, 1, -4, None), (2, 2, -11, None), (3, 9, 1, None), (4, None, 1, None), (5, 1, None, None)]
-    source = write_tables(tmp_path / "in", shop_products=[product(1), product(2)], stock_updates=updates * 2)
+    updates = [(1, 1, -4), (2, 2, -11), (3, 9, 1), (4, None, 1), (5, 1, None)]
+    source = write_tables(
+        tmp_path / "in",
+        shop_products=[product(1), product(2)],
+        stock_updates=[(*update, None) for update in updates * 2],
+    )
     for _ in range(2):
         table_changes.apply_stock_updates(spark, source, str(tmp_path / "out"))
     tables = open_tables(spark, str(tmp_path / "out"))
@@ -121,10 +127,16 @@ def test_rows_sent_wholly_as_text_are_typed_too(spark):
     )
 
 
+def test_audit_judges_an_overlong_email_by_each_rule_separately(spark, tmp_path):
+    sent = [sent_customer(key, key, "x" * 101) for key in (1, 2)]
+    scores = data_quality.integrity_audit(spark, write_tables(tmp_path, incoming_customers=sent))
+    broken = scores.where("violating_rows > 0").select("column_name", "rule", "violating_rows")
+    assert_same_rows(broken, [("email", "type", 2), ("email", "unique", 2)])
+
+
 def test_audit_saves_each_violation_with_its_value(spark, tmp_path):
-    source = write_tables(
-        tmp_path / "in", shop_products=[product(1)], incoming_products=[sent_product(7, 1, "-50", "x")]
-    )
+    sent = [sent_product(7, 1, price="-50", stock="x")]
+    source = write_tables(tmp_path / "in", shop_products=[product(1)], incoming_products=sent)
     scores = data_quality.integrity_audit(spark, source, str(tmp_path / "out"))
     assert (scores.count(), scores.where("violating_rows > 0").count()) == (52, 3)
     assert_same_rows(
