@@ -15,6 +15,16 @@ from shelfledger.session import get_session
 
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
+_HELP = {
+    "source": "folder of tables to read; the CSV jobs also take CSV files",
+    "target": "folder to write to",
+    "incoming": "folder with the incoming tables, if not the source",
+    "headers_from": "folder with the incoming_orders feed, if not the source",
+    "items_from": "folder with incoming_order_items, if not the source",
+    "batch_no": "rising number of this batch; needed when the target is the source",
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
@@ -48,16 +58,18 @@ def _parameters(job: Callable) -> list[Parameter]:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: Parameter) -> None:
+    explanation = _HELP.get(parameter.name)
     if parameter.kind is not Parameter.KEYWORD_ONLY:
         # A target is required here, since a working folder would vanish when the command ends.
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, help=explanation)
         return
     value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
     required = parameter.default is Parameter.empty
+    default = None if required else parameter.default
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=_CONVERTERS.get(value_type, str),
         required=required,
-        default=None if required else parameter.default,
-        help=None if required or parameter.default is None else "default: %(default)s",
+        default=default,
+        help=explanation if default is None else "default: %(default)s",
     )

@@ -19,7 +19,7 @@ from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import Source, open_tables
 
 # A customer's taste starts out as this many purchases spread like everyone's.
-_PRIOR_PURCHASES = 6
+PRIOR_PURCHASES = 6
 
 _WHOLE_SHOP = "*"
 _SHELVES = f"explode(array('{_WHOLE_SHOP}', concat('category ', category))) AS shelf"
@@ -68,7 +68,7 @@ def _tastes(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
     )
     usual_share = F.col("shelf_total") / purchases.agg(F.count("*")).scalar()
     liking = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("bought") / usual_share).otherwise(0)
-    boost = (_PRIOR_PURCHASES + liking).alias("boost")
+    boost = (PRIOR_PURCHASES + liking).alias("boost")
     return join_summary(bought, shelf_totals, "shelf").select(*bought.columns, boost)
 
 

@@ -12,7 +12,7 @@ from shelfledger.operators.key_rules import UNIQUE_KINDS, check_against_stored
 from shelfledger.operators.row_rules import conform
 from shelfledger.schema import TableSpec
 from shelfledger.sources.scratch import checkpoint
-from shelfledger.sources.tables import Tables
+from shelfledger.sources.tables import NamedTables
 
 LOADED = "loaded"
 
@@ -25,7 +25,7 @@ class Insertion(NamedTuple):
 
 
 def insert_statements(
-    sent: DataFrame, spec: TableSpec, tables: Tables, replay_limit: int = claims.REPLAY_LIMIT
+    sent: DataFrame, spec: TableSpec, tables: NamedTables, replay_limit: int = claims.REPLAY_LIMIT
 ) -> Insertion:
     """Decide insert statements, the rows of one ``txn_id`` each, as if run in ``txn_id`` order.
 

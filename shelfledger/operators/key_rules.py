@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.operators.joins import join_summary, union_all, with_match_flag
 from shelfledger.operators.row_rules import conform, keys_of, row_violations
 from shelfledger.schema import Rule, TableSpec
-from shelfledger.sources.tables import Tables
+from shelfledger.sources.tables import NamedTables
 
 UNIQUE_KINDS = ("primary_key", "unique")
 
@@ -71,7 +71,7 @@ def violations(
 
 
 def check_against_stored(
-    rows: DataFrame, spec: TableSpec, tables: Tables, rules: Iterable[Rule] | None = None
+    rows: DataFrame, spec: TableSpec, tables: NamedTables, rules: Iterable[Rule] | None = None
 ) -> DataFrame:
     """Conform rows, and also name in ``broken_rule`` a stored key or a parent that is not stored.
 

@@ -17,7 +17,7 @@ from shelfledger.operators.key_rules import check_against_stored, key_clashes
 from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from shelfledger.session import run_together
 from shelfledger.sources.scratch import checkpoint
-from shelfledger.sources.tables import Tables
+from shelfledger.sources.tables import NamedTables
 
 STEPS = ("order", "items", "stock")
 _ORDER_STEP, _ITEMS_STEP, _STOCK_STEP = range(len(STEPS))
@@ -67,7 +67,7 @@ class Transactions(NamedTuple):
 def run_in_order(
     sent_headers: DataFrame,
     sent_items: DataFrame,
-    tables: Tables,
+    tables: NamedTables,
     replay_limit: int = claims.REPLAY_LIMIT,
 ) -> Transactions:
     """Decide transactions as if they ran singly in ``txn_id`` order.
@@ -97,7 +97,7 @@ def run_in_order(
 
 
 def keep_independent(
-    sent_headers: DataFrame, sent_items: DataFrame, tables: Tables
+    sent_headers: DataFrame, sent_items: DataFrame, tables: NamedTables
 ) -> Transactions:
     """Pass the transactions whose header and items can be added in any order; stock is not judged.
 
@@ -147,7 +147,7 @@ def lower_stock(products: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def _checked_rows(
-    sent_headers: DataFrame, sent_items: DataFrame, tables: Tables
+    sent_headers: DataFrame, sent_items: DataFrame, tables: NamedTables
 ) -> list[DataFrame]:
     """Headers and items, each with the ``broken_rule`` that the stored tables alone reveal."""
     headers = check_against_stored(sent_headers, ORDERS, tables)

@@ -15,7 +15,7 @@ from shelfledger.operators.joins import union_all
 from shelfledger.schema import CUSTOMERS, SHOP_TABLES, TableSpec
 from shelfledger.sources import scratch
 from shelfledger.sources.layout import write_table
-from shelfledger.sources.tables import Source, Tables, open_tables, table_path
+from shelfledger.sources.tables import NamedTables, Source, open_tables, table_path
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -136,7 +136,7 @@ def _row_findings(spark: SparkSession, source: Source, kind: str) -> DataFrame:
     return _per_table(violations, (spec for spec in SHOP_TABLES if spec.rules(kind))).drop("rule")
 
 
-def _known_keys(tables: Tables, spec: TableSpec) -> DataFrame:
+def _known_keys(tables: NamedTables, spec: TableSpec) -> DataFrame:
     """Stored and incoming keys. Only incoming ones can repeat, and so overload a task."""
     incoming = tables[spec.incoming].select(spec.key).distinct()
     return tables[spec.stored].select(spec.key).union(incoming)

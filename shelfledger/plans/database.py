@@ -50,7 +50,7 @@ def build_shop_database(
 def _create_tables(spark: SparkSession, namespace: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {literal(folder)}")
     location = spark.catalog.getDatabase(namespace).locationUri
-    if files.from_uri(spark, location) != folder:
+    if files.from_uri(location) != folder:
         raise ValueError(f"The namespace {namespace} exists already, in {location}.")
     for spec in SHOP_TABLES:
         options = layout.write_options(spec.cluster_by)

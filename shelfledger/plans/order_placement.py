@@ -1,5 +1,8 @@
 """Placing incoming orders: each as its own transaction, or many as one unit.
 
+Headers are checked against the stored tables, items against those and the new headers, and stock
+against all the new items.
+
 Orders, order items and products are published in ``target`` together, so readers see all three new
 tables or none; see ``sources.publish.change_tables`` for reruns and for changing a folder in place
 by ``batch_no``. The transactions come from the folder ``incoming``, by default the source.
@@ -63,9 +66,9 @@ def order_batch_commit(
     def stage(draft: Draft) -> None:
         sent = _sent(spark, incoming or source)
         batch = transactions.fail_oversold(transactions.keep_independent(*sent, draft.base))
-        demand = as_lookup(batch.demand())
-        _stage_commits(draft, batch, demand)
         _set_aside(draft, "left_out", batch, *sent)
+        demand = as_lookup(batch.demand())
+        _stage_unless_short(draft, batch, demand)
         stock_left = demand.selectExpr("product_id", "int(stock_qty - units) AS stock_qty")
         draft.replace("batch_lines", _order_lines(batch, stock_left))
 
@@ -83,16 +86,16 @@ def order_batch_rollback(
     """Try all valid orders as one unit; if any product runs short, no table changes.
 
     Returns, per table, what the batch staged and the table's size and control total afterwards.
-    The products that run short go to ``batch_violations``.
+    The products that run short go to ``batch_violations``, and the invalid transactions to
+    ``left_out_orders`` and ``left_out_order_items``.
     """
 
     def stage(draft: Draft) -> None:
-        batch = transactions.keep_independent(*_sent(spark, incoming or source), draft.base)
+        sent = _sent(spark, incoming or source)
+        batch = transactions.keep_independent(*sent, draft.base)
+        _set_aside(draft, "left_out", batch, *sent)
         demand = as_lookup(batch.demand())
-        violations = transactions.stock_violations(demand)
-        short_products = violations.count()
-        if not short_products:
-            _stage_commits(draft, batch, demand)
+        short_products = _stage_unless_short(draft, batch, demand)
         staged = {ORDERS: batch.new_orders(), ORDER_ITEMS: batch.new_items(), PRODUCTS: demand}
         attempt = union_all(
             rows.selectExpr(
@@ -103,7 +106,6 @@ def order_batch_rollback(
             )
             for spec, rows in staged.items()
         )
-        draft.replace("batch_violations", violations)
         draft.replace("batch_attempt", attempt)
 
     tables = change_tables(spark, source, target, "order_batch_attempt", batch_no, stage)
@@ -149,6 +151,16 @@ def _sent(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return tables[ORDERS.incoming], tables[ORDER_ITEMS.incoming]
 
 
+def _stage_unless_short(draft: Draft, batch: Transactions, demand: DataFrame) -> int:
+    """Check a batch's last step, stock, and stage all of it or none. Returns the products short."""
+    violations = transactions.stock_violations(demand)
+    draft.replace("batch_violations", violations)
+    short_products = violations.count()
+    if not short_products:
+        _stage_commits(draft, batch, demand)
+    return short_products
+
+
 def _stage_commits(draft: Draft, batch: Transactions, demand: DataFrame) -> None:
     draft.append(ORDERS.stored, batch.new_orders())
     draft.append(ORDER_ITEMS.stored, batch.new_items())

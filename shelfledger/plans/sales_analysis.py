@@ -14,7 +14,7 @@ from shelfledger.operators.ranking import top_per_group
 from shelfledger.schema import CANCELLED, DELIVERED
 from shelfledger.sources import scratch
 from shelfledger.sources.layout import write_layout
-from shelfledger.sources.tables import Source, Tables, open_tables, read_table, table_path
+from shelfledger.sources.tables import NamedTables, Source, open_tables, read_table, table_path
 
 _FACT_COLUMNS = (
     "item_id", "order_id", "order_date", "status", "customer_id", "city", "state", "is_premium",
@@ -217,12 +217,12 @@ def frequent_products_approx(
     )
 
 
-def sold_items(tables: Tables) -> DataFrame:
+def sold_items(tables: NamedTables) -> DataFrame:
     """The items of orders that were not cancelled, with their order's columns."""
     return tables["shop_order_items"].join(_uncancelled_orders(tables), "order_id")
 
 
-def _uncancelled_orders(tables: Tables) -> DataFrame:
+def _uncancelled_orders(tables: NamedTables) -> DataFrame:
     return tables["shop_orders"].where(F.col("status") != CANCELLED)
 
 

@@ -20,9 +20,9 @@ def same(spark: SparkSession, path: str, other: str) -> bool:
     return qualified(spark, path) == qualified(spark, other)
 
 
-def from_uri(spark: SparkSession, uri: str) -> str:
-    """The qualified path for a percent-encoded URI, as Spark reports locations."""
-    return qualified(spark, unquote(uri))
+def from_uri(uri: str) -> str:
+    """The qualified path for a location as Spark reports it: an absolute, percent-encoded URI."""
+    return unquote(uri).replace(":///", ":/", 1)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -31,7 +31,8 @@ class Draft:
         self.base = base
         self._spark = base.spark
         self._target = files.qualified(base.spark, target)
-        self._version = open_tables(base.spark, target).manifest.version + 1
+        in_place = files.same(base.spark, base.folder, target)
+        self._version = (base if in_place else open_tables(base.spark, target)).manifest.version + 1
         self._new_rows: dict[str, DataFrame] = {}
         self._kept_paths: dict[str, list[str]] = {}
 
@@ -60,7 +61,7 @@ class Draft:
         located = table.select(*keys.columns, "_metadata.file_name")
         file_names = located.join(keys, keys.columns, "semi").select("file_name").distinct()
         hit = {row.file_name for row in file_names.collect()}
-        paths = [files.from_uri(self._spark, uri) for uri in table.inputFiles()]
+        paths = [files.from_uri(uri) for uri in table.inputFiles()]
         touched = [path for path in paths if basename(path) in hit]
         kept = [path for path in paths if basename(path) not in hit]
         self._stage(name, change(self._spark.read.schema(table.schema).parquet(*touched)), kept)
@@ -86,7 +87,7 @@ class Draft:
         files.rename_to_new(
             self._spark, pending, f"{self._target}/{MANIFEST_FOLDER}/{self._version:010d}.json"
         )
-        return Tables(self._spark, manifest)
+        return Tables(self._spark, self._target, manifest)
 
     def _stage(self, name: str, rows: DataFrame, kept_paths: list[str]) -> None:
         if name in self._new_rows:

@@ -42,8 +42,9 @@ class Manifest:
 class Tables:
     """The tables of a folder, fixed at the state they had when it was opened."""
 
-    def __init__(self, spark: SparkSession, manifest: Manifest):
+    def __init__(self, spark: SparkSession, folder: str, manifest: Manifest):
         self.spark = spark
+        self.folder = folder
         self.manifest = manifest
         self._opened: dict[str, DataFrame] = {}
 
@@ -72,7 +73,9 @@ class Tables:
         return self.manifest.paths.get(name, [table_path(self.manifest.origin, name)])
 
 
-Source = str | Tables | Mapping[str, DataFrame]
+# Anything that gives a table for its name, and anything that a reading job accepts as its source.
+NamedTables = Tables | Mapping[str, DataFrame]
+Source = str | NamedTables
 
 
 def table_path(folder: str, name: str) -> str:
@@ -80,14 +83,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables | Mapping[str, DataFrame]:
+def open_tables(spark: SparkSession, source: Source) -> NamedTables:
     """The current tables of a folder. Open tables, or DataFrames by name, pass through."""
     if isinstance(source, (Tables, Mapping)):
         return source
     latest = files.last_match(spark, f"{source}/{MANIFEST_FOLDER}/*.json")
     if latest is None:
-        return Tables(spark, Manifest(origin=str(source)))
-    return Tables(spark, Manifest(**json.loads(files.read_text(spark, latest))))
+        return Tables(spark, source, Manifest(origin=str(source)))
+    return Tables(spark, source, Manifest(**json.loads(files.read_text(spark, latest))))
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import as_lookup
-from shelfledger.sources import scratch
+from shelfledger.sources import files, scratch
 from shelfledger.sources.publish import Draft, change_tables
 from shelfledger.sources.tables import Tables, open_tables
 
@@ -40,6 +40,9 @@ def maintain_tables(
     """
     spark = stream.sparkSession
     target = target or scratch.new_folder(spark, job)
+    progress = f"{target}/_progress/{job}"
+    if job in open_tables(spark, target).manifest.applied and not files.exists(spark, progress):
+        raise FileNotFoundError(f"{progress} is gone, so old and new batches cannot be told apart.")
 
     def publish(rows: DataFrame, batch_no: int) -> Tables:
         base = target if open_tables(spark, target).manifest.version else source
@@ -52,7 +55,7 @@ def maintain_tables(
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=f"{target}/_progress/{job}")
+        query = writer.start(checkpointLocation=progress)
     query.awaitTermination()
 
     tables = open_tables(spark, target)

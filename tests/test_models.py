@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfledger import open_tables
 from shelfledger.models.cancellations import order_cancellation_risk
 from shelfledger.models.ratings import predict_listing_ratings
-from shelfledger.models.recommendations import product_recommendations
+from shelfledger.models.recommendations import PRIOR_PURCHASES, product_recommendations
 from shelfledger.models.segments import customer_segments
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, query_rows, rows_of
@@ -165,3 +165,19 @@ def test_recommendations_beat_the_best_sellers(spark, realistic):
 
 def test_recommendations_run_out_only_with_the_catalog(spark, unusual):
     checked_recommendations(spark, unusual, limit=22)
+
+
+def test_recommendations_equal_scoring_every_product_for_every_customer(spark, data_root):
+    source = str(data_root / "sf0.001")
+    past = purchases(source, "<")
+    category = dict(query_rows(source, "SELECT product_id, category FROM shop_products"))
+    buyers = Counter(product for own in past.values() for product in own)
+    by_category = Counter(category[product] for product in buyers.elements())
+    for customer_id, listed in checked_recommendations(spark, source).items():
+        bought = Counter(category[product] for product in past[customer_id])
+        liking = {name: bought[name] * buyers.total() / sold for name, sold in by_category.items()}
+        scores = {
+            product: buyers[product] * (PRIOR_PURCHASES + liking[category[product]])
+            for product in buyers.keys() - past[customer_id]
+        }
+        assert sorted(map(scores.get, listed)) == pytest.approx(sorted(scores.values())[-10:])
