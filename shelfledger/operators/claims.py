@@ -12,14 +12,19 @@ nothing is certain to hold, and one that fails either way is certain to fail. Ea
 the oldest ``replay_limit`` claims in order, so even one long chain of conflicts ends quickly.
 """
 
+from collections import Counter
+from itertools import groupby
+from operator import attrgetter
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import join_summary, union_all
+from shelfledger.operators.joins import as_lookup, join_summary, union_all
 from shelfledger.operators.running_totals import with_totals_before
 from shelfledger.sources import scratch
 
-# The most claims that one task replays: about 100 MB, and a few seconds of work.
+# The most claims that one task replays: a few hundred MB, and a few seconds of work.
 REPLAY_LIMIT = 1_000_000
 
 _RESOURCE = ["kind", "key"]
@@ -81,7 +86,7 @@ def _contested(claims: DataFrame) -> DataFrame:
         .agg(F.expr("sum(amount) > max(supply) OR max(at_least) > 0 AS contested"))
         .where("contested")
     )
-    return join_summary(claims, scarce.select(*_RESOURCE), _RESOURCE, "semi")
+    return claims.join(as_lookup(scarce.select(*_RESOURCE)), _RESOURCE, "semi")
 
 
 def _with_bounds(claims: DataFrame, failed: DataFrame) -> DataFrame:
@@ -145,22 +150,18 @@ def _carry_over(judged: DataFrame) -> DataFrame:
 def _replay(claims: DataFrame) -> DataFrame:
     """Add ``holds`` by playing claims in order, in one task. The caller bounds their number."""
 
-    def play(table):
+    def play(table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values("txn_id")
-        resources = table.groupby(["kind", "key"], sort=False).ngroup()
-        is_last = ~table["txn_id"].duplicated(keep="last")
-        taken = [0] * len(table)
-        verdicts, takes, commits = [], [], True
-        for resource, amount, at_least, at_most, ends_transaction in zip(
-            resources, table["amount"], table["at_least"], table["at_most"], is_last
-        ):
-            verdicts.append(at_least <= taken[resource] <= at_most)
-            takes.append((resource, amount))
-            commits = commits and verdicts[-1]
-            if ends_transaction:
-                for resource, amount in takes if commits else ():
-                    taken[resource] += amount
-                takes, commits = [], True
+        taken, verdicts = Counter(), []
+        for _, transaction in groupby(table.itertuples(index=False), attrgetter("txn_id")):
+            own = list(transaction)
+            holds = [
+                claim.at_least <= taken[claim.kind, claim.key] <= claim.at_most for claim in own
+            ]
+            if all(holds):
+                for claim in own:
+                    taken[claim.kind, claim.key] += claim.amount
+            verdicts += holds
         return table.assign(holds=verdicts)
 
     schema = claims.withColumn("holds", F.lit(None).cast("boolean")).schema

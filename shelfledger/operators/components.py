@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.sources import scratch
 
-# The most edges that one task resolves: about 200 MB, and a few seconds of work.
+# The most edges that one task resolves: a few hundred MB, and a few seconds of work.
 UNION_FIND_LIMIT = 1_000_000
 
 
@@ -60,10 +60,10 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def _union_find(edges: DataFrame) -> DataFrame:
     """Label the nodes in one task. The caller bounds the number of edges."""
 
-    def resolve(table):
+    def resolve(table: pd.DataFrame) -> pd.DataFrame:
         parents = {node: node for node in (*table["a"], *table["b"])}
 
-        def root(node):
+        def root(node: int) -> int:
             while parents[node] != node:
                 parents[node] = parents[parents[node]]
                 node = parents[node]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.sources.scratch import checkpoint
 
-# At up to 100 bytes a row, this many rows make a broadcast of at most 50 MB.
+# Lookups hold ids, numbers and text of a declared length, so this many rows take some 50 MB.
 BROADCAST_ROWS = 500_000
 
 

@@ -30,10 +30,12 @@ def build_shop_database(
     """
     target = files.qualified(spark, target or scratch.new_folder(spark, "shop"))
     namespace = quoted(namespace or re.sub(r"\W", "_", basename(target), flags=re.ASCII))
-    _create_tables(spark, namespace, target)
-
     tables = open_tables(spark, source)
     rows = {spec: tables.as_written(spec.stored) for spec in SHOP_TABLES}
+    for spec in SHOP_TABLES:
+        layout.protect_input(rows[spec], table_path(target, spec.stored))
+
+    _create_tables(spark, namespace, target)
     loadable = _validate(rows, table_path(target, "violations"))
 
     def load(spec: TableSpec) -> DataFrame:

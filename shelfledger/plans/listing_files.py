@@ -51,7 +51,7 @@ def explore_listings_csv(spark: SparkSession, source: Source) -> DataFrame:
     # Of a text only its presence is profiled, so the checkpoint need not hold it.
     texts = [name for name, data_type in loaded.dtypes if data_type == "string"]
     outline = scratch.checkpoint(
-        loaded.withColumns({name: F.expr(f"left({quoted(name)}, 0)") for name in texts})
+        loaded.withColumns({name: F.expr(f"nvl2({quoted(name)}, '', NULL)") for name in texts})
     )
     statistics = profiling.describe(outline).drop("value_count")
     return profiling.column_info(outline).join(statistics, "column_name", "left")

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A stream checkpoints in every batch, so unused checkpoints must not pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of orders needs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -16,6 +16,7 @@ from shelfledger.functions import csv_fields
 from shelfledger.functions.missing import nan_as_null
 from shelfledger.functions.sql_text import literals, quoted
 from shelfledger.operators import csv_records
+from shelfledger.operators.joins import as_lookup
 from shelfledger.sources.scratch import checkpoint
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -95,12 +96,12 @@ def _with_quote_effects(lines: DataFrame) -> DataFrame:
     ``if_outside`` and ``if_inside`` tell whether it then ends inside one. A line that cannot be
     the continuation of a quoted field begins a record either way.
     """
-    continued = """concat('"', text)"""
+    continued, no_quotes = """concat('"', text)""", """NOT contains(text, '"')"""
     return (
         lines.selectExpr(
             "*",
-            f"{csv_fields.ends_inside_quotes('text')} AS if_outside",
-            f"{csv_fields.ends_inside_quotes(continued)} AS stays_inside",
+            f"IF({no_quotes}, false, {csv_fields.ends_inside_quotes('text')}) AS if_outside",
+            f"IF({no_quotes}, true, {csv_fields.ends_inside_quotes(continued)}) AS stays_inside",
         )
         .selectExpr("*", f"stays_inside OR {csv_fields.is_complete(continued)} AS can_continue")
         .selectExpr("*", "IF(can_continue, stays_inside, if_outside) AS if_inside")
@@ -125,7 +126,7 @@ def _assign_to_records(lines: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("file", "block").orderBy("position")
     starts = "NOT (begins_inside AND can_continue)"
     return (
-        lines.join(_block_beginnings(lines, in_block), ["file", "block"])
+        lines.join(as_lookup(_block_beginnings(lines, in_block)), ["file", "block"])
         .withColumn("begins_inside", _begins_inside(in_block, F.col("block_begins_inside")))
         .select(
             "file",
@@ -153,17 +154,22 @@ def _block_beginnings(lines: DataFrame, in_block: WindowSpec) -> DataFrame:
             F.expr("max_by(IF(from_inside, if_inside, if_outside), position) AS if_inside"),
             F.expr("count_if(NOT (from_outside AND can_continue)) AS records_if_outside"),
             F.expr("count_if(NOT (from_inside AND can_continue)) AS records_if_inside"),
+            F.expr("min_by(can_continue, position) FILTER (WHERE NOT stays_inside) AS closes"),
         )
     )
     in_file = Window.partitionBy("file").orderBy("block")
     all_files = Window.orderBy("file", "block")
+    from_end = Window.partitionBy("file").orderBy(F.desc("block"))
+    # A quote that will never close must not gather the rest of the file into one group, so each
+    # split that it reaches starts a new one.
+    stranded = F.expr("int(block_begins_inside AND will_close IS NOT TRUE)")
     records = F.expr("IF(block_begins_inside, records_if_inside, records_if_outside)")
-    return blocks.withColumn("block_begins_inside", _begins_inside(in_file, F.lit(False))).select(
-        "file",
-        "block",
-        "block_begins_inside",
-        (F.sum(records).over(in_file) - records).alias("records_before"),
-        (F.sum("lines").over(all_files) - F.col("lines")).alias("lines_before"),
+    return (
+        blocks.withColumn("block_begins_inside", _begins_inside(in_file, F.lit(False)))
+        .withColumn("will_close", F.last("closes", ignorenulls=True).over(from_end))
+        .withColumn("records_before", F.sum(records + stranded).over(in_file) - records)
+        .withColumn("lines_before", F.sum("lines").over(all_files) - F.col("lines"))
+        .select("file", "block", "block_begins_inside", "records_before", "lines_before")
     )
 
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfledger.sources import files
+
 
 def arrange(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Sort rows across partitions by ``columns``.
@@ -32,6 +34,13 @@ def write_options(cluster_by: Sequence[str]) -> dict[str, str]:
     return options
 
 
+def protect_input(rows: DataFrame, path: str) -> None:
+    """Refuse to replace files that the rows are read from; Spark would remove them unread."""
+    folder = f"{files.qualified(rows.sparkSession, path)}/"
+    if any(f"{files.from_uri(uri)}/".startswith(folder) for uri in rows.inputFiles()):
+        raise ValueError(f"Writing {path} would replace its own source; choose another target.")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Save rows as Parquet, replacing an earlier copy, and return what was written."""
     rows.write.parquet(path, mode="overwrite")
@@ -46,6 +55,7 @@ def write_layout(
     cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Save rows laid out for lookups, replacing an earlier copy, and return what was written."""
+    protect_input(rows, path)
     writer = arrange(rows, [*partition_by, *cluster_by], key).write.partitionBy(*partition_by)
     writer.options(**write_options(cluster_by)).parquet(path, mode="overwrite")
     return _read_back(rows, path).select(*rows.columns)

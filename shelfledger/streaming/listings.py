@@ -40,4 +40,5 @@ def stream_clean_listings(
         draft.append("bad_records", csv_records.bad_records(batch))
 
     news = first_copies(filled, ["digest"]).drop("digest")
-    return maintain_tables(news, source, target, "clean_listings", stage, every)["cleaned_listings"]
+    tables = maintain_tables(news, source, target, "clean_listings", stage, every, large_state=True)
+    return tables["cleaned_listings"]

@@ -1,7 +1,7 @@
 """What the streaming jobs share: publishing each micro-batch exactly once, and dropping copies."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from uuid import uuid4
 
@@ -29,6 +29,7 @@ def maintain_tables(
     stage: Callable[[DataFrame, Draft], None],
     every: str | None = None,
     output_mode: str = "append",
+    large_state: bool = False,
 ) -> Tables:
     """Let ``stage`` turn each micro-batch into changes, and publish them together in ``target``.
 
@@ -36,7 +37,8 @@ def maintain_tables(
     so a batch that Spark repeats after a stop is skipped, and one that was cut short is redone.
 
     By default the stream catches up with all that has arrived, and the final tables are returned.
-    With ``every``, such as '1 minute', it keeps running.
+    With ``every``, such as '1 minute', it keeps running. A stream that uses ``first_copies`` needs
+    ``large_state``.
     """
     spark = stream.sparkSession
     target = target or scratch.new_folder(spark, job)
@@ -54,7 +56,7 @@ def maintain_tables(
 
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _state_on_disk(spark) if large_state else nullcontext():
         query = writer.start(checkpointLocation=progress)
     query.awaitTermination()
 
@@ -72,7 +74,7 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
 
-    def thin_out(batches):
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])

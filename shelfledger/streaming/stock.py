@@ -51,7 +51,8 @@ def stream_stock_levels(
         draft.append("unusable_stock_updates", updates.where("problem IS NOT NULL"))
 
     feed = _updates(spark, incoming or source, files_per_batch)
-    return maintain_tables(feed, source, target, "stock_levels", stage, every)["stock_levels"]
+    tables = maintain_tables(feed, source, target, "stock_levels", stage, every, large_state=True)
+    return tables["stock_levels"]
 
 
 def stream_daily_stock_movement(
@@ -84,7 +85,7 @@ def stream_daily_stock_movement(
         merge(draft, "daily_stock_movement", movements, keys, partial(sum_by, keys=keys))
 
     feed = _updates(spark, incoming or source, files_per_batch)
-    tables = maintain_tables(feed, source, target, "stock_movement", stage, every)
+    tables = maintain_tables(feed, source, target, "stock_movement", stage, every, large_state=True)
     return tables["daily_stock_movement"]
 
 

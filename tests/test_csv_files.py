@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+from collections import Counter
 from math import inf, nan
 from pathlib import Path
 from random import Random
@@ -65,6 +66,21 @@ def test_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     assert_same_rows(rows, [(2, "plain"), (3, "quoted\nand long"), (5, "plain")])
 
 
+def test_stray_quote_does_not_gather_a_whole_file_in_one_task(spark, settings, tmp_path):
+    settings(
+        {
+            "spark.sql.files.maxPartitionBytes": "200",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    plain = [(number, "plain") for number in range(600)]
+    path = write(tmp_path / "a.csv", 'n,t\n-1,"stray\n' + as_csv(plain))
+    rows = csv_files.read_csv(spark, path, {"n": "bigint"})
+    located = rows_of(rows.selectExpr("*", "spark_partition_id()"))
+    assert_same_rows([row[:2] for row in located], plain)
+    assert max(Counter(row[2] for row in located).values()) < len(plain) / 2
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     write(tmp_path / "a.csv", "x,y\n1,2\n")
     write(tmp_path / "b.csv", "y,x\n1,2\n")

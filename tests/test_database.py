@@ -43,6 +43,8 @@ def test_faulty_table_and_its_dependants_stay_empty(spark, awkward, tmp_path):
     assert_same_rows(sizes, [("customers", 0), ("products", 1), ("orders", 0), ("order_items", 0)])
     violations = open_tables(spark, target)["violations"]
     assert_same_rows(violations, [("customers", 2, "city", "type", "too_long", "x" * 51)])
+    with pytest.raises(ValueError, match="its own source"):
+        build_shop_database(spark, source, source)
 
 
 def value_ranges(folder: Path, column: str) -> list[tuple]:

@@ -1,13 +1,17 @@
 """Every job that SQL can state gives the same columns and rows as DuckDB does."""
 
+from functools import partial
+
 import pytest
 
 from shelfledger.jobs import JOBS
+from shelfledger.session import run_together
 from tests.comparison import assert_matches_sql, sql_for
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_for(job)])
-def test_job_matches_sql(spark, request, name, tables):
-    job, folder = JOBS[name], request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, sql_for(job))
+def test_job_matches_sql(spark, sample, awkward, empty, name):
+    def compare(folder: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), folder, sql_for(JOBS[name]))
+
+    run_together(spark, [partial(compare, folder) for folder in (sample, awkward, empty)])
