@@ -3,14 +3,14 @@
 The model is additive: the mean rating plus one effect per input, each shrunk towards 0 where few
 ratings support it. It is cross-fitted. Listings are dealt into folds by ``product_id``, and each
 fold is scored from the other folds' ratings, so no estimate has seen its own product. The models of
-all folds come from the same aggregations, and there is nothing to iterate.
+all folds come from one aggregation, and there is nothing to iterate.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.cleaning import normalize_missing
-from shelfledger.operators.joins import join_summary
+from shelfledger.operators.joins import as_lookup
 from shelfledger.sources.tables import Source, read_table
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
@@ -19,12 +19,13 @@ FOLDS = 5
 # An effect is estimated as if its level had this many further ratings of exactly the mean.
 _SHRINKAGE = 5
 
-# The level of each input. A missing input is a level of its own.
+# The level of each input; a missing input is a level of its own. All listings share the first one.
 _LEVELS = {
-    "by_category": "coalesce(trim(category), '')",
-    "by_seller": "coalesce(trim(seller_name), '')",
-    "by_price": "coalesce(floor(ln(initial_price)), -1000)",
-    "by_discount": "coalesce(floor(discount / 10), -1000)",
+    "overall": "0",
+    "by_category": "trim(category)",
+    "by_seller": "trim(seller_name)",
+    "by_price": "floor(ln(initial_price))",
+    "by_discount": "floor(discount / 10)",
 }
 
 
@@ -34,26 +35,33 @@ def predict_listing_ratings(spark: SparkSession, source: Source) -> DataFrame:
     listings = normalize_missing(read_table(spark, source, "listings").select(*columns)).selectExpr(
         "*",
         f"int(pmod(xxhash64(product_id), {FOLDS})) AS fold",
-        *(f"{level} AS {name}" for name, level in _LEVELS.items()),
+        *(f"xxhash64('{name}', {level}) AS {name}" for name, level in _LEVELS.items()),
     )
-    rated = listings.where(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
-    evidence = ", ".join(
-        f"struct(sum(IF(fold = {fold}, 0, rating)) AS total, count_if(fold != {fold}) AS ratings)"
-        for fold in range(FOLDS)
+    evidence = as_lookup(_evidence(listings))
+    for name in _LEVELS:
+        matched = listings.join(evidence.toDF(name, "outside"), name, "left")
+        listings = matched.withColumn(name, F.expr("outside[fold]")).drop("outside")
+
+    mean = f"nvl(try_divide(overall.total, overall.size), {(LOWEST_RATING + HIGHEST_RATING) / 2})"
+    effects = " + ".join(
+        f"nvl(({name}.total - mean * {name}.size) / ({name}.size + {_SHRINKAGE}), 0)"
+        for name in _LEVELS
+        if name != "overall"
     )
-    outside_each_fold = F.expr(f"array({evidence})")
+    estimate = f"greatest({LOWEST_RATING}, least({HIGHEST_RATING}, mean + {effects}))"
+    with_mean = listings.withColumn("mean", F.expr(mean))
+    return with_mean.selectExpr(*columns, f"{estimate} AS predicted_rating")
+
 
-    mean = "try_divide(seen[fold].total, seen[fold].ratings)"
-    scored = (
-        listings.withColumn("seen", rated.agg(outside_each_fold).scalar())
-        .withColumn("mean", F.expr(f"coalesce({mean}, {(LOWEST_RATING + HIGHEST_RATING) / 2})"))
-        .withColumn("estimate", F.col("mean"))
+def _evidence(listings: DataFrame) -> DataFrame:
+    """Per level, and for each fold: the ``total`` and ``size`` of the ratings outside that fold."""
+    outside_each_fold = ", ".join(
+        f"struct(sum(IF(fold = {fold}, 0, rating)) AS total, count_if(fold != {fold}) AS size)"
+        for fold in range(FOLDS)
+    )
+    return (
+        listings.where(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
+        .select("fold", "rating", F.explode(F.array(*_LEVELS)).alias("level"))
+        .groupBy("level")
+        .agg(F.expr(f"array({outside_each_fold}) AS outside"))
     )
-    effect = f"(seen[fold].total - mean * seen[fold].ratings) / (seen[fold].ratings + {_SHRINKAGE})"
-    for name in _LEVELS:
-        levels = rated.groupBy(name).agg(outside_each_fold.alias("seen"))
-        scored = join_summary(scored.drop("seen"), levels, name, "left").withColumn(
-            "estimate", F.expr(f"estimate + coalesce({effect}, 0)")
-        )
-    within_scale = f"greatest({LOWEST_RATING}, least({HIGHEST_RATING}, estimate))"
-    return scored.selectExpr(*columns, f"{within_scale} AS predicted_rating")

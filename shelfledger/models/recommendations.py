@@ -8,10 +8,10 @@ of a category they know. Only those are scored, and still the result is the exac
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import as_lookup, join_summary
+from shelfledger.operators.joins import as_lookup
 from shelfledger.operators.ranking import top_per_group
 from shelfledger.operators.running_totals import with_totals_before
 from shelfledger.plans.sales_analysis import sold_items
@@ -38,9 +38,10 @@ def product_recommendations(
         .join(tables["shop_products"].select("product_id", "category"), "product_id")
     )
     shelves = checkpoint(_ranked_shelves(purchases))
-    tastes = _with_score_to_beat(_tastes(purchases, shelves), shelves, limit)
+    tastes = checkpoint(_tastes(purchases, shelves, limit))
+    fronts = as_lookup(shelves.where(F.col("position") <= tastes.agg(F.max("depth")).scalar()))
     unbought = (
-        _contenders(tastes, shelves, limit)
+        _contenders(_with_score_to_beat(tastes, fronts), fronts, limit)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
         .join(purchases, ["customer_id", "product_id"], "anti")
@@ -58,33 +59,31 @@ def _ranked_shelves(purchases: DataFrame) -> DataFrame:
     return with_totals_before(shelved, ["shelf"], "rarity", {"position": F.lit(1)}).drop("rarity")
 
 
-def _tastes(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per customer and shelf: how many products they ``bought``, and the ``boost`` of scores."""
+def _tastes(purchases: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
+    """Per customer and shelf they know: the ``boost`` of its scores, and a ``depth``.
+
+    Down to that position the shelf holds ``limit`` products that the customer has not bought.
+    """
     shelf_totals = shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_total"))
-    bought = (
+    usual_share = F.col("shelf_total") / purchases.count()
+    liking = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("bought") / usual_share).otherwise(0)
+    return (
         purchases.selectExpr("customer_id", _SHELVES)
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("bought"))
+        .join(as_lookup(shelf_totals), "shelf")
+        .withColumns({"boost": PRIOR_PURCHASES + liking, "depth": F.col("bought") + limit - 1})
+        .select("customer_id", "shelf", "boost", "depth")
     )
-    usual_share = F.col("shelf_total") / purchases.agg(F.count("*")).scalar()
-    liking = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("bought") / usual_share).otherwise(0)
-    boost = (PRIOR_PURCHASES + liking).alias("boost")
-    return join_summary(bought, shelf_totals, "shelf").select(*bought.columns, boost)
 
 
-def _with_score_to_beat(tastes: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
-    """Add each taste's ``depth``, and a score that the customer's list is sure to reach.
-
-    Down to its depth a shelf holds ``limit`` unbought products, all scoring at least as well as
-    the product at that depth.
-    """
-    at_depth = shelves.selectExpr("shelf", "position AS depth", "buyers AS buyers_at_depth")
-    tastes = tastes.withColumn("depth", F.col("bought") + limit - 1).drop("bought")
-    measured = checkpoint(tastes.join(at_depth, ["shelf", "depth"], "left"))
-    floors = measured.groupBy("customer_id").agg(
-        F.expr("coalesce(max(buyers_at_depth * boost), 0) AS score_to_beat")
-    )
-    return join_summary(measured, floors, "customer_id")
+def _with_score_to_beat(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Add a score that the customer's whole list is sure to reach: the best one at any depth."""
+    at_depth = shelves.selectExpr("shelf", "position AS depth", "buyers")
+    # The window has one row per category that the customer knows.
+    best = F.max(F.expr("buyers * boost")).over(Window.partitionBy("customer_id"))
+    measured = tastes.join(at_depth, ["shelf", "depth"], "left")
+    return measured.withColumn("score_to_beat", F.zeroifnull(best)).drop("buyers")
 
 
 def _contenders(tastes: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
@@ -92,14 +91,13 @@ def _contenders(tastes: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
 
     Shelves are cut into sections that double in length, so any depth takes few join keys.
     """
-    deepest = tastes.agg(F.max("depth")).scalar()
-    section = f"int(log2(1 + {{}} / {2 * limit}))"
-    fronts = shelves.where(F.col("position") <= deepest).selectExpr(
-        "*", f"{section.format('position')} AS section"
-    )
+
+    def section(position: str) -> Column:
+        return F.log2(1 + F.col(position) / (2 * limit)).cast("int")
+
     return (
-        tastes.selectExpr("*", f"explode(sequence(0, {section.format('depth')})) AS section")
-        .join(as_lookup(fronts), ["shelf", "section"])
+        tastes.withColumn("section", F.explode(F.sequence(F.lit(0), section("depth"))))
+        .join(shelves.withColumn("section", section("position")), ["shelf", "section"])
         .withColumn("score", F.expr("buyers * boost"))
         .where("position <= depth AND score >= score_to_beat")
     )

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICES_PER_PARTITION = 4
+# The cuts become part of the plan, and the sketch that finds them grows with their number.
+_MAX_SLICES = 8192
 
 
 def with_totals_before(
@@ -44,7 +46,8 @@ def with_slice(rows: DataFrame, order: str) -> DataFrame:
     The cuts are fixed here as constants. Unlike a range partitioner's, they are then the same in
     every branch of a plan and in every retry.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     fractions = [i / slices for i in range(1, slices)]
     cuts = sorted(set(rows.approxQuantile(order, fractions, 0.25 / slices)))
     cut_list = f"CAST(split('{','.join(map(repr, cuts))}', ',') AS ARRAY<DOUBLE>)"

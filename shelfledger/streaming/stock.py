@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.operators.joins import with_keys_among
 from shelfledger.operators.updates import with_update_problem
 from shelfledger.schema import PRODUCTS, STOCK_UPDATE_TYPES
 from shelfledger.sources.publish import Draft
@@ -40,13 +41,13 @@ def stream_stock_levels(
         return totals.withColumn("oversold", F.col("balance") < 0)
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        products = draft.base[PRODUCTS.stored]
-        updates = with_update_problem(batch, products.select("product_id"))
+        updates = with_update_problem(batch, _products_of(batch, draft).select("product_id"))
         changes = updates.where("problem IS NULL").selectExpr(
             "product_id", "1 AS update_count", "qty_change AS balance"
         )
         if "stock_levels" not in draft.base:
-            changes = changes.union(products.selectExpr("product_id", "0", "stock_qty"))
+            opening = draft.base[PRODUCTS.stored].selectExpr("product_id", "0", "stock_qty")
+            changes = changes.union(opening)
         merge(draft, "stock_levels", changes, ["product_id"], balances)
         draft.append("unusable_stock_updates", updates.where("problem IS NOT NULL"))
 
@@ -73,7 +74,7 @@ def stream_daily_stock_movement(
     def stage(batch: DataFrame, draft: Draft) -> None:
         movements = (
             batch.dropna(subset=["qty_change", "issued_at"])
-            .join(draft.base[PRODUCTS.stored], "product_id")
+            .join(_products_of(batch, draft), "product_id")
             .selectExpr(
                 "date(issued_at) AS movement_date",
                 "category",
@@ -92,3 +93,7 @@ def stream_daily_stock_movement(
 def _updates(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     feed = read_stream(spark, folder, "stock_updates", STOCK_UPDATE_TYPES, files_per_batch)
     return first_copies(feed, ["update_id"])
+
+
+def _products_of(batch: DataFrame, draft: Draft) -> DataFrame:
+    return with_keys_among(draft.base[PRODUCTS.stored], batch.select("product_id"), batch.count())
