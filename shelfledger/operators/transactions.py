@@ -121,11 +121,15 @@ def keep_independent(
 def fail_oversold(transactions: Transactions) -> Transactions:
     """Also fail every transaction with a product that cannot serve all the passing ones."""
     oversold = as_lookup(transactions.demand().where("units > stock_qty"))
-    blocked = transactions.new_items().join(oversold, "product_id", "semi")
-    short = blocked.selectExpr(
-        "txn_id", f"'{STEPS[_STOCK_STEP]}' AS failed_step", f"'{_STOCK_SHORT}' AS broken_rule"
+    short = (
+        transactions.items.join(oversold, "product_id", "semi")
+        .select("txn_id")
+        .distinct()
+        .join(transactions.failures, "txn_id", "left")
+        .where("failed_step IS NULL")
+        .withColumns({"failed_step": F.lit(STEPS[_STOCK_STEP]), "broken_rule": F.lit(_STOCK_SHORT)})
     )
-    return transactions._replace(failures=as_lookup(transactions.failures.union(short.distinct())))
+    return transactions._replace(failures=as_lookup(transactions.failures.unionByName(short)))
 
 
 def stock_violations(demand: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from shelfledger.operators.row_rules import conform
 from shelfledger.operators.transactions import Transactions
 from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from shelfledger.sources.publish import Draft, change_tables
+from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import Source, open_tables
 
 # The column whose sum shows whether a batch has changed the table.
@@ -180,5 +181,5 @@ def _order_lines(batch: Transactions, stock_left: DataFrame) -> DataFrame:
     items = batch.new_items().join(stock_left, "product_id").drop("order_id")
     items = items.withColumnRenamed("txn_id", "item_txn_id")
     item_columns = [name for name in ORDER_ITEMS.columns if name != "order_id"]
-    lines = join_keeping_parents(batch.new_orders(), items, "txn_id", "item_txn_id")
+    lines = join_keeping_parents(checkpoint(batch.new_orders()), items, "txn_id", "item_txn_id")
     return lines.select(*ORDERS.columns, *item_columns, "stock_qty")

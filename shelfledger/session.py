@@ -13,6 +13,7 @@ DEFAULT_SETTINGS = {
     # Joins are shaped so that adaptive execution can split a hot key over many tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream checkpoints in every batch, so unused checkpoints must not pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of orders needs more generated classes than the default cache of 100 holds.
