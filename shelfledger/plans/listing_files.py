@@ -144,9 +144,13 @@ def export_listings_csv(
 
 def _records(spark: SparkSession, source: Source) -> csv_files.CsvRecords:
     tables = open_tables(spark, source)
-    if "listing_csv" in tables:
-        return csv_files.CsvRecords(list(LISTING_TYPES), tables["listing_csv"])
-    return csv_files.read_records(spark, source)
+    if "listing_csv" not in tables:
+        return csv_files.read_records(spark, source)
+    records = tables["listing_csv"]
+    if records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism:
+        # A small table has too few row groups to keep every core parsing.
+        records = records.repartition("record_no")
+    return csv_files.CsvRecords(list(LISTING_TYPES), records)
 
 
 def _parse(records: csv_files.CsvRecords) -> DataFrame:
