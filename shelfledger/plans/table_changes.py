@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.functions import sent_values
 from shelfledger.operators import inserts, row_rules, updates
 from shelfledger.operators.joins import union_all
 from shelfledger.schema import CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES, TableSpec
@@ -118,8 +119,9 @@ def apply_stock_updates(
 ) -> DataFrame:
     """Apply a feed of stock changes in bulk, and return each product's stock before and after.
 
-    An update counts once however often it was delivered. A product refuses its summed change if
-    stock would become invalid. Refused and unusable updates go to ``rejected_stock_updates``.
+    An update counts once however often the feed holds it; for copies that come in a later feed, use
+    ``stream_stock_levels``. A product refuses its summed change if stock would become invalid.
+    Refused and unusable updates go to ``rejected_stock_updates``.
     """
 
     def stage(draft: Draft) -> None:
@@ -183,23 +185,19 @@ def update_rows(
     table stays as it was and ``update_violations`` says why. Keys cannot be updated.
     """
     spec = {spec.name: spec for spec in SHOP_TABLES}[table]
-    if column in (field.name for field in spec.fields if spec.is_id(field) or field.unique):
+    field = {field.name: field for field in spec.fields}[column]
+    if spec.is_id(field) or field.unique:
         raise ValueError(f"{column} is a key of {table} and cannot be updated.")
+    typed = F.expr(sent_values.read_value(f"string({value})", field, today="current_date()"))
+    update = partial(updates.update_where, condition=F.expr(where), assignments={column: typed})
 
     def stage(draft: Draft) -> None:
-        def updated(rows: DataFrame) -> DataFrame:
-            changed = updates.update_where(rows, F.expr(where), {column: F.expr(value)})
-            return row_rules.conform(changed, spec)
-
         matching = draft.base[spec.stored].where(where)
-        violations = checkpoint(row_rules.row_violations(updated(matching), spec).drop("txn_id"))
+        proposed = row_rules.conform(matching.withColumn(column, F.expr(value)), spec)
+        violations = checkpoint(row_rules.row_violations(proposed, spec).drop("txn_id"))
         draft.replace("update_violations", violations)
         if violations.isEmpty():
-            draft.rewrite(
-                spec.stored,
-                matching.select(spec.key),
-                lambda rows: updated(rows).select(*spec.columns, "txn_id"),
-            )
+            draft.rewrite(spec.stored, matching.select(spec.key), update)
 
     return change_tables(spark, source, target, "update_rows", batch_no, stage)[spec.stored]
 

@@ -60,6 +60,8 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     if first_line is None:
         raise ValueError(f"No CSV header found in {path}.")
     names = next(csv.reader([first_line.text]))
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"The header of {path} repeats a column name.")
     records = _join_lines(_assign_to_records(_with_quote_effects(lines)))
     return CsvRecords(names, _without_headers(records, names))
 

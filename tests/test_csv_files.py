@@ -88,6 +88,13 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
         csv_files.read_records(spark, str(tmp_path)).rows.collect()
 
 
+def test_header_may_leave_a_name_empty_but_not_repeat_one(spark, tmp_path):
+    rows = csv_files.read_csv(spark, write(tmp_path / "a.csv", ",x\n0,1\n"), {"x": "bigint"})
+    assert (rows.columns, rows_of(rows)) == (["", "x"], [("0", 1)])
+    with pytest.raises(ValueError, match="repeats"):
+        csv_files.read_records(spark, write(tmp_path / "b.csv", "x,y,x\n1,2,3\n"))
+
+
 def test_types_are_inferred_from_every_value(spark, tmp_path):
     text = "id,unit price,a.b,no`ne,big\n1,NA,7,,1\n 2 ,1e3,7x,N/A,9223372036854775808\n3\n"
     rows = csv_files.read_csv(spark, write(tmp_path / "a.csv", text))

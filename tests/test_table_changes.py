@@ -92,6 +92,14 @@ def test_update_rounds_new_values_to_the_column_type(spark, tmp_path):
     assert_same_rows(table, [product(1, "0.05"), product(2, "0.06")])
 
 
+@pytest.mark.parametrize("where", ["false", "product_id = 2"])
+def test_update_of_another_type_leaves_the_other_rows_alone(spark, tmp_path, where):
+    products = [product(1, "99999999.99"), product(2, "4.00")]
+    source = write_tables(tmp_path, shop_products=products)
+    table = table_changes.update_rows(spark, source, column="unit_price", value="4e0", where=where)
+    assert_same_rows(table, products)
+
+
 def test_update_that_breaks_a_rule_changes_no_row(spark, tmp_path):
     products = [product(1, stock=3), product(2, stock=0)]
     source, target = write_tables(tmp_path / "in", shop_products=products), str(tmp_path / "out")
