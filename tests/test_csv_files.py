@@ -130,6 +130,14 @@ def test_written_files_read_back_unchanged(spark, tmp_path_factory, rows):
     assert_same_rows(csv_files.read_csv(spark, path, dict(saved.dtypes)), expected)
 
 
+def test_export_reads_back_the_same_whichever_columns_are_chosen(spark, awkward):
+    saved = listing_files.export_listings_csv(spark, awkward)
+    whole = rows_of(saved)
+    assert saved.count() == len(whole)
+    for position, name in enumerate(saved.columns):
+        assert_same_rows(saved.select(name), [(row[position],) for row in whole])
+
+
 def test_pandas_reads_an_export_and_a_second_one_replaces_it(spark, tmp_path):
     titles = ['12" pan, "big"\\', " padded ", "two\r\nlines", "  "]
     listings = [
