@@ -1,37 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour, or itself, with the lowest hash. That shrinks any graph
-by a constant share, long chains and large stars alike, with one aggregation and two joins. Once few
-edges are left, a union-find finishes them.
+In each pass every node joins the neighbour, or itself, with the lowest rank. With hashes as ranks
+that shrinks any graph by a constant share, long chains and large stars alike, with one aggregation
+and two joins. Passes repeat until no edge is left.
 """
 
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.sources import scratch
 
-# The most edges that one task resolves: a few hundred MB, and a few seconds of work.
-UNION_FIND_LIMIT = 1_000_000
+# The first passes rank nodes by their own value, which ends a clique, or a star around its lowest
+# node, at once. Most graphs of duplicates consist of little else.
+_PASSES_BY_VALUE = 2
 
 
-def component_labels(edges: DataFrame, union_find_limit: int = UNION_FIND_LIMIT) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """A ``label`` for every ``node`` that the edges ``(a, b)`` link to another one.
 
     Nodes are whole numbers. Two share a label exactly if they are connected, and the label is one
     of their component's nodes.
     """
-    edges = scratch.checkpoint(_without_repeats(edges))
+    edges = scratch.save(_without_repeats(edges))
     contractions = []
-    for seed in count():
-        if edges.count() <= union_find_limit:
-            break
-        contractions.append(scratch.save(_lowest_neighbours(edges, seed)))
+    while not edges.isEmpty():
+        contractions.append(scratch.save(_lowest_neighbours(edges, len(contractions))))
         edges = scratch.save(_contract(edges, contractions[-1]))
 
-    labels = _union_find(edges)
+    labels = contractions.pop() if contractions else edges.toDF("node", "label")
     for contraction in reversed(contractions):
         labels = contraction.join(labels.toDF("label", "final"), "label", "left").selectExpr(
             "node", "coalesce(final, label) AS label"
@@ -43,34 +39,18 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    def rank(node: str) -> str:
+        return node if pass_no < _PASSES_BY_VALUE else f"xxhash64({pass_no}, {node})"
+
+    lower_end = f"IF({rank('a')} < {rank('b')}, a, b)"
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
         .groupBy("node")
-        .agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label"))
+        .agg(F.expr(f"min_by(offer, {rank('offer')}) AS label"))
     )
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     relabelled = edges.join(labels.toDF("a", "new_a"), "a").join(labels.toDF("b", "new_b"), "b")
     return _without_repeats(relabelled.selectExpr("new_a AS a", "new_b AS b"))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Label the nodes in one task. The caller bounds the number of edges."""
-
-    def resolve(table: pd.DataFrame) -> pd.DataFrame:
-        parents = {node: node for node in (*table["a"], *table["b"])}
-
-        def root(node: int) -> int:
-            while parents[node] != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for a, b in zip(table["a"], table["b"]):
-            parents[root(b)] = root(a)
-        return pd.DataFrame({"node": list(parents), "label": [root(node) for node in parents]})
-
-    return edges.groupBy().applyInPandas(resolve, "node bigint, label bigint")

@@ -15,12 +15,16 @@ _MAX_SLICES = 8192
 
 
 def with_totals_before(
-    rows: DataFrame, keys: Sequence[str], order: str, amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    amounts: Mapping[str, Column],
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each named amount, its sum over the earlier rows with the same ``keys``.
 
-    ``order`` is a numeric column. Neither it nor the keys may be null; equal values of it come in
-    any order. ``rows`` is read three times, so it should be a table or a checkpoint.
+    ``order`` is a numeric column; nulls come first, and equal values are sorted by ``ties``. Keys
+    must not be null. ``rows`` is read three times, so it should be a table or a checkpoint.
     """
     sliced = with_slice(rows, order)
     place = [*keys, "slice"]
@@ -30,13 +34,16 @@ def with_totals_before(
     offsets = slice_totals.withColumns(
         {name: sum_before(F.col(name), keys, "slice") for name in amounts}
     )
-    totals = {name: F.col(name) + sum_before(amounts[name], place, order) for name in amounts}
+    totals = {
+        name: F.col(name) + sum_before(amount, place, order, *ties)
+        for name, amount in amounts.items()
+    }
     return sliced.join(offsets, place).withColumns(totals).drop("slice")
 
 
-def sum_before(amount: Column, keys: Sequence[str], order: str) -> Column:
+def sum_before(amount: Column, keys: Sequence[str], *order: str) -> Column:
     """Window: the sum of ``amount`` over the earlier rows of a group known to be small."""
-    window = Window.partitionBy(*keys).orderBy(order)
+    window = Window.partitionBy(*keys).orderBy(*order)
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
 

@@ -47,5 +47,5 @@ def save(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
