@@ -1,19 +1,14 @@
-"""Running this package's Python functions in executor tasks, on batches of bounded size."""
+"""Handing texts to array code in batches of bounded size."""
 
-from collections.abc import Callable, Iterator
-from functools import cache
-from io import BytesIO
+from collections.abc import Callable
 from itertools import pairwise
-from pathlib import Path
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from shelfledger.sources import files, scratch
+from shelfledger.tasks import Batches, map_partitions
 
 # A null text is an empty one for every operator.
 TEXT = "coalesce(text, '') AS text"
@@ -21,37 +16,6 @@ TEXT = "coalesce(text, '') AS text"
 _BATCH_BYTES = 2 << 20
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors, which need not have it installed."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It was imported from an archive given to spark-submit, which executors have too.
-        return
-    content = BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    spark = SparkSession.active()
-    path = f"{scratch.new_folder(spark, 'library')}/{package.name}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-
-
-def map_partitions(
-    rows: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """``mapInArrow`` for a function that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], pa.RecordBatch],
@@ -65,9 +29,7 @@ def map_texts(
     )
 
 
-def small_batches(
-    batches: Iterator[pa.RecordBatch], column: str, batch_bytes: int = _BATCH_BYTES
-) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Batches, column: str, batch_bytes: int = _BATCH_BYTES) -> Batches:
     """Non-empty batches that hold about ``batch_bytes`` of a column without nulls.
 
     Array operations need many times the size of their text, so a task's memory follows this limit
@@ -80,14 +42,6 @@ def small_batches(
             yield batch[start:end]
 
 
-def each_row(batches: Iterator[pa.RecordBatch], rows_at_once: int = 256) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples, converted a few at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), rows_at_once):
-            part = batch.slice(start, rows_at_once)
-            yield from zip(*(column.to_pylist() for column in part.columns))
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm.tasks import TEXT, map_texts
+from shelfledger.llm.batches import TEXT, map_texts
 from shelfledger.llm.templates import Reading, readings
 from shelfledger.operators.joins import as_lookup, join_summary
 from shelfledger.sources import scratch

@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.alignment import common_subsequence
+from shelfledger.llm.batches import map_texts
 from shelfledger.llm.html_lines import Role, text_lines
-from shelfledger.llm.tasks import each_row, map_partitions, map_texts
 from shelfledger.sources import scratch
+from shelfledger.tasks import map_rows
 
 # An outline has, for each line, a checksum of its text and its length up to a limit.
 _OUTLINE = np.dtype([("crc", "<u4"), ("chars", "<u2")])
 _URL = r"r'^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)'"
-_SHARED = pa.schema({"version": pa.int64(), "shared": pa.list_(pa.bool_())})
 
 
 def extract_main_text(pages: DataFrame, min_own_share: float = 0.1) -> DataFrame:
@@ -80,7 +80,7 @@ def _candidate_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _outlines(located: DataFrame) -> DataFrame:
-    """The ``outline`` of each distinct page of a host, under the first of its paths."""
+    """The ``outline`` of each distinct page of a host that has text, under the first of its paths."""
 
     def outline(html: str) -> bytes:
         lines = [(zlib.crc32(text.encode()), min(len(text), 0xFFFF)) for text, _ in text_lines(html)]
@@ -96,8 +96,10 @@ def _outlines(located: DataFrame) -> DataFrame:
         "host string, path string, version long, outline binary",
         column="html",
     )
-    return outlines.groupBy("host", "version").agg(
-        F.min("path").alias("path"), F.first("outline").alias("outline")
+    return (
+        outlines.where("length(outline) > 0")
+        .groupBy("host", "version")
+        .agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
     )
 
 
@@ -132,19 +134,16 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
 def _shared_lines(neighbours: DataFrame, min_own_share: float) -> DataFrame:
     """For each page ``version`` that shares lines with its partner, a flag per line."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for page, *others in each_row([batch]):
-                same_host = [other for other in others if other and other["host"] == page["host"]]
-                same_host.sort(key=lambda other: -len(commonprefix([page["path"], other["path"]])))
-                outlines = [other["outline"] for other in same_host]
-                shared = _difference(page["outline"], outlines, min_own_share)
-                if shared.any():
-                    rows.append({"version": page["version"], "shared": shared})
-            yield pa.RecordBatch.from_pylist(rows, _SHARED)
-
-    return map_partitions(neighbours, compare, "version long, shared array<boolean>")
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+        for page, *others in rows:
+            same_host = [other for other in others if other and other["host"] == page["host"]]
+            same_host.sort(key=lambda other: -len(commonprefix([page["path"], other["path"]])))
+            outlines = [other["outline"] for other in same_host]
+            shared = _difference(page["outline"], outlines, min_own_share)
+            if shared.any():
+                yield page["version"], shared
+
+    return map_rows(neighbours, compare, "version long, shared array<boolean>")
 
 
 def _difference(outline: bytes, partners: list[bytes], min_own_share: float) -> np.ndarray:

@@ -14,8 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.llm.tasks import ship_library
 from shelfledger.operators.ranking import top_per_group
+from shelfledger.tasks import ship_library
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.005

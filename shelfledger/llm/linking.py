@@ -14,19 +14,16 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.tasks import each_row, map_partitions
 from shelfledger.operators.joins import join_summary
 from shelfledger.sources import scratch
+from shelfledger.tasks import map_rows
 
 # Given a tile's payloads, a test of which of some members are similar to one member.
 Similarity = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 
-_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "stray_in": pa.int64()})
-
 
 def spanning_links(members: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` with the same components as all similar pairs that share a group.
@@ -89,8 +86,8 @@ def _link_tiles(tiles: DataFrame, payloads: DataFrame, similarity: Similarity) -
     tile with a ``hub``, those not connected to it are reported as ``stray_in`` their group.
     """
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int | None]]:
-        for (group, _), rows in groupby(each_row(batches), itemgetter(0, 1)):
+    def links(members: Iterator[tuple]) -> Iterator[tuple[int, int, int | None]]:
+        for (group, _), rows in groupby(members, itemgetter(0, 1)):
             _, _, nodes, sides, hubs, contents = zip(*rows)
             roots = _roots(np.array(sides), similarity(contents))
             hub_root = roots[hubs.index(True)] if True in hubs else None
@@ -99,10 +96,10 @@ def _link_tiles(tiles: DataFrame, payloads: DataFrame, similarity: Similarity) -
                 if stray or node != nodes[root]:
                     yield node, nodes[root], group if stray else None
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = links(batches)
+    def distinct_links(members: Iterator[tuple]) -> Iterator[tuple[int, int, int | None]]:
+        rows = links(members)
         while distinct := set(islice(rows, 100_000)):
-            yield pa.record_batch(list(zip(*distinct)), schema=_LINKS)
+            yield from distinct
 
     in_order = (
         tiles.join(payloads, "node")
@@ -110,7 +107,7 @@ def _link_tiles(tiles: DataFrame, payloads: DataFrame, similarity: Similarity) -
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", "node")
     )
-    return map_partitions(in_order, link, "a long, b long, stray_in long")
+    return map_rows(in_order, distinct_links, "a long, b long, stray_in long")
 
 
 def _roots(sides: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[int]:

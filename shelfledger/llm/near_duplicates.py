@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from shelfledger.llm.batches import TEXT, map_texts, offsets_of
 from shelfledger.llm.linking import spanning_links
 from shelfledger.llm.shingles import shingle_sets, signatures
-from shelfledger.llm.tasks import TEXT, map_texts, offsets_of
 from shelfledger.operators.components import component_labels
 from shelfledger.operators.joins import as_lookup, join_summary
 from shelfledger.sources import scratch

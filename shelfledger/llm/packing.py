@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.llm.batches import offsets_of
 from shelfledger.llm.packing_plan import Plan, plan_sequences
-from shelfledger.llm.tasks import offsets_of
 from shelfledger.llm.tokenizing import map_tokens
 from shelfledger.operators.running_totals import with_totals_before
 from shelfledger.sources import scratch

@@ -127,6 +127,9 @@ def _measures(rows: DataFrame) -> DataFrame:
             "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
             f"bigint(size(array_distinct({covered}))) AS n_repeat_words",
         )
+        # A later filter would be pushed below these steps, and then split the text anew for every
+        # word. Filters do not pass a generator.
+        .selectExpr("inline(array(struct(*)))")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm.secret_rules import RULES, Rule
-from shelfledger.llm.tasks import ship_library
+from shelfledger.tasks import ship_library
 
 Span = tuple[str, int, int]
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from shelfledger.llm.tasks import offsets_of
+from shelfledger.llm.batches import offsets_of
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfledger.llm import storage, varbyte
-from shelfledger.llm.tasks import map_partitions, offsets_of, small_batches
+from shelfledger.llm.batches import offsets_of, small_batches
 from shelfledger.llm.tokenizing import map_tokens
 from shelfledger.operators.running_totals import with_totals_before
 from shelfledger.sources import files, scratch
+from shelfledger.tasks import Batches, map_partitions
 
 MAGIC = b"TOKRANK1"
 
@@ -62,7 +63,7 @@ def write_token_files(
     rank_of_id = np.zeros(id_count, np.uint32)
     rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         blocks = enumerate(small_batches(batches, "ids", _BLOCK_BYTES))
         for number, own in groupby(blocks, lambda block: block[0] // blocks_per_file):
             name = storage.part_name(number, ".tok")
@@ -85,7 +86,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     """
     folder = files.qualified(spark, folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for part in (row for batch in batches for row in batch.to_pylist()):
             start = part["start"]
             for doc_ids, ids, offsets in read_part(folder, part["file"]):
@@ -128,7 +129,7 @@ def read_part(folder: str, name: str) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 
 def _ids_by_frequency(tokens: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         uses = np.zeros(id_count, np.int64)
         for batch in small_batches(batches, "ids"):
             uses += np.bincount(_unpack(batch, id_type)[0], minlength=id_count)
@@ -147,7 +148,7 @@ def _unpack(batch: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, list[
 
 
 def _write_part(
-    path: str, blocks: Iterator[pa.RecordBatch], id_type: np.dtype, rank_of_id: np.ndarray
+    path: str, blocks: Batches, id_type: np.dtype, rank_of_id: np.ndarray
 ) -> dict[str, int]:
     entry = {"last_doc_id": 0, "n_docs": 0, "n_tokens": 0}
     with storage.whole_file(path) as part:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
-from shelfledger.llm.tasks import TEXT, map_texts, offsets_of
+from shelfledger.llm.batches import TEXT, map_texts, offsets_of
 from shelfledger.llm.word_cache import WordCache
 
 # Larger batches repeat more of their words.

@@ -7,16 +7,15 @@ from itertools import chain
 from urllib.parse import quote
 from uuid import UUID, uuid4, uuid5
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm import storage
-from shelfledger.llm.tasks import each_row, map_partitions
 from shelfledger.llm.warc_records import encode_record
 from shelfledger.llm.warc_source import HEADER_COLUMNS
 from shelfledger.operators.joins import as_lookup
+from shelfledger.tasks import map_rows
 
 # The profile that the standard defines for a record whose payload another record holds.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -48,10 +47,10 @@ def write_warc(
     suffix = ".warc" if gzip_level is None else ".warc.gz"
     archive_id = uuid4()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(rows: Iterator[tuple]) -> Iterator[tuple[str, int]]:
         records = (
             encode_record(headers, block, gzip_level)
-            for headers, block in _records(each_row(batches), archive_id, date)
+            for headers, block in _records(rows, archive_id, date)
         )
         for number, first in enumerate(records):
             name, size, count = storage.part_name(number, suffix), 0, 0
@@ -60,10 +59,10 @@ def write_warc(
                     size, count = size + archive.write(record), count + 1
                     if size >= file_bytes:
                         break
-            yield pa.record_batch({"file": [name], "n_records": [count]})
+            yield name, count
 
     rows = _with_originals(pages, min_revisit_bytes)
-    map_partitions(rows, write, "file string, n_records long").write.parquet(f"{folder}/_index")
+    map_rows(rows, write, "file string, n_records long").write.parquet(f"{folder}/_index")
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from shelfledger.llm.storage import locate
-from shelfledger.llm.tasks import ship_library
 from shelfledger.llm.warc_records import Record, http_payload, read_records
+from shelfledger.tasks import ship_library
 
 # Columns and the headers they show. The last three are extensions that ``write_warc`` adds.
 HEADER_COLUMNS = {
