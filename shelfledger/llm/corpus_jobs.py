@@ -117,8 +117,7 @@ def archive_pages(spark: SparkSession, source: Source, target: str | None = None
     write_warc(read_table(spark, source, "pages"), folder)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page"]
     return (
-        read_warc(spark, folder, columns)
-        .where("record_type IN ('response', 'revisit')")
+        read_warc(spark, folder, columns, where="record_type IN ('response', 'revisit')")
         .withColumn("payload_digest", F.substring_index("payload_digest", ":", -1))
         .withColumnRenamed("refers_to_page", "refers_to")
     )

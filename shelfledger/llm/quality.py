@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.llm.barrier import stop_filter_pushdown
 from shelfledger.operators.joins import join_summary
 from shelfledger.sources import scratch
 
@@ -127,9 +128,8 @@ def _measures(rows: DataFrame) -> DataFrame:
             "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
             f"bigint(size(array_distinct({covered}))) AS n_repeat_words",
         )
-        # A later filter would be pushed below these steps, and then split the text anew for every
-        # word. Filters do not pass a generator.
-        .selectExpr("inline(array(struct(*)))")
+        # Below these steps, a filter on a measure would split the text anew for every word.
+        .transform(stop_filter_pushdown)
     )
 
 

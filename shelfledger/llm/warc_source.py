@@ -12,9 +12,10 @@ from posixpath import basename
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from shelfledger.llm.barrier import stop_filter_pushdown
 from shelfledger.llm.storage import locate
 from shelfledger.llm.warc_records import Record, http_payload, read_records
 from shelfledger.tasks import ship_library
@@ -53,22 +54,30 @@ _BATCH_ROWS = 4096
 _BATCH_BYTES = 8 << 20
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = COLUMNS) -> DataFrame:
-    """One row per record of a file, or of the ``.warc`` and ``.warc.gz`` files under a folder.
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = COLUMNS, where: Column | str = "true"
+) -> DataFrame:
+    """The records of a file, or of the ``.warc`` and ``.warc.gz`` files under a folder.
 
-    Spark does not tell a Python source which columns a query uses, so leave ``payload`` out of
-    ``columns`` to read headers only. An absent header is null. The payload of an HTTP record is its
-    body, and that of any other record its block. A folder without archives gives no rows.
+    ``where`` is a condition on ``columns``; its predicates on headers are pushed into the reader.
+    Spark does not tell a Python source which columns a query uses, so leave ``payload`` out to read
+    headers only. An absent header is null. The payload of an HTTP record is its body, and that of
+    any other record its block. A folder without archives gives no rows.
     """
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     reader = spark.read.format(WarcSource.name()).schema(_schema(columns))
-    return reader.load(path, minPartitions=spark.sparkContext.defaultParallelism)
+    records = reader.load(path, minPartitions=spark.sparkContext.defaultParallelism)
+    return stop_filter_pushdown(records.where(where))
 
 
 class WarcSource(datasource.DataSource):
-    """The format ``warc``, with the options ``partitionBytes`` and ``minPartitions``."""
+    """The format ``warc``, with the options ``partitionBytes`` and ``minPartitions``.
+
+    Spark 4.1 keeps one reader per ``load``, so predicates pushed for one query would also drop rows
+    from the next. Load afresh for each scan, or use ``read_warc``, whose result can be reused.
+    """
 
     @classmethod
     def name(cls) -> str:
