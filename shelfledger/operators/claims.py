@@ -8,27 +8,33 @@ all its claims hold, given the commits with a lower ``txn_id``. One that fails t
 Claims on a resource with enough supply for everyone always hold, and one aggregation removes them.
 The contested rest is settled in passes. For each claim, a running total gives the most that the
 undecided transactions before it could take. A claim that holds whether they take all of that or
-nothing is certain to hold, and one that fails either way is certain to fail. Each pass also replays
-the oldest ``replay_limit`` claims in order, so even one long chain of conflicts ends quickly.
+nothing is certain to hold, and one that fails either way is certain to fail.
+
+Passes go on as long as each settles a good share of what is open. They stall on chains of
+conflicts, where every verdict waits for the one before. What is open then falls into groups that
+share no resource, and these are played in order, side by side.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby
-from operator import attrgetter
+from math import inf
+from operator import itemgetter
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.operators.components import component_labels
 from shelfledger.operators.joins import as_lookup, join_summary, union_all
 from shelfledger.operators.running_totals import with_totals_before
 from shelfledger.sources import scratch
-
-# The most claims that one task replays: a few hundred MB, and a few seconds of work.
-REPLAY_LIMIT = 1_000_000
+from shelfledger.tasks import map_rows
 
 _RESOURCE = ["kind", "key"]
-_MAX_SKETCH_ACCURACY = 1_000_000
+# A pass has stalled if it leaves more than this share of its claims open.
+_STALLED_SHARE = 0.75
+_HOLDS = """CASE WHEN at_most < 0 OR at_least > pending THEN false
+                 WHEN at_least <= 0 AND pending <= at_most THEN true END AS holds"""
 
 
 def take(
@@ -43,27 +49,24 @@ def require_taken(rows: DataFrame, column: str, rule: str) -> DataFrame:
     return _claims(rows, column, rule, amount="0", supply="1", at_least=1)
 
 
-def broken_claims(
-    claims: DataFrame, failed: DataFrame, replay_limit: int = REPLAY_LIMIT
-) -> DataFrame:
+def broken_claims(claims: DataFrame, failed: DataFrame) -> DataFrame:
     """The ``txn_id`` and ``rule`` of every claim that does not hold when its turn comes.
 
     ``failed`` has the ``txn_id`` of transactions that fail for other reasons. They take nothing,
     but their claims are still judged.
     """
-    undecided = scratch.checkpoint(_contested(claims))
-    size = undecided.count()
-    undecided = _with_bounds(undecided, failed)
-    broken = []
-    while size > replay_limit:
-        undecided = scratch.save(_deduct_commits(undecided))
-        size = undecided.count()
-        if size > replay_limit:
-            judged = scratch.checkpoint(_judge(undecided, replay_limit / size))
-            broken.append(judged)
-            undecided = scratch.checkpoint(_carry_over(judged))
-    broken.append(_replay(undecided))
-    return union_all(part.where("NOT holds").select("txn_id", "rule") for part in broken)
+    undecided = _with_bounds(_contested(claims), failed)
+    broken, open_before = [], inf
+    while True:
+        bounded = _deduct_commits(scratch.checkpoint(undecided))
+        judged = scratch.save(bounded.selectExpr("*", _HOLDS))
+        broken.append(judged.where("NOT holds").select("txn_id", "rule"))
+        still_open = judged.where("holds IS NULL").count()
+        if not still_open:
+            return union_all(broken)
+        if still_open > _STALLED_SHARE * open_before:
+            return union_all([*broken, _play_groups(judged)])
+        undecided, open_before = _carry_over(judged), still_open
 
 
 def _claims(
@@ -120,20 +123,6 @@ def _deduct_commits(claims: DataFrame) -> DataFrame:
     )
 
 
-def _judge(claims: DataFrame, replay_share: float) -> DataFrame:
-    """Add ``holds``: true or false where that is certain, and otherwise null."""
-    # The sketch's rank error is taken off the share, so the claims before the cut stay within it.
-    error = max(replay_share / 4, 1 / _MAX_SKETCH_ACCURACY)
-    (cut,) = claims.approxQuantile("txn_id", [max(replay_share - error, 0.0)], error)
-    oldest = F.col("txn_id") < cut if replay_share > error else F.lit(False)
-    by_bounds = F.expr(
-        """CASE WHEN at_most < 0 OR at_least > pending THEN false
-                WHEN at_least <= 0 AND pending <= at_most THEN true END"""
-    )
-    later = claims.where(~oldest).withColumn("holds", by_bounds)
-    return _replay(claims.where(oldest)).unionByName(later).drop("pending")
-
-
 def _carry_over(judged: DataFrame) -> DataFrame:
     """The claims that still matter: those not yet certain, and those that may take something."""
     verdicts = judged.groupBy("txn_id").agg(
@@ -143,26 +132,40 @@ def _carry_over(judged: DataFrame) -> DataFrame:
         join_summary(judged, verdicts, "txn_id")
         .withColumn("amount", F.expr("IF(failed, 0L, amount)"))
         .where("holds IS NULL OR amount > 0")
-        .drop("holds", "failed")
+        .drop("holds", "failed", "pending")
     )
 
 
-def _replay(claims: DataFrame) -> DataFrame:
-    """Add ``holds`` by playing claims in order, in one task. The caller bounds their number."""
-
-    def play(table: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values("txn_id")
-        taken, verdicts = Counter(), []
-        for _, transaction in groupby(table.itertuples(index=False), attrgetter("txn_id")):
-            own = list(transaction)
-            holds = [
-                claim.at_least <= taken[claim.kind, claim.key] <= claim.at_most for claim in own
-            ]
-            if all(holds):
-                for claim in own:
-                    taken[claim.kind, claim.key] += claim.amount
-            verdicts += holds
-        return table.assign(holds=verdicts)
-
-    schema = claims.withColumn("holds", F.lit(None).cast("boolean")).schema
-    return claims.groupBy().applyInPandas(play, schema)
+def _play_groups(judged: DataFrame) -> DataFrame:
+    """The open claims that break when each group of linked transactions is played in order."""
+    claims = scratch.save(_deduct_commits(scratch.checkpoint(_carry_over(judged))))
+    spans = claims.groupBy(*_RESOURCE).agg(
+        F.min("txn_id").alias("first_txn"), F.max("txn_id").alias("last_txn")
+    )
+    linked = join_summary(claims, spans, _RESOURCE)
+    labels = component_labels(linked.selectExpr("txn_id AS a", "first_txn AS b"))
+    in_order = (
+        linked.join(labels.select("node", "label").toDF("txn_id", "label"), "txn_id", "left")
+        .withColumn("group", F.coalesce("label", "txn_id"))
+        .repartition("group")
+        .sortWithinPartitions("group", "txn_id")
+        .select("txn_id", *_RESOURCE, "amount", "last_txn", "rule", "at_least", "at_most")
+    )
+    return map_rows(in_order, _play, "txn_id long, rule string")
+
+
+def _play(claims: Iterator[tuple]) -> Iterator[tuple[int, str]]:
+    """A resource is remembered only until its last claim, so a chain takes constant memory."""
+    taken = Counter()
+    for txn_id, own in groupby(claims, itemgetter(0)):
+        takes, commits = [], True
+        for _, kind, key, amount, last_txn, rule, at_least, at_most in own:
+            takes.append(((kind, key), amount, last_txn))
+            if not at_least <= taken[kind, key] <= at_most:
+                commits = False
+                yield txn_id, rule
+        for resource, amount, last_txn in takes:
+            if txn_id == last_txn:
+                taken.pop(resource, None)
+            elif commits:
+                taken[resource] += amount

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators import claims
-from shelfledger.operators.joins import as_lookup, union_all, with_match_flag
+from shelfledger.operators.joins import as_lookup, join_summary, union_all, with_match_flag
 from shelfledger.operators.key_rules import UNIQUE_KINDS, check_against_stored
 from shelfledger.operators.row_rules import conform
 from shelfledger.schema import TableSpec
@@ -24,9 +24,7 @@ class Insertion(NamedTuple):
     rejected: DataFrame
 
 
-def insert_statements(
-    sent: DataFrame, spec: TableSpec, tables: NamedTables, replay_limit: int = claims.REPLAY_LIMIT
-) -> Insertion:
+def insert_statements(sent: DataFrame, spec: TableSpec, tables: NamedTables) -> Insertion:
     """Decide insert statements, the rows of one ``txn_id`` each, as if run in ``txn_id`` order.
 
     One bad row rejects its whole statement, which then leaves its keys free for later ones.
@@ -40,7 +38,7 @@ def insert_statements(
         for rule in spec.rules(*UNIQUE_KINDS)
     )
     rejections = as_lookup(
-        faults.unionByName(claims.broken_claims(key_claims, faults, replay_limit))
+        faults.unionByName(claims.broken_claims(key_claims, faults))
         .groupBy("txn_id")
         .agg(F.min("rule").alias("broken_rule"))
     )
@@ -51,6 +49,28 @@ def insert_statements(
     )
 
 
+def insert_single_rows(sent: DataFrame, spec: TableSpec, tables: NamedTables) -> Insertion:
+    """Like ``insert_statements``, for statements of one row into a table with one unique column.
+
+    No verdict then depends on another: of the sound rows with one key, the earliest is accepted.
+    """
+    (unique,) = spec.rules(*UNIQUE_KINDS)
+    rows = checkpoint(check_against_stored(sent, spec, tables))
+    repeated = (
+        rows.where("broken_rule IS NULL")
+        .groupBy(spec.key)
+        .agg(F.min("txn_id").alias("first_txn"), F.count("*").alias("sendings"))
+        .where("sendings > 1")
+    )
+    judged = join_summary(rows, repeated, spec.key, "left").withColumn(
+        "broken_rule", F.expr(f"nvl(broken_rule, IF(txn_id > first_txn, '{unique.name}', NULL))")
+    )
+    return Insertion(
+        accepted=judged.where("broken_rule IS NULL").select(*spec.columns, "txn_id"),
+        rejected=judged.where("broken_rule IS NOT NULL").select("sent.*", "broken_rule"),
+    )
+
+
 def screen_rows(sent: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
     """Conform rows and give each its own ``outcome``: 'invalid', 'duplicate' or else 'loaded'.
 

@@ -65,10 +65,7 @@ class Transactions(NamedTuple):
 
 
 def run_in_order(
-    sent_headers: DataFrame,
-    sent_items: DataFrame,
-    tables: NamedTables,
-    replay_limit: int = claims.REPLAY_LIMIT,
+    sent_headers: DataFrame, sent_items: DataFrame, tables: NamedTables
 ) -> Transactions:
     """Decide transactions as if they ran singly in ``txn_id`` order.
 
@@ -88,7 +85,7 @@ def run_in_order(
             claims.take(sound_items, "product_id", _STOCK_SHORT, "quantity", "stock_qty"),
         ]
     )
-    conflicts = claims.broken_claims(all_claims, faults, replay_limit).selectExpr(
+    conflicts = claims.broken_claims(all_claims, faults).selectExpr(
         "*",
         f"""CASE rule WHEN '{_ORDER_ID_TAKEN}' THEN {_ORDER_STEP}
                       WHEN '{_STOCK_SHORT}' THEN {_STOCK_STEP} ELSE {_ITEMS_STEP} END AS step""",

@@ -5,10 +5,10 @@ from random import Random
 import pytest
 
 from shelfledger.operators import claims
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 
 
-def settle(spark, takes, supplies, requirements=(), failed=(), **limits):
+def settle(spark, takes, supplies, requirements=(), failed=()):
     rows = [(txn_id, thing, n, supplies[thing]) for txn_id, thing, n in takes]
     taking = spark.createDataFrame(rows, "txn_id long, thing long, n long, supply long")
     requiring = spark.createDataFrame(list(requirements), "txn_id long, thing long")
@@ -16,7 +16,7 @@ def settle(spark, takes, supplies, requirements=(), failed=(), **limits):
         claims.require_taken(requiring, "thing", "absent")
     )
     doomed = spark.createDataFrame([(txn_id,) for txn_id in failed], "txn_id long")
-    return claims.broken_claims(all_claims, doomed, **limits)
+    return claims.broken_claims(all_claims, doomed)
 
 
 def settle_one_by_one(takes, supplies, requirements=(), failed=()):
@@ -50,8 +50,9 @@ def test_requirement_needs_an_earlier_commit(spark):
     assert_same_rows(broken, [(1, "absent"), (5, "absent"), (6, "absent")])
 
 
-@pytest.mark.parametrize("replay_limit", [0, 150, claims.REPLAY_LIMIT])
-def test_passes_agree_with_running_one_by_one(spark, replay_limit):
+@pytest.mark.parametrize("stalled_share", [0.01, 0.75, 1])
+def test_passes_and_groups_agree_with_running_one_by_one(spark, monkeypatch, stalled_share):
+    monkeypatch.setattr(claims, "_STALLED_SHARE", stalled_share)
     rng = Random(5)
     supplies = {0: 90, **dict.fromkeys(range(1, 30), 12), **dict.fromkeys(range(100, 400), 1)}
     ids = [rng.choice([0, 2**45]) + txn_id for txn_id in range(-50, 200)]
@@ -60,18 +61,30 @@ def test_passes_agree_with_running_one_by_one(spark, replay_limit):
     takes += takes[-10:]
     requirements = [(txn_id, rng.randrange(100, 400)) for txn_id in ids[200:]]
     case = (takes, supplies, requirements, ids[::9])
-    assert_same_rows(settle(spark, *case, replay_limit=replay_limit), settle_one_by_one(*case))
+    assert_same_rows(settle(spark, *case), settle_one_by_one(*case))
 
 
-def test_long_chain_of_conflicts_is_replayed_in_bounded_pieces(spark, monkeypatch):
-    replayed, replay = [], claims._replay
+def test_many_long_chains_of_conflicts_are_played_side_by_side(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    claims_per_task, map_rows = [], claims.map_rows
 
-    def counting_replay(rows):
-        replayed.append(rows.count())
-        return replay(rows)
+    def counting(rows, *arguments):
+        claims_per_task.extend(Counter(rows_of(rows.selectExpr("spark_partition_id()"))).values())
+        return map_rows(rows, *arguments)
 
-    monkeypatch.setattr(claims, "_replay", counting_replay)
-    takes = [(txn_id, txn_id + step, 1) for txn_id in range(600) for step in (0, 1)]
-    broken = settle(spark, takes, dict.fromkeys(range(601), 1), replay_limit=600)
-    assert_same_rows(broken, [(txn_id, "short") for txn_id in range(1, 600, 2)])
-    assert max(replayed) <= 600 and len(replayed) <= 4
+    monkeypatch.setattr(claims, "map_rows", counting)
+    chains, length = 40, 150
+    takes = [(n, n + step, 1) for n in range(chains * length) for step in (0, chains)]
+    broken = settle(spark, takes, dict.fromkeys(range(chains * (length + 1)), 1))
+    every_other = [txn_id for txn_id in range(chains * length) if txn_id // chains % 2]
+    assert_same_rows(broken, [(txn_id, "short") for txn_id in every_other])
+    assert max(claims_per_task) < sum(claims_per_task) / 3
+
+
+def test_product_on_a_third_of_the_claims_is_settled_without_playing(spark, monkeypatch):
+    monkeypatch.delattr(claims, "_play_groups")
+    rng = Random(2)
+    things = [(txn_id, thing) for txn_id in range(3000) for thing in (0, -txn_id - 1, txn_id + 1)]
+    takes = [(txn_id, thing, rng.randint(1, 3)) for txn_id, thing in things]
+    supplies = dict.fromkeys(range(-3000, 3001), 3) | {0: 3001}
+    assert_same_rows(settle(spark, takes, supplies), settle_one_by_one(takes, supplies))
