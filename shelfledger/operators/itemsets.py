@@ -1,88 +1,81 @@
 """Exact frequent pairs and triples of products, in baskets of any size.
 
-Sets grow level by level: pairs come only from frequent products, and triples only from frequent
-pairs that share their rarest product. No basket is ever collected into one row.
+Sets grow level by level: pairs come only from frequent products, and a triple only from three
+frequent pairs. No basket is ever collected into one row.
 
-Very large baskets are tamed by prefix filtering. A set that occurs in ``min_count`` baskets still
-shows in the smallest of them if each product is held back from its ``min_count - 1`` largest. So
-held-back memberships propose no sets. They are only looked up, for the sets proposed elsewhere.
+A set that occurs in ``min_count`` baskets also occurs outside the ``min_count - 1`` largest. So
+those are held back and propose no sets. Each product has a bit for each of them that it is in, and
+a set gains as many baskets as its products have bits in common.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import as_lookup, join_summary
-from shelfledger.operators.ranking import top_per_group
-from shelfledger.sources.scratch import checkpoint
+from shelfledger.operators.ranking import top
+from shelfledger.sources import scratch
 
-# Up to this size, pairing a basket's products costs less than looking them up afterwards.
-LARGE_BASKET = 256
+_MASK_BITS = 64
+# A basket is paired in parts of about this many products, each under its own join key.
+_PART_PRODUCTS = 256
 
 
-def frequent_sets(
-    memberships: DataFrame, min_count: int, large_basket: int = LARGE_BASKET
-) -> DataFrame:
+def frequent_sets(memberships: DataFrame, min_count: int) -> DataFrame:
     """Every set of two or three products that at least ``min_count`` baskets contain.
 
     ``memberships`` has distinct rows ``(basket, product)``. The result has the sorted array
     ``products`` and its number of ``baskets``.
     """
-    memberships = checkpoint(memberships)
-    support = memberships.groupBy("product").agg(F.count("*").alias("support"))
-    members = memberships.join(as_lookup(support.where(f"support >= {min_count}")), "product")
-    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
-    large = as_lookup(sizes.where(f"size > {large_basket}"))
-    held = None if large.isEmpty() else checkpoint(_held_back(members, large, min_count))
-    proposing = members if held is None else members.join(held, ["basket", "product"], "anti")
 
-    def frequent(occurrences: DataFrame, columns: list[str]) -> DataFrame:
-        counts = occurrences.groupBy(*columns).agg(F.count("*").alias("baskets"))
-        if held is not None:
-            counts = _add_held_baskets(counts, columns, members, held, min_count)
-        return counts.where(f"baskets >= {min_count}")
+    def frequent(occurrences: DataFrame, *products: str) -> DataFrame:
+        return (
+            occurrences.groupBy(*products, "held")
+            .agg(F.expr("count(*) + bit_count(held) AS baskets"))
+            .where(f"baskets >= {min_count}")
+        )
 
-    pairs = (
-        proposing.selectExpr("basket", "product AS a", "support AS support_a")
-        .join(proposing.selectExpr("basket", "product AS b", "support AS support_b"), "basket")
-        .where("support_a < support_b OR (support_a = support_b AND a < b)")
-        .select("basket", "a", "b")
+    pairs = scratch.save(_pairs(_proposing_members(scratch.save(memberships), min_count)))
+    frequent_pairs = as_lookup(frequent(pairs, "a", "b"))
+    arms = scratch.save(pairs.join(frequent_pairs, ["a", "b"], "semi"))
+    third_sides = frequent_pairs.selectExpr("least(a, b)", "greatest(a, b)").toDF("b", "c")
+    triples = (
+        arms.join(arms.withColumnsRenamed({"b": "c", "held": "held_too"}), ["basket", "a"])
+        .where("b < c")
+        .join(third_sides, ["b", "c"], "semi")
+        .withColumn("held", F.expr("held & held_too"))
     )
-    frequent_pairs = as_lookup(frequent(pairs, ["a", "b"]))
-    arms = checkpoint(pairs.join(frequent_pairs, ["a", "b"], "semi"))
-    triples = arms.join(arms.withColumnRenamed("b", "c"), ["basket", "a"]).where("b < c")
     return frequent_pairs.selectExpr("sort_array(array(a, b)) AS products", "baskets").union(
-        frequent(triples, ["a", "b", "c"]).selectExpr("sort_array(array(a, b, c))", "baskets")
+        frequent(triples, "a", "b", "c").selectExpr("sort_array(array(a, b, c))", "baskets")
     )
 
 
-def _held_back(members: DataFrame, large: DataFrame, min_count: int) -> DataFrame:
-    largest_first = [F.desc("size"), F.asc("basket")]
-    held = top_per_group(members.join(large, "basket"), ["product"], largest_first, min_count - 1)
-    return held.select("basket", "product")
-
+def _proposing_members(memberships: DataFrame, min_count: int) -> DataFrame:
+    """The frequent products of baskets not held back, with ``support`` and the mask ``held``."""
+    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
+    largest = top(sizes, [F.desc("size"), F.asc("basket")], min(min_count - 1, _MASK_BITS))
+    bits = as_lookup(largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit"))
+    marked = memberships.join(bits, "basket", "left")
+    products = marked.groupBy("product").agg(
+        F.count("*").alias("support"), F.expr("coalesce(bit_or(bit), 0L) AS held")
+    )
+    members = marked.where("bit IS NULL").join(
+        as_lookup(products.where(f"support >= {min_count}")), "product"
+    )
+    parts = sizes.selectExpr("basket", f"ceil(size / {_PART_PRODUCTS}) AS parts").where("parts > 1")
+    return join_summary(members, parts, "basket", "left").fillna({"parts": 1})
 
-def _add_held_baskets(
-    counts: DataFrame, columns: list[str], members: DataFrame, held: DataFrame, min_count: int
-) -> DataFrame:
-    """Complete the counts of all proposed sets that could still reach ``min_count``."""
-    times_held = held.groupBy("product").count()
-    hopeful = counts
-    for column in columns:
-        hopeful = join_summary(hopeful, times_held.toDF(column, f"held_{column}"), column, "left")
-    best_case = " + ".join(["baskets", *(f"coalesce(held_{column}, 0)" for column in columns)])
-    hopeful = checkpoint(hopeful.where(f"{best_case} >= {min_count}").select(*counts.columns))
 
-    uncounted = (
-        hopeful.select(*columns, F.explode(F.array(*columns)).alias("product"))
-        .join(held, "product")
-        .select(*columns, "basket")
-        .distinct()
+def _pairs(members: DataFrame) -> DataFrame:
+    """Each basket's pairs, the rarer product first."""
+    firsts = members.selectExpr(
+        "basket", "pmod(xxhash64(product), parts) AS part", "struct(support, product, held) AS a"
+    )
+    seconds = members.selectExpr(
+        "basket", "explode(sequence(0, parts - 1)) AS part", "struct(support, product, held) AS b"
     )
-    for column in columns:
-        has_product = members.selectExpr("basket", f"product AS {column}")
-        uncounted = uncounted.join(has_product, ["basket", column], "semi")
     return (
-        hopeful.unionByName(uncounted.selectExpr(*columns, "1 AS baskets"))
-        .groupBy(*columns)
-        .agg(F.sum("baskets").alias("baskets"))
+        firsts.join(seconds, ["basket", "part"])
+        .where("a < b")
+        .selectExpr("basket", "a.product", "b.product", "a.held & b.held")
+        .toDF("basket", "a", "b", "held")
     )

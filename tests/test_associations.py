@@ -11,8 +11,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.tables import listing, write_tables
 
 
-@pytest.mark.parametrize("union_find_limit", [0, 100, 10_000])
-def test_chains_stars_and_cycles_become_one_component_each(spark, union_find_limit):
+def test_chains_stars_and_cycles_become_one_component_each(spark):
     shuffled = Random(1).sample(range(1000, 1100), 100)
     parts = [
         list(pairwise(range(200))),
@@ -22,7 +21,7 @@ def test_chains_stars_and_cycles_become_one_component_each(spark, union_find_lim
     ]
     edges = spark.createDataFrame([edge for part in parts for edge in part], "a long, b long")
     members = defaultdict(list)
-    for node, label in rows_of(component_labels(edges, union_find_limit)):
+    for node, label in rows_of(component_labels(edges)):
         members[label].append(node)
     expected = [{node for edge in part for node in edge} for part in parts]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
@@ -43,16 +42,18 @@ def memberships(spark, baskets):
     return spark.createDataFrame(rows, "basket long, product long")
 
 
-@pytest.mark.parametrize("large_basket", [0, 6, 1000])
-def test_frequent_sets_equal_counting_every_combination(spark, large_basket):
+@pytest.mark.parametrize("min_count", [1, 5, 70])
+def test_frequent_sets_equal_counting_every_combination(spark, monkeypatch, min_count):
+    monkeypatch.setattr("shelfledger.operators.itemsets._PART_PRODUCTS", 6)
     rng = Random(4)
-    baskets = [sorted(rng.sample(range(25), rng.choice([1, 2, 3, 3, 5, 8, 20]))) for _ in range(45)]
+    sizes = rng.choices([1, 2, 3, 3, 5, 8, 20], k=12 * min_count)
+    baskets = [sorted(rng.sample(range(25), size)) for size in sizes]
     counts = Counter(
         chosen for basket in baskets for size in (2, 3) for chosen in combinations(basket, size)
     )
     assert_same_rows(
-        frequent_sets(memberships(spark, baskets), 5, large_basket),
-        [(list(chosen), count) for chosen, count in counts.items() if count >= 5],
+        frequent_sets(memberships(spark, baskets), min_count),
+        [(list(chosen), count) for chosen, count in counts.items() if count >= min_count],
     )
 
 
