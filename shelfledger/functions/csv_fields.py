@@ -69,3 +69,9 @@ def is_complete(text: str) -> str:
     """Condition: the text is a record with sound quoting, maybe followed by a carriage return."""
     pattern = literal(rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z")
     return f"({text} RLIKE {pattern})"
+
+
+def first_quote_opens(text: str) -> str:
+    """Condition: the text has a quote, and its first one stands at the start of a field."""
+    pattern = literal(r'\A[^"]*+(?<![^,])"')
+    return f"({text} RLIKE {pattern})"

@@ -10,18 +10,16 @@ from shelfledger.functions.sql_text import literal, quoted
 
 GOOD, BLANK, BAD = "good", "blank", "bad"
 
-_RECORD_COLUMNS = ("record_no", "bad_text", "verdict")
-
 
 def parse_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One row per record: ``record_no``, ``verdict``, ``bad_text`` and the typed columns.
+    """One row per record: ``record_no``, ``verdict``, ``bad_text`` and the typed ``row``.
 
     A record is blank if it has only spaces. It is bad if its quoting is broken, if it has too many
     fields, or if a value does not fit its type; ``bad_text`` then keeps it as it came. All other
     records are good. Missing tokens and the absent last fields of a short record give null.
+
+    The row is a struct, so its columns may have any name.
     """
-    if reserved := set(_RECORD_COLUMNS) & {name.lower() for name in types}:
-        raise ValueError(f"A CSV column cannot be named {', '.join(sorted(reserved))}.")
     values = _split(records, len(types)).selectExpr(
         "*",
         *(
@@ -37,17 +35,18 @@ def parse_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     verdict = f"""
         CASE WHEN blank THEN '{BLANK}' WHEN {" AND ".join(["well_formed", *readable])}
              THEN '{GOOD}' ELSE '{BAD}' END"""
+    columns = ", ".join(f"value_{i} AS {quoted(name)}" for i, name in enumerate(types))
     return values.selectExpr("*", f"{_computed_once(verdict)} AS verdict").selectExpr(
         "record_no",
         "verdict",
         f"IF(verdict = '{BAD}', csv_text, NULL) AS bad_text",
-        *(f"value_{i} AS {quoted(name)}" for i, name in enumerate(types)),
+        f"struct({columns}) AS row",
     )
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     """The typed columns of the good records."""
-    return parsed.where(F.col("verdict") == GOOD).drop(*_RECORD_COLUMNS)
+    return parsed.where(F.col("verdict") == GOOD).select("row.*")
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfledger.operators.cleaning import normalize_missing
 from shelfledger.operators.ranking import exact_quantiles, top
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_STATISTICS = ("mean", "std_dev", "min_value", *QUARTILES, "max_value")
 
 # A sketch of 2^14 buckets has a standard error of 0.8% and takes at most 16 KB.
 HLL_LOG_BUCKETS = 14
@@ -64,20 +65,24 @@ def describe(rows: DataFrame) -> DataFrame:
     pairs = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
     stacked = rows.selectExpr(f"stack({len(values)}, {pairs}) AS (column_name, value)")
     quartiles = exact_quantiles(stacked, ["column_name"], "value", QUARTILES)
-    order = ["column_name", "value_count", "mean", "std_dev", "min_value", *QUARTILES, "max_value"]
-    return _per_column(rows, figures).join(quartiles, "column_name", "left").select(*order)
+    described = _per_column(rows, figures).join(quartiles, "column_name", "left")
+    return described.select("column_name", "value_count", *_STATISTICS)
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of ``copies``."""
-    columns = map(quoted, rows.columns)
-    return normalize_missing(rows).groupBy(*columns).agg(F.count("*").alias("copies"))
+def explore(rows: DataFrame) -> DataFrame:
+    """``column_info`` with the statistics of ``describe``, which are null for other columns."""
+    info = column_info(rows)
+    if not any(isinstance(field.dataType, NumericType) for field in rows.schema):
+        return info.withColumns(dict.fromkeys(_STATISTICS, F.lit(None).cast("double")))
+    return info.join(describe(rows).drop("value_count"), "column_name", "left")
 
 
 def duplicate_count(rows: DataFrame) -> DataFrame:
     """One row: all rows, and the surplus copies among them. Three equal rows are two too many."""
-    return count_copies(rows).selectExpr(
-        "coalesce(sum(copies), 0) AS row_count", "coalesce(sum(copies - 1), 0) AS duplicate_rows"
+    by_position = [f"column_{number}" for number in range(len(rows.columns))]
+    copies = normalize_missing(rows.toDF(*by_position)).groupBy(*by_position).count()
+    return copies.selectExpr(
+        "coalesce(sum(count), 0) AS row_count", "coalesce(sum(count - 1), 0) AS duplicate_rows"
     )
 
 

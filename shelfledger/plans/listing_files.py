@@ -1,7 +1,8 @@
 """Loading, exploring, cleaning and exporting listings as CSV.
 
 ``source`` is a CSV file, a folder of CSV files or a glob pattern. It can also be a table folder
-whose ``listing_csv`` table holds records that were split out of their files earlier.
+whose ``listing_csv`` table holds records that were split out of their files earlier. Columns beyond
+those of a listing pass through, with the type that their values imply.
 """
 
 from functools import partial
@@ -25,7 +26,7 @@ BAD_RECORDS = "bad_records"
 def read_listings_csv(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The good records as typed listings. Bad ones are set aside in ``target`` with their text."""
     target = target or scratch.new_folder(spark, "listings")
-    parsed = scratch.checkpoint(_parse(_records(spark, source)))
+    parsed = scratch.save(_parse(_records(spark, source)))
     write_table(csv_records.bad_records(parsed), table_path(target, BAD_RECORDS))
     return csv_records.good_rows(parsed)
 
@@ -39,10 +40,12 @@ def infer_listing_csv_types(spark: SparkSession, source: Source) -> DataFrame:
 def listing_head_tail(spark: SparkSession, source: Source, *, limit: int = 5) -> DataFrame:
     """The first and the last good records in file order, with their positions among the good."""
     records = _records(spark, source)
-    good = _parse(records).where(F.col("verdict") == GOOD).select("record_no")
+    parsed = _parse(records)
+    good = parsed.where(F.col("verdict") == GOOD).select("record_no")
     ends = ranking.head_and_tail(scratch.checkpoint(good), "record_no", limit)
-    shown = records._replace(rows=records.rows.join(ends, "record_no", "semi"))
-    return csv_records.good_rows(ends.join(_parse(shown), "record_no"))
+    types = dict(csv_records.good_rows(parsed).dtypes)
+    shown = csv_records.parse_records(records.rows.join(ends, "record_no", "semi"), types)
+    return ends.join(shown, "record_no").select("side", "row_index", "row.*")
 
 
 def explore_listings_csv(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,8 +56,7 @@ def explore_listings_csv(spark: SparkSession, source: Source) -> DataFrame:
     outline = scratch.checkpoint(
         loaded.withColumns({name: F.expr(f"nvl2({quoted(name)}, '', NULL)") for name in texts})
     )
-    statistics = profiling.describe(outline).drop("value_count")
-    return profiling.column_info(outline).join(statistics, "column_name", "left")
+    return profiling.explore(outline)
 
 
 def clean_listings_csv(
@@ -66,15 +68,16 @@ def clean_listings_csv(
     ``missing_values`` and ``duplicate_rows``. A rerun replaces them all. Returns the saved rows.
     """
     target = target or scratch.new_folder(spark, "cleaned_listings")
-    parsed = scratch.checkpoint(_parse(_records(spark, source)))
+    parsed = scratch.save(_parse(_records(spark, source)))
     loaded = csv_records.good_rows(parsed)
     cleaned = cleaning.clean_listings(loaded)
     saved = csv_files.write_csv(
         cleaning.with_quantity_and_total(cleaned, seed, by_content=True), f"{target}/cleaned"
     )
     rows_loaded = loaded.agg(F.count("*")).scalar()
-    duplicates = profiling.duplicate_count(saved).select(
-        (rows_loaded - F.expr("row_count - duplicate_rows")).alias("duplicates_before"),
+    digests = saved.select(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest"))
+    duplicates = profiling.duplicate_count(digests).select(
+        (rows_loaded - F.col("row_count")).alias("duplicates_before"),
         F.col("duplicate_rows").alias("duplicates_after"),
     )
     reports = {
@@ -94,11 +97,15 @@ def listing_cleaning_report(
     ``target`` receives the kept rows' ``top_categories`` and ``most_expensive`` listings.
     """
     target = target or scratch.new_folder(spark, "cleaning_report")
-    records = _records(spark, source)
-    columns = [quoted(name) for name in records.names]
+    parsed = _parse(_records(spark, source)).select("verdict", "row.*")
+    # Further columns go by position, so that their names cannot clash with the figures.
+    columns = [
+        name if name in LISTING_TYPES else f"further_{number}"
+        for number, name in enumerate(parsed.columns[1:])
+    ]
     null_cells = F.expr(" + ".join(f"int({column} IS NULL)" for column in columns))
     groups = scratch.checkpoint(
-        cleaning.fill_listings(_parse(records).withColumn("gaps", null_cells))
+        cleaning.fill_listings(parsed.toDF("verdict", *columns).withColumn("gaps", null_cells))
         .groupBy("verdict", *columns)
         .agg(F.count("*").alias("copies"), F.sum("gaps").alias("missing_before"))
         .withColumn("missing_after", null_cells * F.col("copies"))
@@ -142,20 +149,30 @@ def export_listings_csv(
     return csv_files.write_csv(read_table(spark, source, "listings"), f"{target}/listings")
 
 
+def load_undeclared_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load CSV files with any header, type each column by all its values, and profile them.
+
+    ``target`` receives the tables ``distinct_rows``, in which numbers were compared by value, and
+    ``bad_records``. A rerun replaces both. Returns one row per column.
+    """
+    target = target or scratch.new_folder(spark, "undeclared_csv")
+    parsed = scratch.save(csv_files.parse(csv_files.read_records(spark, source), known={}))
+    loaded = csv_records.good_rows(parsed)
+    write_table(csv_records.bad_records(parsed), table_path(target, BAD_RECORDS))
+    kept = write_table(loaded.distinct(), table_path(target, "distinct_rows"))
+    profile = profiling.explore(loaded).drop("non_null_count")
+    return profile.withColumn("rows_kept", kept.agg(F.count("*")).scalar())
+
+
 def _records(spark: SparkSession, source: Source) -> csv_files.CsvRecords:
     tables = open_tables(spark, source)
     if "listing_csv" not in tables:
         return csv_files.read_records(spark, source)
-    records = tables["listing_csv"]
-    if records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism:
-        # A small table has too few row groups to keep every core parsing.
-        records = records.repartition("record_no")
-    return csv_files.CsvRecords(list(LISTING_TYPES), records)
+    return csv_files.CsvRecords(list(LISTING_TYPES), tables["listing_csv"])
 
 
 def _parse(records: csv_files.CsvRecords) -> DataFrame:
-    types = csv_files.column_types(records.names, LISTING_TYPES)
-    return csv_records.parse_records(records.rows, types)
+    return csv_files.parse(records, LISTING_TYPES)
 
 
 def _write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> None:

@@ -9,15 +9,16 @@ import csv
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions import csv_fields
 from shelfledger.functions.missing import nan_as_null
 from shelfledger.functions.sql_text import literals, quoted
 from shelfledger.operators import csv_records
-from shelfledger.operators.joins import as_lookup
-from shelfledger.sources.scratch import checkpoint
+from shelfledger.sources import csv_lines
+
+MAX_RECORD_BYTES = 64 << 20
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
@@ -30,39 +31,45 @@ class CsvRecords(NamedTuple):
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """The good records of CSV files as typed rows. Without ``types`` they are inferred."""
-    names, records = read_records(spark, path)
-    if types is None:
-        records = checkpoint(records)
-        inferred = csv_records.infer_types(records, names).collect()
-        types = {column.column_name: column.inferred_type for column in inferred}
-    return csv_records.good_rows(csv_records.parse_records(records, column_types(names, types)))
+    """The good records of CSV files as typed rows.
+
+    Without ``types`` they are inferred. With them, any further column is text.
+    """
+    records = read_records(spark, path)
+    known = {} if types is None else dict.fromkeys(records.names, "string") | dict(types)
+    return csv_records.good_rows(parse(records, known))
 
 
-def column_types(names: list[str], known: Mapping[str, str]) -> dict[str, str]:
-    """Types for a header: the known ones, and text for any further column."""
-    return {name: known.get(name, "string") for name in names}
+def parse(records: CsvRecords, known: Mapping[str, str]) -> DataFrame:
+    """``parse_records`` with the ``known`` types; those of other columns are inferred."""
+    if set(records.names) - known.keys():
+        inferred = csv_records.infer_types(records.rows, records.names)
+        known = dict(inferred.select("column_name", "inferred_type").collect()) | dict(known)
+    return csv_records.parse_records(records.rows, {name: known[name] for name in records.names})
 
 
-def read_records(spark: SparkSession, path: str) -> CsvRecords:
+def read_records(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> CsvRecords:
     """The unparsed records of a CSV file, folder or pattern. All files must have the same header.
 
     ``record_no`` is the line on which a record starts, counting through the files in name order.
-    Lines end in LF or CRLF. A quote that is never properly closed spoils only its own line.
+    Lines end in LF or CRLF, and blank ones before a header are skipped. A quote that is not closed
+    within ``max_record_bytes`` spoils only its own line. Text after a closing quote spoils the
+    whole record, which stays in one piece.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
         "value AS text",
     )
-    first_line = lines.where("block = 0").first()
+    first_line = lines.where(f"block = 0 AND NOT {csv_lines.IS_BLANK}").first()
     if first_line is None:
         raise ValueError(f"No CSV header found in {path}.")
     names = next(csv.reader([first_line.text]))
     if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"The header of {path} repeats a column name.")
-    records = _join_lines(_assign_to_records(_with_quote_effects(lines)))
+    records = csv_lines.join_lines(lines, max_record_bytes)
     return CsvRecords(names, _without_headers(records, names))
 
 
@@ -92,116 +99,10 @@ def _spelled(name: str, data_type: str) -> str:
     return value
 
 
-def _with_quote_effects(lines: DataFrame) -> DataFrame:
-    """Say what each line does, both if it begins outside and if it begins inside a quoted field.
-
-    ``if_outside`` and ``if_inside`` tell whether it then ends inside one. A line that cannot be
-    the continuation of a quoted field begins a record either way.
-    """
-    continued, no_quotes = """concat('"', text)""", """NOT contains(text, '"')"""
-    return (
-        lines.selectExpr(
-            "*",
-            f"IF({no_quotes}, false, {csv_fields.ends_inside_quotes('text')}) AS if_outside",
-            f"IF({no_quotes}, true, {csv_fields.ends_inside_quotes(continued)}) AS stays_inside",
-        )
-        .selectExpr("*", f"stays_inside OR {csv_fields.is_complete(continued)} AS can_continue")
-        .selectExpr("*", "IF(can_continue, stays_inside, if_outside) AS if_inside")
-    )
-
-
-def _begins_inside(window: WindowSpec, first_begins_inside: Column) -> Column:
-    """Whether each piece of text in a sequence begins inside quotes, given the pieces' effects.
-
-    A piece keeps the state, flips it, or sets it regardless of what came before. So the state is
-    the one that was last set, flipped as often as happened since.
-    """
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(earlier) % 2 == 1
-    setting = F.when(F.expr("if_outside = if_inside"), F.col("if_outside") != flipped)
-    last_set = F.last(setting, ignorenulls=True).over(earlier)
-    return F.coalesce(last_set, first_begins_inside) != flipped
-
-
-def _assign_to_records(lines: DataFrame) -> DataFrame:
-    """Give each line its ``line_no``, its ``record`` within the file and ``ends_inside``."""
-    in_block = Window.partitionBy("file", "block").orderBy("position")
-    starts = "NOT (begins_inside AND can_continue)"
-    return (
-        lines.join(as_lookup(_block_beginnings(lines, in_block)), ["file", "block"])
-        .withColumn("begins_inside", _begins_inside(in_block, F.col("block_begins_inside")))
-        .select(
-            "file",
-            "text",
-            (F.col("lines_before") + F.row_number().over(in_block)).alias("line_no"),
-            (F.col("records_before") + F.count_if(F.expr(starts)).over(in_block)).alias("record"),
-            F.expr("IF(begins_inside, if_inside, if_outside) AS ends_inside"),
-        )
-    )
-
-
-def _block_beginnings(lines: DataFrame, in_block: WindowSpec) -> DataFrame:
-    """Per file split: whether it begins inside quotes, and the lines and records before it.
-
-    Each split is first summed up for both ways in which it might begin. The windows that then
-    chain the splits together see one row per split.
-    """
-    blocks = (
-        lines.withColumn("from_outside", _begins_inside(in_block, F.lit(False)))
-        .withColumn("from_inside", _begins_inside(in_block, F.lit(True)))
-        .groupBy("file", "block")
-        .agg(
-            F.expr("count(*) AS lines"),
-            F.expr("max_by(IF(from_outside, if_inside, if_outside), position) AS if_outside"),
-            F.expr("max_by(IF(from_inside, if_inside, if_outside), position) AS if_inside"),
-            F.expr("count_if(NOT (from_outside AND can_continue)) AS records_if_outside"),
-            F.expr("count_if(NOT (from_inside AND can_continue)) AS records_if_inside"),
-            F.expr("min_by(can_continue, position) FILTER (WHERE NOT stays_inside) AS closes"),
-        )
-    )
-    in_file = Window.partitionBy("file").orderBy("block")
-    all_files = Window.orderBy("file", "block")
-    from_end = Window.partitionBy("file").orderBy(F.desc("block"))
-    # A quote that will never close must not gather the rest of the file into one group, so each
-    # split that it reaches starts a new one.
-    stranded = F.expr("int(block_begins_inside AND will_close IS NOT TRUE)")
-    records = F.expr("IF(block_begins_inside, records_if_inside, records_if_outside)")
-    return (
-        blocks.withColumn("block_begins_inside", _begins_inside(in_file, F.lit(False)))
-        .withColumn("will_close", F.last("closes", ignorenulls=True).over(from_end))
-        .withColumn("records_before", F.sum(records + stranded).over(in_file) - records)
-        .withColumn("lines_before", F.sum("lines").over(all_files) - F.col("lines"))
-        .select("file", "block", "block_begins_inside", "records_before", "lines_before")
-    )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record. Those of a record that never closes stay apart."""
-    return (
-        lines.groupBy("file", "record")
-        .agg(
-            F.expr("sort_array(collect_list(struct(line_no, text))) AS lines"),
-            F.expr("bool_and(ends_inside) AS never_closes"),
-        )
-        .selectExpr(
-            "file",
-            "record",
-            r"""inline(IF(never_closes, lines, array(
-                    struct(lines[0].line_no AS line_no, concat_ws('\n', lines.text) AS text))))""",
-        )
-        .selectExpr(
-            "file",
-            "record",
-            "line_no AS record_no",
-            r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS csv_text",
-        )
-    )
-
-
 def _without_headers(records: DataFrame, names: list[str]) -> DataFrame:
     header = f"transform({csv_fields.split_fields('csv_text')}, f -> {csv_fields.unquoted('f')})"
     return records.where(
-        f"""CASE WHEN record > 1 THEN true
+        f"""CASE WHEN header_of IS NULL THEN true
                  WHEN {header} = array({literals(names)}) THEN false
-                 ELSE raise_error(concat('This file has a different header: ', file)) END"""
+                 ELSE raise_error(concat('This file has a different header: ', header_of)) END"""
     ).select("record_no", "csv_text")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators import cleaning, csv_records
-from shelfledger.operators.csv_records import BAD, BLANK
+from shelfledger.operators.csv_records import BAD, BLANK, GOOD
 from shelfledger.schema import CSV_RECORD_TYPES, LISTING_TYPES
 from shelfledger.sources.publish import Draft
 from shelfledger.sources.tables import read_stream
@@ -25,7 +25,11 @@ def stream_clean_listings(
     than its texts.
     """
     records = read_stream(spark, source, "listing_csv", CSV_RECORD_TYPES, files_per_batch)
-    parsed = csv_records.parse_records(records, LISTING_TYPES).where(F.col("verdict") != BLANK)
+    parsed = (
+        csv_records.parse_records(records, LISTING_TYPES)
+        .where(F.col("verdict") != BLANK)
+        .select("record_no", "verdict", "bad_text", "row.*")
+    )
     # Adding 0 turns -0.0 into 0.0, so that equal numbers are spelled alike.
     values = ", ".join(
         f"{name} + 0 AS {name}" if data_type == "double" else name
@@ -36,7 +40,8 @@ def stream_clean_listings(
     filled = filled.withColumn("digest", F.unhex(F.sha2(F.expr(identity), 256)))
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        draft.append("cleaned_listings", csv_records.good_rows(batch))
+        good = batch.where(F.col("verdict") == GOOD)
+        draft.append("cleaned_listings", good.select(*LISTING_TYPES))
         draft.append("bad_records", csv_records.bad_records(batch))
 
     news = first_copies(filled, ["digest"]).drop("digest")

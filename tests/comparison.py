@@ -19,6 +19,21 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_total(frame: DataFrame, node_name: str, metric: str) -> int:
+    """After ``collect`` on a frame: a metric's sum over the plan nodes whose name begins so."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        children = node.children()
+        return own + sum(total(children.apply(number)) for number in range(children.size()))
+
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def sql_for(job) -> str | None:
     """The DuckDB statement that lies beside a job, if there is one."""
     module = f"{job.__module__}_sql"

@@ -19,7 +19,7 @@ from shelfledger.functions.csv_fields import MISSING_TOKENS
 from shelfledger.plans import listing_files
 from shelfledger.schema import LISTING_TYPES
 from shelfledger.sources import csv_files
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, metric_total, rows_of
 from tests.tables import listing, write_tables
 
 HEADER = ",".join(LISTING_TYPES)
@@ -81,6 +81,37 @@ def test_stray_quote_does_not_gather_a_whole_file_in_one_task(spark, settings, t
     assert max(Counter(row[2] for row in located).values()) < len(plain) / 2
 
 
+@pytest.mark.parametrize("split_bytes", ["9", "1m"])
+def test_text_after_a_closing_quote_sets_the_whole_record_aside(
+    spark, settings, tmp_path, split_bytes
+):
+    bad = '1,a,c,5,,4,"line one\n77\nline three"x,s,v,i'
+    path = write(tmp_path / "raw" / "a.csv", f"\n \r\n{HEADER}\n{bad}\n2,b\n")
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    good = listing_files.read_listings_csv(spark, path, str(tmp_path))
+    assert rows_of(good.select("product_id", "title")) == [(2, "b")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "bad_records.parquet"))) == [(4, bad)]
+
+
+def test_broken_and_overlong_records_do_not_depend_on_the_splits(spark, settings, tmp_path):
+    pieces = ['"', ',"', '",', '"\n', "\n", "\n", "\n", "ab", "plain text"]
+    path = write(tmp_path / "a.csv", "x\n" + "".join(Random(8).choices(pieces, k=900)))
+    whole = rows_of(csv_files.read_records(spark, path, max_record_bytes=30).rows)
+    joined = [text for _, text in whole if "\n" in text]
+    assert len(joined) > 10 and max(map(len, joined)) < 30
+    settings({"spark.sql.files.maxPartitionBytes": "41"})
+    assert_same_rows(csv_files.read_records(spark, path, max_record_bytes=30).rows, whole)
+
+
+def test_only_records_that_cross_a_split_are_shuffled(spark, settings, tmp_path):
+    path = write(tmp_path / "a.csv", as_csv([("n", "t"), *((n, "a\nb\nc") for n in range(2000))]))
+    settings({"spark.sql.files.maxPartitionBytes": "5000"})
+    records = csv_files.read_records(spark, path).rows
+    assert len(records.collect()) == 2000
+    splits = spark.read.text(path).rdd.getNumPartitions()
+    assert 0 < metric_total(records, "Exchange", "shuffleRecordsWritten") < 2 * splits
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     write(tmp_path / "a.csv", "x,y\n1,2\n")
     write(tmp_path / "b.csv", "y,x\n1,2\n")
@@ -201,3 +232,36 @@ def test_exploring_and_reporting_on_a_file(spark, raw_export, tmp_path):
     assert_same_rows(categories, [(1, "Home", 1), (2, "Toys", 1)])
     prices = spark.read.parquet(str(tmp_path / "most_expensive.parquet"))
     assert_same_rows(prices, [(1, "Kite", 10.0), (2, "Cup", None)])
+
+
+def test_further_columns_may_have_any_name_and_are_typed(spark, tmp_path):
+    further = ["verdict", "record_no", "bad_text", "copies", "row", "digest", "gaps"]
+    records = [f"1,Kite,Toys,10,,4.5,,,,,a,b,c,d,e,f,{gaps}" for gaps in ("50", "50.0", "7")]
+    path = write(tmp_path / "raw" / "a.csv", "\n".join([",".join([HEADER, *further]), *records]))
+
+    cleaned = listing_files.clean_listings_csv(spark, path, str(tmp_path))
+    assert_same_rows(cleaned.select(further), [(*"abcdef", 50.0), (*"abcdef", 7.0)])
+    assert rows_of(spark.read.parquet(str(tmp_path / "duplicate_rows.parquet"))) == [(1, 0)]
+    report = listing_files.listing_cleaning_report(spark, path).first()
+    assert (report.rows_loaded, report.duplicate_rows, report.rows_kept) == (3, 1, 2)
+    gaps = listing_files.explore_listings_csv(spark, path).where("column_name = 'gaps'").first()
+    assert (gaps.data_type, gaps.min_value, gaps.median) == ("double", 7.0, 50.0)
+
+
+def test_undeclared_files_are_typed_profiled_and_saved_without_copies(spark, tmp_path):
+    path = write(tmp_path / "raw" / "a.csv", 'n,unit.price,t\n1,50,a\n1,50.0,a\n4,NA, a\n"x"y\n')
+    for _ in range(2):
+        profile = listing_files.load_undeclared_csv(spark, path, str(tmp_path))
+    assert_same_rows(
+        profile.select("column_name", "data_type", "missing_count", "mean", "q3", "rows_kept"),
+        [
+            ("n", "bigint", 0, 2.0, 2.5, 2),
+            ("unit.price", "double", 1, 50.0, 50.0, 2),
+            ("t", "string", 0, None, None, 2),
+        ],
+    )
+    saved = spark.read.parquet(str(tmp_path / "distinct_rows.parquet"))
+    assert saved.columns == ["n", "unit.price", "t"]
+    assert_same_rows(saved, [(1, 50.0, "a"), (4, None, " a")])
+    only_text = listing_files.load_undeclared_csv(spark, write(tmp_path / "b.csv", "t\n"))
+    assert rows_of(only_text) == [("t", 1, "string", 0, 0, *[None] * 7, 0)]
