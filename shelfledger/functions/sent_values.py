@@ -39,6 +39,14 @@ def read_value(text: str, field: Field, today: str) -> str:
     return f"IF({text} = '{TODAY}', {today}, {value})" if field.today_from else value
 
 
+def spell_number(number: str, field: Field) -> str:
+    """A computed number as text, rounded to the scale of a numeric field, halves away from zero."""
+    if _family(field) not in ("int", "bigint", "decimal"):
+        return f"string({number})"
+    scale = field.type.removesuffix(")").partition(",")[2] or 0
+    return f"coalesce(string(try_cast({number} AS decimal(38, {scale}))), string({number}))"
+
+
 def type_problem(text: str, field: Field) -> str:
     """Why ``read_value`` refused the text: 'too_long', 'overflow' or 'unreadable'."""
     family = _family(field)

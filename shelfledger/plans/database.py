@@ -1,20 +1,24 @@
-"""Building the shop database: four typed, validated catalog tables, laid out for their lookups."""
+"""The shop database: four typed, validated tables, laid out for lookups, and their changes."""
 
 import re
 from functools import partial
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfledger.functions.money import MONEY
-from shelfledger.functions.sql_text import literal, quoted
+from shelfledger.functions.money import MONEY, as_money
 from shelfledger.operators import key_rules
 from shelfledger.operators.joins import union_all
 from shelfledger.operators.row_rules import conform, keys_of
-from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, Field, TableSpec
+from shelfledger.plans.order_placement import CONTROL_COLUMNS, place_orders
+from shelfledger.plans.table_changes import insert_customers, insert_products
+from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, TableSpec
 from shelfledger.session import run_together
 from shelfledger.sources import files, layout, scratch
-from shelfledger.sources.tables import open_tables, table_path
+from shelfledger.sources.namespace import create_tables, table_name
+from shelfledger.sources.publish import commit
+from shelfledger.sources.tables import Manifest, Tables, open_tables, table_path
 
 _AMOUNT_COLUMNS = {PRODUCTS: "unit_price", ORDERS: "total_amount", ORDER_ITEMS: "unit_price"}
 
@@ -26,54 +30,83 @@ def build_shop_database(
 
     A table that breaks any rule stays empty, and so do the tables that depend on it; the table
     ``violations`` in the target says why. The namespace is named after the target folder unless
-    given. A rerun, also after a stop, replaces the rows.
+    given. A rerun, also after a stop, replaces the rows, and forgets the changes made since.
     """
     target = files.qualified(spark, target or scratch.new_folder(spark, "shop"))
-    namespace = quoted(namespace or re.sub(r"\W", "_", basename(target), flags=re.ASCII))
+    namespace = namespace or re.sub(r"\W", "_", basename(target), flags=re.ASCII)
     tables = open_tables(spark, source)
     rows = {spec: tables.as_written(spec.stored) for spec in SHOP_TABLES}
     for spec in SHOP_TABLES:
         layout.protect_input(rows[spec], table_path(target, spec.stored))
 
-    _create_tables(spark, namespace, target)
+    create_tables(spark, namespace, target)
+    version = open_tables(spark, target).manifest.version + 1
+    commit(spark, target, Manifest(origin=target, version=version, namespace=namespace))
     loadable = _validate(rows, table_path(target, "violations"))
 
     def load(spec: TableSpec) -> DataFrame:
-        name = f"{namespace}.{spec.name}"
+        name = table_name(namespace, spec)
         content = rows[spec] if spec in loadable else rows[spec].where("false")
-        content = conform(content, spec).select(*spark.table(name).columns)
-        arranged = layout.arrange(content, [*spec.partition_by, *spec.cluster_by], spec.key)
-        arranged.write.insertInto(name, overwrite=True)
+        content = conform(content, spec).select(*spec.columns)
+        layout.arrange(content, spec.cluster_by, spec.key).write.insertInto(name, overwrite=True)
         return _summary(spark.table(name), spec)
 
     return union_all(run_together(spark, [partial(load, spec) for spec in SHOP_TABLES]))
 
 
-def _create_tables(spark: SparkSession, namespace: str, folder: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {literal(folder)}")
-    location = spark.catalog.getDatabase(namespace).locationUri
-    if files.from_uri(location) != folder:
-        raise ValueError(f"The namespace {namespace} exists already, in {location}.")
-    for spec in SHOP_TABLES:
-        options = layout.write_options(spec.cluster_by)
-        option_list = ", ".join(f"{literal(key)} = {literal(options[key])}" for key in options)
-        partitions = ", ".join(spec.partition_by)
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {namespace}.{spec.name}
-                ({", ".join(map(_column_definition, spec.fields))})
-                USING parquet OPTIONS ({option_list})
-                {f"PARTITIONED BY ({partitions})" if partitions else ""}
-                LOCATION {literal(table_path(folder, spec.stored))}"""
-        )
+def operate_shop_database(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    incoming: str | None = None,
+    batch_no: int = 1,
+) -> DataFrame:
+    """Build the database, add the incoming customers and products, and place the incoming orders.
 
+    Each step sees the commits of those before it. Returns, for each value that a table is looked up
+    by, its rows, how many of them were added since the build, and a control total.
+
+    A database that has been changed is not built again, and a step that has reached ``batch_no`` is
+    skipped. So a rerun finishes what a stop left undone, and a higher number applies new changes.
+    """
+    target = target or scratch.new_folder(spark, "shop")
+    state = open_tables(spark, target).manifest
+    if not (state.namespace and state.applied):
+        build_shop_database(spark, source, target)
+    for change in (insert_customers, insert_products, place_orders):
+        change(spark, target, target, incoming=incoming or source, batch_no=batch_no)
+
+    state = open_tables(spark, target).manifest
+    as_built = Tables(spark, target, Manifest(state.origin))
+    now = _lookups({spec: spark.table(table_name(state.namespace, spec)) for spec in SHOP_TABLES})
+    before = _lookups({spec: as_built[spec.stored] for spec in SHOP_TABLES})
+    key = ["table_name", "lookup_column", "lookup_value"]
+    return now.join(before.selectExpr(*key, "row_count AS built_rows"), key, "left").selectExpr(
+        *key, "row_count", "row_count - coalesce(built_rows, 0) AS added_rows", "control_total"
+    )
+
+
+def _lookups(tables: dict[TableSpec, DataFrame]) -> DataFrame:
+    """Rows and control totals by each clustered column, and for items by their order's status."""
+
+    def totals(spec: TableSpec) -> DataFrame:
+        rows, columns = tables[spec], spec.cluster_by
+        if spec is ORDER_ITEMS:
+            rows = rows.join(tables[ORDERS].select("order_id", "status"), "order_id")
+            columns = ["status"]
+        pairs = ", ".join(f"'{column}', string({column})" for column in columns)
+        return (
+            rows.selectExpr(
+                f"'{spec.name}' AS table_name",
+                f"stack({len(columns)}, {pairs}) AS (lookup_column, lookup_value)",
+                f"{CONTROL_COLUMNS.get(spec, 0)} AS amount",
+            )
+            .groupBy("table_name", "lookup_column", "lookup_value")
+            .agg(F.count("*").alias("row_count"), as_money(F.sum("amount")).alias("control_total"))
+        )
 
-def _column_definition(field: Field) -> str:
-    parts = [field.name, f"varchar({field.max_length})" if field.max_length else field.type]
-    if not field.nullable:
-        parts.append("NOT NULL")
-    if field.default is not None:
-        parts.append(f"DEFAULT CAST({literal(field.default)} AS {field.type})")
-    return " ".join(parts)
+    return union_all(map(totals, SHOP_TABLES))
 
 
 def _validate(rows: dict[TableSpec, DataFrame], report_path: str) -> list[TableSpec]:

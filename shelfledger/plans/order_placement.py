@@ -24,7 +24,7 @@ from shelfledger.sources.scratch import checkpoint
 from shelfledger.sources.tables import Source, open_tables
 
 # The column whose sum shows whether a batch has changed the table.
-_CONTROL_COLUMNS = {ORDERS: "total_amount", ORDER_ITEMS: "quantity", PRODUCTS: "stock_qty"}
+CONTROL_COLUMNS = {ORDERS: "total_amount", ORDER_ITEMS: "quantity", PRODUCTS: "stock_qty"}
 
 
 def place_orders(
@@ -116,7 +116,7 @@ def order_batch_rollback(
             F.count("*").alias("row_count"),
             as_money(F.sum(column)).alias("control_total"),
         )
-        for spec, column in _CONTROL_COLUMNS.items()
+        for spec, column in CONTROL_COLUMNS.items()
     )
     return tables["batch_attempt"].join(afterwards, "table_name")
 

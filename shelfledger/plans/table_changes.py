@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfledger.functions import sent_values
 from shelfledger.operators import inserts, row_rules, updates
@@ -119,13 +120,17 @@ def apply_stock_updates(
 ) -> DataFrame:
     """Apply a feed of stock changes in bulk, and return each product's stock before and after.
 
-    An update counts once however often the feed holds it; for copies that come in a later feed, use
-    ``stream_stock_levels``. A product refuses its summed change if stock would become invalid.
-    Refused and unusable updates go to ``rejected_stock_updates``.
+    An update counts once, however often this or a later feed holds it; ``seen_stock_updates`` keeps
+    the ids. A product refuses its summed change if stock would become invalid. Refused and unusable
+    updates go to ``rejected_stock_updates``.
     """
 
     def stage(draft: Draft) -> None:
-        feed = checkpoint(read_table(spark, incoming or source, "stock_updates").distinct())
+        feed = read_table(spark, incoming or source, "stock_updates").distinct()
+        if "seen_stock_updates" in draft.base:
+            feed = feed.join(draft.base["seen_stock_updates"], "update_id", "anti")
+        feed = checkpoint(feed)
+        draft.append("seen_stock_updates", feed.select("update_id"))
         products = checkpoint(updates.change_stock(draft.base[PRODUCTS.stored], feed))
         rejected = (
             updates.with_update_problem(feed, products.select("product_id", "outcome"))
@@ -181,13 +186,17 @@ def update_rows(
 ) -> DataFrame:
     """Set a column to a SQL expression in the rows that match, and return the resulting table.
 
-    By default one unit is taken from every product in stock. If any new value breaks a rule, the
-    table stays as it was and ``update_violations`` says why. Keys cannot be updated.
+    By default one unit is taken from every product in stock. A number is rounded to the column's
+    scale. If any new value breaks a rule, the table stays as it was and ``update_violations`` says
+    why. Keys cannot be updated.
     """
     spec = {spec.name: spec for spec in SHOP_TABLES}[table]
     field = {field.name: field for field in spec.fields}[column]
     if spec.is_id(field) or field.unique:
         raise ValueError(f"{column} is a key of {table} and cannot be updated.")
+    computed = read_table(spark, source, spec.stored).selectExpr(value).schema[0]
+    if isinstance(computed.dataType, NumericType):
+        value = sent_values.spell_number(value, field)
     typed = F.expr(sent_values.read_value(f"string({value})", field, today="current_date()"))
     update = partial(updates.update_where, condition=F.expr(where), assignments={column: typed})
 
@@ -219,7 +228,8 @@ def _insert(
 ) -> DataFrame:
     def stage(draft: Draft) -> None:
         sent = read_table(spark, incoming or source, spec.incoming)
-        accepted, rejected = inserts.insert_statements(sent, spec, draft.base)
+        decide = inserts.insert_single_rows if spec is ORDERS else inserts.insert_statements
+        accepted, rejected = decide(sent, spec, draft.base)
         draft.append(spec.stored, accepted)
         draft.append(f"rejected_{spec.name}", rejected)
 

@@ -51,7 +51,6 @@ class TableSpec:
 
     name: str
     fields: tuple[Field, ...]
-    partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
     @property
@@ -146,8 +145,7 @@ ORDERS = TableSpec(
         ),
         Field("total_amount", "decimal(12,2)", check="{} >= 0"),
     ),
-    partition_by=("status",),
-    cluster_by=("order_date",),
+    cluster_by=("status", "order_date"),
 )
 
 ORDER_ITEMS = TableSpec(

@@ -1,5 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
+from collections.abc import Sequence
+from os.path import commonprefix
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -25,6 +28,15 @@ def from_uri(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def pattern_for(paths: Sequence[str]) -> str:
+    """One glob pattern for exactly these qualified paths, which must share a file system."""
+    folder = commonprefix(paths).rpartition("/")[0]
+    if not folder or folder.endswith(":/"):
+        raise ValueError(f"These paths lie on different file systems: {', '.join(paths)}.")
+    choices = (re.sub(r"[,{}]", r"\\\g<0>", path[len(folder) + 1 :]) for path in paths)
+    return f"{folder}/{{{','.join(choices)}}}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

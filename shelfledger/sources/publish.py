@@ -9,30 +9,33 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
-from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.sql_text import ddl
+from shelfledger.schema import SHOP_TABLES
 from shelfledger.session import run_together
-from shelfledger.sources import files, scratch
+from shelfledger.sources import files, layout, namespace, scratch
 from shelfledger.sources.tables import MANIFEST_FOLDER, Manifest, Tables, open_tables
 
+_SPECS = {spec.stored: spec for spec in SHOP_TABLES}
+
 
 class Draft:
     """Changes to the tables ``base``, to be published together in the folder ``target``.
 
-    A table is copied into the target the first time it changes. From then on a change writes only
-    its new rows, or the files it touches.
+    A change writes only its new rows, or the files it touches, in the table's declared layout. All
+    other files stay where they are, in the source too, and are merely listed.
     """
 
     def __init__(self, base: Tables, target: str):
         self.base = base
         self._spark = base.spark
         self._target = files.qualified(base.spark, target)
-        in_place = files.same(base.spark, base.folder, target)
-        self._version = (base if in_place else open_tables(base.spark, target)).manifest.version + 1
+        self._in_place = files.same(base.spark, base.folder, target)
+        latest = base if self._in_place else open_tables(base.spark, target)
+        self._version = latest.manifest.version + 1
         self._new_rows: dict[str, DataFrame] = {}
         self._kept_paths: dict[str, list[str]] = {}
 
@@ -42,52 +45,47 @@ class Draft:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        if self._is_in_target(name):
-            self._stage(name, rows, self.base.manifest.paths[name])
-        elif name in self.base:
-            self.replace(name, self.base[name].unionByName(rows, allowMissingColumns=True))
-        else:
+        if name not in self.base:
             self.replace(name, rows)
+            return
+        all_columns = self.base[name].where("false").unionByName(rows, allowMissingColumns=True)
+        self._stage(name, all_columns, self.base.paths(name))
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the files that hold any of ``keys`` by ``change`` of their rows.
 
         ``change`` must keep the rows of other keys as they are. It may add rows for new keys.
         """
-        if not self._is_in_target(name):
-            self.replace(name, change(self.base[name]))
-            return
-        table = self.base.as_written(name)
-        located = table.select(*keys.columns, "_metadata.file_name")
-        file_names = located.join(keys, keys.columns, "semi").select("file_name").distinct()
-        hit = {row.file_name for row in file_names.collect()}
-        paths = [files.from_uri(uri) for uri in table.inputFiles()]
-        touched = [path for path in paths if basename(path) in hit]
-        kept = [path for path in paths if basename(path) not in hit]
-        self._stage(name, change(self._spark.read.schema(table.schema).parquet(*touched)), kept)
+        table = self.base[name]
+        schema = self.base.manifest.schemas.get(name, ddl(dict(table.dtypes)))
+        located = self.base.read_paths(name, self.base.paths(name), schema, "_metadata.file_path")
+        hit = located.join(keys, keys.columns, "semi").select("file_path").distinct()
+        touched = sorted(files.from_uri(row.file_path) for row in hit.collect())
+        kept = sorted(set(map(files.from_uri, table.inputFiles())) - set(touched))
+        self._stage(name, change(self.base.read_paths(name, touched, schema)), kept)
 
     def publish(self, applied: dict[str, int] | None = None) -> Tables:
         """Write all changes and make them the target's current state."""
         folder = f"{self._target}/data/{self._version:010d}-{uuid4().hex}"
         staged = self._new_rows.items()
-        run_together(
-            self._spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in staged]
-        )
+        run_together(self._spark, [partial(_write, name, rows, folder) for name, rows in staged])
         before = self.base.manifest
         paths = {name: [*kept, f"{folder}/{name}"] for name, kept in self._kept_paths.items()}
+        rewritten = {
+            name: self._version
+            for name, kept in self._kept_paths.items()
+            if not self._in_place or kept != self.base.paths(name)
+        }
         manifest = Manifest(
-            origin=files.qualified(self._spark, before.origin),
+            origin=before.origin,
             version=self._version,
             paths=before.paths | paths,
             schemas=before.schemas | {name: ddl(dict(rows.dtypes)) for name, rows in staged},
             applied=before.applied | (applied or {}),
+            rewritten=before.rewritten | rewritten,
+            namespace=before.namespace if self._in_place else None,
         )
-        pending = f"{folder}/manifest.json"
-        files.write_text(self._spark, pending, json.dumps(asdict(manifest), indent=1))
-        files.rename_to_new(
-            self._spark, pending, f"{self._target}/{MANIFEST_FOLDER}/{self._version:010d}.json"
-        )
-        return Tables(self._spark, self._target, manifest)
+        return commit(self._spark, self._target, manifest)
 
     def _stage(self, name: str, rows: DataFrame, kept_paths: list[str]) -> None:
         if name in self._new_rows:
@@ -95,9 +93,15 @@ class Draft:
         self._new_rows[name] = rows
         self._kept_paths[name] = kept_paths
 
-    def _is_in_target(self, name: str) -> bool:
-        paths = self.base.manifest.paths.get(name)
-        return paths is not None and all(path.startswith(f"{self._target}/") for path in paths)
+
+def commit(spark: SparkSession, target: str, manifest: Manifest) -> Tables:
+    """Make a manifest the current state of ``target``. Its version must still be free."""
+    pending = f"{target}/data/{manifest.version:010d}-{uuid4().hex}.json"
+    files.write_text(spark, pending, json.dumps(asdict(manifest), indent=1))
+    files.rename_to_new(spark, pending, f"{target}/{MANIFEST_FOLDER}/{manifest.version:010d}.json")
+    tables = Tables(spark, target, manifest)
+    namespace.show_state(tables)
+    return tables
 
 
 def change_tables(
@@ -120,7 +124,16 @@ def change_tables(
         if batch_no is None:
             raise ValueError("Changing a folder in place needs a batch_no, to recognise a rerun.")
         if batch_no <= base.manifest.applied.get(job, batch_no - 1):
+            namespace.show_state(base)
             return base
     draft = Draft(base, target)
     stage(draft)
     return draft.publish({} if batch_no is None else {job: batch_no})
+
+
+def _write(name: str, rows: DataFrame, folder: str) -> None:
+    options = {}
+    if spec := _SPECS.get(name):
+        rows = layout.arrange(rows, spec.cluster_by, spec.key)
+        options = layout.write_options(spec.cluster_by)
+    rows.write.options(**options).parquet(f"{folder}/{name}")

@@ -5,12 +5,14 @@ published to also holds numbered manifests, each listing the files of one consis
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shelfledger.functions.sql_text import ddl
+from shelfledger.functions.sql_text import ddl, quoted
 from shelfledger.schema import CSV_RECORD_TYPES, SHOP_TABLES, STOCK_UPDATE_TYPES
 from shelfledger.sources import files
 
@@ -29,7 +31,9 @@ class Manifest:
     """One published state of a folder.
 
     ``paths`` and ``schemas`` describe the tables that jobs have written. All other tables are
-    still those of the plain folder ``origin``. ``applied`` has each job's last batch number.
+    still those of the plain folder ``origin``. ``applied`` has each job's last batch number, and
+    ``rewritten`` the last version that did more to a table than add rows. A built database has a
+    ``namespace``.
     """
 
     origin: str
@@ -37,6 +41,8 @@ class Manifest:
     paths: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
+    rewritten: dict[str, int] = field(default_factory=dict)
+    namespace: str | None = None
 
 
 class Tables:
@@ -51,27 +57,45 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         """A table, with exactly its declared columns if it has a declaration."""
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            types = _DECLARED_TYPES.get(name)
+            self._opened[name] = self.as_declared(name, types) if types else self.as_written(name)
         return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
-        return name in self.manifest.paths or files.exists(self.spark, self._paths(name)[0])
+        return name in self.manifest.paths or files.exists(self.spark, self.paths(name)[0])
+
+    def as_declared(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        """A table with exactly these columns."""
+        return self.read_paths(name, self.paths(name), ddl(types))
 
     def as_written(self, name: str) -> DataFrame:
         """A table with whatever columns and types its files have."""
-        schema = self.manifest.schemas.get(name)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*self._paths(name))
-
-    def _open(self, name: str) -> DataFrame:
-        types = _DECLARED_TYPES.get(name)
-        if types is None:
-            return self.as_written(name)
-        return self.spark.read.schema(ddl(types)).parquet(*self._paths(name)).selectExpr(*types)
+        if schema := self.manifest.schemas.get(name):
+            return self.read_paths(name, self.paths(name), schema)
+        return self.spark.read.parquet(*self.paths(name))
 
-    def _paths(self, name: str) -> list[str]:
+    def paths(self, name: str) -> list[str]:
+        """The files and folders that hold a table."""
         return self.manifest.paths.get(name, [table_path(self.manifest.origin, name)])
 
+    def read_paths(self, name: str, paths: Sequence[str], schema: str, *further: str) -> DataFrame:
+        """Some paths of a table, with the columns of ``schema`` and ``further`` file metadata.
+
+        What lies in the plain folder is scanned apart from later additions, since it may be
+        partitioned into directories and they are not.
+        """
+        plain = table_path(self.manifest.origin, name)
+        inherited = [path for path in paths if f"{path}/".startswith(f"{plain}/")]
+        added = [path for path in paths if not f"{path}/".startswith(f"{plain}/")]
+        scans = []
+        if inherited:
+            options = {} if inherited == [plain] else {"basePath": plain}
+            scans.append(self.spark.read.schema(schema).options(**options).parquet(*inherited))
+        if added or not inherited:
+            scans.append(self.spark.read.schema(schema).parquet(*added))
+        columns = [*map(quoted, StructType.fromDDL(schema).names), *further]
+        return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
+
 
 # Anything that gives a table for its name, and anything that a reading job accepts as its source.
 NamedTables = Tables | Mapping[str, DataFrame]
@@ -89,7 +113,7 @@ def open_tables(spark: SparkSession, source: Source) -> NamedTables:
         return source
     latest = files.last_match(spark, f"{source}/{MANIFEST_FOLDER}/*.json")
     if latest is None:
-        return Tables(spark, source, Manifest(origin=str(source)))
+        return Tables(spark, source, Manifest(origin=files.qualified(spark, source)))
     return Tables(spark, source, Manifest(**json.loads(files.read_text(spark, latest))))
 
 
@@ -100,18 +124,24 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def read_stream(
     spark: SparkSession,
-    folder: str,
+    source: str | Tables,
     name: str,
     types: Mapping[str, str],
     files_per_batch: int | None,
 ) -> DataFrame:
-    """A table of a plain folder as a stream: the files it has now, then those added later."""
+    """A table as a stream: the files it has now, then those that arrive in its plain folder.
+
+    Rows that jobs publish later are picked up when the stream is next started.
+    """
+    paths = [files.qualified(spark, path) for path in open_tables(spark, source).paths(name)]
     reader = spark.readStream.schema(ddl(types))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(folder, name)
-    if files.is_file(spark, path):
-        # The file source takes a directory or a pattern, but not the path of one file.
-        path = table_path(folder, f"{{{name}}}")
+    # The file source takes one directory or one pattern, and a pattern hides partition directories.
+    location = paths[0]
+    if len(paths) > 1 or files.is_file(spark, location):
+        if "=" in location.rsplit("/", 2)[-2] or files.last_match(spark, f"{location}/*=*"):
+            raise ValueError(f"{name} is partitioned and has changed; compact it to stream it.")
+        location = files.pattern_for(paths)
     # By default the source ignores files dated a week before its newest one, dropping late data.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", "36500d").parquet(location)

@@ -5,15 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import with_keys_among
+from shelfledger.operators.joins import union_all, with_keys_among
 from shelfledger.operators.key_rules import check_against_stored
 from shelfledger.operators.transactions import run_in_order
 from shelfledger.plans.order_placement import stage_placed_orders
 from shelfledger.plans.sales_reports import status_totals
 from shelfledger.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
 from shelfledger.sources.publish import Draft
-from shelfledger.sources.scratch import checkpoint
-from shelfledger.sources.tables import Tables, read_stream, read_table
+from shelfledger.sources.scratch import checkpoint, new_folder
+from shelfledger.sources.tables import Tables, open_tables, read_stream
 from shelfledger.streaming.runner import FILES_PER_BATCH, maintain_tables, merge, sum_by
 
 
@@ -25,14 +25,30 @@ def stream_revenue_by_status(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep order count and revenue per status in ``revenue_by_status`` as ``shop_orders`` grows."""
-    totals = status_totals(read_stream(spark, source, ORDERS.stored, ORDERS.types, files_per_batch))
+    """Keep order count and revenue per status in ``revenue_by_status`` as ``shop_orders`` grows.
+
+    Orders count whether they arrive as files or a job commits them. After a change that rewrote
+    stored orders, such as an update, the totals are counted afresh.
+    """
+    target = target or new_folder(spark, "status_totals")
 
     def stage(batch: DataFrame, draft: Draft) -> None:
         draft.replace("revenue_by_status", batch)
 
-    tables = maintain_tables(totals, source, target, "status_totals", stage, every, "complete")
-    return tables["revenue_by_status"]
+    def has_changed() -> bool:
+        state = open_tables(spark, source)
+        return state.paths(ORDERS.stored) != streamed.paths(ORDERS.stored)
+
+    while True:
+        streamed = open_tables(spark, source)
+        orders = read_stream(spark, streamed, ORDERS.stored, ORDERS.types, files_per_batch)
+        rewritten = streamed.manifest.rewritten.get(ORDERS.stored)
+        job = f"status_totals_since_{rewritten}" if rewritten else "status_totals"
+        tables = maintain_tables(
+            status_totals(orders), source, target, job, stage, every, "complete", until=has_changed
+        )
+        if not has_changed():
+            return tables["revenue_by_status"]
 
 
 def stream_order_intake(
@@ -55,7 +71,7 @@ def stream_order_intake(
 
     def stage(batch: DataFrame, draft: Draft) -> None:
         keys = {CUSTOMERS: batch.select("customer_id"), ORDERS: batch.select("order_id")}
-        stored = _stored_rows(draft.base, keys, batch.count())
+        stored = _stored_rows(draft.base, keys)
         checked = checkpoint(check_against_stored(batch, ORDERS, stored))
         valid = F.isnull("broken_rule")
         passing = checked.where(valid).selectExpr(*ORDERS.columns, "txn_id", "1L AS times_sent")
@@ -86,17 +102,18 @@ def stream_place_orders(
     )
 
     def stage(batch: DataFrame, draft: Draft) -> None:
-        first, last, size = batch.selectExpr("min(txn_id)", "max(txn_id)", "count(*)").first()
+        first, last = batch.selectExpr("min(txn_id)", "max(txn_id)").first()
         # The range lets the scan skip the files of other batches' items.
         in_batch = F.col("txn_id").between(first, last)
-        items = read_table(spark, items_from or source, ORDER_ITEMS.incoming).where(in_batch)
+        sent = open_tables(spark, items_from or source)
+        items = sent.as_declared(ORDER_ITEMS.incoming, ORDER_ITEMS.incoming_types).where(in_batch)
         keys = {
             CUSTOMERS: batch.select("customer_id"),
             PRODUCTS: items.select("product_id"),
             ORDERS: batch.select("order_id").union(items.select("order_id")),
             ORDER_ITEMS: items.select("item_id"),
         }
-        placed = run_in_order(batch, items, _stored_rows(draft.base, keys, size + items.count()))
+        placed = run_in_order(batch, items, _stored_rows(draft.base, keys))
         stage_placed_orders(draft, placed, batch, items)
         draft.append("batch_sales", _product_sales(placed.new_items()))
 
@@ -111,14 +128,23 @@ def stream_place_orders(
     )
 
 
-def _stored_rows(
-    tables: Tables, keys: Mapping[TableSpec, DataFrame], batch_size: int
-) -> dict[str, DataFrame]:
-    """Of each stored table, the part that a batch can clash with or refer to."""
-    return {
-        spec.stored: with_keys_among(tables[spec.stored], mentioned, batch_size)
+def _stored_rows(tables: Tables, keys: Mapping[TableSpec, DataFrame]) -> dict[str, DataFrame]:
+    """Of each stored table, the part that a batch can clash with or refer to.
+
+    The range of the batch's keys goes into the scan, so files with other ids are skipped.
+    """
+    extents = union_all(
+        mentioned.toDF("id").selectExpr(
+            f"'{spec.stored}' AS name", "struct(min(id), max(id), count(*)) AS extent"
+        )
         for spec, mentioned in keys.items()
-    }
+    )
+    extent_of, parts = dict(extents.collect()), {}
+    for spec, mentioned in keys.items():
+        lowest, highest, count = extent_of[spec.stored]
+        in_range = tables[spec.stored].where(F.col(spec.key).between(lowest, highest))
+        parts[spec.stored] = with_keys_among(in_range, mentioned, count)
+    return parts
 
 
 def _earliest_sendings(headers: DataFrame) -> DataFrame:

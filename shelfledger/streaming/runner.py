@@ -17,6 +17,7 @@ from shelfledger.sources.tables import Tables, open_tables
 
 FILES_PER_BATCH = 1000
 
+_POLL_SECONDS = 5
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,6 +31,7 @@ def maintain_tables(
     every: str | None = None,
     output_mode: str = "append",
     large_state: bool = False,
+    until: Callable[[], bool] = lambda: False,
 ) -> Tables:
     """Let ``stage`` turn each micro-batch into changes, and publish them together in ``target``.
 
@@ -37,8 +39,8 @@ def maintain_tables(
     so a batch that Spark repeats after a stop is skipped, and one that was cut short is redone.
 
     By default the stream catches up with all that has arrived, and the final tables are returned.
-    With ``every``, such as '1 minute', it keeps running. A stream that uses ``first_copies`` needs
-    ``large_state``.
+    With ``every``, such as '1 minute', it keeps running ``until`` a condition holds. A stream that
+    uses ``first_copies`` needs ``large_state``.
     """
     spark = stream.sparkSession
     target = target or scratch.new_folder(spark, job)
@@ -58,7 +60,9 @@ def maintain_tables(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(spark) if large_state else nullcontext():
         query = writer.start(checkpointLocation=progress)
-    query.awaitTermination()
+    while not query.awaitTermination(_POLL_SECONDS):
+        if every and until():
+            query.stop()
 
     tables = open_tables(spark, target)
     if job in tables.manifest.applied:

@@ -5,10 +5,20 @@ import pytest
 
 from shelfledger import open_tables
 from shelfledger.plans import layouts
-from shelfledger.plans.database import build_shop_database
+from shelfledger.plans.database import build_shop_database, operate_shop_database
 from shelfledger.schema import SHOP_TABLES
-from tests.comparison import assert_same_rows
-from tests.tables import customer, item, order, product, write_tables
+from tests.comparison import assert_same_rows, metric_total, rows_of
+from tests.tables import (
+    customer,
+    item,
+    order,
+    product,
+    sent_customer,
+    sent_item,
+    sent_order,
+    sent_product,
+    write_tables,
+)
 
 
 def test_second_build_leaves_the_same_tables_with_working_defaults(spark, awkward, tmp_path):
@@ -17,7 +27,8 @@ def test_second_build_leaves_the_same_tables_with_working_defaults(spark, awkwar
         build_shop_database(spark, awkward, target)
     for spec in SHOP_TABLES:
         expected = open_tables(spark, awkward)[spec.stored]
-        assert_same_rows(spark.table(f"my_shop.{spec.name}").select(spec.columns), expected)
+        assert spark.table(f"my_shop.{spec.name}").columns == spec.columns
+        assert_same_rows(spark.table(f"my_shop.{spec.name}"), expected)
         assert_same_rows(open_tables(spark, target)[spec.stored], expected)
 
     spark.sql(
@@ -25,6 +36,8 @@ def test_second_build_leaves_the_same_tables_with_working_defaults(spark, awkwar
            VALUES (-1, 1, DATE '2025-01-01', 5)"""
     )
     assert spark.table("my_shop.orders").where("order_id = -1").first().status == "Pending"
+    spark.sql("INSERT INTO my_shop.orders VALUES (-2, 1, current_date(), 'Shipped', 7.50)")
+    assert spark.table("my_shop.orders").where("order_id = -2").first().status == "Shipped"
     with pytest.raises(ValueError, match="exists already"):
         build_shop_database(spark, awkward, str(tmp_path / "elsewhere"), namespace="my_shop")
 
@@ -80,3 +93,63 @@ def test_status_layout_drops_the_directories_of_an_earlier_copy(spark, settings,
     assert [path.name for path in target.glob("*/status=*")] == ["status=Delivered"]
     with pytest.raises(ValueError, match="its own source"):
         layouts.orders_layout_by_status(spark, source, f"{source}/")
+
+
+def rows_scanned(lookup) -> int:
+    assert lookup.collect()
+    return metric_total(lookup, "Scan", "numOutputRows")
+
+
+def test_lookup_by_city_alone_skips_files_whose_range_spans_it(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    customers = [customer(n, f"State {n % 8}", f"{'AMZ'[n % 3]}-town {n}") for n in range(800)]
+    source = write_tables(tmp_path / "source", shop_customers=customers)
+    layouts.customers_layout_by_place(spark, source, str(tmp_path))
+    table = open_tables(spark, str(tmp_path))["shop_customers"]
+    assert rows_scanned(table.where("city = 'M-town 400'")) <= 200
+
+
+def test_new_customers_can_order_new_products_and_a_rerun_changes_nothing(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "source",
+        shop_customers=[customer(1, city="")],
+        shop_products=[product(1)],
+        shop_orders=[order(1)],
+        shop_order_items=[item(1, 1, 1, quantity=2)],
+        incoming_customers=[sent_customer(1, 2, "b@shop.example"), sent_customer(2, 3, None)],
+        incoming_products=[sent_product(1, 2, stock="4")],
+        incoming_orders=[sent_order(1, 2, customer_id=2), sent_order(2, 3, customer_id=3)],
+        incoming_order_items=[sent_item(1, 2, 2, product_id=2, quantity="3"), sent_item(2, 3, 3)],
+    )
+    expected = [
+        ("customers", "city", "", 1, 0, 0),
+        ("customers", "city", "Oss", 1, 1, 0),
+        ("customers", "state", "Tarn", 2, 1, 0),
+        ("products", "category", "Toys", 2, 1, 11),
+        ("orders", "order_date", "2024-08-15", 1, 0, 10),
+        ("orders", "order_date", "2025-07-01", 1, 1, 5),
+        ("orders", "status", "Delivered", 1, 0, 10),
+        ("orders", "status", "Pending", 1, 1, 5),
+        ("order_items", "status", "Delivered", 1, 0, 2),
+        ("order_items", "status", "Pending", 1, 1, 3),
+    ]
+    target = str(tmp_path / "small_shop")
+    for _ in range(2):
+        assert_same_rows(operate_shop_database(spark, source, target), expected)
+    build_shop_database(spark, source, target)
+    assert rows_of(spark.table("small_shop.orders")) == [order(1)]
+    assert rows_of(open_tables(spark, target)["shop_orders"]) == [order(1)]
+
+
+def test_changed_database_shows_its_commits_and_still_skips_data(spark, settings, sample, tmp_path):
+    settings({"spark.sql.files.maxRecordsPerFile": "400"})
+    target = str(tmp_path / "busy_shop")
+    operate_shop_database(spark, sample, target)
+    for spec in SHOP_TABLES:
+        table = spark.table(f"busy_shop.{spec.name}")
+        assert table.dtypes == list(spec.types.items())
+        assert_same_rows(table, open_tables(spark, target)[spec.stored])
+        assert table.count() > open_tables(spark, sample)[spec.stored].count()
+        for column in spec.cluster_by:
+            rare = table.groupBy(column).count().orderBy("count", column).first()[column]
+            assert rows_scanned(table.where(table[column] == rare)) < table.count() / 2

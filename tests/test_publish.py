@@ -3,10 +3,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from shelfledger import open_tables
-from shelfledger.plans import table_changes
+from shelfledger.plans import layouts, sales_reports, table_changes
 from shelfledger.sources.publish import Draft
-from tests.comparison import assert_same_rows
-from tests.tables import product, sent_product, write_tables
+from shelfledger.streaming.orders import stream_revenue_by_status
+from tests.comparison import assert_same_rows, plan_of
+from tests.tables import customer, order, product, sent_order, sent_product, write_tables
 
 
 @pytest.fixture
@@ -86,3 +87,30 @@ def test_compaction_keeps_the_rows_and_the_record_of_applied_batches(spark, fold
     compacted = table_changes.compact_table(spark, folder, table="a")
     assert (compacted.count(), len(compacted.inputFiles())) == (12, 1)
     assert open_tables(spark, folder).manifest.applied == {"job": 2}
+
+
+def test_first_change_rewrites_no_stored_order_and_keeps_partitions(spark, settings, tmp_path):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    orders = [order(1), order(2, status="Shipped")]
+    feed = write_tables(tmp_path / "feed", shop_orders=orders, incoming_orders=[sent_order(1, 3)])
+    shop = write_tables(tmp_path / "shop", shop_customers=[customer(1)])
+    (tmp_path / "shop" / "shop_orders.parquet").unlink()
+    layouts.orders_layout_by_status(spark, feed, shop)
+    stored_files = set(open_tables(spark, shop)["shop_orders"].inputFiles())
+
+    enlarged = table_changes.insert_orders(spark, shop, shop, incoming=feed, batch_no=1)
+    assert stored_files < set(enlarged.inputFiles())
+    assert spark.read.parquet(*set(enlarged.inputFiles()) - stored_files).count() == 1
+    delivered = sales_reports.delivered_orders(spark, shop)
+    assert "PartitionFilters: [isnotnull(status" in plan_of(delivered)
+    assert_same_rows(delivered, orders[:1])
+
+    change = {"table": "orders", "column": "total_amount", "value": "1", "where": "order_id = 2"}
+    updated = table_changes.update_rows(spark, shop, shop, batch_no=1, **change)
+    assert len(stored_files & set(updated.inputFiles())) == 1
+    assert_same_rows(
+        updated.select("order_id", "status", "total_amount"),
+        [(1, "Delivered", 10), (2, "Shipped", 1), (3, "Pending", 5)],
+    )
+    with pytest.raises(ValueError, match="partitioned"):
+        stream_revenue_by_status(spark, shop)

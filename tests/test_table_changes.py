@@ -78,6 +78,27 @@ def test_stock_updates_that_cannot_count_are_set_aside_once(spark, tmp_path):
     )
 
 
+def test_stock_update_that_comes_again_in_a_later_batch_changes_nothing(spark, tmp_path):
+    first, second = (1, 1, -4, None), (2, 1, -1, None)
+    shop = write_tables(tmp_path / "shop", shop_products=[product(1)], stock_updates=[first])
+    later = write_tables(tmp_path / "later", stock_updates=[first, second])
+    table_changes.apply_stock_updates(spark, shop, shop, batch_no=1)
+    outcomes = table_changes.apply_stock_updates(spark, shop, shop, incoming=later, batch_no=2)
+    assert rows_of(outcomes) == [(1, 6, -1, 5, "updated")]
+
+
+def test_update_rounds_a_fraction_to_whole_stock_but_refuses_an_overflow(spark, tmp_path):
+    products = [product(1, stock=3), product(2, stock=25_000_000)]
+    source, target = write_tables(tmp_path / "in", shop_products=products), str(tmp_path / "out")
+    for factor in ("1.5", "1.5D"):
+        table = table_changes.update_rows(spark, source, value=f"stock_qty * {factor}")
+        assert_same_rows(table, [product(1, stock=5), product(2, stock=37_500_000)])
+    table = table_changes.update_rows(spark, source, target, value="stock_qty * 100.5")
+    assert_same_rows(table, products)
+    violations = open_tables(spark, target)["update_violations"]
+    assert rows_of(violations) == [(2, "stock_qty", "type", "overflow", "2512500000")]
+
+
 def test_merging_the_same_products_again_changes_nothing(spark, awkward, tmp_path):
     merged = table_changes.catalog_upsert(spark, awkward, str(tmp_path))
     again = table_changes.catalog_upsert(spark, str(tmp_path))
