@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.cleaning import normalize_missing
 from shelfledger.operators.joins import as_lookup
+from shelfledger.sources import scratch
 from shelfledger.sources.tables import Source, read_table
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
@@ -19,9 +20,8 @@ FOLDS = 5
 # An effect is estimated as if its level had this many further ratings of exactly the mean.
 _SHRINKAGE = 5
 
-# The level of each input; a missing input is a level of its own. All listings share the first one.
+# The level of each input; a missing input is a level of its own.
 _LEVELS = {
-    "overall": "0",
     "by_category": "trim(category)",
     "by_seller": "trim(seller_name)",
     "by_price": "floor(ln(initial_price))",
@@ -35,33 +35,36 @@ def predict_listing_ratings(spark: SparkSession, source: Source) -> DataFrame:
     listings = normalize_missing(read_table(spark, source, "listings").select(*columns)).selectExpr(
         "*",
         f"int(pmod(xxhash64(product_id), {FOLDS})) AS fold",
-        *(f"xxhash64('{name}', {level}) AS {name}" for name, level in _LEVELS.items()),
+        *(f"xxhash64({level}) AS {name}" for name, level in _LEVELS.items()),
     )
-    evidence = as_lookup(_evidence(listings))
+    evidence = scratch.save(_evidence(listings))
+    # Each input has its own lookup, so that very many sellers do not make the others large too.
     for name in _LEVELS:
-        matched = listings.join(evidence.toDF(name, "outside"), name, "left")
+        own = evidence.where(F.col("input") == name).select(F.col("level").alias(name), "outside")
+        matched = listings.join(as_lookup(own), name, "left")
         listings = matched.withColumn(name, F.expr("outside[fold]")).drop("outside")
 
-    mean = f"nvl(try_divide(overall.total, overall.size), {(LOWEST_RATING + HIGHEST_RATING) / 2})"
+    overall = evidence.where("input = 'overall'").select("outside").scalar()[F.col("fold")]
+    middle = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
+    mean = F.coalesce(F.try_divide(overall["total"], overall["size"]), middle)
     effects = " + ".join(
         f"nvl(({name}.total - mean * {name}.size) / ({name}.size + {_SHRINKAGE}), 0)"
         for name in _LEVELS
-        if name != "overall"
     )
     estimate = f"greatest({LOWEST_RATING}, least({HIGHEST_RATING}, mean + {effects}))"
-    with_mean = listings.withColumn("mean", F.expr(mean))
-    return with_mean.selectExpr(*columns, f"{estimate} AS predicted_rating")
+    return listings.withColumn("mean", mean).selectExpr(*columns, f"{estimate} AS predicted_rating")
 
 
 def _evidence(listings: DataFrame) -> DataFrame:
-    """Per level, and for each fold: the ``total`` and ``size`` of the ratings outside that fold."""
+    """Per input and level, for each fold: the ``total`` and ``size`` of the ratings outside it."""
     outside_each_fold = ", ".join(
         f"struct(sum(IF(fold = {fold}, 0, rating)) AS total, count_if(fold != {fold}) AS size)"
         for fold in range(FOLDS)
     )
+    levels = ", ".join(f"'{name}', {name}" for name in _LEVELS)
     return (
         listings.where(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
-        .select("fold", "rating", F.explode(F.array(*_LEVELS)).alias("level"))
-        .groupBy("level")
+        .selectExpr("fold", "rating", f"explode(map('overall', 0L, {levels})) AS (input, level)")
+        .groupBy("input", "level")
         .agg(F.expr(f"array({outside_each_fold}) AS outside"))
     )

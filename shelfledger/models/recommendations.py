@@ -21,6 +21,10 @@ from shelfledger.sources.tables import Source, open_tables
 # A customer's taste starts out as this many purchases spread like everyone's.
 PRIOR_PURCHASES = 6
 
+# Every customer looks at the first sections of a shelf, and only heavy buyers at the later ones.
+_FIRST_SECTIONS = 4
+_SALTS = 16
+
 _WHOLE_SHOP = "*"
 _SHELVES = f"explode(array('{_WHOLE_SHOP}', concat('category ', category))) AS shelf"
 
@@ -39,9 +43,9 @@ def product_recommendations(
     )
     shelves = checkpoint(_ranked_shelves(purchases))
     tastes = checkpoint(_tastes(purchases, shelves, limit))
-    fronts = as_lookup(shelves.where(F.col("position") <= tastes.agg(F.max("depth")).scalar()))
+    fronts = shelves.where(F.col("position") <= tastes.agg(F.max("depth")).scalar())
     unbought = (
-        _contenders(_with_score_to_beat(tastes, fronts), fronts, limit)
+        _contenders(_with_score_to_beat(tastes, fronts, limit), fronts, limit)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
         .join(purchases, ["customer_id", "product_id"], "anti")
@@ -77,27 +81,40 @@ def _tastes(purchases: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _with_score_to_beat(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+def _with_score_to_beat(tastes: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
     """Add a score that the customer's whole list is sure to reach: the best one at any depth."""
     at_depth = shelves.selectExpr("shelf", "position AS depth", "buyers")
+    shallow, keys = _section("depth", limit) < _FIRST_SECTIONS, ["shelf", "depth"]
+    measured = (
+        tastes.where(shallow)
+        .join(as_lookup(at_depth.where(shallow)), keys, "left")
+        .union(tastes.where(~shallow).join(at_depth, keys, "left"))
+    )
     # The window has one row per category that the customer knows.
     best = F.max(F.expr("buyers * boost")).over(Window.partitionBy("customer_id"))
-    measured = tastes.join(at_depth, ["shelf", "depth"], "left")
-    return measured.withColumn("score_to_beat", F.zeroifnull(best)).drop("buyers")
+    return checkpoint(measured.withColumn("score_to_beat", F.zeroifnull(best)).drop("buyers"))
 
 
 def _contenders(tastes: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
     """The products down to each taste's depth whose ``score`` could make the customer's list.
 
-    Shelves are cut into sections that double in length, so any depth takes few join keys.
+    The first sections are a lookup whose size no buyer can raise. The later ones are joined under a
+    salt, so that their customers spread over many tasks.
     """
-
-    def section(position: str) -> Column:
-        return F.log2(1 + F.col(position) / (2 * limit)).cast("int")
-
+    visits = tastes.withColumn("section", F.explode(F.sequence(F.lit(0), _section("depth", limit))))
+    sections = shelves.withColumn("section", _section("position", limit))
+    first, keys = F.col("section") < _FIRST_SECTIONS, ["shelf", "section"]
+    salted_visits = visits.where(~first).withColumn("salt", F.pmod(F.hash("customer_id"), _SALTS))
+    copies = sections.where(~first).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     return (
-        tastes.withColumn("section", F.explode(F.sequence(F.lit(0), section("depth"))))
-        .join(shelves.withColumn("section", section("position")), ["shelf", "section"])
+        visits.where(first)
+        .join(as_lookup(sections.where(first)), keys)
+        .unionByName(salted_visits.join(copies, [*keys, "salt"]).drop("salt"))
         .withColumn("score", F.expr("buyers * boost"))
         .where("position <= depth AND score >= score_to_beat")
     )
+
+
+def _section(position: str, limit: int) -> Column:
+    """Shelves are cut into sections that double in length, so any depth takes few join keys."""
+    return F.log2(1 + F.col(position) / (2 * limit)).cast("int")

@@ -1,5 +1,7 @@
 """The paths that only large inputs take: no broadcasts, and hot keys split over many tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +98,22 @@ def test_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, br
     for side in (joins.as_lookup(keys), joins.with_keys_among(table, keys, key_count=10)):
         joined = keys.join(side, "id", "left")
         assert ("Broadcast" in plan_of(joined), joined.count()) == (broadcast, 10)
+
+
+def shuffle_keys(frame) -> list[str]:
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(frame))
+    return [re.sub(r"#\d+L?", "", key) for key in keys]
+
+
+def test_very_many_sellers_do_not_shuffle_listings_by_category(spark, sample, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 500)
+    listings = open_tables(spark, sample)["listings"]
+    source = {"listings": listings.withColumn("seller_name", F.expr("string(product_id)"))}
+    assert set(shuffle_keys(JOBS["predict_listing_ratings"](spark, source))) == {"by_seller"}
+
+
+def test_one_heavy_buyer_does_not_shuffle_all_customers_by_shelf(spark, sample, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1800)
+    source = with_hot_value(spark, sample, "shop_orders", "customer_id")
+    keys = shuffle_keys(JOBS["product_recommendations"](spark, source))
+    assert "shelf, section, salt" in keys and "shelf, section" not in keys
