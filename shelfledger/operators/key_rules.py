@@ -5,8 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import join_summary, union_all, with_match_flag
-from shelfledger.operators.row_rules import conform, keys_of, row_violations
+from shelfledger.operators.joins import join_summary, with_match_flag
+from shelfledger.operators.row_rules import conform, findings, keys_of
 from shelfledger.schema import Rule, TableSpec
 from shelfledger.sources.tables import NamedTables
 
@@ -49,25 +49,29 @@ def violations(
 
     ``stored`` is the table that the rows are to join, if there is one.
     """
-    keys = keys_of(rows, spec)
-    found = [row_violations(conform(rows, spec), spec)]
-    for rule in spec.rules(*UNIQUE_KINDS, "foreign_key"):
+    rules = spec.rules(*UNIQUE_KINDS, "foreign_key")
+    # Row rules are judged in the scan, so only keys and the rare findings go through the joins.
+    flagged = conform(rows, spec).selectExpr(
+        "txn_id",
+        *(field.name for field in spec.fields if spec.is_id(field)),
+        *(f"sent.{field.name}" for field in spec.fields if field.unique),
+        f"{findings(spec)} AS findings",
+    )
+    for rule in rules:
         column = rule.field.name
         if rule.kind == "foreign_key":
-            culprits = orphans(keys, column, parent_keys[rule.field.parent])
+            keys = parent_keys[rule.field.parent].distinct()
+            broken = f"{column} IS NOT NULL AND NOT found"
         else:
-            culprits = clashing_rows(keys, column, stored)
-        found.append(
-            culprits.selectExpr(
-                "txn_id",
-                f"{spec.key} AS row_key",
-                f"'{column}' AS column_name",
-                f"'{rule.kind}' AS rule",
-                "string(NULL) AS problem",
-                f"string({column}) AS bad_value",
-            )
+            keys, broken = key_clashes(keys_of(rows, spec), column, stored).select(column), "found"
+        finding = f"""struct('{column}' AS column_name, '{rule.kind}' AS rule,
+                             string(NULL) AS problem, string({column}) AS bad_value)"""
+        flagged = (
+            with_match_flag(flagged, column, keys.hint("rebalance"), "found")
+            .withColumn("findings", F.expr(f"findings || IF({broken}, array({finding}), array())"))
+            .drop("found")
         )
-    return union_all(found)
+    return flagged.selectExpr("txn_id", f"{spec.key} AS row_key", "inline(findings)")
 
 
 def check_against_stored(

@@ -50,13 +50,18 @@ def row_violations(
     The columns are ``txn_id``, ``row_key``, ``column_name``, ``rule``, ``problem`` (only for type
     rules) and ``bad_value``, as sent.
     """
-    rules = spec.rules(*kinds)
-    findings = ", ".join(f"IF({_is_broken(rule, spec)}, {_finding(rule)}, NULL)" for rule in rules)
-    return conformed.where(" OR ".join(_is_broken(rule, spec) for rule in rules)).selectExpr(
-        "txn_id", f"{spec.key} AS row_key", f"inline(array_compact(array({findings})))"
+    any_broken = " OR ".join(_is_broken(rule, spec) for rule in spec.rules(*kinds))
+    return conformed.where(any_broken).selectExpr(
+        "txn_id", f"{spec.key} AS row_key", f"inline({findings(spec, kinds)})"
     )
 
 
+def findings(spec: TableSpec, kinds: Sequence[str] = ROW_RULE_KINDS) -> str:
+    """SQL for the array of a conformed row's violations."""
+    each = (f"IF({_is_broken(rule, spec)}, {_finding(rule)}, NULL)" for rule in spec.rules(*kinds))
+    return f"array_compact(array({', '.join(each)}))"
+
+
 def _read(rows: DataFrame, fields: Sequence[Field], *further: str) -> DataFrame:
     sent_types = dict(rows.dtypes)
 

@@ -5,7 +5,7 @@ discount. Sums are exact and rounded once. Large tables are aggregated before th
 products, so a best-seller or a very active customer is one row in the join.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import as_money, gross_value, net_value, price_tier
@@ -74,33 +74,26 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     products = tables["shop_products"]
-    reach = (
+    catalog_prices = products.selectExpr("product_id", "unit_price AS catalog_price")
+    sums = [F.sum(name).alias(name) for name in ("units", "net_sales", "repriced_items")]
+    # Rows per order, then per buyer, then per product: each step counts the rows of the last.
+    sales = (
         tables["shop_order_items"]
-        .select("order_id", "product_id")
-        .distinct()
-        .join(_uncancelled_orders(tables), "order_id")
-        .groupBy("product_id")
+        .join(catalog_prices, "product_id")
+        .groupBy("product_id", "order_id")
         .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("customer_id").alias("buyer_count"),
+            F.sum("quantity").alias("units"),
+            F.sum(net_value()).alias("net_sales"),
+            F.expr("count_if(unit_price != catalog_price) AS repriced_items"),
         )
-    )
-    catalog_prices = products.selectExpr("product_id", "unit_price", "true AS at_catalog_price")
-    sales = (
-        sold_items(tables)
-        .groupBy("product_id", "unit_price")
-        .agg(F.count("*").alias("items"), F.sum("quantity").alias("units"), *_value_sums())
-        .join(catalog_prices, ["product_id", "unit_price"], "left")
+        .join(_uncancelled_orders(tables), "order_id")
+        .groupBy("product_id", "customer_id")
+        .agg(F.count("*").alias("orders"), *sums)
         .groupBy("product_id")
-        .agg(
-            F.sum("units").alias("units"),
-            F.sum("net").alias("net_sales"),
-            F.expr("sum(IF(at_catalog_price, 0, items)) AS repriced_items"),
-        )
+        .agg(F.sum("orders").alias("order_count"), F.count("*").alias("buyer_count"), *sums)
     )
     return (
         products.select("product_id", "product_name", "category")
-        .join(reach, "product_id", "left")
         .join(sales, "product_id", "left")
         .withColumn("net_sales", as_money("net_sales"))
         .fillna(0)
@@ -185,6 +178,49 @@ def monthly_revenue_by_state(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow each month's new customers: how many order in each month, come back, and spend.
+
+    ``month_no`` counts calendar months from the month of joining, and every cohort has a row for
+    month 0. A returning customer also ordered in an earlier month. Cancelled orders do not count.
+    """
+    tables = open_tables(spark, source)
+    cohorts = tables["shop_customers"].select(
+        "customer_id", F.trunc("join_date", "month").alias("cohort_month")
+    )
+    # The window has one row per month in which the customer ordered.
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    activity = (
+        _uncancelled_orders(tables)
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("total_amount").alias("revenue"))
+        .withColumn("returned", F.col("month") > first_month)
+        .join(cohorts, "customer_id")
+        .withColumn("month_no", F.months_between("month", "cohort_month").cast("int"))
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    first_months = sizes.selectExpr("cohort_month", "0 AS month_no")
+    return (
+        activity.unionByName(first_months, allowMissingColumns=True)
+        .groupBy("cohort_month", "month_no")
+        .agg(
+            F.count("returned").alias("active_customers"),
+            F.count_if("returned").alias("returning_customers"),
+            as_money(F.sum("revenue")).alias("revenue"),
+        )
+        .join(sizes, "cohort_month")
+        .selectExpr(
+            "cohort_month",
+            "month_no",
+            "cohort_size",
+            "active_customers",
+            "returning_customers",
+            "revenue",
+            "active_customers / cohort_size AS retention",
+        )
+    )
+
+
 def category_buyers_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Items sold and estimated distinct buyers per category and month, without cancelled orders."""
     tables = open_tables(spark, source)

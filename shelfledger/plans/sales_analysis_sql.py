@@ -67,3 +67,18 @@ SELECT date_trunc('month', order_date)::DATE AS order_month, state, count(*) AS
        count(DISTINCT customer_id) AS buyer_count, {_DELIVERED_REVENUE} AS delivered_revenue,
        {_money("sum(total_amount) FILTER (status = 'Delivered' AND is_premium)")} AS premium_revenue
 FROM shop_orders JOIN shop_customers USING (customer_id) GROUP BY ALL"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH members AS (
+    SELECT customer_id, date_trunc('month', join_date)::DATE AS cohort_month FROM shop_customers),
+counted AS (
+    SELECT *, date_diff('month', cohort_month, order_date)::INT AS month_no,
+           min(month_no) OVER (PARTITION BY customer_id) AS first_month_no
+    FROM shop_orders JOIN members USING (customer_id) WHERE status <> 'Cancelled'),
+months AS (SELECT cohort_month, month_no FROM counted UNION SELECT cohort_month, 0 FROM members),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY ALL)
+SELECT cohort_month, month_no, cohort_size, count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) FILTER (month_no > first_month_no) AS returning_customers,
+       {_money("sum(total_amount)")} AS revenue, active_customers / cohort_size AS retention
+FROM months JOIN sizes USING (cohort_month) LEFT JOIN counted USING (cohort_month, month_no)
+GROUP BY cohort_month, month_no, cohort_size"""
