@@ -4,7 +4,7 @@ A job's arguments are the parameters of its function, and its help is the functi
 """
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from inspect import Parameter, getdoc, signature
 from typing import get_args
@@ -26,20 +26,20 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output, rows = (arguments.pop(name) for name in ("job", "output", "show"))
-    result = JOBS[job](get_session(), **arguments)
+    result = jobs[job](get_session(), **arguments)
     if output:
         result.write.parquet(output)
     else:
         result.show(rows, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfledger", description="Run a job on shop data.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

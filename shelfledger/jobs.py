@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction, signature
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,12 +45,17 @@ _MODULES = (
     recommendations,
 )
 
-# A job is a public function whose first two parameters are the session and the source.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in getmembers(module, isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(signature(function).parameters)[:2] == ["spark", "source"]
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions whose first two parameters are the session and the source, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
+
+JOBS = jobs_of(*_MODULES)
