@@ -7,8 +7,8 @@ def common_subsequence(own: list[int], other: list[int]) -> list[int]:
     """The places in ``own`` of a longest subsequence that ``other`` has too."""
     shared = set(own) & set(other)
     places = [place for place, value in enumerate(own) if value in shared]
-    aligned = _align([own[place] for place in places], [value for value in other if value in shared])
-    return [places[index] for index in aligned]
+    theirs = [value for value in other if value in shared]
+    return [places[index] for index in _align([own[place] for place in places], theirs)]
 
 
 def _align(own: list[int], other: list[int]) -> list[int]:

@@ -67,7 +67,7 @@ def document_shards(spark: SparkSession, source: Source, *, shards: int = 8) ->
     ``grown_shard`` to foretell.
     """
     return assign_shards(read_table(spark, source, "documents"), shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "* EXCEPT (shard, slot)", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

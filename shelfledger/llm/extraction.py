@@ -80,10 +80,11 @@ def _candidate_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _outlines(located: DataFrame) -> DataFrame:
-    """The ``outline`` of each distinct page of a host that has text, under the first of its paths."""
+    """The ``outline`` of each distinct page of a host that has text, under its first path."""
 
     def outline(html: str) -> bytes:
-        lines = [(zlib.crc32(text.encode()), min(len(text), 0xFFFF)) for text, _ in text_lines(html)]
+        texts = [line.text for line in text_lines(html)]
+        lines = [(zlib.crc32(text.encode()), min(len(text), 0xFFFF)) for text in texts]
         return np.array(lines, _OUTLINE).tobytes()
 
     def add_outlines(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -2,13 +2,19 @@
 
 A line is the text of one block, with character references decoded and white space collapsed. Markup
 may be broken or cut off: elements are closed as a browser would close the common cases.
+
+Where markup declares no article, two signs mark furniture all the same: a line is nothing but
+links, or it lies apart from both the headline and the element that holds the most text.
 """
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from math import inf
+from operator import attrgetter
 from typing import NamedTuple
 
 
@@ -59,6 +65,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names that describe a layout or a topic, such as "has-sidebar" or "tag-social".
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 
+_MAX_LINK_SHARE = 0.8
+# Below this length, the longest run of text may well be a notice rather than the article.
+_MIN_BODY_CHARS = 200
+
 _OUTSIDE, _MAIN, _ARTICLE, _ARTICLE_HEADER, _FORM, _FURNITURE, _HIDDEN = range(7)
 
 
@@ -77,39 +87,52 @@ def text_lines(html: str) -> list[Line]:
     return page.lines()
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An element, with the number of its first line and of the first line after it."""
+
     tag: str
+    attributes: str
     zone: int
-    block: str  # the tag and the zone of the innermost block, which may be the element itself
-    block_zone: int
+    parent: "_Element | None"  # the innermost block around it
+    first_line: int = 0
+    end_line: float = inf
+
+
+class _Text(NamedTuple):
+    text: str
+    block: _Element
+    is_link: bool
 
 
 class _Page:
     """Follows the open elements of a page and gathers its lines."""
 
     def __init__(self):
-        self._open = [_Element("", _OUTSIDE, "", _OUTSIDE)]
+        self._block = _Element("", "", _OUTSIDE, None)
+        self._open = [self._block]
         self._open_tags = Counter()
         self._pending: list[str] = []
-        self._lines: list[tuple[str, str, int]] = []
+        self._pending_link_chars = 0
+        self._texts: list[_Text] = []
         self._articles = 0
 
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block:
             self._end_line()
-            block = self._open[-1].block
-            if block == "p" or (block == tag and tag in _ENDED_BY_SIBLING):
-                self.close(block)
+            if self._block.tag == "p" or (self._block.tag == tag and tag in _ENDED_BY_SIBLING):
+                self.close(self._block.tag)
         elif tag == "br":
             self._pending.append(" ")
         if tag in _VOID_TAGS or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
             return
-        _, outer, block, block_zone = self._open[-1]
-        zone = _zone(tag, attributes, outer)
+        zone = _zone(tag, attributes, self._open[-1].zone)
         self._articles += tag == "article" and zone == _ARTICLE
-        self._open.append(_Element(tag, zone, *((tag, zone) if is_block else (block, block_zone))))
+        self._open.append(_Element(tag, attributes, zone, self._block, len(self._texts)))
         self._open_tags[tag] += 1
+        if is_block:
+            self._block = self._open[-1]
 
     def close(self, tag: str) -> None:
         is_block = tag in _BLOCK_TAGS
@@ -117,40 +140,75 @@ class _Page:
             self._end_line()
         # The end of an inline element, as in <b><p></b>, leaves the blocks within it open.
         ends_blocks = is_block or tag in _UNSEEN_TAGS or "-" in tag
-        while self._open_tags[tag] and (ends_blocks or self._open[-1].tag not in _BLOCK_TAGS):
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+        while self._open_tags[tag] and (ends_blocks or self._open[-1] is not self._block):
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed is self._block:
+                self._end_line()
+                closed.end_line, self._block = len(self._texts), closed.parent
+            if closed.tag == tag:
                 break
 
     def add_text(self, text: str) -> None:
-        element = self._open[-1]
-        if element.zone == element.block_zone or element.zone < _FURNITURE:
+        inner = self._open[-1]
+        if inner.zone == self._block.zone or inner.zone < _FURNITURE:
             self._pending.append(_decode(text))
+            if inner.tag == "a":
+                self._pending_link_chars += len(self._pending[-1].strip())
 
     def lines(self) -> list[Line]:
         self._end_line()
-        zones = {zone for _, _, zone in self._lines}
+        zones = {block.zone for _, block, _ in self._texts}
         # Several articles may be mere teasers, but a single one, or <main>, is the page's content.
-        if self._articles == 1 and _ARTICLE in zones:
-            content = {_ARTICLE}
-        else:
-            content = {_MAIN, _ARTICLE} if _MAIN in zones else {_OUTSIDE, _ARTICLE}
-
-        def role(tag: str, zone: int) -> Role:
-            if tag == "h1" and zone in (_MAIN, _ARTICLE_HEADER):
-                return Role.PROSE
-            if zone not in content:
+        is_declared = self._articles == 1 and _ARTICLE in zones
+        content = {_ARTICLE} if is_declared else {_ARTICLE, _MAIN if _MAIN in zones else _OUTSIDE}
+        candidates = {
+            number: line
+            for number, line in enumerate(self._texts)
+            if (line.block.zone in content and (is_declared or not line.is_link))
+            or (line.block.tag == "h1" and line.block.zone in (_MAIN, _ARTICLE, _ARTICLE_HEADER))
+        }
+        kept = candidates.keys() if is_declared else _around_headline_and_body(candidates)
+
+        def role(number: int, block: _Element) -> Role:
+            if number not in kept:
                 return Role.FURNITURE
-            return Role.PROSE if zone != _OUTSIDE and tag in _PROSE_TAGS else Role.UNKNOWN
+            is_prose = block.zone != _OUTSIDE and block.tag in _PROSE_TAGS
+            return Role.PROSE if is_prose else Role.UNKNOWN
 
-        return [Line(text, role(tag, zone)) for text, tag, zone in self._lines]
+        return [Line(line.text, role(n, line.block)) for n, line in enumerate(self._texts)]
 
     def _end_line(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                self._lines.append((text, self._open[-1].block, self._open[-1].block_zone))
-            self._pending.clear()
+                linked = self._pending_link_chars
+                is_link = linked > 0 and linked > _MAX_LINK_SHARE * sum(map(str.isalnum, text))
+                self._texts.append(_Text(text, self._block, is_link))
+            self._pending, self._pending_link_chars = [], 0
+
+
+def _around_headline_and_body(lines: dict[int, _Text]) -> set[int]:
+    """The lines of the smallest element around the body and its headline.
+
+    All lines stay if either is unclear. The body is the element whose own paragraphs are longest.
+    Its siblings of the same kind are further sections of it.
+    """
+    holders = {number: line.block.parent or line.block for number, line in lines.items()}
+    chars = Counter()
+    for number, holder in holders.items():
+        chars[holder] += len(lines[number].text)
+    body = max(chars, key=chars.get, default=None)
+    headlines = [n for n, line in lines.items() if line.block.tag == "h1" and n < body.end_line]
+    if not headlines or chars[body] < _MIN_BODY_CHARS:
+        return set(lines)
+    region, kind = body, attrgetter("tag", "attributes", "parent")
+    while headlines[-1] < region.first_line:
+        region = region.parent
+    return {
+        number
+        for number, holder in holders.items()
+        if region.first_line <= number < region.end_line or kind(holder) == kind(body)
+    }
 
 
 def _decode(text: str) -> str:

@@ -50,8 +50,9 @@ def fit_dictionaries(
 
     rows_of_language = F.create_map(*map(F.lit, chain(*counts.items())))[F.col("lang")]
     middle = F.greatest(F.lit(1), ((F.length("text") - sample_chars) / 2).cast("int"))
+    lot = F.pmod(F.xxhash64("doc_id", "text"), rows_of_language)
     drawn = (
-        rows.where(F.pmod(F.xxhash64("doc_id", "text"), rows_of_language) < 2 * samples_per_language)
+        rows.where(lot < 2 * samples_per_language)
         .select("lang", F.substring("text", middle, sample_chars).alias("excerpt"))
         .distinct()
     )
@@ -72,8 +73,8 @@ def language_of(
 
     The score is the share of the runner-up's size that the winner saves, and 1 if there is only one
     language. A score below ``min_margin`` is rejected. A tie goes to the earlier dictionary and
-    scores 0. A text that is null or has no letter is 'und' and rejected, as is every text when there
-    are no dictionaries.
+    scores 0. A text that is null or has no letter is 'und' and rejected, as is every text when
+    there are no dictionaries.
     """
     ship_library(spark)
     shared = spark.sparkContext.broadcast(dict(dictionaries))
@@ -82,7 +83,8 @@ def language_of(
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = {name: _compressor(content) for name, content in shared.value.items()}
         for texts in batches:
-            yield pa.array([_judge(one.as_py(), compressors, min_margin) for one in texts], _VERDICT)
+            verdicts = [_judge(one.as_py(), compressors, min_margin) for one in texts]
+            yield pa.array(verdicts, _VERDICT)
 
     return classify(text)
 

@@ -28,9 +28,9 @@ Similarity = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 def spanning_links(members: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` with the same components as all similar pairs that share a group.
 
-    ``members`` has a ``group``, a ``node``, its ``centrality``, and the ``load`` it puts on a block,
-    which holds a load of about 1. ``payloads`` has the ``payload`` of each ``node``. Both are read
-    several times, so they should be tables.
+    ``members`` has a ``group``, a ``node``, its ``centrality``, and the ``load`` it puts on a
+    block, which holds a load of about 1. ``payloads`` has the ``payload`` of each ``node``. Both
+    are read several times, so they should be tables.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
@@ -44,7 +44,11 @@ def spanning_links(members: DataFrame, payloads: DataFrame, similarity: Similari
     )
     own_tiles = "IF(central, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
     around_centre = placed.selectExpr(
-        "group", f"explode({own_tiles}) AS tile", "node", "0 AS side", "central AND blocks > 1 AS hub"
+        "group",
+        f"explode({own_tiles}) AS tile",
+        "node",
+        "0 AS side",
+        "central AND blocks > 1 AS hub",
     )
     found = scratch.save(_link_tiles(around_centre, payloads, similarity))
     strays = found.where("stray_in IS NOT NULL").selectExpr("stray_in AS group", "a AS node")

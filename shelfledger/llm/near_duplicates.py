@@ -154,7 +154,7 @@ def _candidate_groups(signed: DataFrame, minhash: MinHash) -> DataFrame:
             F.sum("length").alias("centrality"),
         )
         .where(F.size("lists") >= threshold)
-        .selectExpr("node", "centrality", f"slice(lists, 1, size(lists) - {threshold - 1}) AS lists")
+        .withColumn("lists", F.slice("lists", 1, F.size("lists") - (threshold - 1)))
     )
     sketches = scratch.save(
         signed.join(as_lookup(prefixes.select("node")), "node").selectExpr(

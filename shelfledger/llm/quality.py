@@ -1,8 +1,8 @@
 """Quality rules: repetition within a document, and lines that a host repeats across documents.
 
 Menus, disclaimers and signatures betray themselves by standing in many documents of one host. Lines
-are normalised and hashed, counted per host, and removed above a limit. A document that loses most of
-its text was little else, and is rejected. Only hashes are shuffled, and executors run no Python.
+are normalised and hashed, counted per host, and removed above a limit. A document that loses most
+of its text was little else, and is rejected. Only hashes are shuffled, and executors run no Python.
 """
 
 from dataclasses import dataclass

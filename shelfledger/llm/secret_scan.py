@@ -1,8 +1,8 @@
 """Finding and redacting secrets.
 
 An Aho-Corasick automaton finds the keywords of all rules in one pass. A rule's regular expression
-is tried only at its keywords, anchored there, and its checksum only on what that matches. Clean text
-thus costs the same however many rules there are. Nothing is shuffled.
+is tried only at its keywords, anchored there, and its checksum only on what that matches. Clean
+text thus costs the same however many rules there are. Nothing is shuffled.
 """
 
 from collections import defaultdict
@@ -53,7 +53,8 @@ def redact_secrets(
         scanner = Scanner(rules)
         for texts in batches:
             originals = (one.as_py() for one in texts)
-            yield pa.array([text and scanner.redact(text, marker) for text in originals], texts.type)
+            redacted = [text and scanner.redact(text, marker) for text in originals]
+            yield pa.array(redacted, texts.type)
 
     return docs.withColumn("text", redact("text"))
 

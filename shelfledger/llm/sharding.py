@@ -1,8 +1,8 @@
 """Cutting a corpus into shards of near equal size that never part equal texts.
 
-Groups of equal texts are laid end to end in the order of their hash, which also shuffles the corpus.
-A binary search finds the smallest capacity at which a greedy pass fits them into the shards, and
-that pass gives the cuts. No contiguous partition has a smaller largest shard.
+Groups of equal texts are laid end to end in the order of their hash, which also shuffles the
+corpus. A binary search finds the smallest capacity at which a greedy pass fits them into the
+shards, and that pass gives the cuts. No contiguous partition has a smaller largest shard.
 
 With running totals, a greedy pass is one lookup per shard: where does the group begin that would
 overflow? So the search reads only the groups near its cuts. Executors run no Python.
@@ -132,8 +132,7 @@ class _Line:
             self._stretches.clear()
         wanted = {limit // self._width - back for limit in limits for back in (0, 1)}
         spanned = f"sequence(start DIV {self._width}L, (start + size - 1) DIV {self._width}L)"
-        found = self._groups.selectExpr(f"explode({spanned}) AS stretch", "start", "text_hash").where(
-            F.col("stretch").isin(wanted - self._stretches.keys())
-        )
+        spans = self._groups.selectExpr(f"explode({spanned}) AS stretch", "start", "text_hash")
+        found = spans.where(F.col("stretch").isin(wanted - self._stretches.keys()))
         for stretch, start, text_hash in sorted(found.collect()):
             self._stretches.setdefault(stretch, []).append((start, text_hash))

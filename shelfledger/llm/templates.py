@@ -1,8 +1,8 @@
 """Texts as templates: words in lower case, with typed placeholders for numbers, units and names.
 
 "Alice buys 3 kg of rice" and "Bob Lee buys twenty five lbs of rice" are both "NAME buys NUMBER UNIT
-of rice". A name is known only by its capital letter, which a copy in another case loses or gains. So
-every text has two readings: one with name placeholders, and one in which names are plain words.
+of rice". A name is known only by its capital letter, which a copy in another case loses or gains.
+So every text has two readings: one with name placeholders, and one in which names are plain words.
 """
 
 import re

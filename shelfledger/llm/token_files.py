@@ -4,9 +4,10 @@ Ids are replaced by their rank in the corpus, most frequent first, so most take
 store is a folder with
 
 - ``ranks.bin``: the id of each rank, as unsigned 32-bit numbers;
-- ``part-*.tok``: the documents, in the order of the file names. A file is ``MAGIC`` and then blocks.
-  A block has its numbers of documents and of data bytes (32 bits each), each document's id (signed,
-  64 bits) and length (32 bits), and the control and data bytes of ``varbyte``;
+- ``part-*.tok``: the documents, in the order of the file names. A file is ``MAGIC``, then blocks.
+  A block has its numbers of documents and of data bytes (32 bits each); each document's id (signed,
+  64 bits), length (32 bits) and a byte that marks a null id; and the control and data bytes of
+  ``varbyte``;
 - ``index``: a Parquet table of each ``file`` with its ``n_docs``, ``n_tokens`` and ``start``. It is
   written last, and only the files it lists belong to the store.
 
@@ -34,7 +35,7 @@ from shelfledger.tasks import Batches, map_partitions
 MAGIC = b"TOKRANK1"
 
 _BLOCK_HEADER = struct.Struct("<II")
-_DOCUMENT = np.dtype([("doc_id", "<i8"), ("length", "<u4")])
+_DOCUMENT = np.dtype([("doc_id", "<i8"), ("length", "<u4"), ("no_id", "?")])
 _BLOCK_BYTES = 1 << 18
 
 
@@ -44,8 +45,8 @@ def write_token_files(
     """Tokenize all documents, end each with ``end_id``, and store them in a new folder.
 
     A null or empty text is the end id alone. Rows with the same ``doc_id`` are all stored, next to
-    each other. A row without a ``doc_id`` has no place in the order and is left out. Equally
-    frequent ids rank by id. No documents give a store without part files.
+    each other. Rows without one come first. Equally frequent ids rank by id. No documents give a
+    store without part files.
     """
     spark = docs.sparkSession
     folder = storage.unused_folder(spark, folder)
@@ -56,8 +57,7 @@ def write_token_files(
         packed = [part.tobytes() for part in np.split(ids.astype(id_type), offsets[1:-1])]
         return pa.record_batch({"doc_id": doc_ids, "ids": packed})
 
-    identified = docs.where("doc_id IS NOT NULL")
-    tokens = scratch.save(map_tokens(identified, vocabulary, end_id, pack, "doc_id long, ids binary"))
+    tokens = scratch.save(map_tokens(docs, vocabulary, end_id, pack, "doc_id long, ids binary"))
     id_of_rank = _ids_by_frequency(tokens, id_type, id_count)
     files.write_bytes(spark, f"{folder}/ranks.bin", id_of_rank.tobytes())
     rank_of_id = np.zeros(id_count, np.uint32)
@@ -66,8 +66,8 @@ def write_token_files(
     def write(batches: Batches) -> Batches:
         blocks = enumerate(small_batches(batches, "ids", _BLOCK_BYTES))
         for number, own in groupby(blocks, lambda block: block[0] // blocks_per_file):
-            name = storage.part_name(number, ".tok")
-            entry = _write_part(f"{folder}/{name}", (block for _, block in own), id_type, rank_of_id)
+            name, content = storage.part_name(number, ".tok"), (block for _, block in own)
+            entry = _write_part(f"{folder}/{name}", content, id_type, rank_of_id)
             yield pa.RecordBatch.from_pylist([{"file": name, **entry}])
 
     in_order = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
@@ -112,7 +112,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     )
 
 
-def read_part(folder: str, name: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def read_part(folder: str, name: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Each block of one file as document ids, token ids and offsets. Needs no Spark session."""
     with storage.open_file(f"{folder}/ranks.bin") as ranks:
         id_of_rank = np.frombuffer(ranks.read(), "<u4")
@@ -125,7 +125,8 @@ def read_part(folder: str, name: str) -> Iterator[tuple[np.ndarray, np.ndarray,
             offsets = offsets_of(documents["length"])
             control = part.read(varbyte.control_size(offsets[-1]))
             ranked = varbyte.decode(control, part.read(data_size), offsets[-1])
-            yield documents["doc_id"].copy(), id_of_rank.take(ranked), offsets
+            doc_ids = pa.array(documents["doc_id"].copy(), mask=documents["no_id"].copy())
+            yield doc_ids, id_of_rank.take(ranked), offsets
 
 
 def _ids_by_frequency(tokens: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:
@@ -155,11 +156,13 @@ def _write_part(
         part.write(MAGIC)
         for block in blocks:
             ids, lengths = _unpack(block, id_type)
-            documents = np.array(list(zip(block["doc_id"].to_pylist(), lengths)), _DOCUMENT)
+            doc_ids = block["doc_id"].to_pylist()
+            entries = [(key or 0, length, key is None) for key, length in zip(doc_ids, lengths)]
+            documents = np.array(entries, _DOCUMENT)
             control, data = varbyte.encode(rank_of_id.take(ids))
             header = _BLOCK_HEADER.pack(len(documents), len(data))
             part.writelines([header, documents.tobytes(), control, data])
-            entry["last_doc_id"] = int(documents["doc_id"][-1])
+            entry["last_doc_id"] = doc_ids[-1]
             entry["n_docs"] += len(documents)
             entry["n_tokens"] += len(ids)
     return entry

@@ -130,7 +130,8 @@ def _works_word_by_word(definition: dict) -> bool:
     splitter, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
     keeps_spaces = splitter.get("type") == "ByteLevel"
     spanning_tokens = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & {*" ,."}
+        any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+        or any(mark in token["content"] for mark in " ,.")
         for token in definition["added_tokens"]
     )
     return (

@@ -20,7 +20,9 @@ from shelfledger.tasks import map_rows
 # The profile that the standard defines for a record whose payload another record holds.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -85,9 +87,10 @@ def _records(rows: Iterator[tuple], archive_id: UUID, date: str) -> Iterator[tup
     for number, (page_id, url, payload, digest, original) in enumerate(rows):
         # An original's id follows from its digest, so revisits in other tasks can name it.
         is_original = original is not None and page_id == original
+        record_id = uuid5(archive_id, digest if is_original else f"{task}-{number}")
         values = {
             "record_type": "response",
-            "record_id": f"<{uuid5(archive_id, digest if is_original else f'{task}-{number}').urn}>",
+            "record_id": f"<{record_id.urn}>",
             "date": date,
             "url": url and _UNSAFE_IN_HEADER.sub(lambda unsafe: quote(unsafe[0]), url),
             "payload_digest": f"sha1:{digest}",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = """id key node row group label size count start length slice rank shard slot piece
-    kept score host words lines number chars digest version payload found text_hash row_hash
+CLASHING_COLUMNS = """id key node row group label size count start length slice rank shard slot
+    piece kept score host words lines number chars digest version payload found text_hash row_hash
     removed_lines copies place excerpt""".split()
 
 
@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "12345 !!!",
-    "İstanbul ß ΟΔΟΣ é 中文 😀    end.\n\n  It's, <|endoftext|> \x00 ﷐ ",
+    "İstanbul ß ΟΔΟΣ e\u0301 中文 😀\u00a0 \u2003 end.\n\n  It's, <|endoftext|> \x00 \ufdd0 ",
     "again " * 3000,
     "z" * 30_000,
     prose(1, 40_000),

@@ -13,7 +13,8 @@ ORIGINAL = QUESTION.format("Alice", "Bob", "Alice", "Bob", "12", "5", "kg", "she
 
 
 def benchmark(spark, *texts):
-    return with_clashing_columns(spark.createDataFrame([*enumerate(texts)], "item_id long, text string"))
+    items = spark.createDataFrame([*enumerate(texts)], "item_id long, text string")
+    return with_clashing_columns(items)
 
 
 def test_changed_values_match_only_if_they_are_changed_consistently(spark):
@@ -30,20 +31,23 @@ def test_changed_values_match_only_if_they_are_changed_consistently(spark):
         8: " ".join(reversed(ORIGINAL.split())),
     }
     matches = find_matches(documents(spark, texts.items()), benchmark(spark, ORIGINAL))
-    assert_same_rows(matches, [(1, 0, 31, 0), (2, 0, 31, 8), (3, 0, 31, 0), (4, 0, 31, 0), (7, 0, 13, 0)])
+    unchanged = [(doc_id, 0, 31, 0) for doc_id in (1, 3, 4)]
+    assert_same_rows(matches, [*unchanged, (2, 0, 31, 8), (7, 0, 13, 0)])
 
 
 def test_short_items_match_whole_and_never_across_two_documents(spark):
     items = benchmark(spark, "What is 17 times nine squared?", "12 + 7 = ?", "Yes.", "", None)
     texts = ["So, what is 3 times 4 squared?", "What is 3", "times 4 squared?", "Yes. 12 + 7 = ?"]
-    assert rows_of(find_matches(documents(spark, enumerate(texts)).coalesce(1), items)) == [(0, 0, 6, 2)]
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    assert rows_of(find_matches(docs, items)) == [(0, 0, 6, 2)]
 
 
 def test_instruction_that_all_items_share_is_no_evidence(spark):
     instruction = prose(0, 40)
     items = [f"{instruction} {prose(number, 15)}" for number in range(1, 31)]
     docs = documents(spark, [(1, f"{instruction} {prose(99, 15)}"), (2, items[7])])
-    assert rows_of(find_matches(docs, benchmark(spark, *items)).select("doc_id", "item_id")) == [(2, 7)]
+    matches = find_matches(docs, benchmark(spark, *items))
+    assert rows_of(matches.select("doc_id", "item_id")) == [(2, 7)]
 
 
 def test_full_bloom_filter_loses_and_invents_nothing(spark, monkeypatch):

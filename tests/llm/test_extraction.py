@@ -32,7 +32,8 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
     def longest(a: int, b: int) -> int:
         if a == len(own) or b == len(other):
             return 0
-        return max(longest(a + 1, b), longest(a, b + 1), longest(a + 1, b + 1) + (own[a] == other[b]))
+        paired = longest(a + 1, b + 1) + (own[a] == other[b])
+        return max(paired, longest(a + 1, b), longest(a, b + 1))
 
     places, rest = common_subsequence(own, other), iter(other)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)
@@ -51,14 +52,27 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("x<article><header><h1>t</h1>by</header><p>a<div class=comments><article>c", ["t", "a"]),
         ("<form><input><label>x</label><main><p>a<button>x</button></main></form>", ["a"]),
         ("<table><tr><td class=menu>x<td>a<tr><td>b</table><b><p>c</b>d</p>", ["a", "b", "cd"]),
-        (f"a&#{'9' * 5000};", ["a�"]),
+        (f"a&#{'9' * 5000};", ["a\ufffd"]),
     ],
 )
 def test_markup_is_removed_with_what_it_declares_furniture(page, expected):
     assert [text for text, role in text_lines(page) if role is not Role.FURNITURE] == expected
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<b>", "<div>", "</i>"])
+def test_links_and_changing_text_apart_from_an_undeclared_article_are_furniture():
+    first, second = prose(1, 60), prose(2, 20)
+    page = f"""<div class=q1><a href=/>Start</a> | <a href=/x>Other</a></div>
+        <div class=q2><p>Buy this today</p></div>
+        <div class=q3><h1>Title</h1><p>{first} <a href=/y>link</a></p><p><a href=/z>Next</a></div>
+        <div class=q3><p>{second}</p></div>
+        <div class=q4><div><p>{prose(3, 40)}</p></div><div><p>{prose(4, 40)}</p></div></div>"""
+    kept = [text for text, role in text_lines(page) if role is not Role.FURNITURE]
+    assert kept == ["Title", f"{first} link", second]
+
+
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<b>", "<div>", "</i>"]
+)
 def test_endless_broken_markup_is_read_in_linear_time(piece):
     assert text_lines("<i>a<p>" + piece * 100_000)[0].text == "a"
 
@@ -94,7 +108,8 @@ def test_copies_and_revisions_of_an_article_do_not_erase_it(spark):
 def test_paragraph_that_two_declared_articles_quote_stays(spark):
     page = "<article><p>{}</p><p>A famous saying.</p><div>Print this</div></article>"
     rows = [(n, f"http://a.example/{n}", page.format(prose(n, 9))) for n in (1, 2)]
-    assert_same_rows(extract(spark, rows), [(n, f"{prose(n, 9)}\n\nA famous saying.") for n in (1, 2)])
+    expected = [(n, f"{prose(n, 9)}\n\nA famous saying.") for n in (1, 2)]
+    assert_same_rows(extract(spark, rows), expected)
 
 
 def test_odd_pages_each_get_their_row(spark):

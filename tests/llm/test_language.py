@@ -40,7 +40,7 @@ def test_whole_text_decides_and_narrow_margins_are_rejected(spark, labelled):
     texts = [soft[:200].upper(), f"{soft[:5000]} {hard * 3}", "文字" * 40, None, "", "12 + 3 ²"]
     dictionaries = fit_dictionaries(labelled)
     found = verdicts(spark, dictionaries, texts)
-    assert [(name, rejected) for name, _, rejected in found[:2]] == [("soft", False), ("hard", False)]
+    assert [verdict[::2] for verdict in found[:2]] == [("soft", False), ("hard", False)]
     assert found[2:] == [("hard", 0.0, True), *[("und", 0.0, True)] * 3]
     kept = keep_identified(documents(spark, enumerate(texts)), dictionaries)
     assert_same_rows(kept, documents(spark, enumerate(texts[:2])))
@@ -55,7 +55,8 @@ def test_one_language_always_wins_and_none_never_does(spark):
 def test_every_odd_row_gets_a_verdict(spark, rows):
     labelled = [(*row, ["a", "b", None][number % 3]) for number, row in enumerate(rows)]
     found = document_languages(spark, {"documents": documents(spark, labelled, ", lang string")})
-    assert found.where("lang_pred IN ('a', 'b', 'und') AND score BETWEEN 0 AND 1").count() == len(rows)
+    sound = found.where("lang_pred IN ('a', 'b', 'und') AND score BETWEEN 0 AND 1")
+    assert sound.count() == len(rows)
 
 
 def test_held_out_documents_are_predicted_well_without_their_labels(spark, sample):

@@ -54,7 +54,8 @@ def test_clouds_chains_and_common_passages_equal_comparing_all_pairs(spark, bloc
     texts += [f"{prose(3, 90)} {prose(seed, rng.randint(3, 40))}" for seed in range(10, 60)]
     texts += [prose(4, 104), prose(4, 89), prose(5, 104), prose(5, 88)]
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
-    groups = near_duplicate_groups(documents(spark, rows), MinHash(85, block_documents=block_documents))
+    minhash = MinHash(85, block_documents=block_documents)
+    groups = near_duplicate_groups(documents(spark, rows), minhash)
     assert_same_rows(groups, compare_all_pairs(rows, 85))
 
 
@@ -66,7 +67,7 @@ def test_large_group_of_near_copies_needs_no_comparisons_across_blocks(spark, mo
 
 
 def test_odd_rows_follow_the_rules_for_words(spark):
-    short = ["A b", "a\tB\n", "b a", "É", "é", "a b", "again " * 5, "again " * 4, None, ""]
+    short = ["A b", "a\tB\n", "b a", "É", "é", "a\u00a0b", "again " * 5, "again " * 4, None, ""]
     rows = [*ODD_ROWS, *enumerate(short, start=100)]
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), compare_all_pairs(rows, 80))
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -57,7 +57,8 @@ def test_knapsack_finds_the_most_valuable_configurations():
     prices = np.zeros(14)
     prices[[3, 4, 6, 9]] = 0.21, 0.33, 0.4, 0.8
     lengths = np.flatnonzero(prices)
-    choices = [c for n in range(5) for c in combinations_with_replacement(lengths, n) if sum(c) <= 13]
+    choices = [one for n in range(5) for one in combinations_with_replacement(lengths, n)]
+    choices = [choice for choice in choices if sum(choice) <= 13]
     for length, configuration in zip(lengths, best_configurations(prices), strict=True):
         best = max(prices[list(choice)].sum() for choice in choices if length in choice)
         assert sum(prices[n] * copies for n, copies in configuration) == pytest.approx(best)
@@ -74,7 +75,9 @@ def test_lengths_around_a_third_waste_under_one_percent():
     assert plan_sequences(Counter(lengths), 512).total() < 1.01 * sum(lengths) / 512
 
 
-@pytest.mark.parametrize("rows", [[*ODD_ROWS, (None, " a" * 63), (70, " a" * 64), (71, " a" * 127)], []])
+@pytest.mark.parametrize(
+    "rows", [[*ODD_ROWS, (None, " a" * 63), (70, " a" * 64), (71, " a" * 127)], []]
+)
 def test_odd_rows_are_packed_and_assembled(spark, vocabulary, rows):
     docs = documents(spark, rows)
     packed = pack_documents(docs, vocabulary, 0, 64)

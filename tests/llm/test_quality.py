@@ -28,7 +28,7 @@ def measures(doc_id: int, text: str | None) -> tuple:
 
 def test_measures_equal_counting_in_python(spark, sample):
     rng = Random(1)
-    pieces = ["a", "b", "😀", "#", "<", " ", " ", "\n", "\r\n", "\x0b", " ", "\x85"]
+    pieces = ["a", "b", "😀", "#", "<", " ", " ", "\n", "\r\n", "\x0b", "\u00a0", "\x85"]
     rows = [*query_rows(sample, "SELECT doc_id + 1000, text FROM documents"), *ODD_ROWS]
     rows += [(None, "".join(rng.choices(pieces, k=rng.randrange(200)))) for _ in range(100)]
     rows += [(70, prose(1, 49)), (71, prose(1, 50)), (72, f"{prose(1, 75)} {prose(1, 25)}")]
@@ -41,7 +41,7 @@ def test_lines_go_only_on_the_host_that_repeats_them(spark):
     def page(number: int) -> str:
         return f"{prose(number, 60)}\n\nPage {number}: ALL rights reserved{'!' * number}\n---"
 
-    often = [(n, page(n), host) for host, first in (("big", 0), (None, 10)) for n in range(first, first + 6)]
+    often = [(n, page(n), "big" if n < 6 else None) for n in range(12)]
     at_limit = [(n, page(n), "small") for n in range(20, 25)] + [(20, page(20), "small")]
     copies = [(n, prose(99, 60), "big") for n in range(30, 60)]
     cleaned = [(n, f"{prose(n, 60)}\n\n---", host) for n, _, host in often]

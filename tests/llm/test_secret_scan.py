@@ -16,7 +16,9 @@ from shelfledger.llm.secret_scan import Scanner, redact_secrets
 from tests.comparison import assert_same_rows, query_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def search_everywhere(text: str) -> list[tuple]:

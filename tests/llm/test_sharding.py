@@ -27,7 +27,9 @@ def checked_loads(assigned, rows) -> Counter:
 
 
 @pytest.mark.parametrize("shards, stretch_groups", [(1, 256), (3, 256), (7, 2)])
-def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, monkeypatch, shards, stretch_groups):
+def test_no_contiguous_partition_has_a_smaller_largest_shard(
+    spark, monkeypatch, shards, stretch_groups
+):
     monkeypatch.setattr(sharding, "_STRETCH_GROUPS", stretch_groups)
     rng = Random(shards)
     rows = [(number, "x" * rng.randrange(120)) for number in range(150)]
@@ -56,11 +58,11 @@ def test_group_with_a_third_of_the_rows_leaves_the_other_shards_even(spark):
 
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (None, "no id")], [(1, "alone")], []])
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path, rows):
-    docs = documents(spark, rows)
+    docs, folder = documents(spark, rows), str(tmp_path / "out")
     assigned = sharding.assign_shards(docs, 8)
     assert set(checked_loads(assigned, rows)) <= set(range(8))
-    sharding.write_shards(docs, assigned, str(tmp_path / "out"))
-    written = spark.read.schema("doc_id long, text string, shard int").parquet(str(tmp_path / "out"))
+    sharding.write_shards(docs, assigned, folder)
+    written = spark.read.schema("doc_id long, text string, shard int").parquet(folder)
     assert_same_rows(written.drop("shard"), rows)
     assert_same_rows(written.drop("text"), assigned.select("doc_id", "shard"))
 

@@ -23,7 +23,7 @@ def vocabulary():
 
 def tokenized(rows, vocabulary) -> list[tuple]:
     tokenizer, start, expected = Tokenizer.from_file(vocabulary), 0, []
-    for doc_id, text in sorted(rows):
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0])):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), ids))
         start += len(ids)
@@ -44,18 +44,18 @@ def test_widths_lie_in_control_bytes_apart_from_the_data():
         varbyte.decode(control, data[:-1], 5)
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, []])
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (None, "no id")], []])
 def test_files_hold_all_documents_in_order(spark, settings, tmp_path, vocabulary, rows):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     folder = tmp_path / "my tokens 100%"
-    docs = documents(spark, [*rows, (None, "left out")])
+    docs = documents(spark, rows)
     write_token_files(docs, str(folder), vocabulary, 1, blocks_per_file=1)
     expected = tokenized(rows, vocabulary)
     assert_same_rows(read_token_files(spark, str(folder)), expected)
 
     names = sorted(path.name for path in folder.glob("*.tok"))
     stored = [key for name in names for keys, _, _ in read_part(str(folder), name) for key in keys]
-    assert stored == [row[0] for row in expected]
+    assert [key.as_py() for key in stored] == [row[0] for row in expected]
     uses = Counter(token for *_, ids in expected for token in ids)
     by_frequency = sorted(uses, key=lambda token: (-uses[token], token))
     assert np.fromfile(folder / "ranks.bin", "<u4").tolist() == by_frequency

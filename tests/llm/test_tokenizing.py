@@ -13,7 +13,7 @@ from shelfledger.llm.tokenizing import TextEncoder, vocabulary_path
 from shelfledger.llm.word_cache import WordCache
 from tests.llm.corpus import ODD_TEXTS, prose
 
-PIECES = [*" \n\t\r\x1c\x85  　,.'!1aZΣé́中😀﷐", "  ", "'s", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000,.'!1aZΣé\u0301中😀\ufdd0", "  ", "'s", "<|endoftext|>"]
 
 
 @cache

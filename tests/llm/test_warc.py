@@ -29,7 +29,8 @@ PAGES = [
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(frame)
 
 
 def listed(rows) -> list[tuple]:
@@ -49,14 +50,14 @@ def test_job_lists_responses_and_revisits(spark, sample):
 
 
 @pytest.mark.parametrize("gzip_level", [None, 6])
-def test_every_payload_comes_back_through_its_record_or_the_one_it_revisits(spark, tmp_path, gzip_level):
+def test_every_payload_comes_back_directly_or_by_a_revisit(spark, tmp_path, gzip_level):
     folder = tmp_path / "my crawl"
     write_warc(pages(spark, PAGES).coalesce(1), str(folder), gzip_level=gzip_level, file_bytes=900)
     records = read_warc(spark, str(folder)).collect()
     payloads = {record.record_id: record.payload for record in records}
     assert_same_rows(
-        [(one.page_id, payloads[one.refers_to_record or one.record_id].decode()) for one in records],
-        [(page_id, html or "") for page_id, _, html in PAGES],
+        [(one.page_id, payloads[one.refers_to_record or one.record_id]) for one in records],
+        [(page_id, (html or "").encode()) for page_id, _, html in PAGES],
     )
     assert "http://a.example/%0D%0AWARC-Type:%20revisit" in {record.url for record in records}
     contents = [path.read_bytes() for path in folder.glob("part-*")]
