@@ -30,7 +30,9 @@ def ship_library(spark: SparkSession) -> None:
             _SUPPLIED_APPLICATIONS.add(application)
 
 
-def map_partitions(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
