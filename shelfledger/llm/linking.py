@@ -6,7 +6,7 @@ with those it is not yet connected to, and gives one link per member rather than
 A group that fits one tile is done with that. A larger one is dealt over several, each of which also
 gets the group's most central member. Those that connect to it are connected to each other, so a
 group of a billion near copies costs one comparison each. Only the *strays* that do not are then
-compared with all other blocks, so that no connection is lost.
+compared across blocks, wherever they could have a partner, so that no connection is lost.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,12 +25,20 @@ from shelfledger.tasks import map_rows
 Similarity = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    payloads: DataFrame,
+    similarity: Similarity,
+    with_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows.withColumn("key", F.lit(0)),
+) -> DataFrame:
     """Links ``(a, b)`` with the same components as all similar pairs that share a group.
 
     ``members`` has a ``group``, a ``node``, its ``centrality``, and the ``load`` it puts on a
     block, which holds a load of about 1. ``payloads`` has the ``payload`` of each ``node``. Both
     are read several times, so they should be tables.
+
+    ``with_keys`` can spare strays comparisons. Given all members of some groups, it repeats each
+    row under any number of values of ``key``, such that similar members share one.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
@@ -53,26 +61,37 @@ def spanning_links(members: DataFrame, payloads: DataFrame, similarity: Similari
     found = scratch.save(_link_tiles(around_centre, payloads, similarity))
     strays = found.where("stray_in IS NOT NULL").selectExpr("stray_in AS group", "a AS node")
     if not strays.isEmpty():
-        across = _tiles_with_strays(placed.where("blocks > 1"), strays)
+        across = _tiles_with_strays(placed.where("blocks > 1"), strays, with_keys)
         found = found.unionByName(_link_tiles(across, payloads, similarity))
     return found.select("a", "b")
 
 
-def _tiles_with_strays(placed: DataFrame, strays: DataFrame) -> DataFrame:
-    """A tile for each block of strays with itself, and with every other block of its group."""
-    marked = scratch.save(
-        placed.join(strays.withColumn("stray", F.lit(True)), ["group", "node"], "left")
-    )
+def _tiles_with_strays(
+    placed: DataFrame, strays: DataFrame, with_keys: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A tile for each block of strays with itself, and with every other block of its group.
+
+    A member goes to a tile only if it shares a key with the opposite block.
+    """
+    marked = placed.join(strays.withColumn("stray", F.lit(True)), ["group", "node"], "left")
     counts = marked.groupBy("group").agg(
         F.expr("bigint(ceil(sum(IF(stray, load, 0)))) AS stray_blocks"),
         F.expr("bigint(ceil(sum(IF(stray, 0, load)))) AS other_blocks"),
     )
     block = """IF(stray, pmod(xxhash64(node), stray_blocks),
-                  stray_blocks + pmod(xxhash64(node), other_blocks))"""
-    partners = "sequence(0, stray_blocks + IF(stray, other_blocks, 0) - 1)"
+                  stray_blocks + pmod(xxhash64(node), other_blocks)) AS block"""
+    unsettled = join_summary(marked, counts.where("stray_blocks > 0"), "group")
+    blocked = scratch.save(unsettled.selectExpr("group", "node", "stray", block))
+    keyed = scratch.save(with_keys(blocked))
+    present = keyed.groupBy("group", "key").agg(
+        F.collect_set("block").alias("any_blocks"),
+        F.expr("collect_set(IF(stray, block, NULL)) AS stray_blocks"),
+    )
     return (
-        join_summary(marked, counts.where("stray_blocks > 0"), "group")
-        .selectExpr("group", "node", f"{block} AS block", f"explode({partners}) AS partner")
+        join_summary(keyed, present, ["group", "key"])
+        .groupBy("group", "node", "block")
+        .agg(F.expr("flatten(collect_set(IF(stray, any_blocks, stray_blocks))) AS partners"))
+        .withColumn("partner", F.explode(F.array_distinct("partners")))
         .selectExpr(
             "group",
             "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile",

@@ -139,7 +139,7 @@ def _sign(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _candidate_groups(signed: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``group`` and ``centrality`` of each ``node`` that collides often with another."""
+    """Each ``node`` that collides often with another: its ``group``, ``centrality``, ``lists``."""
     threshold = minhash.min_collisions
     postings = signed.selectExpr("node", "posexplode(signature) AS (coordinate, value)").selectExpr(
         "node", "xxhash64(coordinate, value) AS list"
@@ -165,28 +165,65 @@ def _candidate_groups(signed: DataFrame, minhash: MinHash) -> DataFrame:
         "explode(lists) AS group", "node", "centrality", f"1D / {minhash.block_documents} AS load"
     )
     labels = component_labels(spanning_links(members, sketches, partial(_collide, threshold)))
-    return scratch.save(
-        labels.join(prefixes, "node").selectExpr("label AS group", "node", "centrality")
-    )
+    return scratch.save(labels.join(prefixes, "node").withColumnRenamed("label", "group"))
 
 
 def _confirmed_links(
     candidates: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:
+    columns = ["group", "node", "centrality", "n_shingles"]
     wanted = as_lookup(
         candidates.join(nodes.where("row = node"), "node").selectExpr(
-            "group", "node", "centrality", "doc_id AS wanted_id", "text_hash AS wanted_hash"
+            *columns, "doc_id AS wanted_id", "text_hash AS wanted_hash"
         )
     )
     load = f"""least(1D, greatest(
         1D / {minhash.block_documents}, octet_length(text) / {minhash.block_bytes}D))"""
     members = scratch.save(
         texts.join(wanted, F.expr("doc_id <=> wanted_id AND text_hash = wanted_hash"))
-        .selectExpr("group", "node", "centrality", f"{load} AS load", "text AS payload")
+        .selectExpr(*columns, f"{load} AS load", "text AS payload")
         .dropDuplicates(["node"])
     )
-    return spanning_links(
-        members.drop("payload"), members.select("node", "payload"), partial(_overlap, minhash)
+
+    def with_prefix_lists(rows: DataFrame) -> DataFrame:
+        hopeful = _with_possible_partner(members.join(rows, "node", "semi"), minhash)
+        lists = candidates.join(hopeful, "node").select("node", F.explode("lists").alias("key"))
+        return rows.join(lists, "node")
+
+    payloads, overlap = members.select("node", "payload"), partial(_overlap, minhash)
+    return spanning_links(members.drop("payload"), payloads, overlap, with_prefix_lists)
+
+
+def _with_possible_partner(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes of whole groups that the shingles nobody else has do not already rule out.
+
+    Such shingles count in every union and in no intersection. So pages that differ too much in what
+    they fill into one template are set aside without comparing any two.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [own.view(np.int64) for own in shingle_sets(batch["payload"], minhash.shingle_words)]
+        return batch.drop_columns("payload").append_column("shingles", pa.array(sets))
+
+    schema = "group long, node long, shingles array<long>"
+    unshared = (
+        map_texts(members.select("group", "node", "payload"), list_shingles, schema, "payload")
+        .select("group", "node", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    sizes = scratch.save(members.drop("payload").join(unshared, "node", "left").fillna({"own": 0}))
+    least = sizes.groupBy("group").agg(
+        F.min("own").alias("least_own"), F.min("n_shingles").alias("least_size")
+    )
+    smallest_union = "greatest(n_shingles + least_own, own + least_size)"
+    return (
+        join_summary(sizes, least, "group")
+        .where(f"100 * (n_shingles - own) >= {minhash.min_percent} * {smallest_union}")
+        .select("node")
     )
 
 

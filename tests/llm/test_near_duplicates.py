@@ -66,6 +66,24 @@ def test_large_group_of_near_copies_needs_no_comparisons_across_blocks(spark, mo
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 900)]
 
 
+def test_template_pages_and_long_chains_are_not_compared_block_by_block(spark, monkeypatch):
+    sent, link_tiles = [], linking._link_tiles
+
+    def counting(tiles, *arguments):
+        sent.append(tiles)
+        return link_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting)
+    story = prose(1, 5000).split()
+    chain = [" ".join(story[start : start + 100]) for start in range(0, 4800, 6)]
+    pages = [f"{prose(2, 130)} {prose(seed, 14)}" for seed in range(10, 810)]
+    docs = documents(spark, enumerate(chain + pages))
+    groups = near_duplicate_groups(docs, MinHash(85, block_documents=20))
+    assert_same_rows(groups.where("kept").select("doc_id"), zip([0, *range(800, 1600)]))
+    # Either group has 40 blocks, so comparing them all would send each text 40 times.
+    assert sent[-1].count() < 8 * docs.count()
+
+
 def test_odd_rows_follow_the_rules_for_words(spark):
     short = ["A b", "a\tB\n", "b a", "É", "é", "a\u00a0b", "again " * 5, "again " * 4, None, ""]
     rows = [*ODD_ROWS, *enumerate(short, start=100)]
