@@ -41,7 +41,8 @@ def build_shop_database(
 
     create_tables(spark, namespace, target)
     version = open_tables(spark, target).manifest.version + 1
-    commit(spark, target, Manifest(origin=target, version=version, namespace=namespace))
+    rewritten = {spec.stored: version for spec in SHOP_TABLES}
+    commit(spark, target, Manifest(target, version, rewritten=rewritten, namespace=namespace))
     loadable = _validate(rows, table_path(target, "violations"))
 
     def load(spec: TableSpec) -> DataFrame:
