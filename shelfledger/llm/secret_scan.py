@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from shelfledger.llm.secret_rules import RULES, Rule
 from shelfledger.tasks import ship_library
 
+MARKER = "[REDACTED]"
+
 Span = tuple[str, int, int]
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -40,7 +42,7 @@ def secret_spans(spark: SparkSession, text: Column, rules: Sequence[Rule] = RULE
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = "[REDACTED]"
+    docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = MARKER
 ) -> DataFrame:
     """All rows and columns, with every secret in ``text`` replaced by ``marker``.
 
