@@ -12,7 +12,7 @@ from shelfledger.llm.corpus_jobs import packed_sequences
 from shelfledger.llm.decontamination import drop_contaminated
 from shelfledger.llm.language import fit_dictionaries, keep_identified
 from shelfledger.llm.near_duplicates import drop_near_duplicates
-from shelfledger.llm.secret_scan import redact_secrets
+from shelfledger.llm.secret_scan import MARKER, redact_secrets
 from shelfledger.sources import scratch
 from shelfledger.sources.tables import read_table
 
@@ -33,8 +33,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker, and bring ``n_chars`` up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by a marker, and bring the ``n_chars`` of those documents up to date."""
+    recounted = F.when(F.col("text").contains(MARKER), F.length("text"))
+    return redact_secrets(docs).withColumn("n_chars", recounted.otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
