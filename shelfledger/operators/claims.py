@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.components import component_labels
 from shelfledger.operators.joins import as_lookup, join_summary, union_all
-from shelfledger.operators.running_totals import with_totals_before
+from shelfledger.operators.running_totals import totals_across_slices, with_slice
 from shelfledger.sources import scratch
 from shelfledger.tasks import map_rows
 
@@ -55,18 +55,18 @@ def broken_claims(claims: DataFrame, failed: DataFrame) -> DataFrame:
     ``failed`` has the ``txn_id`` of transactions that fail for other reasons. They take nothing,
     but their claims are still judged.
     """
-    undecided = _with_bounds(_contested(claims), failed)
+    undecided = with_slice(scratch.checkpoint(_with_bounds(_contested(claims), failed)), "txn_id")
     broken, open_before = [], inf
     while True:
-        bounded = _deduct_commits(scratch.checkpoint(undecided))
-        judged = scratch.save(bounded.selectExpr("*", _HOLDS))
+        judged = scratch.save(_deduct_commits(undecided).selectExpr("*", _HOLDS))
         broken.append(judged.where("NOT holds").select("txn_id", "rule"))
         still_open = judged.where("holds IS NULL").count()
         if not still_open:
             return union_all(broken)
+        undecided = scratch.checkpoint(_carry_over(judged))
         if still_open > _STALLED_SHARE * open_before:
-            return union_all([*broken, _play_groups(judged)])
-        undecided, open_before = _carry_over(judged), still_open
+            return union_all([*broken, _play_groups(undecided)])
+        open_before = still_open
 
 
 def _claims(
@@ -116,7 +116,7 @@ def _deduct_commits(claims: DataFrame) -> DataFrame:
         "pending": F.expr("IF(committed, 0L, amount)"),
     }
     return (
-        with_totals_before(claims, _RESOURCE, "txn_id", amounts)
+        totals_across_slices(claims, _RESOURCE, "txn_id", amounts)
         .where("NOT committed")
         .withColumns({bound: F.expr(f"{bound} - taken") for bound in ("at_least", "at_most")})
         .drop("taken", "committed")
@@ -136,9 +136,9 @@ def _carry_over(judged: DataFrame) -> DataFrame:
     )
 
 
-def _play_groups(judged: DataFrame) -> DataFrame:
+def _play_groups(undecided: DataFrame) -> DataFrame:
     """The open claims that break when each group of linked transactions is played in order."""
-    claims = scratch.save(_deduct_commits(scratch.checkpoint(_carry_over(judged))))
+    claims = scratch.save(_deduct_commits(undecided))
     spans = claims.groupBy(*_RESOURCE).agg(
         F.min("txn_id").alias("first_txn"), F.max("txn_id").alias("last_txn")
     )

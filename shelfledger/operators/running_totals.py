@@ -26,7 +26,17 @@ def with_totals_before(
     ``order`` is a numeric column; nulls come first, and equal values are sorted by ``ties``. Keys
     must not be null. ``rows`` is read three times, so it should be a table or a checkpoint.
     """
-    sliced = with_slice(rows, order)
+    return totals_across_slices(with_slice(rows, order), keys, order, amounts, ties).drop("slice")
+
+
+def totals_across_slices(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    amounts: Mapping[str, Column],
+    ties: Sequence[str] = (),
+) -> DataFrame:
+    """``with_totals_before`` for rows that have their ``slice``, as those of a loop do."""
     place = [*keys, "slice"]
     slice_totals = sliced.groupBy(*place).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
@@ -38,7 +48,7 @@ def with_totals_before(
         name: F.col(name) + sum_before(amount, place, order, *ties)
         for name, amount in amounts.items()
     }
-    return sliced.join(offsets, place).withColumns(totals).drop("slice")
+    return sliced.join(offsets, place).withColumns(totals)
 
 
 def sum_before(amount: Column, keys: Sequence[str], *order: str) -> Column:
