@@ -74,7 +74,15 @@ _OUTSIDE, _MAIN, _ARTICLE, _ARTICLE_HEADER, _FORM, _FURNITURE, _HIDDEN = range(7
 
 def text_lines(html: str) -> list[Line]:
     """The non-empty lines of a page in order, without scripts, styles and markup."""
-    page = _Page()
+    page = _read(html, frozenset())
+    # A class such as "layout-sidebar" on an element around the headline describes a mere wrapper.
+    if wrappers := page.around_buried_headline():
+        page = _read(html, wrappers)
+    return page.lines()
+
+
+def _read(html: str, ignored_attributes: frozenset[str]) -> "_Page":
+    page = _Page(ignored_attributes)
     parts = _MARKUP.split(html)
     page.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -84,7 +92,8 @@ def text_lines(html: str) -> list[Line]:
             page.open(tag.lower(), attributes)
         if text:
             page.add_text(text)
-    return page.lines()
+    page.close("html")
+    return page
 
 
 @dataclass(slots=True, eq=False)
@@ -108,7 +117,8 @@ class _Text(NamedTuple):
 class _Page:
     """Follows the open elements of a page and gathers its lines."""
 
-    def __init__(self):
+    def __init__(self, ignored_attributes: frozenset[str]):
+        self._ignored = ignored_attributes
         self._block = _Element("", "", _OUTSIDE, None)
         self._open = [self._block]
         self._open_tags = Counter()
@@ -127,7 +137,7 @@ class _Page:
             self._pending.append(" ")
         if tag in _VOID_TAGS or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
             return
-        zone = _zone(tag, attributes, self._open[-1].zone)
+        zone = _zone(tag, "" if attributes in self._ignored else attributes, self._open[-1].zone)
         self._articles += tag == "article" and zone == _ARTICLE
         self._open.append(_Element(tag, attributes, zone, self._block, len(self._texts)))
         self._open_tags[tag] += 1
@@ -156,17 +166,30 @@ class _Page:
             if inner.tag == "a":
                 self._pending_link_chars += len(self._pending[-1].strip())
 
+    def around_buried_headline(self) -> frozenset[str]:
+        """If every headline is furniture, the attributes of the blocks around the last one."""
+        headlines = [block for _, block, _ in self._texts if block.tag == "h1"]
+        found = set()
+        if headlines and all(block.zone == _FURNITURE for block in headlines):
+            block = headlines[-1]
+            while block := block.parent:
+                found.add(block.attributes)
+        return frozenset(filter(None, found))
+
     def lines(self) -> list[Line]:
-        self._end_line()
-        zones = {block.zone for _, block, _ in self._texts}
-        # Several articles may be mere teasers, but a single one, or <main>, is the page's content.
-        is_declared = self._articles == 1 and _ARTICLE in zones
-        content = {_ARTICLE} if is_declared else {_ARTICLE, _MAIN if _MAIN in zones else _OUTSIDE}
+        chars = Counter()
+        for text, block, _ in self._texts:
+            chars[block.zone] += len(text)
+        headline_zones = {block.zone for _, block, _ in self._texts if block.tag == "h1"}
+        in_article = headline_zones & {_ARTICLE, _ARTICLE_HEADER}
+        # An article is a mere teaser if there are others, or if it has no headline and little text.
+        is_declared = self._articles == 1 and bool(in_article or chars[_ARTICLE] > chars[_OUTSIDE])
+        content = {_ARTICLE} if is_declared else {_ARTICLE, _MAIN if chars[_MAIN] else _OUTSIDE}
         candidates = {
             number: line
             for number, line in enumerate(self._texts)
             if (line.block.zone in content and (is_declared or not line.is_link))
-            or (line.block.tag == "h1" and line.block.zone in (_MAIN, _ARTICLE, _ARTICLE_HEADER))
+            or (line.block.tag == "h1" and line.block.zone in (in_article or {_MAIN, _OUTSIDE}))
         }
         kept = candidates.keys() if is_declared else _around_headline_and_body(candidates)
 

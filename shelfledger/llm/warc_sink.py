@@ -23,6 +23,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
+_RECORD_ORDER = ("page_id", "url", "digest")
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -63,7 +64,8 @@ def write_warc(
                         break
             yield name, count
 
-    rows = _with_originals(pages, min_revisit_bytes)
+    # In a fixed order, a repeated task writes the very same files under the same names.
+    rows = _with_originals(pages, min_revisit_bytes).sortWithinPartitions(*_RECORD_ORDER)
     map_rows(rows, write, "file string, n_records long").write.parquet(f"{folder}/_index")
 
 

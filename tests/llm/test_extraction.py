@@ -52,6 +52,9 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("x<article><header><h1>t</h1>by</header><p>a<div class=comments><article>c", ["t", "a"]),
         ("<form><input><label>x</label><main><p>a<button>x</button></main></form>", ["a"]),
         ("<table><tr><td class=menu>x<td>a<tr><td>b</table><b><p>c</b>d</p>", ["a", "b", "cd"]),
+        ("<div class=layout-sidebar><h1>t</h1><p>a<div class=sidebar>x</div></div>", ["t", "a"]),
+        ("<h1>t</h1>x<article><p>the story</article>", ["t", "the story"]),
+        ("<h1>t</h1><p>the story</p><article><a href=/>teaser</a></article>", ["t", "the story"]),
         (f"a&#{'9' * 5000};", ["a\ufffd"]),
     ],
 )
