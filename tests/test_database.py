@@ -6,8 +6,9 @@ import pytest
 from shelfledger import open_tables
 from shelfledger.plans import layouts
 from shelfledger.plans.database import build_shop_database, operate_shop_database
-from shelfledger.schema import SHOP_TABLES
-from tests.comparison import assert_same_rows, metric_total, rows_of
+from shelfledger.schema import CUSTOMERS, PRODUCTS, SHOP_TABLES
+from tests.comparison import assert_same_rows, metric_total, query_rows, rows_of
+from tests.one_by_one import insert_one_by_one, place_one_by_one
 from tests.tables import (
     customer,
     item,
@@ -153,3 +154,16 @@ def test_changed_database_shows_its_commits_and_still_skips_data(spark, settings
         for column in spec.cluster_by:
             rare = table.groupBy(column).count().orderBy("count", column).first()[column]
             assert rows_scanned(table.where(table[column] == rare)) < table.count() / 2
+
+    sent = ("shop_orders", "shop_order_items", "incoming_orders", "incoming_order_items")
+    customers = insert_one_by_one(sample, CUSTOMERS, ["customer_id", "email"])
+    after_inserts = write_tables(
+        tmp_path / "one_by_one",
+        shop_customers=[row[:-1] for row in customers],
+        shop_products=[row[:-1] for row in insert_one_by_one(sample, PRODUCTS, ["product_id"])],
+        **{name: query_rows(sample, f"SELECT * FROM {name}") for name in sent},
+    )
+    shop = place_one_by_one(after_inserts)
+    stock = spark.table("busy_shop.products").select("product_id", "stock_qty")
+    assert_same_rows(stock, shop.stock.items())
+    assert_same_rows(spark.table("busy_shop.orders").select("order_id"), zip(shop.orders))
