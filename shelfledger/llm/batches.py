@@ -6,14 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.tasks import Batches, map_partitions
+from shelfledger.tasks import Batches, map_partitions, ship_library
 
 # A null text is an empty one for every operator.
 TEXT = "coalesce(text, '') AS text"
 
 _BATCH_BYTES = 2 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session chose their size.
+
+    A batch lies several times in memory outside the executor's heap. Long texts would fill Spark's
+    default of 64 MB in every task.
+    """
+    ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _BATCH_BYTES)
 
 
 def map_texts(
@@ -24,22 +36,26 @@ def map_texts(
     batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
     """Apply a function to the ``small_batches`` of some rows."""
+    prepare_session(rows.sparkSession)
     return map_partitions(
         rows, lambda batches: map(function, small_batches(batches, column, batch_bytes)), schema
     )
 
 
 def small_batches(batches: Batches, column: str, batch_bytes: int = _BATCH_BYTES) -> Batches:
-    """Non-empty batches that hold about ``batch_bytes`` of a column without nulls.
+    """Non-empty batches that hold about ``batch_bytes`` of a column.
 
     Array operations need many times the size of their text, so a task's memory follows this limit
     and the longest text, rather than Spark's batch size. No value is ever cut.
     """
     for batch in filter(len, batches):
-        parts = offsets_of(pc.binary_length(batch[column]).to_numpy())[1:] // batch_bytes
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        parts = offsets_of(sizes)[:-1] // batch_bytes
         cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(batch)]
         for start, end in pairwise(cuts):
             yield batch[start:end]
+        # Arrow and NumPy each keep what they free, and a worker goes on to other operators.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -192,8 +192,7 @@ def _document_windows(docs: DataFrame, sizes: Sequence[int], bloom_filter: np.nd
         return pa.concat_batches(parts)
 
     texts = docs.selectExpr("bigint(doc_id) AS id", TEXT)
-    windows = map_texts(texts, likely_windows, _WINDOWS, batch_bytes=4 << 20)
-    return windows.withColumnRenamed("id", "doc_id")
+    return map_texts(texts, likely_windows, _WINDOWS).withColumnRenamed("id", "doc_id")
 
 
 def _window_rows(

@@ -14,8 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.llm.batches import prepare_session
 from shelfledger.operators.ranking import top_per_group
-from shelfledger.tasks import ship_library
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.005
@@ -76,7 +76,7 @@ def language_of(
     scores 0. A text that is null or has no letter is 'und' and rejected, as is every text when
     there are no dictionaries.
     """
-    ship_library(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(dict(dictionaries))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.llm.batches import prepare_session
 from shelfledger.llm.secret_rules import RULES, Rule
-from shelfledger.tasks import ship_library
 
 MARKER = "[REDACTED]"
 
@@ -30,7 +30,7 @@ def secret_spans(spark: SparkSession, text: Column, rules: Sequence[Rule] = RULE
     of the rules. Within a kind, matches are leftmost and do not overlap, and one that its rule does
     not confirm is dropped. Spans of different kinds may overlap. A null or empty text has none.
     """
-    ship_library(spark)
+    prepare_session(spark)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -48,14 +48,13 @@ def redact_secrets(
 
     Overlapping secrets share one marker. A text without secrets, null included, stays as it is.
     """
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     @F.arrow_udf("string")
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(rules)
         for texts in batches:
-            originals = (one.as_py() for one in texts)
-            redacted = [text and scanner.redact(text, marker) for text in originals]
+            redacted = [text and scanner.redact(text, marker) for text in texts.to_pylist()]
             yield pa.array(redacted, texts.type)
 
     return docs.withColumn("text", redact("text"))

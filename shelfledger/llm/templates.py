@@ -9,13 +9,12 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from shelfledger.llm.word_cache import WordCache
+from shelfledger.llm.word_cache import WordCache, kept_by_worker
 
 # Numbers that are spelled out.
 NUMBER_WORDS = frozenset(
@@ -82,7 +81,7 @@ class Reading:
 
 def readings(texts: pa.Array) -> Iterator[Reading]:
     """The two readings of texts that are not null. Punctuation is in neither."""
-    codes, offsets = _word_cache().encode_texts(texts, _BREAK)
+    codes, offsets = kept_by_worker(_word_cache).encode_texts(texts, _BREAK)
     kinds = codes.astype(np.uint8) & _KIND_BITS
     hashes = codes | _KIND_BITS
     for seed, read_as in enumerate((kinds, kinds * (kinds != _NAME))):
@@ -95,7 +94,6 @@ def readings(texts: pa.Array) -> Iterator[Reading]:
         yield Reading(symbols, values, np.searchsorted(places, offsets), seed << 32)
 
 
-@cache
 def _word_cache() -> WordCache:
     return WordCache(lambda pieces: pa.array(map(_codes, pieces), pa.list_(pa.uint64())))
 

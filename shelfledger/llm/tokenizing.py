@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from shelfledger.llm.batches import TEXT, map_texts, offsets_of
-from shelfledger.llm.word_cache import WordCache
+from shelfledger.llm.word_cache import WordCache, kept_by_worker
 
-# Larger batches repeat more of their words.
-_BATCH_BYTES = 6 << 20
 # A code point that Unicode reserves for internal use; it parts the pieces of one call.
 _SEPARATOR = chr(0xFDD0)
 
@@ -57,11 +55,14 @@ def map_tokens(
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text("utf-8"))
 
     def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = _encoder(definition.value).encode_texts(batch["text"], end_id)
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = kept_by_worker(TextEncoder, definition.value)
+        ids, offsets = encoder.encode_texts(batch["text"], end_id)
         return function(batch["doc_id"], ids, offsets)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", TEXT)
-    return map_texts(texts, tokenize, schema, batch_bytes=_BATCH_BYTES)
+    return map_texts(texts, tokenize, schema)
 
 
 class TextEncoder:
@@ -71,7 +72,7 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = _load(definition)
+        self._definition = definition
         self._words = None
         if _works_word_by_word(json.loads(definition)):
             self._parting = _load(definition)
@@ -85,17 +86,18 @@ class TextEncoder:
         ids = [[*self._encode(text), end_id] for text in texts.to_pylist()]
         return np.fromiter(chain(*ids), np.uint32), offsets_of([len(own) for own in ids])
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return _load(self._definition)
+
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_pieces(self, pieces: list[str], per_call: int = 256) -> pa.ListArray:
-        """Many pieces share a call, since a call costs as much as a word."""
-        parts = [np.empty(0, np.uint32)]
-        for start in range(0, len(pieces), per_call):
-            text = _SEPARATOR.join([*pieces[start : start + per_call], ""])
-            (encoding,) = self._parting.encode_batch_fast([text], add_special_tokens=False)
-            parts.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(parts)
+    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+        """The pieces share one call, since a call costs as much as a word."""
+        text = _SEPARATOR.join([*pieces, ""])
+        (encoding,) = self._parting.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
         ends = np.flatnonzero(ids == self._parting.token_to_id(_SEPARATOR))
         if len(ends) != len(pieces):
             # A piece holds the separator itself.
@@ -104,13 +106,6 @@ class TextEncoder:
         return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    """One encoder per worker process, so that its cache serves task after task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(definition)
-
-
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm import storage
+from shelfledger.llm.batches import prepare_session
 from shelfledger.llm.warc_records import encode_record
 from shelfledger.llm.warc_source import HEADER_COLUMNS
 from shelfledger.operators.joins import as_lookup
@@ -45,6 +46,7 @@ def write_warc(
     A task starts a new file after ``file_bytes``. The Parquet table ``_index`` lists each ``file``
     with its ``n_records``; it appears last, so it marks the folder as complete, even without rows.
     """
+    prepare_session(pages.sparkSession)
     folder = storage.unused_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     suffix = ".warc" if gzip_level is None else ".warc.gz"

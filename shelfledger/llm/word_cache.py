@@ -1,6 +1,8 @@
 """Turning texts into arrays of numbers, with the costly work done once per distinct word."""
 
 from collections.abc import Callable
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,15 @@ from shelfledger.llm.batches import offsets_of
 
 # First UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_PIECES_PER_CALL = 512
+
+T = TypeVar("T")
+
+
+@lru_cache(maxsize=1)
+def kept_by_worker(make_encoder: Callable[..., T], *arguments: str) -> T:
+    """An encoder that serves task after task of this worker process, until another is asked for."""
+    return make_encoder(*arguments)
 
 
 class WordCache:
@@ -19,7 +30,7 @@ class WordCache:
     gives a list of numbers for each of a list of pieces.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 1_000_000):
         self._encode = encode
         self._capacity = capacity
         self._pieces = pa.array([], pa.string())
@@ -47,7 +58,9 @@ class WordCache:
         misses = np.flatnonzero(places < 0)
         places[misses] = len(self._pieces) + np.arange(len(misses))
         new = pieces.take(misses)
-        self._codes = pa.concat_arrays([self._codes, self._encode(new.to_pylist())])
+        portions = (new.slice(at, _PIECES_PER_CALL) for at in range(0, len(new), _PIECES_PER_CALL))
+        new_codes = [self._encode(portion.to_pylist()) for portion in portions]
+        self._codes = pa.concat_arrays([self._codes, *new_codes])
         self._pieces = pa.concat_arrays([self._pieces, new])
         return self._codes.take(places)
 
@@ -65,7 +78,9 @@ def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     first = np.frombuffer(text_offsets, np.int32)[texts.offset]
     data = np.frombuffer(content, np.uint8)[first : first + offsets[-1]]
 
-    visible = (data > ord(" ")) & ~np.logical_or.reduce([data == b for b in _WIDE_SPACE_LEADS])
+    visible = data > ord(" ")
+    for lead in _WIDE_SPACE_LEADS:
+        visible &= data != lead
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
