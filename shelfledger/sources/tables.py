@@ -140,7 +140,8 @@ def read_stream(
     # The file source takes one directory or one pattern, and a pattern hides partition directories.
     location = paths[0]
     if len(paths) > 1 or files.is_file(spark, location):
-        if "=" in location.rsplit("/", 2)[-2] or files.last_match(spark, f"{location}/*=*"):
+        in_partition = any("=" in path.partition(f"/{name}.parquet/")[2] for path in paths)
+        if in_partition or files.last_match(spark, f"{location}/*=*"):
             raise ValueError(f"{name} is partitioned and has changed; compact it to stream it.")
         location = files.pattern_for(paths)
     # By default the source ignores files dated a week before its newest one, dropping late data.

@@ -104,6 +104,8 @@ def test_first_change_rewrites_no_stored_order_and_keeps_partitions(spark, setti
     delivered = sales_reports.delivered_orders(spark, shop)
     assert "PartitionFilters: [isnotnull(status" in plan_of(delivered)
     assert_same_rows(delivered, orders[:1])
+    with pytest.raises(ValueError, match="partitioned"):
+        stream_revenue_by_status(spark, shop)
 
     change = {"table": "orders", "column": "total_amount", "value": "1", "where": "order_id = 2"}
     updated = table_changes.update_rows(spark, shop, shop, batch_no=1, **change)
@@ -114,3 +116,6 @@ def test_first_change_rewrites_no_stored_order_and_keeps_partitions(spark, setti
     )
     with pytest.raises(ValueError, match="partitioned"):
         stream_revenue_by_status(spark, shop)
+    table_changes.compact_table(spark, shop, table="shop_orders")
+    streamed = stream_revenue_by_status(spark, shop)
+    assert_same_rows(streamed, sales_reports.revenue_by_status(spark, shop))
