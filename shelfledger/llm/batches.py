@@ -12,6 +12,8 @@ from shelfledger.tasks import Batches, map_partitions, ship_library
 
 # A null text is an empty one for every operator.
 TEXT = "coalesce(text, '') AS text"
+# Tells apart rows that share an id or have none.
+TEXT_HASH = "xxhash64(coalesce(text, ''))"
 
 _BATCH_BYTES = 2 << 20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm.batches import TEXT, map_texts
+from shelfledger.llm.batches import TEXT, TEXT_HASH, map_texts
 from shelfledger.llm.templates import Reading, readings
 from shelfledger.operators.joins import as_lookup, join_summary
 from shelfledger.sources import scratch
 
-_WINDOWS = "id long, reading long, position long, key long, slots array<long>"
+_WINDOWS = "id long, text_hash long, reading long, position long, key long, slots array<long>"
 _FILTER_BITS_PER_WINDOW = 256
 _MAX_FILTER_BITS = 1 << 28
 
@@ -48,39 +48,14 @@ class MatchRules:
 def find_matches(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` that match, with their longest match.
+    """One row per document and item that match: ``doc_id``, ``item_id`` and their longest match.
 
     ``matched_tokens`` is its length, and ``changed_slots`` the number of values that differ from
     the item's. Null and empty texts match nothing on either side, nor do items with too few words.
-    Repeated rows count once, and rows without an id count as one document or item.
+    Repeated rows count once. Different texts are judged apart even if they share an id or have
+    none. If either table is empty there are no matches.
     """
-    evidence = scratch.save(_evidence(benchmark, rules))
-    sizes = [row[0] for row in evidence.select(F.size("item_slots")).distinct().collect()]
-    windows = _document_windows(docs, sizes or [rules.window], _bloom_filter(evidence))
-    runs = (
-        windows.join(evidence, "key")
-        .withColumn("places", F.expr("sequence(item_position, item_position + size(slots) - 1)"))
-        .withColumn("pairs", F.arrays_zip("places", "item_slots", "slots"))
-        .groupBy("doc_id", "item_id", "reading", "needed", F.expr("position - item_position"))
-        .agg(
-            F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched_tokens"),
-            F.expr(
-                """array_distinct(flatten(collect_set(filter(pairs, p -> p.item_slots != 0))))
-                   AS pairs"""
-            ),
-        )
-    )
-    # Every further partner of a value, in either direction, breaks the substitution once.
-    conflicts = """2 * size(array_distinct(arrays_zip(pairs.item_slots, pairs.slots)))
-        - size(array_distinct(pairs.item_slots)) - size(array_distinct(pairs.slots))"""
-    unchanged_first = "-size(filter(pairs, p -> p.item_slots != p.slots)) AS closeness"
-    return (
-        runs.where(f"matched_tokens >= greatest(needed, size(pairs) + {rules.min_words})")
-        .where(f"{conflicts} <= (1 - {rules.min_consistency}) * size(pairs)")
-        .groupBy("doc_id", "item_id")
-        .agg(F.expr(f"max(struct(matched_tokens, {unchanged_first})) AS best"))
-        .selectExpr("doc_id", "item_id", "best.matched_tokens", "-best.closeness AS changed_slots")
-    )
+    return _matches(docs, benchmark, rules).drop("text_hash")
 
 
 def flag_contaminated(
@@ -88,8 +63,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, and its matches by ``find_matches`` in brief."""
     summaries = (
-        find_matches(docs, benchmark, rules)
-        .groupBy(F.col("doc_id").alias("matched_id"))
+        _matches(docs, benchmark, rules)
+        .groupBy(F.col("doc_id").alias("matched_id"), F.col("text_hash").alias("matched_hash"))
         .agg(
             F.count("*").alias("items"),
             F.max("matched_tokens").alias("tokens"),
@@ -97,8 +72,8 @@ def flag_contaminated(
         )
     )
     return (
-        docs.select("doc_id")
-        .join(summaries, F.expr("doc_id <=> matched_id"), "left")
+        docs.selectExpr("doc_id", f"{TEXT_HASH} AS text_hash")
+        .join(summaries, F.expr("doc_id <=> matched_id AND text_hash = matched_hash"), "left")
         .selectExpr(
             "doc_id",
             "items IS NOT NULL AS contaminated",
@@ -112,9 +87,43 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` has no match."""
-    matched = as_lookup(find_matches(docs, benchmark, rules).selectExpr("doc_id AS id").distinct())
-    return docs.join(matched, docs["doc_id"].eqNullSafe(matched["id"]), "anti")
+    """The rows, with all their columns, in which ``find_matches`` finds nothing."""
+    matched = as_lookup(_matches(docs, benchmark, rules).select("doc_id", "text_hash").distinct())
+    same_id = docs["doc_id"].eqNullSafe(matched["doc_id"])
+    return docs.join(matched, same_id & (F.expr(TEXT_HASH) == matched["text_hash"]), "anti")
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """The rows of ``find_matches``, with the ``text_hash`` of each document."""
+    evidence = scratch.save(_evidence(benchmark, rules))
+    sizes = [row[0] for row in evidence.select(F.size("item_slots")).distinct().collect()]
+    windows = _document_windows(docs, sizes or [rules.window], _bloom_filter(evidence))
+    both_texts = ["doc_id", "text_hash", "item_id", "item_hash"]
+    runs = (
+        windows.join(evidence, "key")
+        .withColumn("places", F.expr("sequence(item_position, item_position + size(slots) - 1)"))
+        .withColumn("pairs", F.arrays_zip("places", "item_slots", "slots"))
+        .groupBy(*both_texts, "reading", "needed", F.expr("position - item_position"))
+        .agg(
+            F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched_tokens"),
+            F.expr(
+                """array_distinct(flatten(collect_set(filter(pairs, p -> p.item_slots != 0))))
+                   AS pairs"""
+            ),
+        )
+    )
+    # Every further partner of a value, in either direction, breaks the substitution once.
+    conflicts = """2 * size(array_distinct(arrays_zip(pairs.item_slots, pairs.slots)))
+        - size(array_distinct(pairs.item_slots)) - size(array_distinct(pairs.slots))"""
+    unchanged_first = "-size(filter(pairs, p -> p.item_slots != p.slots)) AS closeness"
+    return (
+        runs.where(f"matched_tokens >= greatest(needed, size(pairs) + {rules.min_words})")
+        .where(f"{conflicts} <= (1 - {rules.min_consistency}) * size(pairs)")
+        .groupBy(*both_texts)
+        .agg(F.expr(f"max(struct(matched_tokens, {unchanged_first})) AS best"))
+        .selectExpr(*both_texts, "best.matched_tokens", "-best.closeness AS changed_slots")
+        .drop("item_hash")
+    )
 
 
 def _evidence(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -128,11 +137,11 @@ def _evidence(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
                 keys = reading.window_keys(size)
                 whole_items = reading.offsets[:-1][lengths == size]
                 starts = np.arange(len(keys)) if size == rules.window else whole_items
-                parts.append(_window_rows(batch["id"], reading, keys, starts, size))
+                parts.append(_window_rows(batch, reading, keys, starts, size))
         return pa.concat_batches(parts)
 
-    items = benchmark.selectExpr("bigint(item_id) AS id", TEXT).distinct()
-    of_item = Window.partitionBy("id", "reading")
+    items = _texts(benchmark, "item_id").distinct()
+    of_item = Window.partitionBy("id", "text_hash", "reading")
     # A window with fewer than two words would match every table of names and numbers.
     windows = scratch.save(
         map_texts(items, item_windows, _WINDOWS)
@@ -149,7 +158,12 @@ def _evidence(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         .withColumn("covers", F.least(gap, F.size("slots")))
         .withColumn("needed", F.least(F.sum("covers").over(of_item), F.lit(rules.min_tokens)))
         .selectExpr(
-            "id AS item_id", "position AS item_position", "key", "slots AS item_slots", "needed"
+            "id AS item_id",
+            "text_hash AS item_hash",
+            "position AS item_position",
+            "key",
+            "slots AS item_slots",
+            "needed",
         )
     )
 
@@ -188,21 +202,26 @@ def _document_windows(docs: DataFrame, sizes: Sequence[int], bloom_filter: np.nd
             for size in sizes:
                 keys = reading.window_keys(size)
                 starts = _passing(keys, shared.value)
-                parts.append(_window_rows(batch["id"], reading, keys, starts, size))
+                parts.append(_window_rows(batch, reading, keys, starts, size))
         return pa.concat_batches(parts)
 
-    texts = docs.selectExpr("bigint(doc_id) AS id", TEXT)
-    return map_texts(texts, likely_windows, _WINDOWS).withColumnRenamed("id", "doc_id")
+    windows = map_texts(_texts(docs, "doc_id"), likely_windows, _WINDOWS)
+    return windows.withColumnRenamed("id", "doc_id")
+
+
+def _texts(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.selectExpr(f"bigint({id_column}) AS id", f"{TEXT_HASH} AS text_hash", TEXT)
 
 
 def _window_rows(
-    ids: pa.Array, reading: Reading, keys: np.ndarray, starts: np.ndarray, size: int
+    batch: pa.RecordBatch, reading: Reading, keys: np.ndarray, starts: np.ndarray, size: int
 ) -> pa.RecordBatch:
     starts, owners, slots = reading.windows(starts, size)
     slot_offsets = np.arange(len(starts) + 1, dtype=np.int32) * size
     return pa.record_batch(
         {
-            "id": ids.take(owners),
+            "id": batch["id"].take(owners),
+            "text_hash": batch["text_hash"].take(owners),
             "reading": np.full(len(starts), reading.seed),
             "position": starts - reading.offsets[owners],
             "key": keys[starts].view(np.int64),

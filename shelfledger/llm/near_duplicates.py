@@ -23,15 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfledger.llm.batches import TEXT, map_texts, offsets_of
+from shelfledger.llm.batches import TEXT, TEXT_HASH, map_texts, offsets_of
 from shelfledger.llm.linking import spanning_links
 from shelfledger.llm.shingles import shingle_sets, signatures
 from shelfledger.operators.components import component_labels
 from shelfledger.operators.joins import as_lookup, join_summary
 from shelfledger.sources import scratch
 
-_TEXT_HASH = "xxhash64(coalesce(text, ''))"
-
 
 @dataclass(frozen=True)
 class MinHash:
@@ -83,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     def match(keys: DataFrame, how: str) -> DataFrame:
         keys = as_lookup(keys.select("doc_id", "text_hash"))
         same_id = docs["doc_id"].eqNullSafe(keys["doc_id"])
-        return docs.join(keys, same_id & (F.expr(_TEXT_HASH) == keys["text_hash"]), how)
+        return docs.join(keys, same_id & (F.expr(TEXT_HASH) == keys["text_hash"]), how)
 
     single, repeated = match(exceptions, "anti"), exceptions.where("kept")
     if repeated.isEmpty():
@@ -92,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{_TEXT_HASH} AS text_hash", TEXT)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_HASH} AS text_hash", TEXT)
     rows = scratch.save(_sign(texts, minhash).withColumn("row", F.monotonically_increasing_id()))
     first_rows = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
     nodes = scratch.save(

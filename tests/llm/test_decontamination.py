@@ -64,6 +64,21 @@ def test_odd_rows_stay_and_every_copy_of_a_contaminated_row_goes(spark):
     assert_same_rows(flagged, [(70, 1), (70, 1), (None, 1)])
 
 
+def test_clean_row_stays_beside_a_contaminated_one_with_the_same_id_or_none(spark):
+    clean = [(1, prose(1, 60)), (1, None), (None, prose(2, 60))]
+    docs = documents(spark, [*clean, (1, ORIGINAL), (None, ORIGINAL)])
+    items = benchmark(spark, ORIGINAL)
+    assert_same_rows(drop_contaminated(docs, items), documents(spark, clean))
+    flags = flag_contaminated(docs, items).select("doc_id", "contaminated")
+    assert_same_rows(flags, [(1, False), (1, False), (None, False), (1, True), (None, True)])
+
+
+def test_short_item_is_found_beside_a_long_one_without_an_id(spark):
+    short = "What is 17 times nine squared?"
+    items = spark.createDataFrame([(None, short), (None, ORIGINAL)], "item_id long, text string")
+    assert rows_of(find_matches(documents(spark, [(1, short)]), items)) == [(1, None, 6, 0)]
+
+
 def test_empty_tables_match_nothing(spark):
     flags = flag_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark))
     assert rows_of(flags) == [(1, False, 0, 0, False)]
