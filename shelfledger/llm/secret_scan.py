@@ -21,6 +21,8 @@ MARKER = "[REDACTED]"
 Span = tuple[str, int, int]
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+# Every character of a hex dump begins a keyword, so hits are sorted a stretch of text at a time.
+_STRETCH_CHARS = 1 << 14
 
 
 def secret_spans(spark: SparkSession, text: Column, rules: Sequence[Rule] = RULES) -> Column:
@@ -72,10 +74,11 @@ class Scanner:
                 automaton.add_word(keyword, (*automaton.get(keyword, ()), (len(keyword), number)))
         for automaton in self._automata.values():
             automaton.make_automaton()
+        self._longest = max((len(word) for rule in rules for word in rule.keywords), default=0)
 
     def spans(self, text: str) -> list[Span]:
         spans, consumed = [], [0] * len(self._rules)
-        for start, number in sorted(self._keyword_hits(text)):
+        for start, number in self._hits_in_order(text):
             rule = self._rules[number]
             if start >= consumed[number] and (match := rule.pattern.match(text, start)):
                 consumed[number] = match.end()
@@ -91,6 +94,13 @@ class Scanner:
             copied = max(copied, end)
         return "".join([*parts, text[copied:]])
 
+    def _hits_in_order(self, text: str) -> Iterator[tuple[int, int]]:
+        for first in range(0, len(text), _STRETCH_CHARS):
+            stretch = text[first : first + _STRETCH_CHARS + self._longest]
+            for start, number in sorted(self._keyword_hits(stretch)):
+                if start < _STRETCH_CHARS:
+                    yield first + start, number
+
     def _keyword_hits(self, text: str) -> Iterator[tuple[int, int]]:
         # One byte per code point, so that places in a view are places in the text.
         narrow = text.encode("ascii", "replace")

@@ -2,6 +2,7 @@
 
 import re
 import string
+import tracemalloc
 import zlib
 from hashlib import sha256
 
@@ -45,10 +46,27 @@ def test_prefilter_finds_what_searching_everywhere_finds(text):
     assert Scanner(BASE_RULES).spans(text) == search_everywhere(text)
 
 
+@pytest.mark.parametrize("stretch_chars", [1, 5, 23])
+def test_secret_across_the_end_of_a_stretch_is_found_once(monkeypatch, stretch_chars):
+    monkeypatch.setattr("shelfledger.llm.secret_scan._STRETCH_CHARS", stretch_chars)
+    text = f"é password = 'made-up' AKIA{'Q' * 16} {'ab12' * 6} token={'0' * 60} " * 3
+    assert Scanner(BASE_RULES).spans(text) == search_everywhere(text)
+
+
 def test_dropped_match_still_hides_a_keyword_within_it():
     assert Scanner(RULES).spans("secret=token: abcdefgh") == []
 
 
+def test_long_hex_dump_needs_little_more_memory_than_its_text():
+    dump, scanner = "0123456789abcdef" * 25_000, Scanner(RULES)
+    tracemalloc.start()
+    spans = scanner.spans(dump)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert spans == [("hex", 0, len(dump))]
+    assert peak < 20 * len(dump)
+
+
 def with_crc32(prefix: str) -> str:
     body = "MadeUpForThisTest".ljust(30, "x")
     alphabet = string.digits + string.ascii_uppercase + string.ascii_lowercase
