@@ -13,6 +13,8 @@ from shelfledger.llm.batches import offsets_of
 # First UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PIECES_PER_CALL = 512
+# In a script without spaces a piece can be a whole text, which is not worth remembering.
+_MAX_WORD_BYTES = 48
 
 T = TypeVar("T")
 
@@ -24,7 +26,7 @@ def kept_by_worker(make_encoder: Callable[..., T], *arguments: str) -> T:
 
 
 class WordCache:
-    """Encodes texts piece by piece, remembering up to ``capacity`` pieces.
+    """Encodes texts piece by piece, remembering up to ``capacity`` pieces of a word's length.
 
     A piece is about one word with the space before it, or the punctuation after a word. ``encode``
     gives a list of numbers for each of a list of pieces.
@@ -56,13 +58,16 @@ class WordCache:
         places[wanted_as[hits]] = hits
 
         misses = np.flatnonzero(places < 0)
+        is_word = pc.binary_length(pieces).to_numpy()[misses] <= _MAX_WORD_BYTES
+        misses = np.concatenate([misses[is_word], misses[~is_word]])
         places[misses] = len(self._pieces) + np.arange(len(misses))
         new = pieces.take(misses)
         portions = (new.slice(at, _PIECES_PER_CALL) for at in range(0, len(new), _PIECES_PER_CALL))
         new_codes = [self._encode(portion.to_pylist()) for portion in portions]
-        self._codes = pa.concat_arrays([self._codes, *new_codes])
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        return self._codes.take(places)
+        codes = pa.concat_arrays([self._codes, *new_codes])
+        self._pieces = pa.concat_arrays([self._pieces, new[: is_word.sum()]])
+        self._codes = codes[: len(self._pieces)]
+        return codes.take(places)
 
 
 def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

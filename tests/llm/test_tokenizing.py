@@ -38,10 +38,18 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name, add_prefix_space, t
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
-def test_full_cache_forgets_words_without_changing_results():
-    def code_points(pieces: list[str]) -> pa.ListArray:
-        return pa.array([list(map(ord, piece)) for piece in pieces], pa.list_(pa.uint32()))
+def code_points(pieces: list[str]) -> pa.ListArray:
+    return pa.array([list(map(ord, piece)) for piece in pieces], pa.list_(pa.uint32()))
+
+
+def test_texts_without_spaces_do_not_pile_up_in_the_cache():
+    words = WordCache(code_points)
+    for text in (f"{number}{'文' * 3000} one {'字' * 100} two" for number in range(9)):
+        assert words.encode_texts(pa.array([text]), 0)[0].tolist() == [*map(ord, text), 0]
+    assert words._pieces.to_pylist() == [" one", " two"]
+
 
+def test_full_cache_forgets_words_without_changing_results():
     words = WordCache(code_points, capacity=50)
     for text in (prose(seed % 3, 40) for seed in range(9)):
         assert words.encode_texts(pa.array([text]), 0)[0].tolist() == [*map(ord, text), 0]
