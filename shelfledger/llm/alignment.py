@@ -2,6 +2,10 @@
 
 import numpy as np
 
+from shelfledger.llm.batches import offsets_of
+
+_MASKS_HELD = 256
+
 
 def common_subsequence(own: list[int], other: list[int]) -> list[int]:
     """The places in ``own`` of a longest subsequence that ``other`` has too."""
@@ -35,9 +39,19 @@ def _equal_run(own: list[int], other: list[int]) -> int:
 
 
 def _lengths(own: list[int], other: list[int]) -> np.ndarray:
-    """The length of the longest subsequence common to ``own`` and each prefix of ``other``."""
-    values = np.array(other)
-    row = np.zeros(len(other) + 1, np.int32)
+    """The length of the longest subsequence common to ``own`` and each prefix of ``other``.
+
+    A row of the usual table rises by steps of one. So it is held as one number, with a bit for each
+    place where it stays level, and one addition gives the next row (Hyyrö, 2004).
+    """
+    values, masks = np.array(other), {}
+    level = everywhere = (1 << len(other)) - 1
     for value in own:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (values == value)))
-    return row
+        if value not in masks:
+            if len(masks) == _MASKS_HELD:
+                masks.clear()
+            masks[value] = int.from_bytes(np.packbits(values == value, bitorder="little"), "little")
+        matched = level & masks[value]
+        level = ((level + matched) | (level - matched)) & everywhere
+    rises = np.frombuffer((level ^ everywhere).to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    return offsets_of(np.unpackbits(rises, count=len(other), bitorder="little"))

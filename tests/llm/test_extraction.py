@@ -40,6 +40,11 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
     assert all(own[place] in rest for place in places)
 
 
+def test_alignment_of_long_pages_keeps_the_longer_of_two_swapped_parts():
+    short, long = list(range(700)), list(range(700, 2000))
+    assert common_subsequence(short + long, long + short) == long
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
