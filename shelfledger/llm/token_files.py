@@ -37,6 +37,8 @@ MAGIC = b"TOKRANK1"
 _BLOCK_HEADER = struct.Struct("<II")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("length", "<u4"), ("no_id", "?")])
 _BLOCK_BYTES = 1 << 18
+# The order ends in a unique column, so that it can be cut within any number of repeated rows.
+_ORDER = ("doc_id", "ids_hash", "row")
 
 
 def write_token_files(
@@ -45,8 +47,8 @@ def write_token_files(
     """Tokenize all documents, end each with ``end_id``, and store them in a new folder.
 
     A null or empty text is the end id alone. Rows with the same ``doc_id`` are all stored, next to
-    each other. Rows without one come first. Equally frequent ids rank by id. No documents give a
-    store without part files.
+    each other, over as many files as they need. Rows without one come first. Equally frequent ids
+    rank by id. No documents give a store without part files.
     """
     spark = docs.sparkSession
     folder = storage.unused_folder(spark, folder)
@@ -57,7 +59,11 @@ def write_token_files(
         packed = [part.tobytes() for part in np.split(ids.astype(id_type), offsets[1:-1])]
         return pa.record_batch({"doc_id": doc_ids, "ids": packed})
 
-    tokens = scratch.save(map_tokens(docs, vocabulary, end_id, pack, "doc_id long, ids binary"))
+    tokens = scratch.save(
+        map_tokens(docs, vocabulary, end_id, pack, "doc_id long, ids binary").withColumns(
+            {"ids_hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
+        )
+    )
     id_of_rank = _ids_by_frequency(tokens, id_type, id_count)
     files.write_bytes(spark, f"{folder}/ranks.bin", id_of_rank.tobytes())
     rank_of_id = np.zeros(id_count, np.uint32)
@@ -70,7 +76,7 @@ def write_token_files(
             entry = _write_part(f"{folder}/{name}", content, id_type, rank_of_id)
             yield pa.RecordBatch.from_pylist([{"file": name, **entry}])
 
-    in_order = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    in_order = tokens.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     parts = scratch.save(
         map_partitions(in_order, write, "file string, last_doc_id long, n_docs long, n_tokens long")
     )

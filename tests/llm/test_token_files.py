@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from shelfledger.llm.corpus_jobs import store_token_ids
 from shelfledger.llm.token_files import MAGIC, read_part, read_token_files, write_token_files
 from shelfledger.llm.tokenizing import vocabulary_path
 from tests.comparison import assert_same_rows, query_rows
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
 @pytest.fixture
@@ -71,3 +72,18 @@ def test_sample_takes_under_two_bytes_a_token_and_damage_shows(spark, sample, tm
     parts[0].write_bytes(MAGIC)
     with pytest.raises(PySparkException, match="index lists"):
         read_token_files(spark, str(tmp_path / "tokens")).collect()
+
+
+@pytest.mark.parametrize("hot_id", [None, 500])
+def test_id_on_half_of_the_rows_is_spread_over_files(spark, settings, tmp_path, hot_id):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(doc_id, prose(doc_id, 5)) for doc_id in range(1000)] + [(hot_id, "a copy")] * 1000
+    stored = store_token_ids(spark, {"documents": documents(spark, rows)}, str(tmp_path))
+    index = spark.read.parquet(str(tmp_path / "tokens" / "index"))
+    assert max(part.n_docs for part in index.collect()) < len(rows) / 4
+
+    in_order = sorted(stored.collect(), key=lambda row: row.start)
+    assert [row.doc_id for row in in_order] == sorted(
+        (doc_id for doc_id, _ in rows), key=lambda doc_id: -1 if doc_id is None else doc_id
+    )
+    assert all(one.start + one.n_tokens == after.start for one, after in pairwise(in_order))
