@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns they were given. How a stage treats nulls, empty texts and
-repeated rows is stated on the operator it calls.
+All but the last return the columns they were given, further ones of any name included. Every stage
+reads whole texts however long, and gives no rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +18,47 @@ from shelfledger.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that ``lang`` names."""
+    """Drop the documents that are not clearly in one of the languages that ``lang`` names.
+
+    A text that is null, has no letter or ties between two languages goes. A row without a label is
+    judged like any other, and repeated rows share their fate. With no label at all, nothing stays.
+    """
     return keep_identified(docs, fit_dictionaries(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles agree by 80% or more."""
+    """Keep the first document of each group whose five-word shingles agree by 80% or more.
+
+    The first has the smallest ``doc_id``. Texts that are null or have no word are in no group and
+    stay. Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay, repeated rows
+    share their fate, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker, and bring the ``n_chars`` of those documents up to date."""
+    """Replace secrets by a marker, and bring the ``n_chars`` of those documents up to date.
+
+    Every row stays, repeated ones too. Null and empty texts are left as they are.
+    """
     recounted = F.when(F.col("text").contains(MARKER), F.length("text"))
     return redact_secrets(docs).withColumn("n_chars", recounted.otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 2048 tokens."""
+    """Give every piece of every document its place in a sequence of at most 2048 tokens.
+
+    A null or empty text is one piece, the end id alone. A repeated row is packed once per copy, and
+    pieces of equal length are placed in the order of their ``doc_id``.
+    """
     return packed_sequences(spark, {"documents": docs})
 
 
