@@ -49,7 +49,8 @@ def build_shop_database(
         name = table_name(namespace, spec)
         content = rows[spec] if spec in loadable else rows[spec].where("false")
         content = conform(content, spec).select(*spec.columns)
-        layout.arrange(content, spec.cluster_by, spec.key).write.insertInto(name, overwrite=True)
+        files.set_aside(spark, table_path(target, spec.stored))
+        layout.arrange(content, spec.cluster_by, spec.key).write.insertInto(name)
         return _summary(spark.table(name), spec)
 
     return union_all(run_together(spark, [partial(load, spec) for spec in SHOP_TABLES]))

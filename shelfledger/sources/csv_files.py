@@ -16,7 +16,7 @@ from shelfledger.functions import csv_fields
 from shelfledger.functions.missing import nan_as_null
 from shelfledger.functions.sql_text import literals, quoted
 from shelfledger.operators import csv_records
-from shelfledger.sources import csv_lines
+from shelfledger.sources import csv_lines, files
 
 MAX_RECORD_BYTES = 64 << 20
 
@@ -80,9 +80,10 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     values survive unchanged.
     """
     fields = [f"{_spelled(name, data_type)} AS {quoted(name)}" for name, data_type in rows.dtypes]
-    rows.selectExpr(*fields).write.options(**_DIALECT).csv(
-        path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    with files.replacing(rows.sparkSession, path) as folder:
+        rows.selectExpr(*fields).write.options(**_DIALECT).csv(
+            folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
     # Each file is one task's well-formed output, so Spark's own reader will do.
     saved = rows.sparkSession.read.options(**_DIALECT).csv(path, rows.schema, multiLine=True)
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]

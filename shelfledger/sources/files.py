@@ -1,12 +1,17 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from os.path import commonprefix
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -87,6 +92,32 @@ def rename_to_new(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a name, if it is taken. What had it is kept in the folder ``_replaced`` beside it."""
+    if exists(spark, path):
+        folder, _, name = qualified(spark, path).rpartition("/")
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
+        rename_to_new(spark, path, f"{folder}/{REPLACED_FOLDER}/{version}/{name}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A free path to write an output to, which is found under ``path`` afterwards.
+
+    Spark's overwrite mode deletes whatever is there before it writes. Here an earlier output stays
+    in place until the new one is complete, and is then set aside.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    folder, _, name = qualified(spark, path).rpartition("/")
+    unfinished = f"{folder}/_{name}.{uuid4().hex}"
+    yield unfinished
+    set_aside(spark, path)
+    rename_to_new(spark, unfinished, path)
+    spark.catalog.refreshByPath(path)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist before, and have it removed when the application ends."""
     file_system, location = _locate(spark, path)

@@ -26,16 +26,12 @@ def write_options(cluster_by: Sequence[str]) -> dict[str, str]:
     """Parquet options for a layout.
 
     Only the first cluster column has tight min/max ranges, so the others get Bloom filters.
-    Static overwrite leaves no directory of an earlier copy behind, whatever the session says.
     """
-    options = {"partitionOverwriteMode": "static"}
-    for column in cluster_by[1:]:
-        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
-    return options
+    return {f"parquet.bloom.filter.enabled#{column}": "true" for column in cluster_by[1:]}
 
 
 def protect_input(rows: DataFrame, path: str) -> None:
-    """Refuse to replace files that the rows are read from; Spark would remove them unread."""
+    """Refuse to replace files that the rows are read from, since a job leaves its input alone."""
     folder = f"{files.qualified(rows.sparkSession, path)}/"
     if any(f"{files.from_uri(uri)}/".startswith(folder) for uri in rows.inputFiles()):
         raise ValueError(f"Writing {path} would replace its own source; choose another target.")
@@ -43,7 +39,8 @@ def protect_input(rows: DataFrame, path: str) -> None:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Save rows as Parquet, replacing an earlier copy, and return what was written."""
-    rows.write.parquet(path, mode="overwrite")
+    with files.replacing(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder)
     return _read_back(rows, path)
 
 
@@ -57,7 +54,8 @@ def write_layout(
     """Save rows laid out for lookups, replacing an earlier copy, and return what was written."""
     protect_input(rows, path)
     writer = arrange(rows, [*partition_by, *cluster_by], key).write.partitionBy(*partition_by)
-    writer.options(**write_options(cluster_by)).parquet(path, mode="overwrite")
+    with files.replacing(rows.sparkSession, path) as folder:
+        writer.options(**write_options(cluster_by)).parquet(folder)
     return _read_back(rows, path).select(*rows.columns)
 
 

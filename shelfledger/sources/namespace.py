@@ -28,10 +28,11 @@ def create_tables(spark: SparkSession, namespace: str, folder: str) -> None:
             spark.sql(f"DROP VIEW {table_name(namespace, spec)}")
         options = layout.write_options(spec.cluster_by)
         option_list = ", ".join(f"{literal(key)} = {literal(options[key])}" for key in options)
+        with_options = f"OPTIONS ({option_list})" if options else ""
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {table_name(namespace, spec)}
                 ({", ".join(map(_column_definition, spec.fields))})
-                USING parquet OPTIONS ({option_list})
+                USING parquet {with_options}
                 LOCATION {literal(table_path(folder, spec.stored))}"""
         )
     spark.sql(f"DROP VIEW IF EXISTS {quoted(namespace)}.{_STATE}")
