@@ -2,9 +2,10 @@
 
 import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,16 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from shelfledger.llm.batches import TEXT, map_texts, offsets_of
-from shelfledger.llm.word_cache import WordCache, kept_by_worker
+from shelfledger.llm.word_cache import MARKS, WordCache, kept_by_worker
 
 # A code point that Unicode reserves for internal use; it parts the pieces of one call.
 _SEPARATOR = chr(0xFDD0)
 
+# A run of Latin or Cyrillic letters, which the steps below neither split nor change by context.
+# The dotted capital I is left out, since its lower case ends in a combining mark.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+")
+_PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.match, map(chr, range(ord("џ") + 1))))
+
 # Tokenizer steps that are known never to look across the cuts that ``WordCache`` makes.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = (
@@ -69,6 +75,8 @@ class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode``, several times faster on a large corpus.
 
     A tokenizer that works word by word is asked once per distinct word. Any other gets whole texts.
+    Normalising and splitting cost three times as much as the model, so a plain word skips both and
+    is spelled letter by letter, as the tokenizer spells each letter alone.
     """
 
     def __init__(self, definition: str):
@@ -77,6 +85,7 @@ class TextEncoder:
         if _works_word_by_word(json.loads(definition)):
             self._parting = _load(definition)
             self._parting.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+            self._spelling = {ord(one): _spell(self._parting, one) for one in f" {_PLAIN_LETTERS}"}
             self._words = WordCache(self._encode_pieces)
 
     def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,17 +102,25 @@ class TextEncoder:
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+    def _encode_pieces(self, pieces: Sequence[str]) -> pa.ListArray:
+        others = list(filterfalse(_PLAIN_WORD.fullmatch, pieces))
+        ids = dict(zip(others, self._encode_together(others)))
+        tokenize = self._parting.model.tokenize
+        for piece in pieces:
+            if piece not in ids:
+                ids[piece] = [token.id for token in tokenize(piece.translate(self._spelling))]
+        return pa.array([ids[piece] for piece in pieces], pa.list_(pa.uint32()))
+
+    def _encode_together(self, pieces: list[str]) -> list[list[int]]:
         """The pieces share one call, since a call costs as much as a word."""
         text = _SEPARATOR.join([*pieces, ""])
         (encoding,) = self._parting.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        ends = np.flatnonzero(ids == self._parting.token_to_id(_SEPARATOR))
+        ids, separator = encoding.ids, self._parting.token_to_id(_SEPARATOR)
+        ends = [place for place, token in enumerate(ids) if token == separator]
         if len(ends) != len(pieces):
             # A piece holds the separator itself.
-            return pa.array(map(self._encode, pieces), pa.list_(pa.uint32()))
-        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+            return [self._encode(piece) for piece in pieces]
+        return [ids[before + 1 : end] for before, end in pairwise([-1, *ends])]
 
 
 def _load(definition: str) -> Tokenizer:
@@ -113,6 +130,13 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _spell(tokenizer: Tokenizer, text: str) -> str:
+    """A text as the tokenizer's model gets to see it."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+
 def _works_word_by_word(definition: dict) -> bool:
     def steps(part: str, sequence: str) -> list[dict]:
         step = definition.get(part)
@@ -126,7 +150,8 @@ def _works_word_by_word(definition: dict) -> bool:
     keeps_spaces = splitter.get("type") == "ByteLevel"
     spanning_tokens = any(
         any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-        or any(mark in token["content"] for mark in " ,.")
+        or any(mark in token["content"] for mark in f" \n{MARKS.decode()}")
+        or token["content"][:1].isalpha()
         for token in definition["added_tokens"]
     )
     return (

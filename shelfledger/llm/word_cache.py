@@ -1,6 +1,6 @@
 """Turning texts into arrays of numbers, with the costly work done once per distinct word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from typing import TypeVar
 
@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 from shelfledger.llm.batches import offsets_of
 
+# Punctuation that is cut from the word before it. Marks that special tokens use are not among it.
+MARKS = b",.;:!?\")*#$%&/"
+
 # First UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PIECES_PER_CALL = 512
@@ -32,7 +35,7 @@ class WordCache:
     gives a list of numbers for each of a list of pieces.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 1_000_000):
+    def __init__(self, encode: Callable[[Sequence[str]], pa.ListArray], capacity: int = 1_000_000):
         self._encode = encode
         self._capacity = capacity
         self._pieces = pa.array([], pa.string())
@@ -63,7 +66,7 @@ class WordCache:
         places[misses] = len(self._pieces) + np.arange(len(misses))
         new = pieces.take(misses)
         portions = (new.slice(at, _PIECES_PER_CALL) for at in range(0, len(new), _PIECES_PER_CALL))
-        new_codes = [self._encode(portion.to_pylist()) for portion in portions]
+        new_codes = [self._encode(some.to_numpy(zero_copy_only=False)) for some in portions]
         codes = pa.concat_arrays([self._codes, *new_codes])
         self._pieces = pa.concat_arrays([self._pieces, new[: is_word.sum()]])
         self._codes = codes[: len(self._pieces)]
@@ -73,9 +76,9 @@ class WordCache:
 def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces in order, and the number of pieces before each text and after the last.
 
-    Cuts lie before a space that precedes something visible, and between an ASCII letter and a comma
-    or full stop. So they divide no word, number or run of symbols, and a run of white space only
-    where it gives its last space to the next word.
+    Cuts lie before a space that precedes something visible, on both sides of a line break that
+    precedes an ASCII letter, and between such a letter and one of the ``MARKS``. So they divide no
+    word, number or run of symbols, and a run of white space only before its last character.
     """
     texts = texts.cast(pa.string())
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
@@ -87,9 +90,13 @@ def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     for lead in _WIDE_SPACE_LEADS:
         visible &= data != lead
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_mark = np.zeros(len(data), bool)
+    for mark in MARKS:
+        is_mark |= data == mark
+    opens_line = (data[:-1] == ord("\n")) & letter[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
-    is_cut[1:-1] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[:-2] = opens_line | ((data[:-1] == ord(" ")) & visible[1:])
+    is_cut[1:-1] |= opens_line | (letter[:-1] & is_mark[1:])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -13,7 +13,10 @@ from shelfledger.llm.tokenizing import TextEncoder, vocabulary_path
 from shelfledger.llm.word_cache import WordCache
 from tests.llm.corpus import ODD_TEXTS, prose
 
-PIECES = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000,.'!1aZΣé\u0301中😀\ufdd0", "  ", "'s", "<|endoftext|>"]
+PIECES = [
+    *" \n\t\r\x1c\x85\u00a0\u2003\u3000,.'!$/\"1aZΣéİſЖ×\u0301中😀\ufdd0",
+    *("  ", "\n\n", "\nThe", "'s", "<|endoftext|>"),
+]
 
 
 @cache
@@ -38,6 +41,23 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name, add_prefix_space, t
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_european_letter_is_encoded_right_in_every_place_of_a_word(name):
+    encoder, tokenizer = encoders(name, False)
+    text = "".join(f"{c} {c}{c} a{c} {c}Z, e{c}s!\n\n{c}a \nb{c}\n" for c in map(chr, range(0x530)))
+    ids, _ = encoder.encode_texts(pa.array([text]), 7)
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+
+
+@pytest.mark.parametrize("added", ["ello", "<a/b>", "<\nb>"])
+def test_added_token_within_a_word_or_across_a_cut_is_found(added):
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    tokenizer.add_tokens([added])
+    text = f"h{added} there\n\n{added}"
+    ids, _ = TextEncoder(tokenizer.to_str()).encode_texts(pa.array([text]), 7)
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+
+
 def code_points(pieces: list[str]) -> pa.ListArray:
     return pa.array([list(map(ord, piece)) for piece in pieces], pa.list_(pa.uint32()))
 
