@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 _SLICES_PER_PARTITION = 4
 # The cuts become part of the plan, and the sketch that finds them grows with their number.
 _MAX_SLICES = 8192
+# From here on, whole numbers that differ can be equal as doubles, and must not be taken for ties.
+_EXACT_IN_DOUBLE = 2**53
 
 
 def with_totals_before(
@@ -20,13 +22,18 @@ def with_totals_before(
     order: str,
     amounts: Mapping[str, Column],
     ties: Sequence[str] = (),
+    tie_share: str | None = None,
 ) -> DataFrame:
     """Add, for each named amount, its sum over the earlier rows with the same ``keys``.
 
     ``order`` is a numeric column; nulls come first, and equal values are sorted by ``ties``. Keys
     must not be null. ``rows`` is read three times, so it should be a table or a checkpoint.
+
+    Where one value of ``order`` may hold many rows, pass ``tie_share``: an expression that is never
+    null, rises with ``ties`` and is spread evenly from 0 to 1. It cuts those rows into slices too.
     """
-    return totals_across_slices(with_slice(rows, order), keys, order, amounts, ties).drop("slice")
+    sliced = with_slice(rows, order, tie_share)
+    return totals_across_slices(sliced, keys, order, amounts, ties).drop("slice")
 
 
 def totals_across_slices(
@@ -57,20 +64,36 @@ def sum_before(amount: Column, keys: Sequence[str], *order: str) -> Column:
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
 
-def with_slice(rows: DataFrame, order: str) -> DataFrame:
+def with_slice(rows: DataFrame, order: str, tie_share: str | None = None) -> DataFrame:
     """Add ``slice``, which rises with ``order`` and cuts the rows into about equal parts.
 
     The cuts are fixed here as constants. Unlike a range partitioner's, they are then the same in
-    every branch of a plan and in every retry.
+    every branch of a plan and in every retry. A frequent value is several cuts, and ``tie_share``
+    deals its rows over the slices between them.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     fractions = [i / slices for i in range(1, slices)]
-    cuts = sorted(set(rows.approxQuantile(order, fractions, 0.25 / slices)))
+    value = f"coalesce(double({order}), double('-inf'))"
+    cuts = rows.selectExpr(f"{value} AS value").approxQuantile("value", fractions, 0.25 / slices)
+    if tie_share is None:
+        return _count_cuts(rows, "slice", sorted(set(cuts)), f"<= {value}")
+
+    sliced = _count_cuts(rows, "slice", cuts, f"<= {value}")
+    dealt = f"first_slice + int(rint(({tie_share}) * (slice - first_slice)))"
+    is_exact = f"{order} IS NULL OR abs({value}) < {_EXACT_IN_DOUBLE}"
+    return (
+        _count_cuts(sliced, "first_slice", cuts, f"< {value}")
+        .withColumn("slice", F.expr(f"IF({is_exact}, {dealt}, slice)"))
+        .drop("first_slice")
+    )
+
+
+def _count_cuts(rows: DataFrame, name: str, cuts: Sequence[float], comparison: str) -> DataFrame:
+    """Add the number of sorted cuts for which the comparison holds, found by binary search."""
     cut_list = f"CAST(split('{','.join(map(repr, cuts))}', ',') AS ARRAY<DOUBLE>)"
-    sliced = rows.withColumn("slice", F.lit(0))
-    # Binary search for the number of cuts at or below the value.
+    rows = rows.withColumn(name, F.lit(0))
     for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        reached = f"get({cut_list}, slice + {step - 1}) <= {order}"
-        sliced = sliced.withColumn("slice", F.expr(f"slice + IF({reached}, {step}, 0)"))
-    return sliced
+        reached = f"get({cut_list}, {name} + {step - 1}) {comparison}"
+        rows = rows.withColumn(name, F.expr(f"{name} + IF({reached}, {step}, 0)"))
+    return rows
