@@ -20,6 +20,8 @@ from shelfledger.sources import scratch
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PIECE_KEY = ["doc_id", "piece", "ids_crc32"]
+# Spreads the pieces that share a document id, or have none, over many tasks.
+_CHECKSUM_SHARE = "ids_crc32 / pow(2, 32)"
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
@@ -66,7 +68,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a stored table of pieces from ``cut_documents``."""
     plan = plan_sequences(dict(pieces.groupBy("length").count().collect()), capacity)
     ranked = with_totals_before(
-        pieces, ["length"], "doc_id", {"rank": F.lit(1)}, ties=["piece", "ids_crc32"]
+        pieces, ["length"], "doc_id", {"rank": F.lit(1)}, ["ids_crc32", "piece"], _CHECKSUM_SHARE
     )
     # The size of a plan is bounded by the capacity and the planner's rounds.
     return (

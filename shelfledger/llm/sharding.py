@@ -22,6 +22,8 @@ _STRETCHES_AT_ONCE = 256
 _STRETCHES_HELD = 2048
 
 _CONTENT = "binary(coalesce(text, ''))"
+# Spreads the rows that share an id, or have none, over many tasks.
+_HASH_SHARE = "text_hash / pow(2, 64) + 0.5"
 
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
@@ -46,7 +48,9 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     )
     groups = scratch.save(rows.groupBy("text_hash").agg(F.sum("size").alias("size")))
     placed = rows.withColumn("shard", _shard_of_group(groups, shards))
-    numbered = with_totals_before(placed, ["shard"], "doc_id", {"slot": F.lit(1)}, ["text_hash"])
+    numbered = with_totals_before(
+        placed, ["shard"], "doc_id", {"slot": F.lit(1)}, ["text_hash"], tie_share=_HASH_SHARE
+    )
     return numbered.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
