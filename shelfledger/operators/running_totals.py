@@ -82,9 +82,10 @@ def with_slice(rows: DataFrame, order: str, tie_share: str | None = None) -> Dat
     sliced = _count_cuts(rows, "slice", cuts, f"<= {value}")
     dealt = f"first_slice + int(rint(({tie_share}) * (slice - first_slice)))"
     is_exact = f"{order} IS NULL OR abs({value}) < {_EXACT_IN_DOUBLE}"
+    # A join on a nullable slice would push a null check below the search, tripling it at each step.
     return (
         _count_cuts(sliced, "first_slice", cuts, f"< {value}")
-        .withColumn("slice", F.expr(f"IF({is_exact}, {dealt}, slice)"))
+        .withColumn("slice", F.expr(f"coalesce(IF({is_exact}, {dealt}, NULL), slice)"))
         .drop("first_slice")
     )
 

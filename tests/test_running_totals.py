@@ -36,3 +36,9 @@ def test_value_on_half_of_the_rows_is_dealt_over_many_slices(spark, hot_id):
     rows, frame = with_lots(spark, [*range(1000), *[hot_id] * 1000])
     sizes = with_slice(frame, "id", tie_share="lot").groupBy("slice").count().collect()
     assert max(size for _, size in sizes) < len(rows) / 10
+
+
+def test_search_for_the_slice_is_not_unrolled_into_a_filter(spark, capsys):
+    _, frame = with_lots(spark, range(100))
+    with_totals_before(frame, [], "id", {"place": F.lit(1)}, ["lot"], tie_share="lot").explain()
+    assert "Filter" not in capsys.readouterr().out
