@@ -6,7 +6,8 @@ throughout, which a text that merely has the same wording does not.
 
 A Bloom filter of the benchmark's windows goes to the scan, so only the few document windows that
 may match are shuffled. The filter has a fixed greatest size. A benchmark that outgrows it only lets
-more windows through to the join.
+more windows through to the join. A passage that many items share is joined once, and what a
+document has of it is then credited to each of those items.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import TEXT, TEXT_HASH, map_texts
@@ -34,8 +35,11 @@ class MatchRules:
     ``window`` tokens are hashed together; a shorter item is one window. A match covers
     ``min_tokens`` of the item, or all that its windows cover if that is less, and ``min_words``
     words that are no placeholders. At least the share ``min_consistency`` of its slots follow a
-    one-to-one substitution. A window in more than ``instruction_templates`` different templates is
-    an instruction rather than a question, and is evidence only for an item with nothing rarer.
+    one-to-one substitution.
+
+    Text in more than ``instruction_templates`` different templates is shared. A shared run of
+    ``passage_tokens`` or more is a passage, and every part of it is evidence like any other text. A
+    shorter one is an instruction, and is evidence only for an item with nothing rarer.
     """
 
     window: int = 8
@@ -43,6 +47,7 @@ class MatchRules:
     min_words: int = 4
     min_consistency: float = 0.75
     instruction_templates: int = 20
+    passage_tokens: int = 50
 
 
 def find_matches(
@@ -96,20 +101,28 @@ def drop_contaminated(
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The rows of ``find_matches``, with the ``text_hash`` of each document."""
     evidence = scratch.save(_evidence(benchmark, rules))
-    sizes = [row[0] for row in evidence.select(F.size("item_slots")).distinct().collect()]
-    windows = _document_windows(docs, sizes or [rules.window], _bloom_filter(evidence))
+    part_windows = scratch.save(evidence.select("part", "place", "key", "item_slots").distinct())
+    part_items = evidence.where("place = 0").drop("place", "key", "item_slots")
+    sizes = [row[0] for row in part_windows.select(F.size("item_slots")).distinct().collect()]
+    windows = _document_windows(docs, sizes or [rules.window], _bloom_filter(part_windows))
+    quotes = (
+        windows.join(part_windows, "key")
+        .withColumn("places", F.expr("sequence(place, place + size(slots) - 1)"))
+        .withColumn("pairs", F.arrays_zip("places", "item_slots", "slots"))
+        .groupBy("doc_id", "text_hash", "reading", "part", F.expr("position - place AS position"))
+        .agg(
+            _union("places").alias("places"),
+            _union("filter(pairs, p -> p.item_slots != 0)").alias("pairs"),
+        )
+    )
     both_texts = ["doc_id", "text_hash", "item_id", "item_hash"]
+    item_pair = "struct(start + p.places AS places, p.item_slots AS item_slots, p.slots AS slots)"
     runs = (
-        windows.join(evidence, "key")
-        .withColumn("places", F.expr("sequence(item_position, item_position + size(slots) - 1)"))
-        .withColumn("pairs", F.arrays_zip("places", "item_slots", "slots"))
-        .groupBy(*both_texts, "reading", "needed", F.expr("position - item_position"))
+        quotes.join(part_items, "part")
+        .groupBy(*both_texts, "reading", "needed", F.expr("position - start"))
         .agg(
-            F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched_tokens"),
-            F.expr(
-                """array_distinct(flatten(collect_set(filter(pairs, p -> p.item_slots != 0))))
-                   AS pairs"""
-            ),
+            F.size(_union("transform(places, place -> start + place)")).alias("matched_tokens"),
+            _union(f"transform(pairs, p -> {item_pair})").alias("pairs"),
         )
     )
     # Every further partner of a value, in either direction, breaks the substitution once.
@@ -126,8 +139,17 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
     )
 
 
+def _union(arrays: str) -> Column:
+    """Aggregate: the distinct elements of a group's arrays."""
+    return F.array_distinct(F.flatten(F.collect_set(F.expr(arrays))))
+
+
 def _evidence(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows that speak for each item, with the tokens ``needed`` for a match."""
+    """The windows that speak for each item, with the tokens ``needed`` for a match.
+
+    Each shared run of an item is a ``part``, and all its other windows are one more. Equal parts
+    have equal ids. A part begins at ``start`` in its item, and a window at ``place`` in its part.
+    """
 
     def item_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
@@ -150,17 +172,31 @@ def _evidence(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     )
     spread = windows.groupBy("key").agg(F.count_distinct("template").alias("templates"))
     rare = F.greatest(F.min("templates").over(of_item), F.lit(rules.instruction_templates))
-    gap = F.lead("position").over(of_item.orderBy("position")) - F.col("position")
+    in_order = of_item.orderBy("position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A run goes on across a few words that differ between items, such as a blank to fill in.
+    opens_run = F.expr(f"shared AND (position - last_shared <= {2 * rules.window}) IS NOT TRUE")
+    of_run = Window.partitionBy("id", "text_hash", "reading", "run")
+    start, end = F.min("position").over(of_run), F.expr("max(position + size(slots))").over(of_run)
+    gap = F.lead("position").over(in_order) - F.col("position")
     return (
         join_summary(windows, spread, "key")
-        .withColumn("rare", rare)
-        .where("templates <= rare")
+        .withColumns({"rare": rare, "shared": F.col("templates") > rules.instruction_templates})
+        .withColumn("last_shared", F.max(F.expr("IF(shared, position, NULL)")).over(earlier))
+        .withColumn("run", F.when(F.col("shared"), F.count_if(opens_run).over(in_order)))
+        .withColumn("run_tokens", end - start)
+        .where(f"templates <= rare OR run_tokens >= {rules.passage_tokens}")
         .withColumn("covers", F.least(gap, F.size("slots")))
         .withColumn("needed", F.least(F.sum("covers").over(of_item), F.lit(rules.min_tokens)))
+        .withColumn("start", start)
+        .withColumn("place", F.expr("position - start"))
+        .withColumn("part", F.bit_xor(F.xxhash64("place", "key", "slots")).over(of_run))
         .selectExpr(
             "id AS item_id",
             "text_hash AS item_hash",
-            "position AS item_position",
+            "part",
+            "start",
+            "place",
             "key",
             "slots AS item_slots",
             "needed",

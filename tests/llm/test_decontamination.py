@@ -1,7 +1,12 @@
 """The benchmark questions here are made up."""
 
 from shelfledger.llm.corpus_jobs import benchmark_contamination
-from shelfledger.llm.decontamination import drop_contaminated, find_matches, flag_contaminated
+from shelfledger.llm.decontamination import (
+    MatchRules,
+    drop_contaminated,
+    find_matches,
+    flag_contaminated,
+)
 from tests.comparison import assert_same_rows, query_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -50,6 +55,30 @@ def test_instruction_that_all_items_share_is_no_evidence(spark):
     assert rows_of(matches.select("doc_id", "item_id")) == [(2, 7)]
 
 
+def test_long_passage_is_evidence_for_all_items_that_share_it(spark):
+    passage = prose(0, 200)
+    items = benchmark(spark, *(f"{passage} {prose(number, 15)}" for number in range(1, 31)))
+    clean = [(3, prose(99, 200))]
+    docs = documents(spark, [(1, passage), (2, " ".join(passage.split()[90:103])), *clean])
+    expected = [(doc, item, size, 0) for doc, size in ((1, 200), (2, 13)) for item in range(30)]
+    assert_same_rows(find_matches(docs, items), expected)
+    assert_same_rows(drop_contaminated(docs, items), documents(spark, clean))
+
+
+def test_shared_passage_matches_as_if_every_item_had_its_own(spark):
+    def item(number: int, stem: str = ORIGINAL) -> str:
+        blank = prose(200 + number, 2)
+        return f"{prose(number, number)} {stem} {blank} {prose(0, 30)} {prose(100 + number, 15)}"
+
+    renamed = QUESTION.format("Omar", "Zoë", "Omar", "Zoë", "40", "9", "lbs", "he")
+    across_the_end = " ".join(item(4).split()[-24:-11])
+    docs = documents(spark, enumerate([item(3), item(5, renamed), across_the_end, ORIGINAL]))
+    items = benchmark(spark, *map(item, range(1, 31)))
+    unshared = rows_of(find_matches(docs, items, MatchRules(instruction_templates=30)))
+    assert {row[0] for row in unshared} == {0, 1, 2, 3}
+    assert_same_rows(find_matches(docs, items), unshared)
+
+
 def test_full_bloom_filter_loses_and_invents_nothing(spark, monkeypatch):
     monkeypatch.setattr("shelfledger.llm.decontamination._MAX_FILTER_BITS", 64)
     docs = documents(spark, [(1, prose(1, 500)), (2, prose(2, 500))])
