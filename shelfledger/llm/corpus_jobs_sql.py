@@ -55,8 +55,8 @@ each_line AS (
 losses AS (
     SELECT doc_id, count(*) AS removed, sum(length(line)) AS removed_chars
     FROM (FROM each_line
-          QUALIFY letters <> '' AND count(DISTINCT version) OVER (PARTITION BY source, letters)
-              > greatest(5, 0.002 * count(DISTINCT version) OVER (PARTITION BY source)))
+          QUALIFY letters <> ''
+              AND count(DISTINCT version) OVER (PARTITION BY source, letters) > 5)
     GROUP BY ALL),
 judged AS (
     SELECT doc_id, len(words) AS n_words,

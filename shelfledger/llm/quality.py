@@ -25,14 +25,15 @@ class QualityLimits:
 
     A document fails by itself with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated three-word windows. A line is removed if more than
-    ``max_line_documents`` documents of its host have it, and more than the share ``max_line_share``
-    of them. A document is depleted if less than ``min_kept_share`` of its characters stay.
+    ``max_line_documents`` documents of its host have it, whatever the host's size. A caller who
+    sets ``max_line_share`` spares the lines that at most this share of the host has. A document is
+    depleted if less than ``min_kept_share`` of its characters stay.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_share: float = 0.002
+    max_line_share: float = 0.0
     min_kept_share: float = 0.5
 
 
@@ -142,18 +143,18 @@ def _removed_lines(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     )
     # A row's hash covers only its host and text, so copies count once.
     documents = F.count_distinct("row_hash")
-    host_sizes = lines.where("number = 0").groupBy("host").agg(documents.alias("host_size"))
     repeated = (
         lines.where("line_hash != xxhash64('')")
         .groupBy("host", "line_hash")
         .agg(documents.alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
     )
-    frequent = scratch.save(
-        join_summary(repeated.hint("rebalance"), host_sizes, "host")
-        .where(f"documents > {limits.max_line_share} * host_size")
-        .select("host", "line_hash")
-    )
+    if limits.max_line_share:
+        host_sizes = lines.where("number = 0").groupBy("host").agg(documents.alias("host_size"))
+        repeated = join_summary(repeated.hint("rebalance"), host_sizes, "host").where(
+            f"documents > {limits.max_line_share} * host_size"
+        )
+    frequent = scratch.save(repeated.select("host", "line_hash"))
     return (
         lines.join(frequent, ["host", "line_hash"], "semi")
         .select("doc_id", "row_hash", "number", "chars")

@@ -49,6 +49,19 @@ def test_lines_go_only_on_the_host_that_repeats_them(spark):
     assert_same_rows(kept, hosted(spark, cleaned + at_limit + copies))
 
 
+def test_line_limit_is_the_same_on_a_small_and_a_large_host(spark):
+    notice = prose(0, 60)
+
+    def page(number: int) -> str:
+        return f"{number}\n{notice}" if number < 20 else str(number)
+
+    sizes = {"small": 500, "large": 20_000}
+    docs = hosted(spark, [(n, page(n), host) for host, size in sizes.items() for n in range(size)])
+    judged = document_quality(spark, {"documents": docs}).where("NOT base_failed")
+    verdicts = judged.select("doc_id", "n_removed_lines", "depleted", "kept")
+    assert_same_rows(verdicts, [(number, 1, True, False) for number in range(20)] * 2)
+
+
 def test_document_that_loses_most_of_its_text_is_rejected(spark):
     notice = prose(0, 60)
     own = {1: prose(1, 200)[: len(notice) - 1], 2: prose(2, 200)[: len(notice)], 3: prose(3, 200)}
