@@ -16,6 +16,7 @@ from shelfledger.llm.token_files import read_token_files, write_token_files
 from shelfledger.llm.tokenizing import vocabulary_path
 from shelfledger.llm.warc_sink import write_warc
 from shelfledger.llm.warc_source import read_warc
+from shelfledger.operators.joins import join_summary
 from shelfledger.sources import scratch
 from shelfledger.sources.tables import Source, open_tables, read_table
 
@@ -115,12 +116,7 @@ def archive_pages(spark: SparkSession, source: Source, target: str | None = None
     """Store all pages as WARC archives, and list the records that those hold."""
     folder = f"{target or scratch.new_folder(spark, 'archive_pages')}/warc"
     write_warc(read_table(spark, source, "pages"), folder)
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page"]
-    return (
-        read_warc(spark, folder, columns, where="record_type IN ('response', 'revisit')")
-        .withColumn("payload_digest", F.substring_index("payload_digest", ":", -1))
-        .withColumnRenamed("refers_to_page", "refers_to")
-    )
+    return _archived_pages(spark, folder)
 
 
 def document_quality(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,3 +126,27 @@ def document_quality(spark: SparkSession, source: Source) -> DataFrame:
         "bigint(size(removed_lines)) AS n_removed_lines",
         "depleted",
     )
+
+
+def _archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record with the length and SHA-1 of the payload read back, whatever its headers claim.
+
+    A revisit has the values of its response, and nulls if that is missing.
+    """
+    headers = ["page_id", "record_type", "record_id", "refers_to_record", "refers_to_page"]
+    records = scratch.save(
+        read_warc(spark, folder, [*headers, "payload"], "record_type IN ('response', 'revisit')")
+        .withColumn("payload_bytes", F.length("payload").cast("long"))
+        .withColumn("payload_digest", F.sha1("payload"))
+        .select(*headers, F.struct("payload_bytes", "payload_digest").alias("measured"))
+    )
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").drop("measured")
+    # Repeats of an original's row share its record id.
+    originals = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(
+        F.min("measured").alias("measured")
+    )
+    resolved = join_summary(revisits, originals, "refers_to_record", "left")
+    return responses.unionByName(resolved).selectExpr(
+        "page_id", "measured.*", "record_type", "refers_to_page AS refers_to"
+    )

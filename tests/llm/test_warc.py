@@ -49,6 +49,22 @@ def test_job_lists_responses_and_revisits(spark, sample):
         assert_same_rows(archive_pages(spark, {"pages": pages(spark, rows)}), listed(rows))
 
 
+def test_job_measures_the_stored_payloads_rather_than_their_headers(spark, tmp_path, monkeypatch):
+    # A made-up fault: the stored body is changed, and gains two bytes from the HTTP head.
+    damaged = b"?" * 1002
+
+    def write_and_damage(rows, folder):
+        write_warc(rows, folder, gzip_level=None)
+        for path in (tmp_path / "warc").glob("part-*"):
+            sound = b"1000\r\n\r\n" + LARGE.encode()
+            path.write_bytes(path.read_bytes().replace(sound, b"10\r\n\r\n" + damaged))
+
+    monkeypatch.setattr("shelfledger.llm.corpus_jobs.write_warc", write_and_damage)
+    records = archive_pages(spark, {"pages": pages(spark, PAGES[:2])}, str(tmp_path))
+    measured = (len(damaged), sha1(damaged).hexdigest())
+    assert_same_rows(records, [(1, *measured, "revisit", 9), (9, *measured, "response", None)])
+
+
 @pytest.mark.parametrize("gzip_level", [None, 6])
 def test_every_payload_comes_back_directly_or_by_a_revisit(spark, tmp_path, gzip_level):
     folder = tmp_path / "my crawl"
