@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import TEXT, TEXT_HASH, map_texts
-from shelfledger.llm.templates import Reading, readings
+from shelfledger.llm.templates import LITERAL, Reading, readings
 from shelfledger.operators.joins import as_lookup, join_summary
 from shelfledger.sources import scratch
 
@@ -35,7 +35,8 @@ class MatchRules:
     ``window`` tokens are hashed together; a shorter item is one window. A match covers
     ``min_tokens`` of the item, or all that its windows cover if that is less, and ``min_words``
     words that are no placeholders. At least the share ``min_consistency`` of its slots follow a
-    one-to-one substitution.
+    one-to-one substitution. An item with fewer than ``min_words`` words in any window is also
+    sought literally, and then its unchanged numbers and units count as words.
 
     Text in more than ``instruction_templates`` different templates is shared. A shared run of
     ``passage_tokens`` or more is a passage, and every part of it is evidence like any other text. A
@@ -56,9 +57,9 @@ def find_matches(
     """One row per document and item that match: ``doc_id``, ``item_id`` and their longest match.
 
     ``matched_tokens`` is its length, and ``changed_slots`` the number of values that differ from
-    the item's. Null and empty texts match nothing on either side, nor do items with too few words.
-    Repeated rows count once. Different texts are judged apart even if they share an id or have
-    none. If either table is empty there are no matches.
+    the item's. Null and empty texts match nothing on either side, nor do items of fewer than
+    ``min_words`` tokens. Repeated rows count once. Different texts are judged apart even if they
+    share an id or have none. If either table is empty there are no matches.
     """
     return _matches(docs, benchmark, rules).drop("text_hash")
 
@@ -104,7 +105,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
     part_windows = scratch.save(evidence.select("part", "place", "key", "item_slots").distinct())
     part_items = evidence.where("place = 0").drop("place", "key", "item_slots")
     sizes = [row[0] for row in part_windows.select(F.size("item_slots")).distinct().collect()]
-    windows = _document_windows(docs, sizes or [rules.window], _bloom_filter(part_windows))
+    literal = not evidence.where("literal").isEmpty()
+    windows = _document_windows(docs, sizes or [rules.window], literal, _bloom_filter(part_windows))
     quotes = (
         windows.join(part_windows, "key")
         .withColumn("places", F.expr("sequence(place, place + size(slots) - 1)"))
@@ -119,7 +121,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
     item_pair = "struct(start + p.places AS places, p.item_slots AS item_slots, p.slots AS slots)"
     runs = (
         quotes.join(part_items, "part")
-        .groupBy(*both_texts, "reading", "needed", F.expr("position - start"))
+        .groupBy(*both_texts, "reading", "literal", "needed", F.expr("position - start"))
         .agg(
             F.size(_union("transform(places, place -> start + place)")).alias("matched_tokens"),
             _union(f"transform(pairs, p -> {item_pair})").alias("pairs"),
@@ -129,12 +131,17 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
     conflicts = """2 * size(array_distinct(arrays_zip(pairs.item_slots, pairs.slots)))
         - size(array_distinct(pairs.item_slots)) - size(array_distinct(pairs.slots))"""
     unchanged_first = "-size(filter(pairs, p -> p.item_slots != p.slots)) AS closeness"
+    placeholders = "IF(literal, 0, size(pairs))"
     return (
-        runs.where(f"matched_tokens >= greatest(needed, size(pairs) + {rules.min_words})")
+        runs.where(f"matched_tokens >= greatest(needed, {placeholders} + {rules.min_words})")
         .where(f"{conflicts} <= (1 - {rules.min_consistency}) * size(pairs)")
         .groupBy(*both_texts)
-        .agg(F.expr(f"max(struct(matched_tokens, {unchanged_first})) AS best"))
-        .selectExpr(*both_texts, "best.matched_tokens", "-best.closeness AS changed_slots")
+        .agg(
+            F.max("matched_tokens").alias("matched_tokens"),
+            # A literal match passes over changed values, so a template's count of them comes first.
+            F.expr(f"max(struct(NOT literal, matched_tokens, {unchanged_first})) AS best"),
+        )
+        .selectExpr(*both_texts, "matched_tokens", "-best.closeness AS changed_slots")
         .drop("item_hash")
     )
 
@@ -153,7 +160,7 @@ def _evidence(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 
     def item_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
-        for reading in readings(batch["text"]):
+        for reading in readings(batch["text"], literal=True):
             lengths = np.diff(reading.offsets)
             for size in range(min(rules.min_words, rules.window), rules.window + 1):
                 keys = reading.window_keys(size)
@@ -164,10 +171,14 @@ def _evidence(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 
     items = _texts(benchmark, "item_id").distinct()
     of_item = Window.partitionBy("id", "text_hash", "reading")
-    # A window with fewer than two words would match every table of names and numbers.
+    # A template window with fewer than two words would match every table of names and numbers.
+    # Literal windows cover those, and add nothing to an item with enough words throughout.
     windows = scratch.save(
         map_texts(items, item_windows, _WINDOWS)
-        .where("size(filter(slots, slot -> slot = 0)) >= 2")
+        .withColumn("literal", F.col("reading") == LITERAL)
+        .withColumn("words", F.expr("size(filter(slots, slot -> slot = 0))"))
+        .withColumn("fewest_words", F.min("words").over(of_item))
+        .where(f"IF(literal, fewest_words < {rules.min_words}, words >= 2)")
         .withColumn("template", F.bit_xor(F.xxhash64("position", "key")).over(of_item))
     )
     spread = windows.groupBy("key").agg(F.count_distinct("template").alias("templates"))
@@ -194,6 +205,7 @@ def _evidence(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         .selectExpr(
             "id AS item_id",
             "text_hash AS item_hash",
+            "literal",
             "part",
             "start",
             "place",
@@ -229,12 +241,14 @@ def _passing(keys: np.ndarray, bloom_filter: np.ndarray) -> np.ndarray:
     return starts[has_bit(keys[starts] >> 32)]
 
 
-def _document_windows(docs: DataFrame, sizes: Sequence[int], bloom_filter: np.ndarray) -> DataFrame:
+def _document_windows(
+    docs: DataFrame, sizes: Sequence[int], literal: bool, bloom_filter: np.ndarray
+) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bloom_filter)
 
     def likely_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
-        for reading in readings(batch["text"]):
+        for reading in readings(batch["text"], literal):
             for size in sizes:
                 keys = reading.window_keys(size)
                 starts = _passing(keys, shared.value)

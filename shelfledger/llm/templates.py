@@ -3,6 +3,7 @@
 "Alice buys 3 kg of rice" and "Bob Lee buys twenty five lbs of rice" are both "NAME buys NUMBER UNIT
 of rice". A name is known only by its capital letter, which a copy in another case loses or gains.
 So every text has two readings: one with name placeholders, and one in which names are plain words.
+A text of mostly numbers and units has too few words for either, so a third reading is literal.
 """
 
 import re
@@ -41,6 +42,9 @@ OPENERS = frozenset(
     was were do does did find calculate compute solve suppose let given""".split()
 )
 
+# The seed of the reading in which every token stands for itself.
+LITERAL = 2 << 32
+
 _WORD, _NUMBER, _UNIT, _NAME, _BREAK = range(5)
 _KIND_BITS = 7
 # A number, one Chinese or Japanese character, a word, or any other character but a space.
@@ -53,11 +57,13 @@ class Reading:
     """The templates of a batch of texts; text ``i`` spans ``offsets[i]:offsets[i + 1]``.
 
     ``symbols`` has a hash for each word and the type for each placeholder. ``values`` has a hash of
-    what each placeholder replaced.
+    what each placeholder replaced, and ``types`` tells words from slots. In the literal reading a
+    slot's symbol is its value.
     """
 
     symbols: np.ndarray
     values: np.ndarray
+    types: np.ndarray
     offsets: np.ndarray
     seed: int
 
@@ -75,23 +81,28 @@ class Reading:
         owners = np.searchsorted(self.offsets, starts, "right") - 1
         inside = starts + size <= self.offsets[owners + 1]
         places = starts[inside, None] + np.arange(size)
-        slots = np.where(self.symbols[places] <= _NAME, self.values[places], 0)
+        slots = np.where(self.types[places] != _WORD, self.values[places], 0)
         return starts[inside], owners[inside], slots
 
 
-def readings(texts: pa.Array) -> Iterator[Reading]:
-    """The two readings of texts that are not null. Punctuation is in neither."""
+def readings(texts: pa.Array, literal: bool = False) -> Iterator[Reading]:
+    """The two readings of texts that are not null, or all three. Punctuation is in none."""
     codes, offsets = kept_by_worker(_word_cache).encode_texts(texts, _BREAK)
     kinds = codes.astype(np.uint8) & _KIND_BITS
     hashes = codes | _KIND_BITS
-    for seed, read_as in enumerate((kinds, kinds * (kinds != _NAME))):
+    without_names = kinds * (kinds != _NAME)
+    for seed, read_as in enumerate((kinds, without_names)):
         # Neighbouring placeholders of one type are one slot, as in "twenty five" or "Bob Lee".
         kept = read_as != _BREAK
         kept[:-1] &= (read_as[:-1] == _WORD) | (read_as[:-1] != read_as[1:])
         places = np.flatnonzero(kept)
         values, types = hashes[places], read_as[places]
         symbols = np.where(types == _WORD, values, types)
-        yield Reading(symbols, values, np.searchsorted(places, offsets), seed << 32)
+        yield Reading(symbols, values, types, np.searchsorted(places, offsets), seed << 32)
+    if literal:
+        places = np.flatnonzero(kinds != _BREAK)
+        values, types = hashes[places], without_names[places]
+        yield Reading(values, values, types, np.searchsorted(places, offsets), LITERAL)
 
 
 def _word_cache() -> WordCache:

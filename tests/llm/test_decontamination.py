@@ -47,6 +47,21 @@ def test_short_items_match_whole_and_never_across_two_documents(spark):
     assert rows_of(find_matches(docs, items)) == [(0, 0, 6, 2)]
 
 
+def test_items_of_mostly_numbers_match_by_their_values(spark):
+    def items(first: int) -> list[str]:
+        values = [*map(str, range(first, first + 19)), "7"]
+        return [
+            f"Sort these numbers: {', '.join(values)}",
+            f"Sort these numbers: {' '.join(values[::2] + values[1::2])}",
+            f"{first} kg + 5 g = ?",
+        ]
+
+    copies = [f"{prose(1, 30)}. {item} {prose(2, 30)}" for item in items(100)]
+    docs = documents(spark, enumerate([*copies, *items(300)]))
+    matches = find_matches(docs, benchmark(spark, *items(100)))
+    assert_same_rows(matches, [(0, 0, 23, 0), (1, 1, 23, 0), (2, 2, 4, 0)])
+
+
 def test_instruction_that_all_items_share_is_no_evidence(spark):
     instruction = prose(0, 40)
     items = [f"{instruction} {prose(number, 15)}" for number in range(1, 31)]
