@@ -30,7 +30,8 @@ from shelfledger.operators.running_totals import totals_across_slices, with_slic
 from shelfledger.sources import scratch
 from shelfledger.tasks import map_rows
 
-_RESOURCE = ["kind", "key"]
+# The key comes first: a sort is fast only where its first column tells the rows apart.
+_RESOURCE = ["key", "kind"]
 # A pass has stalled if it leaves more than this share of its claims open.
 _STALLED_SHARE = 0.75
 _HOLDS = """CASE WHEN at_most < 0 OR at_least > pending THEN false
@@ -159,7 +160,7 @@ def _play(claims: Iterator[tuple]) -> Iterator[tuple[int, str]]:
     taken = Counter()
     for txn_id, own in groupby(claims, itemgetter(0)):
         takes, commits = [], True
-        for _, kind, key, amount, last_txn, rule, at_least, at_most in own:
+        for _, key, kind, amount, last_txn, rule, at_least, at_most in own:
             takes.append(((kind, key), amount, last_txn))
             if not at_least <= taken[kind, key] <= at_most:
                 commits = False

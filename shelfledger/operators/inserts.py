@@ -11,7 +11,7 @@ from shelfledger.operators.joins import as_lookup, join_summary, union_all, with
 from shelfledger.operators.key_rules import UNIQUE_KINDS, check_against_stored
 from shelfledger.operators.row_rules import conform
 from shelfledger.schema import TableSpec
-from shelfledger.sources.scratch import checkpoint
+from shelfledger.sources.scratch import checkpoint, save
 from shelfledger.sources.tables import NamedTables
 
 LOADED = "loaded"
@@ -30,7 +30,7 @@ def insert_statements(sent: DataFrame, spec: TableSpec, tables: NamedTables) ->
     One bad row rejects its whole statement, which then leaves its keys free for later ones.
     Rejected rows carry a ``broken_rule`` of their statement.
     """
-    rows = checkpoint(check_against_stored(sent, spec, tables))
+    rows = save(check_against_stored(sent, spec, tables))
     faults = rows.where("broken_rule IS NOT NULL").selectExpr("txn_id", "broken_rule AS rule")
     sound = rows.where("broken_rule IS NULL")
     key_claims = union_all(

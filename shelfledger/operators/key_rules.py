@@ -1,13 +1,16 @@
 """Rules that depend on other rows: primary keys, unique columns and foreign keys."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.joins import join_summary, with_match_flag
-from shelfledger.operators.row_rules import conform, findings, keys_of
+from shelfledger.operators import id_blocks
+from shelfledger.operators.joins import as_lookup, join_summary, union_all, with_match_flag
+from shelfledger.operators.row_rules import conform, keys_of, row_violations
 from shelfledger.schema import Rule, TableSpec
+from shelfledger.session import run_together
 from shelfledger.sources.tables import NamedTables
 
 UNIQUE_KINDS = ("primary_key", "unique")
@@ -47,31 +50,33 @@ def violations(
 ) -> DataFrame:
     """Like ``row_violations``, but for all declared rules, each judged independently.
 
-    ``stored`` is the table that the rows are to join, if there is one.
+    ``stored`` is the table that the rows are to join, if there is one. The values that break a key
+    rule are found at once, from their column alone. Rows are shuffled only if those are very many.
     """
-    rules = spec.rules(*UNIQUE_KINDS, "foreign_key")
-    # Row rules are judged in the scan, so only keys and the rare findings go through the joins.
-    flagged = conform(rows, spec).selectExpr(
-        "txn_id",
-        *(field.name for field in spec.fields if spec.is_id(field)),
-        *(f"sent.{field.name}" for field in spec.fields if field.unique),
-        f"{findings(spec)} AS findings",
-    )
-    for rule in rules:
+    keys = keys_of(rows, spec)
+
+    def breaking(rule: Rule) -> DataFrame:
         column = rule.field.name
         if rule.kind == "foreign_key":
-            keys = parent_keys[rule.field.parent].distinct()
-            broken = f"{column} IS NOT NULL AND NOT found"
+            found = id_blocks.with_unknown_id(keys, column, parent_keys[rule.field.parent])
         else:
-            keys, broken = key_clashes(keys_of(rows, spec), column, stored).select(column), "found"
-        finding = f"""struct('{column}' AS column_name, '{rule.kind}' AS rule,
-                             string(NULL) AS problem, string({column}) AS bad_value)"""
-        flagged = (
-            with_match_flag(flagged, column, keys.hint("rebalance"), "found")
-            .withColumn("findings", F.expr(f"findings || IF({broken}, array({finding}), array())"))
-            .drop("found")
+            suspects = keys
+            if stored is None and spec.is_id(rule.field):
+                suspects = id_blocks.in_blocks_with_repeats(keys, column)
+            clashes = as_lookup(key_clashes(suspects, column, stored).select(column))
+            found = keys.join(clashes, column, "semi")
+        return found.selectExpr(
+            "txn_id",
+            f"{spec.key} AS row_key",
+            f"'{column}' AS column_name",
+            f"'{rule.kind}' AS rule",
+            "string(NULL) AS problem",
+            f"string({column}) AS bad_value",
         )
-    return flagged.selectExpr("txn_id", f"{spec.key} AS row_key", "inline(findings)")
+
+    checks = [partial(breaking, rule) for rule in spec.rules(*UNIQUE_KINDS, "foreign_key")]
+    of_keys = run_together(rows.sparkSession, checks)
+    return union_all([row_violations(conform(rows, spec), spec), *of_keys])
 
 
 def check_against_stored(

@@ -5,6 +5,7 @@ without a header are ignored. Each step is checked against the tables as the ear
 them, so an item may refer to the header that its transaction has just added.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.sql_text import literals
 from shelfledger.operators import claims
-from shelfledger.operators.joins import as_lookup, join_summary, union_all
+from shelfledger.operators.joins import as_lookup, join_summary, union_all, with_keys_among
 from shelfledger.operators.key_rules import check_against_stored, key_clashes
 from shelfledger.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from shelfledger.session import run_together
-from shelfledger.sources.scratch import checkpoint
+from shelfledger.sources.scratch import checkpoint, save
 from shelfledger.sources.tables import NamedTables
 
 STEPS = ("order", "items", "stock")
@@ -65,18 +66,22 @@ class Transactions(NamedTuple):
 
 
 def run_in_order(
-    sent_headers: DataFrame, sent_items: DataFrame, tables: NamedTables
+    sent_headers: DataFrame,
+    sent_items: DataFrame,
+    tables: NamedTables,
+    keep: Callable[[DataFrame], DataFrame] = save,
 ) -> Transactions:
     """Decide transactions as if they ran singly in ``txn_id`` order.
 
     One that fails changes nothing, and leaves its ids and its stock to later ones.
+
+    ``keep`` holds the checked rows, which are read many times, a few columns each. A working table
+    suits that best but lasts as long as the application, so a stream passes ``checkpoint``.
     """
-    headers, items = _checked_rows(sent_headers, sent_items, tables)
+    headers, items = _checked_rows(sent_headers, sent_items, tables, keep)
     faults = _row_faults(headers, items)
     sound_headers, sound_items = (rows.where("broken_rule IS NULL") for rows in (headers, items))
-    of_other_new_orders = sound_items.where("order_id != own_order_id").join(
-        tables[ORDERS.stored], "order_id", "anti"
-    )
+    of_other_new_orders = _of_other_new_orders(sound_items, tables[ORDERS.stored])
     all_claims = union_all(
         [
             claims.take(sound_headers, "order_id", _ORDER_ID_TAKEN),
@@ -101,7 +106,7 @@ def keep_independent(
     Beyond the tables' rules, their ids occur only once in all that was sent, and their items
     belong to their own header.
     """
-    headers, items = _checked_rows(sent_headers, sent_items, tables)
+    headers, items = _checked_rows(sent_headers, sent_items, tables, save)
 
     def sent_twice(rows: DataFrame, sent: DataFrame, key: str) -> DataFrame:
         return join_summary(rows, key_clashes(sent, key, stored=None), key, "semi")
@@ -148,7 +153,10 @@ def lower_stock(products: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def _checked_rows(
-    sent_headers: DataFrame, sent_items: DataFrame, tables: NamedTables
+    sent_headers: DataFrame,
+    sent_items: DataFrame,
+    tables: NamedTables,
+    keep: Callable[[DataFrame], DataFrame],
 ) -> list[DataFrame]:
     """Headers and items, each with the ``broken_rule`` that the stored tables alone reveal."""
     headers = check_against_stored(sent_headers, ORDERS, tables)
@@ -161,8 +169,17 @@ def _checked_rows(
     )
     return run_together(
         sent_headers.sparkSession,
-        [lambda: checkpoint(headers.drop("sent")), lambda: checkpoint(items.drop("sent"))],
+        [lambda: keep(headers.drop("sent")), lambda: keep(items.drop("sent"))],
+    )
+
+
+def _of_other_new_orders(items: DataFrame, stored_orders: DataFrame) -> DataFrame:
+    """The ``txn_id`` and ``order_id`` of items that name neither their own nor a stored order."""
+    of_others = items.where("order_id != own_order_id").select("txn_id", "order_id")
+    named = with_keys_among(
+        stored_orders.select("order_id"), of_others.select("order_id"), of_others.count()
     )
+    return checkpoint(of_others.join(named, "order_id", "anti"))
 
 
 def _row_faults(headers: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.money import MONEY, as_money
+from shelfledger.functions.sql_text import ddl
 from shelfledger.operators import key_rules
 from shelfledger.operators.joins import union_all
 from shelfledger.operators.row_rules import conform, keys_of
@@ -43,7 +44,7 @@ def build_shop_database(
     version = open_tables(spark, target).manifest.version + 1
     rewritten = {spec.stored: version for spec in SHOP_TABLES}
     commit(spark, target, Manifest(target, version, rewritten=rewritten, namespace=namespace))
-    loadable = _validate(rows, table_path(target, "violations"))
+    loadable = _validate(spark, rows, table_path(target, "violations"))
 
     def load(spec: TableSpec) -> DataFrame:
         name = table_name(namespace, spec)
@@ -79,39 +80,68 @@ def operate_shop_database(
     for change in (insert_customers, insert_products, place_orders):
         change(spark, target, target, incoming=incoming or source, batch_no=batch_no)
 
-    state = open_tables(spark, target).manifest
-    as_built = Tables(spark, target, Manifest(state.origin))
-    now = _lookups({spec: spark.table(table_name(state.namespace, spec)) for spec in SHOP_TABLES})
-    before = _lookups({spec: as_built[spec.stored] for spec in SHOP_TABLES})
-    key = ["table_name", "lookup_column", "lookup_value"]
-    return now.join(before.selectExpr(*key, "row_count AS built_rows"), key, "left").selectExpr(
-        *key, "row_count", "row_count - coalesce(built_rows, 0) AS added_rows", "control_total"
-    )
+    tables = open_tables(spark, target)
+    weighted = run_together(spark, [partial(_weighted, tables, spec) for spec in SHOP_TABLES])
+    return _lookups(dict(zip(SHOP_TABLES, weighted)))
+
+
+def _weighted(tables: Tables, spec: TableSpec) -> DataFrame:
+    """A table of the namespace, with weights whose sums count its rows ``now`` and as ``built``.
+
+    Its rows count for both. Those of the paths that it has gained or lost since the build follow
+    as corrections to ``built``, so the unchanged bulk of a table is read only once.
+    """
+    name = spec.stored
+    current, built = set(tables.paths(name)), {table_path(tables.manifest.origin, name)}
+    table = tables.spark.table(table_name(tables.manifest.namespace, spec))
+    parts = [table.selectExpr("*", "1 AS now", "1 AS built")]
+    for paths, weight in ((current - built, -1), (built - current, 1)):
+        if paths:
+            rows = tables.read_paths(name, sorted(paths), ddl(spec.types))
+            parts.append(rows.selectExpr("*", "0 AS now", f"{weight} AS built"))
+    amount = f"IF(now = 1, {CONTROL_COLUMNS.get(spec, 0)}, NULL) AS amount"
+    return union_all(parts).selectExpr("*", amount)
 
 
 def _lookups(tables: dict[TableSpec, DataFrame]) -> DataFrame:
     """Rows and control totals by each clustered column, and for items by their order's status."""
+    sums = [F.sum(name).alias(name) for name in ("now", "built", "amount")]
 
     def totals(spec: TableSpec) -> DataFrame:
         rows, columns = tables[spec], spec.cluster_by
         if spec is ORDER_ITEMS:
-            rows = rows.join(tables[ORDERS].select("order_id", "status"), "order_id")
+            per_order = rows.groupBy("order_id").agg(*sums).alias("items")
+            rows = per_order.join(tables[ORDERS].alias("orders"), "order_id").selectExpr(
+                "status",
+                "items.now * orders.now AS now",
+                "items.built * orders.built AS built",
+                "items.amount * orders.now AS amount",
+            )
             columns = ["status"]
         pairs = ", ".join(f"'{column}', string({column})" for column in columns)
         return (
-            rows.selectExpr(
-                f"'{spec.name}' AS table_name",
-                f"stack({len(columns)}, {pairs}) AS (lookup_column, lookup_value)",
-                f"{CONTROL_COLUMNS.get(spec, 0)} AS amount",
+            rows.groupBy(*columns)
+            .agg(*sums)
+            .selectExpr("*", f"stack({len(columns)}, {pairs}) AS (lookup_column, lookup_value)")
+            .groupBy("lookup_column", "lookup_value")
+            .agg(*sums)
+            .where("now > 0")
+            .select(
+                F.lit(spec.name).alias("table_name"),
+                "lookup_column",
+                "lookup_value",
+                F.col("now").alias("row_count"),
+                F.expr("now - built AS added_rows"),
+                as_money("amount").alias("control_total"),
             )
-            .groupBy("table_name", "lookup_column", "lookup_value")
-            .agg(F.count("*").alias("row_count"), as_money(F.sum("amount")).alias("control_total"))
         )
 
     return union_all(map(totals, SHOP_TABLES))
 
 
-def _validate(rows: dict[TableSpec, DataFrame], report_path: str) -> list[TableSpec]:
+def _validate(
+    spark: SparkSession, rows: dict[TableSpec, DataFrame], report_path: str
+) -> list[TableSpec]:
     """Save all violations, and list the tables that, like their parents, have none."""
     keys = {spec: keys_of(rows[spec], spec).select(spec.key) for spec in SHOP_TABLES}
 
@@ -119,7 +149,8 @@ def _validate(rows: dict[TableSpec, DataFrame], report_path: str) -> list[TableS
         found = key_rules.violations(rows[spec], spec, None, keys).drop("txn_id")
         return found.selectExpr(f"'{spec.name}' AS table_name", "*")
 
-    saved = layout.write_table(union_all(map(violations, SHOP_TABLES)), report_path)
+    reports = run_together(spark, [partial(violations, spec) for spec in SHOP_TABLES])
+    saved = layout.write_table(union_all(reports), report_path)
     faulty = {row.table_name for row in saved.select("table_name").distinct().collect()}
     loadable = []
     for spec in SHOP_TABLES:

@@ -113,7 +113,7 @@ def stream_place_orders(
             ORDERS: batch.select("order_id").union(items.select("order_id")),
             ORDER_ITEMS: items.select("item_id"),
         }
-        placed = run_in_order(batch, items, _stored_rows(draft.base, keys))
+        placed = run_in_order(batch, items, _stored_rows(draft.base, keys), keep=checkpoint)
         stage_placed_orders(draft, placed, batch, items)
         draft.append("batch_sales", _product_sales(placed.new_items()))
 

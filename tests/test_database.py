@@ -167,3 +167,25 @@ def test_changed_database_shows_its_commits_and_still_skips_data(spark, settings
     stock = spark.table("busy_shop.products").select("product_id", "stock_qty")
     assert_same_rows(stock, shop.stock.items())
     assert_same_rows(spark.table("busy_shop.orders").select("order_id"), zip(shop.orders))
+
+
+def test_lookups_read_the_unchanged_bulk_of_a_table_once(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "source",
+        shop_customers=[customer(1)],
+        shop_products=[product(1)],
+        shop_orders=[order(1)],
+        shop_order_items=[item(n, 1, 1) for n in range(1000)],
+        incoming_orders=[sent_order(1, 2)],
+        incoming_order_items=[sent_item(1, 1000, 2), sent_item(1, 1001, 1, quantity="3")],
+    )
+    lookups = operate_shop_database(spark, source, str(tmp_path / "bulky_shop"))
+    assert rows_scanned(lookups) < 1100
+    assert_same_rows(
+        [row for row in lookups.collect() if row.table_name in ("products", "order_items")],
+        [
+            ("products", "category", "Toys", 1, 0, 6),
+            ("order_items", "status", "Delivered", 1001, 1, 1003),
+            ("order_items", "status", "Pending", 1, 1, 1),
+        ],
+    )
